@@ -4,38 +4,22 @@ Each works in passes of several steps and writes its state to shared scratch spa
 which keeps plans short and makes a lost executor cost one pass at most.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import salt_count, salted_join, with_group_total
+from footfall.operators.skew import hot_key_salts, salted_join, with_group_total
 from footfall.sources.scratch import Scratch
 
 STEPS_PER_PASS = 8
 
-# A hub has at least this many outgoing links, and more than one in MAX_HUBS of all links.
-MIN_HUB_LINKS = 100_000
-MAX_HUBS = 1000
 
-
-def _link_follower(links: DataFrame) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A join of links with the state of their ``source`` that spreads the links of hubs."""
-    total = links.count()
-    hubs = []
-    if total >= MIN_HUB_LINKS:
-        is_hub = F.col("count") >= max(MIN_HUB_LINKS, total // MAX_HUBS + 1)
-        hubs = [row.source for row in links.groupBy("source").count().where(is_hub).collect()]
-
-    def follow(some_links: DataFrame, state: DataFrame) -> DataFrame:
-        sources = state.withColumnRenamed("node", "source")
-        if not hubs:
-            return some_links.join(sources, "source")
-        salts = F.when(F.col("source").isin(hubs), salt_count(links)).otherwise(1)
-        return salted_join(some_links, sources, "source", ["target"], salts)
-
-    return follow
+def _follow(links: DataFrame, state: DataFrame, hub_salts: Column | None) -> GroupedData:
+    """Send each node's state along its links, and group what arrives by the ``node`` it reaches."""
+    sources = state.withColumnRenamed("node", "source")
+    sent = salted_join(links, sources, "source", ["target"], hub_salts)
+    return sent.groupBy(F.col("target").alias("node"))
 
 
 def _with_loops(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -60,14 +44,13 @@ def pagerank(
     weighted = with_group_total(links, ["source"], "outflow", F.col("weight"), spread_by="target")
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     shares = scratch.keep(_with_loops(weighted.select("source", "target", share), nodes))
-    follow = _link_follower(shares)
+    hubs = hot_key_salts(shares, "source")
 
     score, residual = F.col("score"), F.col("score") - F.col("before")
     scores = nodes.select("node", F.lit(1.0).alias("score"))
     while True:
         for _ in range(STEPS_PER_PASS):
-            scores = follow(shares, scores).groupBy(F.col("target").alias("node"))
-            scores = scores.agg(
+            scores = _follow(shares, scores, hubs).agg(
                 (1 + F.coalesce(F.sum(score * F.col("share")), F.lit(0.0))).alias("score"),
                 F.max(F.when(F.col("share").isNull(), score)).alias("before"),
             )
@@ -88,7 +71,7 @@ def hops_from(nodes: DataFrame, links: DataFrame, origin: str) -> DataFrame:
     settle most of a site, and the long thin tail then runs on almost no links.
     """
     scratch = Scratch(nodes.sparkSession)
-    follow = _link_follower(links)
+    hubs = hot_key_salts(links, "source")
     frontier = nodes.where(F.col("node") == origin).select(
         "node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via")
     )
@@ -102,7 +85,7 @@ def hops_from(nodes: DataFrame, links: DataFrame, origin: str) -> DataFrame:
     while True:
         reached = frontier
         for _ in range(steps):
-            arrivals = follow(open_links, reached).groupBy(F.col("target").alias("node"))
+            arrivals = _follow(open_links, reached, hubs)
             reached = arrivals.agg(F.min(arrival).alias("best")).select("node", "best.*")
         reached = scratch.keep(reached)
         settled.append(reached)

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_SALTS = 1024
+MAX_HOT_KEYS = 1000
+# Fewer rows than this fit any task.
+MIN_HOT_ROWS = 100_000
 
 
 def salt_count(rows: DataFrame) -> int:
@@ -39,14 +42,29 @@ def with_group_total(
     return pieces.join(totals, "_piece").drop("_piece")
 
 
+def hot_key_salts(rows: DataFrame, key: str) -> Column | None:
+    """Salts for ``salted_join`` that cut only the hot keys of a stored table; None if it has none.
+
+    A hot key has more than one in ``MAX_HOT_KEYS`` of all rows, which bounds their number.
+    """
+    total = rows.count()
+    if total < MIN_HOT_ROWS:
+        return None
+    is_hot = F.col("count") >= max(MIN_HOT_ROWS, total // MAX_HOT_KEYS + 1)
+    hot = [row[key] for row in rows.groupBy(key).count().where(is_hot).collect()]
+    return F.when(F.col(key).isin(hot), salt_count(rows)).otherwise(1) if hot else None
+
+
 def salted_join(
-    skewed: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], salts: Column
+    skewed: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], salts: Column | None
 ) -> DataFrame:
     """Inner join that cuts each key of ``skewed`` into pieces and repeats ``lookup`` for each.
 
     ``salts`` is the number of pieces and may depend on nothing but the key.
     """
-    pieces = skewed.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    if salts is None:
+        return skewed.join(lookup, key)
+    pieces = skewed.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return pieces.join(copies, [key, "_salt"]).drop("_salt")
 
