@@ -6,119 +6,97 @@ from pyspark.sql import functions as F
 from footfall.functions.exact import as_doubles, exact, or_zero, ratio
 from footfall.operators.chains import solve_chain
 from footfall.operators.flatten import ROW_KEY, VISIT_ORDER, without_copies
-from footfall.operators.sequences import hour_block, scan
+from footfall.operators.sequences import cut, hour_block, walk
+from footfall.operators.skew import hot_keys, salted_join
 from footfall.sources.scratch import materialize
 
 LOOKBACK_SECONDS = 30 * 24 * 3600
 DIRECT_SOURCE = "(direct)"
-POSITIONS_PER_BLOCK = 100_000
+CREDITS = ("first_touch_revenue", "last_non_direct_revenue", "linear_revenue", "linear_conversions")
 
+# A visitor's timeline holds their touches and the two ends of each conversion's window.
+_OPENING, _TOUCH, _CLOSING = -1, 0, 1
+# A window opens before all touches of its first second and closes right after its conversion.
+_TIMELINE_ORDER = ("at", "is_open", "visit_id", "date_id", "kind")
 # Shares are added where a window opens and taken off where it closes; decimals cancel exactly.
 _SHARE = "decimal(36,16)"
 
 
-def _numbered_timeline(rows: DataFrame, lookback_seconds: int) -> DataFrame:
-    """Buyers' sessions, and a marker where each conversion's window opens, in order of time.
+def _timeline(events: DataFrame, lookback_seconds: int, busy: Column | None) -> DataFrame:
+    """Put rows of some ``kind`` in their place in time, and cut up the timelines of ``busy``."""
+    is_open = F.col("kind") != _OPENING
+    at = F.col("start_time") - F.when(is_open, 0).otherwise(lookback_seconds)
+    return cut(events.withColumns({"at": at, "is_open": is_open}), hour_block("at"), busy)
 
-    ``position`` counts the visitor's sessions so far, and ``last_referred`` is the latest earlier
-    session that was not direct.
-    """
-    buyers = rows.where(F.col("transactions") > 0).select("user_id").distinct()
-    touches = without_copies(
-        rows, "start_time", "converted", "revenue", F.struct("source", "medium").alias("channel")
-    ).join(materialize(buyers), "user_id", "left_semi")
-
-    is_touch = F.col("is_touch")
-    kinds = F.when(F.col("converted"), F.lit([False, True])).otherwise(F.lit([True]))
-    referred = is_touch & ~F.col("channel.source").eqNullSafe(DIRECT_SOURCE)
-    events = touches.withColumn("is_touch", F.explode(kinds)).withColumns(
-        {
-            "at": F.col("start_time") - F.when(is_touch, 0).otherwise(lookback_seconds),
-            "referred": F.when(referred, F.struct("start_time", "channel")),
-        }
+
+def _conversions(touches: DataFrame, lookback_seconds: int, busy: Column | None) -> DataFrame:
+    """Each conversion's ``worth``, number of ``touches`` and ``first`` and ``closing`` channel."""
+    kinds = F.when(F.col("converted"), F.lit([_OPENING, _TOUCH])).otherwise(F.lit([_TOUCH]))
+    is_touch, channel = F.col("kind") == _TOUCH, F.struct("source", "medium")
+    referral = F.when(
+        is_touch & ~F.col("source").eqNullSafe(DIRECT_SOURCE),
+        F.struct("start_time", channel.alias("channel")),
+    )
+    walked = walk(
+        _timeline(touches.withColumn("kind", F.explode(kinds)), lookback_seconds, busy),
+        "user_id",
+        _TIMELINE_ORDER,
+        totals={"position": is_touch.cast("int")},
+        previous={"earlier_referral": referral},
+        following={"next_channel": F.when(is_touch, channel)},
     )
-    return scan(
-        events,
-        ["user_id"],
-        ["at", "is_touch", "visit_id", "date_id"],
-        hour_block("at"),
-        totals={"position": is_touch.cast("long")},
-        previous={"last_referred": F.col("referred")},
+    latest = F.coalesce(referral, "earlier_referral")
+    in_window = latest["start_time"] >= F.col("start_time") - lookback_seconds
+    closing = F.when(in_window, latest["channel"]).otherwise(channel)
+    both_ends = walked.where("converted").groupBy(*ROW_KEY, "start_time")
+    return both_ends.agg(
+        or_zero(F.max("revenue")).alias("worth"),
+        (F.max("position") - F.min("position")).alias("touches"),
+        F.max(F.when(~is_touch, F.col("next_channel"))).alias("first"),
+        F.max(F.when(is_touch, closing)).alias("closing"),
     )
 
 
-def _window_edges(timeline: DataFrame) -> DataFrame:
-    """Two rows per conversion: its credit starts at its first touch and stops after its last."""
-    position = F.col("position")
-    windows = (
-        timeline.where("converted")
-        .groupBy(*ROW_KEY)
-        .agg(
-            (F.min(position) + 1).alias("opens"),
-            (F.max(position) + 1).alias("closes"),
-            or_zero(F.max("revenue")).alias("worth"),
-        )
+def _equal_shares(
+    touches: DataFrame, conversions: DataFrame, lookback_seconds: int, busy: Column | None
+) -> DataFrame:
+    """The touches that lie in some window, with the shares they get from all such windows."""
+    share = F.when(F.col("kind") == _OPENING, 1).otherwise(-1) / F.col("touches")
+    ends = conversions.select("*", F.explode(F.lit([_OPENING, _CLOSING])).alias("kind"))
+    events = touches.withColumn("kind", F.lit(_TOUCH)).unionByName(ends, allowMissingColumns=True)
+    credited = walk(
+        _timeline(events, lookback_seconds, busy),
+        "user_id",
+        _TIMELINE_ORDER,
+        totals={
+            "linear_revenue": (share * F.col("worth")).cast(_SHARE),
+            "linear_conversions": share.cast(_SHARE),
+        },
     )
-    touches = F.col("closes") - F.col("opens")
-
-    def edge(at: str, sign: int) -> Column:
-        return F.struct(
-            F.col(at).alias("position"),
-            exact(F.col("worth") * max(sign, 0)).alias("first_touch_revenue"),
-            (sign * F.col("worth") / touches).cast(_SHARE).alias("revenue_step"),
-            (sign / touches).cast(_SHARE).alias("conversion_step"),
-        )
-
-    return windows.select("user_id", F.inline(F.array(edge("opens", 1), edge("closes", -1))))
+    return credited.where((F.col("kind") == _TOUCH) & (F.col("linear_conversions") > 0))
 
 
 def channel_attribution(rows: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Revenue per source and medium by first touch, last non-direct touch and equal shares.
 
     Conversions are never paired with their touches, which would be quadratic for a busy visitor.
-    A window is a range of positions, and a running sum over the window edges gives each session its
-    credit from all the windows it lies in.
+    One walk along each buyer's timeline measures the windows, and a second one adds up their shares
+    from where they open to where they close.
     """
-    timeline = materialize(_numbered_timeline(rows, lookback_seconds))
-    touches = timeline.where("is_touch")
-
-    steps = (
-        touches.select("user_id", "position", "channel")
-        .unionByName(_window_edges(timeline), allowMissingColumns=True)
-        .groupBy("user_id", "position")
-        .agg(
-            F.max("channel").alias("channel"),
-            *(
-                F.sum(name).alias(name)
-                for name in ("first_touch_revenue", "revenue_step", "conversion_step")
-            ),
-        )
-    )
-    credited = scan(
-        materialize(steps),
-        ["user_id"],
-        ["position"],
-        F.floor(F.col("position") / POSITIONS_PER_BLOCK),
-        {"linear_revenue": F.col("revenue_step"), "linear_conversions": F.col("conversion_step")},
-    ).where(F.col("linear_conversions") > 0)
-
-    referral = F.coalesce("referred", "last_referred")
-    in_window = referral["start_time"] >= F.col("start_time") - lookback_seconds
-    closers = touches.where("converted").select(
-        F.when(in_window, referral["channel"]).otherwise(F.col("channel")).alias("channel"),
-        exact("revenue").alias("last_non_direct_revenue"),
-    )
-    credits = (
-        "first_touch_revenue",
-        "last_non_direct_revenue",
-        "linear_revenue",
-        "linear_conversions",
-    )
-    return as_doubles(
-        credited.unionByName(closers, allowMissingColumns=True)
-        .groupBy("channel.source", "channel.medium")
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in credits))
+    busy = hot_keys(rows, "user_id")
+    buyers = materialize(rows.where(F.col("transactions") > 0).select("user_id").distinct())
+    of_buyers = salted_join(rows, buyers, "user_id", ["visit_id"], busy)
+    touches = materialize(
+        without_copies(of_buyers, "start_time", "converted", "revenue", "source", "medium")
     )
+    conversions = materialize(_conversions(touches, lookback_seconds, busy))
+
+    credits = _equal_shares(touches, conversions, lookback_seconds, busy)
+    for winner, name in (("first", "first_touch_revenue"), ("closing", "last_non_direct_revenue")):
+        won = conversions.select(f"{winner}.*", exact("worth").alias(name))
+        credits = credits.unionByName(won, allowMissingColumns=True)
+    totals = (or_zero(F.sum(name)).alias(name) for name in CREDITS)
+    return as_doubles(credits.groupBy("source", "medium").agg(*totals))
 
 
 def markov_attribution(rows: DataFrame) -> DataFrame:
@@ -129,11 +107,10 @@ def markov_attribution(rows: DataFrame) -> DataFrame:
     serves all media: ``touches / visits`` journeys reach a medium, and ``success`` of them convert.
     """
     touches = without_copies(rows, "start_time", "medium", "converted")
-    journeys = scan(
-        touches,
-        ["user_id"],
+    journeys = walk(
+        cut(touches, hour_block("start_time"), hot_keys(rows, "user_id")),
+        "user_id",
         VISIT_ORDER,
-        hour_block("start_time"),
         previous={"before": F.struct("medium", "converted")},
     )
     came_from = F.when(~F.col("before.converted"), _state(F.col("before.medium")))
@@ -142,7 +119,7 @@ def markov_attribution(rows: DataFrame) -> DataFrame:
             F.count("*").alias("steps"), F.count_if("converted").alias("conversions")
         )
     )
-    media = (
+    media = materialize(
         steps.groupBy("medium")
         .agg(F.sum("steps").alias("touches"), F.sum("conversions").alias("conversions"))
         .withColumns({"state": _state(F.col("medium")), "wins": ratio("conversions", "touches")})
@@ -153,7 +130,7 @@ def markov_attribution(rows: DataFrame) -> DataFrame:
     losses = media.join(solve_chain(media, moves), "state").withColumn(
         "lost", F.col("touches") / F.col("visits") * F.col("success")
     )
-    conversions = steps.agg(F.sum("conversions")).scalar()
+    conversions = media.agg(F.sum("conversions")).scalar()
     all_lost = losses.agg(F.sum("lost")).scalar()
     return losses.select(
         "medium",

@@ -59,7 +59,7 @@ def cart_abandonment(rows: DataFrame) -> DataFrame:
         "quantity",
     )
     action = F.col("action_type")
-    line_value = exact(money(F.col("price_micros"))) * F.col("quantity")
+    line_value = exact(money("price_micros")) * F.col("quantity")
     carts = entries.groupBy(*SESSION_KEY, "product_id").agg(
         F.bool_or(action == ADD_TO_CART).alias("carted"),
         F.bool_or(action == REMOVE_FROM_CART).alias("removed"),

@@ -69,7 +69,7 @@ def page_engagement(rows: DataFrame) -> DataFrame:
         F.count_if("is_last").alias("exits"),
         F.avg("millis").alias("mean"),
     )
-    typical = medians(views, ["page_id"], "millis").toDF("timed_page", "median")
+    typical = medians(views, "page_id", "millis").toDF("timed_page", "median")
     return totals.join(typical, F.col("page_id").eqNullSafe(F.col("timed_page")), "left").select(
         "page_id",
         page_section(F.col("page_id")).alias("page_section"),

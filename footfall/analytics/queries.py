@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.analytics import (
+    alerts,
     attribution,
     families,
     funnel,
+    merchandising,
     navigation,
     pages,
     retention,
@@ -15,54 +17,59 @@ from footfall.analytics import (
     segments,
     sketches,
 )
-from footfall.operators.flatten import session_rows
-from footfall.sources.inputs import CLOSING_DATE, read_sessions
+from footfall.sources.inputs import CLOSING_DATE, read_session_rows, read_sessions
 from footfall.sources.warehouse import Warehouse
 from footfall.star.schema import DerivedStar
 
 _SALES_FIELDS = ("v2ProductCategory", "productQuantity", "localProductRevenue")
 
 
-def _rows(spark: SparkSession, data_dir: str, *product_fields: str) -> DataFrame:
-    return session_rows(read_sessions(spark, data_dir, ["productSKU", *product_fields]))
-
-
 def _star(spark: SparkSession, data_dir: str) -> DerivedStar:
     return DerivedStar(read_sessions(spark, data_dir))
 
 
 def user_month_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each visitor's months as new, retained, returning or churned."""
-    return retention.user_month_activity(_rows(spark, data_dir))
+    return retention.user_month_activity(read_session_rows(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's first-time visitors through the later months."""
-    return retention.cohort_retention(_rows(spark, data_dir))
+    return retention.cohort_retention(read_session_rows(spark, data_dir))
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show cumulative revenue per visitor by first month and medium."""
-    return retention.cohort_revenue(_rows(spark, data_dir))
+    return retention.cohort_revenue(read_session_rows(spark, data_dir))
 
 
 def churn_by_channel(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Break monthly churn down by source, medium and device."""
-    return retention.churn_by_channel(_rows(spark, data_dir), as_of)
+    return retention.churn_by_channel(read_session_rows(spark, data_dir), as_of)
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count daily, 7-day and 30-day visitors for every day."""
-    return retention.rolling_active_users(_rows(spark, data_dir))
+    return retention.rolling_active_users(read_session_rows(spark, data_dir))
+
+
+def repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many buyers come back after each purchase, and how soon."""
+    return retention.repeat_purchases(read_session_rows(spark, data_dir))
+
+
+def traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days on which a medium's sessions leapt or collapsed."""
+    return alerts.traffic_alerts(read_session_rows(spark, data_dir))
 
 
 def rfm_segments(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Score the past year's buyers on recency, frequency and money spent."""
-    return segments.rfm_segments(_rows(spark, data_dir), as_of)
+    return segments.rfm_segments(read_session_rows(spark, data_dir), as_of)
 
 
 def engagement_segment_migration(
@@ -81,72 +88,92 @@ def engagement_revenue_correlation(
 
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit revenue to channels by first touch, last non-direct touch and equal shares."""
-    return attribution.channel_attribution(_rows(spark, data_dir))
+    return attribution.channel_attribution(read_session_rows(spark, data_dir))
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit conversions to media by what would be lost without each."""
-    return attribution.markov_attribution(_rows(spark, data_dir))
+    return attribution.markov_attribution(read_session_rows(spark, data_dir))
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales by month, category and device, with every subtotal."""
-    return sales.sales_rollup(_rows(spark, data_dir, *_SALES_FIELDS))
+    return sales.sales_rollup(read_session_rows(spark, data_dir, *_SALES_FIELDS))
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the three best sellers of every category and quarter."""
-    return sales.top_products_by_category(_rows(spark, data_dir, *_SALES_FIELDS))
+    return sales.top_products_by_category(read_session_rows(spark, data_dir, *_SALES_FIELDS))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of products that are repeatedly bought in one session."""
-    return sales.products_bought_together(_rows(spark, data_dir))
+    return sales.products_bought_together(read_session_rows(spark, data_dir))
+
+
+def product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each product's impressions, clicks, views, cart additions and purchases."""
+    return merchandising.product_exposure(read_session_rows(spark, data_dir))
+
+
+def product_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each product's units and revenue before and after refunds."""
+    fields = ("productQuantity", "productPrice", "localProductRevenue")
+    return merchandising.product_refunds(read_session_rows(spark, data_dir, *fields))
+
+
+def product_abc_classes(
+    spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
+) -> DataFrame:
+    """Class the past year's products as A, B or C by their cumulative share of revenue."""
+    rows = read_session_rows(spark, data_dir, "localProductRevenue")
+    return merchandising.abc_classes(rows, as_of)
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group SKUs that chains of shared names connect."""
-    return families.product_families(_rows(spark, data_dir, "v2ProductName"))
+    return families.product_families(read_session_rows(spark, data_dir, "v2ProductName"))
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sessions that reach each step towards a purchase."""
-    return funnel.purchase_funnel(_rows(spark, data_dir))
+    return funnel.purchase_funnel(read_session_rows(spark, data_dir))
 
 
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each product is left in the cart."""
-    return funnel.cart_abandonment(_rows(spark, data_dir, "productQuantity", "productPrice"))
+    rows = read_session_rows(spark, data_dir, "productQuantity", "productPrice")
+    return funnel.cart_abandonment(rows)
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare landing pages by bounces, conversions and revenue."""
-    return pages.landing_page_performance(_rows(spark, data_dir))
+    return pages.landing_page_performance(read_session_rows(spark, data_dir))
 
 
 def page_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each page's views, visitors, exits and time on page."""
-    return pages.page_engagement(_rows(spark, data_dir))
+    return pages.page_engagement(read_session_rows(spark, data_dir))
 
 
 def site_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what visitors search for and what follows."""
-    return pages.site_search_terms(_rows(spark, data_dir))
+    return pages.site_search_terms(read_session_rows(spark, data_dir))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the steps from each page to each next page."""
-    return navigation.page_transitions(_rows(spark, data_dir))
+    return navigation.page_transitions(read_session_rows(spark, data_dir))
 
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score pages by how central they are to visitors' paths."""
-    return navigation.page_importance(_rows(spark, data_dir))
+    return navigation.page_importance(read_session_rows(spark, data_dir))
 
 
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how few clicks lead from the home page to each page."""
-    return navigation.page_click_depth(_rows(spark, data_dir))
+    return navigation.page_click_depth(read_session_rows(spark, data_dir))
 
 
 def approx_engagement_cutoffs(
@@ -158,7 +185,7 @@ def approx_engagement_cutoffs(
 
 def approx_frequent_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each month's most viewed pages."""
-    return sketches.frequent_pages(_rows(spark, data_dir))
+    return sketches.frequent_pages(read_session_rows(spark, data_dir))
 
 
 def approx_active_users(
@@ -166,7 +193,7 @@ def approx_active_users(
 ) -> DataFrame:
     """Store a sketch per day and estimate visitors per day, month, quarter and overall."""
     warehouse = Warehouse(spark, output_dir)
-    sketches.store_daily_sketches(_rows(spark, data_dir), warehouse)
+    sketches.store_daily_sketches(read_session_rows(spark, data_dir), warehouse)
     return sketches.active_users(warehouse)
 
 
@@ -177,4 +204,5 @@ def approx_churn_rate(
     as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
     """Store a sketch per month and estimate monthly churn."""
-    return sketches.churn_rate(_rows(spark, data_dir), Warehouse(spark, output_dir), as_of)
+    rows = read_session_rows(spark, data_dir)
+    return sketches.churn_rate(rows, Warehouse(spark, output_dir), as_of)

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import month_label, month_of, months_apart, months_before, or_today
-from footfall.functions.exact import exact, exact_sum, or_zero, ratio
-from footfall.operators.activity import visitor_months
+from footfall.functions.exact import exact, exact_sum, ratio
+from footfall.operators.activity import visitor_months, without_gaps
 from footfall.operators.flatten import VISIT_ORDER, dated, without_copies
+from footfall.operators.ranking import medians
 from footfall.reports.churn import WINDOW_MONTHS
+from footfall.sources.scratch import materialize
 
 ROLLING_WINDOWS = {"daily_users": 1, "users_7d": 7, "users_30d": 30}
 
@@ -52,16 +54,11 @@ def user_month_activity(rows: DataFrame) -> DataFrame:
     )
 
 
-def _without_gaps(cells: DataFrame, cohort: list[str], measure: str, latest: Column) -> DataFrame:
-    """Add each cohort's missing ``months_since``, up to the latest month, with a measure of 0."""
-    timeline = Window.partitionBy(*cohort).orderBy("age")
-    until = F.coalesce(F.lead("age").over(timeline) - 1, months_apart("cohort", "latest"))
-    return (
-        cells.withColumn("latest", latest)
-        .withColumn("until", until)
-        .withColumn("months_since", F.explode(F.sequence("age", "until")))
-        .withColumn(measure, or_zero(F.when(F.col("months_since") == F.col("age"), F.col(measure))))
-    )
+def _every_age(cells: DataFrame, cohort: list[str], measure: str, rows: DataFrame) -> DataFrame:
+    """Add the ages at which a cohort did nothing, up to the latest month of ``rows``."""
+    dated_cells = cells.withColumn("latest", _latest_month(rows))
+    filled = without_gaps(dated_cells, cohort, "age", months_apart("cohort", "latest"), measure)
+    return filled.withColumnRenamed("age", "months_since")
 
 
 def cohort_retention(rows: DataFrame) -> DataFrame:
@@ -73,7 +70,7 @@ def cohort_retention(rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_users"))
         .withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort")))
     )
-    return _without_gaps(cells, ["cohort"], "active_users", _latest_month(rows)).select(
+    return _every_age(cells, ["cohort"], "active_users", rows).select(
         month_label("cohort").alias("cohort_month"),
         "months_since",
         "cohort_size",
@@ -112,7 +109,7 @@ def cohort_revenue(rows: DataFrame) -> DataFrame:
         .withColumn("cohort_size", F.sum("joins").over(so_far))
         .withColumn("cumulative_revenue", F.sum("revenue").over(so_far))
     )
-    return _without_gaps(cells, cohort, "revenue", _latest_month(rows)).select(
+    return _every_age(cells, cohort, "revenue", rows).select(
         month_label("cohort").alias("cohort_month"),
         "medium",
         "months_since",
@@ -177,3 +174,27 @@ def rolling_active_users(rows: DataFrame) -> DataFrame:
         .fillna(0)
         .withColumn("stickiness", ratio("daily_users", "users_30d"))
     )
+
+
+def repeat_purchases(rows: DataFrame) -> DataFrame:
+    """For buyers' first, second and later purchase days: how many buy again, and how soon."""
+    timeline = Window.partitionBy("user_id").orderBy("date_id")
+    waits = materialize(
+        rows.where(F.col("transactions") > 0)
+        .select("user_id", "date_id")
+        .distinct()
+        .select(
+            F.row_number().over(timeline).cast("long").alias("purchase_number"),
+            F.datediff(F.lead("date_id").over(timeline), "date_id").alias("days"),
+        )
+    )
+    totals = waits.groupBy("purchase_number").agg(
+        F.count("*").alias("buyers"),
+        F.count("days").alias("repeat_buyers"),
+        ratio(F.count("days"), F.count("*")).alias("repeat_rate"),
+        F.avg("days").alias("avg_days_to_next"),
+    )
+    typical = medians(waits, "purchase_number", "days")
+    return totals.join(
+        typical.withColumnRenamed("median", "median_days_to_next"), "purchase_number", "left"
+    )

@@ -65,9 +65,9 @@ def store_monthly_sketches(
     Sketching by day first shares out the work of merging the sketches of all map tasks.
     """
     sketch = F.theta_sketch_agg(F.xxhash64("user_id"), precision).alias("visitors")
-    days = rows.groupBy("date_id").agg(sketch)
+    months = rows.groupBy("date_id").agg(sketch).groupBy(month_of("date_id").alias("month"))
     merged = F.theta_union_agg("visitors", precision).alias("visitors")
-    warehouse.replace(MONTHLY_SKETCHES, days.groupBy(month_of("date_id").alias("month")).agg(merged))
+    warehouse.replace(MONTHLY_SKETCHES, months.agg(merged))
 
 
 def churn_rate(

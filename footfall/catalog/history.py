@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.catalog.snapshots import PRODUCT_COLUMNS, flat_product
 from footfall.operators.merging import insert_missing
 from footfall.operators.ranking import latest_per_key
+from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
 
 PRODUCTS = "catalog_products"
@@ -94,9 +95,10 @@ def _change(at: str, since: str, kind: str, fields: Column | None = None) -> Col
 
 def snapshot_diff(snapshots: DataFrame) -> DataFrame:
     """The products added, removed or changed between each snapshot and the one before it."""
-    # There is one row per snapshot here, so a single window partition is safe.
+    # There is one row per snapshot here, so a single window partition is safe. Stored, the
+    # schedule has a known size, by which Spark decides to broadcast it.
     in_time = Window.orderBy("snapshot_at")
-    schedule = (
+    schedule = materialize(
         snapshots.select("snapshot_at")
         .distinct()
         .withColumn("earlier", F.lag("snapshot_at").over(in_time))
@@ -108,7 +110,7 @@ def snapshot_diff(snapshots: DataFrame) -> DataFrame:
     ]
     compared = (
         listings(snapshots)
-        .join(F.broadcast(schedule), "snapshot_at")
+        .join(schedule, "snapshot_at")
         .withColumns(
             {
                 "arrives": ~F.lag("snapshot_at").over(timeline).eqNullSafe(F.col("earlier")),

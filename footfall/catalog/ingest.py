@@ -1,6 +1,9 @@
 """Validating fetched catalogue responses and turning the good ones into snapshots."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+from http import HTTPStatus
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog.snapshots import write_snapshots
@@ -15,6 +18,20 @@ ACCEPTED = "accepted"
 FIRST_ERROR_STATUS = 400
 
 
+def read_saved_responses(spark: SparkSession, path: str, run_at: datetime) -> DataFrame:
+    """JSON array files, such as downloaded pages of the catalogue, as the responses of one run.
+
+    ``run_at`` is in UTC. A file is read whole by one task, so keep the catalogue in pages.
+    """
+    started = F.lit(f"{run_at:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path", started).alias("fetch_id"),
+        started.alias("run_at"),
+        F.lit(HTTPStatus.OK.value).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Give each response its ``outcome``. An accepted one trades its body for JSON ``lines``."""
     body, value = F.col("body"), F.col("value")

@@ -26,7 +26,7 @@ def sales_match(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
     sold = lines.groupBy(folded("product_name").alias("name_key")).agg(
         F.count_distinct("product_id").alias("skus"),
         F.sum("quantity").alias("units"),
-        exact_sum(money(F.col("line_micros"))).alias("revenue"),
+        exact_sum(money("line_micros")).alias("revenue"),
     )
     named = F.col("name_key").isNotNull()
     status = (

@@ -6,8 +6,7 @@ Snapshots and tables go under ``output_dir``, or into scratch space if none is g
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.catalog import history, ingest, matching, snapshots
-from footfall.operators.flatten import session_rows
-from footfall.sources.inputs import read_input, read_sessions
+from footfall.sources.inputs import read_input, read_session_rows
 from footfall.sources.warehouse import Warehouse
 
 
@@ -46,6 +45,6 @@ def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_sales_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the latest catalogue to web sales by product name."""
-    fields = ["productSKU", "v2ProductName", "productQuantity", "localProductRevenue"]
-    rows = session_rows(read_sessions(spark, data_dir, fields))
+    fields = ("v2ProductName", "productQuantity", "localProductRevenue")
+    rows = read_session_rows(spark, data_dir, *fields)
     return matching.sales_match(read_input(spark, data_dir, "catalog_snapshots"), rows)

@@ -4,6 +4,8 @@ A snapshot is a folder of part files named after its run, such as
 ``products/products_2025-05-20_02-08-25.json``, so many tasks can write and read one together.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -69,8 +71,8 @@ def _load(reader: DataFrameReader, root: Location) -> DataFrame:
     files = reader.option("recursiveFileLookup", True).load(
         [f"{folder.path}/{name}" for name in folder.names()]
     )
-    pattern = rf".*/({SNAPSHOT_FOLDER}/products_[^/]+\.json)/"
-    name = F.regexp_extract("_metadata.file_path", pattern, 1)
+    inside = F.substring_index("_metadata.file_path", f"/{SNAPSHOT_FOLDER}/", -1)
+    name = F.concat(F.lit(f"{SNAPSHOT_FOLDER}/"), F.substring_index(inside, "/", 1))
     return files.select(name.alias("snapshot_name"), "*")
 
 
@@ -91,13 +93,13 @@ def read_fetched_products(root: Location) -> DataFrame:
     A field of the wrong JSON type becomes null without harming the others, and a line that is no
     object becomes a row of nulls.
     """
-    declared = root.spark.createDataFrame([], CATALOG_PRODUCT).select(*flat_product())
-    types = dict(declared.dtypes)
+    declared = StructType.fromDDL(CATALOG_PRODUCT)
+
+    def field(path: str) -> Column:
+        data_type = reduce(lambda outer, name: outer[name].dataType, path.split("."), declared)
+        return typed_field(F.col("value"), path, data_type.simpleString())
+
     parsed = snapshot_lines(root).withColumn("value", F.try_parse_json("line"))
     return parsed.select(
-        "snapshot_name",
-        *(
-            typed_field(F.col("value"), path, types[name]).alias(name)
-            for path, name in PRODUCT_COLUMNS.items()
-        ),
+        "snapshot_name", *(field(path).alias(name) for path, name in PRODUCT_COLUMNS.items())
     )

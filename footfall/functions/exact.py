@@ -14,14 +14,18 @@ from pyspark.sql.types import DecimalType
 MICROS_PER_UNIT = 1_000_000
 
 
-def money(micros: Column) -> Column:
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def money(micros: Column | str) -> Column:
     """An amount in micros as currency units."""
-    return micros / MICROS_PER_UNIT
+    return _column(micros) / MICROS_PER_UNIT
 
 
 def exact(value: Column | str) -> Column:
     """A count or an amount of money as a decimal that is precise to the micro."""
-    return (F.col(value) if isinstance(value, str) else value).cast("decimal(26,6)")
+    return _column(value).cast("decimal(26,6)")
 
 
 def exact_sum(amount: Column | str) -> Column:
@@ -36,8 +40,7 @@ def or_zero(value: Column | str) -> Column:
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient in double precision, null where the divisor is zero."""
-    top, bottom = (F.col(c) if isinstance(c, str) else c for c in (numerator, denominator))
-    return F.try_divide(top.cast("double"), bottom.cast("double"))
+    return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:

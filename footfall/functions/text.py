@@ -8,18 +8,18 @@ KEY_SEPARATOR = "-"
 NOT_SET = "not set"
 
 
-def joined_key(first: Column, *rest: Column) -> Column:
+def joined_key(first: Column | str, *rest: Column | str) -> Column:
     """A readable key made of several values; null if any of them is null."""
     pieces = [first]
     for part in rest:
-        pieces += [F.lit(KEY_SEPARATOR), part.cast("string")]
+        pieces += [F.lit(KEY_SEPARATOR), part]
     return F.concat(*pieces)
 
 
-def traffic_source_id(traffic: Column) -> Column:
-    """The key of a raw traffic source struct; null without a source or a medium."""
-    optional = [F.coalesce(traffic[name], F.lit(NOT_SET)) for name in ("campaign", "adContent")]
-    return joined_key(traffic["source"], traffic["medium"], *optional)
+def traffic_source_id() -> Column:
+    """The key of a flat session row's traffic source; null without a source or a medium."""
+    optional = (F.coalesce(name, F.lit(NOT_SET)) for name in ("campaign", "ad_content"))
+    return joined_key("source", "medium", *optional)
 
 
 def without_query(path: Column) -> Column:

@@ -11,14 +11,7 @@ from footfall.operators.flatten import without_copies
 from footfall.sources.scratch import materialize
 from footfall.star.dimensions import USER_ATTRIBUTES
 
-SIGNALS = (
-    "sessions",
-    "peak_daily_sessions",
-    "peak_session_hits",
-    "hits_per_minute",
-    "orders",
-    "profiles",
-)
+SIGNALS = ("sessions", "peak_daily_sessions", "peak_session_hits", "hits_per_minute", "profiles")
 # A signal's unit runs from the median visitor to the 99th percentile, and is at least a doubling.
 USUAL_RANGE = [0.5, 0.99]
 MIN_UNIT = math.log(2)
@@ -27,10 +20,9 @@ ANOMALY_THRESHOLD = 1.75
 
 def _behaviour(rows: DataFrame) -> DataFrame:
     profile = F.xxhash64(*USER_ATTRIBUTES).alias("profile")
-    sessions = without_copies(rows, "total_hits", "time_on_site", "converted", profile)
+    sessions = without_copies(rows, "total_hits", "time_on_site", profile)
     days = sessions.groupBy("user_id", "date_id").agg(
         F.count("*").alias("sessions"),
-        F.count_if("converted").alias("orders"),
         F.max("total_hits").alias("peak_hits"),
         F.sum("total_hits").alias("hits"),
         F.sum(F.greatest("time_on_site", F.lit(60))).alias("seconds"),
@@ -40,7 +32,6 @@ def _behaviour(rows: DataFrame) -> DataFrame:
         F.max("sessions").alias("peak_daily_sessions"),
         or_zero(F.max("peak_hits")).alias("peak_session_hits"),
         (60 * or_zero(F.sum("hits")) / F.sum("seconds")).alias("hits_per_minute"),
-        F.sum("orders").alias("orders"),
     )
     profiles = sessions.groupBy("user_id").agg(F.count_distinct("profile").alias("profiles"))
     return visitors.join(profiles, "user_id")
@@ -49,10 +40,10 @@ def _behaviour(rows: DataFrame) -> DataFrame:
 def anomaly_scores(rows: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Each visitor's signals, a score, the signal behind it and whether to leave the visitor out.
 
-    Shared terminals show in sessions, orders and device profiles, robots in the number and pace of
-    their hits. Each signal is measured on a logarithmic scale on which the median visitor is at 0
-    and the 99th percentile at 1. Percentiles are not moved by the outliers themselves. The score is
-    the visitor's highest signal.
+    Shared terminals show in their sessions and device profiles, robots in the number and pace of
+    their hits. Buying a lot is no signal, or the best customers would be left out. Each signal is
+    measured on a logarithmic scale on which the median visitor is at 0 and the 99th percentile at
+    1; the outliers themselves do not move those. The score is the visitor's highest signal.
     """
     visitors = materialize(_behaviour(rows))
     ranges = visitors.agg(*(F.percentile_approx(damped(name), USUAL_RANGE) for name in SIGNALS))

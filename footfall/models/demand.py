@@ -1,6 +1,7 @@
 """Forecasting next month's units for each recently sold product."""
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,30 +15,27 @@ from footfall.sources.scratch import materialize
 HISTORY_MONTHS = 6
 # Each month counts this much of the one after it.
 MONTHLY_DECAY = 0.8
-# The weight of a product's own sales against what the interest in it suggests.
-OWN_SALES_WEIGHT = 0.25
-# Rare bulk orders lift the mean about this far above the typical month.
-BULK_ALLOWANCE = 0.75
+BACKTEST_MONTHS = 3
+# The weights tried for a product's own sales against what the interest in it suggests.
+OWN_SALES_WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
+# The units tried as a deduction, since rare bulk orders lift the mean above the typical month.
+BULK_ALLOWANCES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
-def demand_forecast(rows: DataFrame, month: date) -> DataFrame:
-    """Forecast and actual units in ``month`` for each product sold in the six months before.
-
-    Most products sell too rarely for their sales to say much, but are looked at far more often. The
-    forecast blends a product's smoothed sales with its share of the sessions that showed interest.
-    """
-    month = month.replace(day=1)
-    window = dated(rows, months_before(month, HISTORY_MONTHS), month_end(month))
+def _outlooks(rows: DataFrame, month: date) -> DataFrame:
+    """What was known of each product before ``month`` and before each of the months ``back``."""
+    window = dated(rows, months_before(month, HISTORY_MONTHS + BACKTEST_MONTHS), month_end(month))
     entries = without_copies(
         product_rows(window, SHOPPING_ACTIONS), "product_id", "action_type", "quantity"
     )
-    bought, age = F.col("action_type") == PURCHASE, F.col("age")
-    monthly = entries.groupBy("product_id", months_apart("date_id", F.lit(month)).alias("age")).agg(
+    bought = F.col("action_type") == PURCHASE
+    monthly = entries.groupBy("product_id", months_apart("date_id", F.lit(month)).alias("ago")).agg(
         F.count_distinct(*SESSION_KEY).alias("sessions"),
         F.bool_or(bought).alias("sold"),
         F.sum(F.when(bought, F.col("quantity"))).alias("units"),
     )
 
+    age = F.col("ago") - F.col("back")
     all_weights = sum(MONTHLY_DECAY**months for months in range(HISTORY_MONTHS))
     weight = F.when(age > 0, F.pow(F.lit(MONTHLY_DECAY), age - 1) / all_weights)
 
@@ -45,7 +43,9 @@ def demand_forecast(rows: DataFrame, month: date) -> DataFrame:
         return or_zero(F.sum(F.when(age == months_back, F.col("units"))))
 
     products = materialize(
-        monthly.groupBy("product_id")
+        monthly.withColumn("back", F.explode(F.lit(list(range(BACKTEST_MONTHS + 1)))))
+        .where(age.between(0, HISTORY_MONTHS))
+        .groupBy("back", "product_id")
         .agg(
             F.bool_or(F.col("sold") & (age > 0)).alias("sold"),
             or_zero(F.sum(weight * F.col("units"))).alias("sales"),
@@ -55,10 +55,39 @@ def demand_forecast(rows: DataFrame, month: date) -> DataFrame:
         )
         .where("sold")
     )
-    units_per_session = products.agg(ratio(F.sum("sales"), F.sum("interest"))).scalar()
-    expected = (
-        OWN_SALES_WEIGHT * F.col("sales")
-        + (1 - OWN_SALES_WEIGHT) * F.col("interest") * units_per_session
+    rates = products.groupBy("back").agg(ratio(F.sum("sales"), F.sum("interest")).alias("rate"))
+    rated = products.join(F.broadcast(rates), "back")  # one row per month forecast
+    return rated.withColumn("suggested", F.col("interest") * F.col("rate"))
+
+
+def _forecast(own_weight: Column, allowance: Column) -> Column:
+    expected = own_weight * F.col("sales") + (1 - own_weight) * F.col("suggested")
+    return F.greatest(expected - allowance, F.lit(0.0))
+
+
+def _best_blend(past: DataFrame) -> list[float]:
+    """The weight and allowance with the least absolute error; without a past, plain smoothing."""
+    blends = F.lit([list(blend) for blend in product(OWN_SALES_WEIGHTS, BULK_ALLOWANCES)])
+    error = F.abs(_forecast(F.col("blend")[0], F.col("blend")[1]) - F.col("actual_units"))
+    best = (
+        past.withColumn("blend", F.explode(blends))
+        .groupBy("blend")
+        .agg(F.round(F.sum(error), 3).alias("error"))
+        .orderBy("error", "blend")
+        .first()
     )
-    forecast = F.greatest(expected - BULK_ALLOWANCE, F.lit(0.0)).alias("forecast_units")
-    return products.select("product_id", "last_month_units", forecast, "actual_units")
+    return best.blend if best else [1.0, 0.0]
+
+
+def demand_forecast(rows: DataFrame, month: date) -> DataFrame:
+    """Forecast and actual units in ``month`` for each product sold in the six months before.
+
+    Most products sell too rarely for their sales to say much, but are looked at far more often. The
+    forecast blends a product's smoothed sales with its share of the sessions that showed interest,
+    in the way that would have worked best for the three months before.
+    """
+    outlooks = _outlooks(rows, month.replace(day=1))
+    blend = _best_blend(outlooks.where(F.col("back") > 0))
+    forecast = _forecast(*map(F.lit, blend)).alias("forecast_units")
+    current = outlooks.where(F.col("back") == 0)
+    return current.select("product_id", "last_month_units", forecast, "actual_units")

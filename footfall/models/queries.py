@@ -17,49 +17,45 @@ from footfall.models import (
     recommendations,
     value,
 )
-from footfall.operators.flatten import session_rows
 from footfall.reports.engagement import user_segments
-from footfall.sources.inputs import CLOSING_DATE, read_input, read_sessions
+from footfall.sources.inputs import CLOSING_DATE, read_input, read_session_rows, read_sessions
 from footfall.star.schema import DerivedStar
 
 
-def _rows(spark: SparkSession, data_dir: str, *product_fields: str) -> DataFrame:
-    return session_rows(read_sessions(spark, data_dir, ["productSKU", *product_fields]))
-
-
 def churn_prediction(
     spark: SparkSession, data_dir: str, month: date = date(2025, 3, 1)
 ) -> DataFrame:
     """Predict which of a month's visitors will stay away in the next."""
-    return churn.churn_prediction(_rows(spark, data_dir), month)
+    return churn.churn_prediction(read_session_rows(spark, data_dir), month)
 
 
 def session_conversion_model(
     spark: SparkSession, data_dir: str, since: date = date(2025, 4, 1)
 ) -> DataFrame:
     """Predict at the start of each session whether it will end in a purchase."""
-    return conversion.session_conversion(_rows(spark, data_dir), since)
+    return conversion.session_conversion(read_session_rows(spark, data_dir), since)
 
 
 def customer_value_model(
     spark: SparkSession, data_dir: str, cutoff: date = date(2025, 2, 18)
 ) -> DataFrame:
     """Predict the revenue of recently active visitors in the next 90 days."""
-    return value.customer_value(_rows(spark, data_dir), cutoff)
+    return value.customer_value(read_session_rows(spark, data_dir), cutoff)
 
 
 def product_demand_forecast(
     spark: SparkSession, data_dir: str, month: date = date(2025, 4, 1)
 ) -> DataFrame:
     """Forecast a month's units for every recently sold product."""
-    return demand.demand_forecast(_rows(spark, data_dir, "productQuantity"), month)
+    return demand.demand_forecast(read_session_rows(spark, data_dir, "productQuantity"), month)
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, before: date = date(2025, 3, 1)
 ) -> DataFrame:
     """Recommend ten unseen products to each visitor."""
-    return recommendations.recommendations(_rows(spark, data_dir, "v2ProductCategory"), before)
+    rows = read_session_rows(spark, data_dir, "v2ProductCategory")
+    return recommendations.recommendations(rows, before)
 
 
 def engagement_clusters(
@@ -72,7 +68,7 @@ def engagement_clusters(
 
 def visitor_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score visitors so that robots and shared terminals can be kept out of the reports."""
-    return anomalies.anomaly_scores(_rows(spark, data_dir))
+    return anomalies.anomaly_scores(read_session_rows(spark, data_dir))
 
 
 def catalog_category_model(

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from footfall.operators.flatten import dated, product_rows
 from footfall.operators.ranking import top_per_group
-from footfall.operators.sequences import magnitude_block, scan
-from footfall.operators.skew import hot_key_salts, salt_count, salted_join
+from footfall.operators.sequences import cut, magnitude_block, walk
+from footfall.operators.skew import hot_keys, salted_join, with_group_total
 from footfall.sources.schemas import SHOPPING_ACTIONS
 from footfall.sources.scratch import materialize
 
@@ -37,8 +37,8 @@ def _ranked(products: DataFrame) -> DataFrame:
     """Each product's ``slot`` on its lists, with its own and the list's share of all popularity."""
     popularity = F.col("popularity")
     listed = products.withColumn("list", F.explode(_lists())).withColumn("standing", -popularity)
-    order = ["standing", "product_id"]
-    ranked = scan(listed, ["list"], order, magnitude_block("standing"), {"rank": F.lit(1)})
+    blocks = cut(listed, magnitude_block("standing"), F.lit(True))
+    ranked = walk(blocks, "list", ["standing", "product_id"], totals={"rank": F.lit(1)})
     everything = products.agg(F.sum(popularity)).scalar()
     return materialize(
         with_group_total(ranked, ["list"], "list_total", popularity, "product_id").select(
@@ -80,14 +80,14 @@ def recommendations(rows: DataFrame, before: date, count: int = RECOMMENDATIONS)
         )
     )
 
-    bestsellers = hot_key_salts(touches, "product_id")
+    bestsellers = hot_keys(touches, "product_id")
     tastes = (
         salted_join(touches, products, "product_id", ["user_id"], bestsellers)
         .select("user_id", F.explode(_lists()).alias("list"))
         .groupBy("user_id", "list")
         .agg(F.count("*").alias("touched"))
     )
-    crowded = F.when(F.col("slot.rank") <= _CROWDED_RANKS, salt_count(rows)).otherwise(1)
+    crowded = F.col("slot.rank") <= _CROWDED_RANKS
     leaning = F.when(F.col("slot.list") == _ALL_PRODUCTS, 1).otherwise(
         1 + F.col("touched") / (PRIOR_TOUCHES * F.col("list_share"))
     )

@@ -1,10 +1,12 @@
 """Which months each visitor was active in, and who came back."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import month_of
-from footfall.functions.exact import ratio
+from footfall.functions.exact import or_zero, ratio
 
 
 def visitor_months(rows: DataFrame) -> DataFrame:
@@ -35,3 +37,21 @@ def monthly_retention(rows: DataFrame) -> DataFrame:
     stayed = F.array_contains("months", F.add_months("month", -1))
     counts = (F.count("*").alias("active_users"), F.count_if(stayed).alias("retained_users"))
     return with_churn(visitor_months(rows).groupBy("month").agg(*counts))
+
+
+def without_gaps(
+    cells: DataFrame, keys: Sequence[str], period: str, last: Column, measure: str
+) -> DataFrame:
+    """Give each series a row for every ``period`` from its first up to ``last``.
+
+    Periods are numbered days or months. An added row repeats the one before it, with a ``measure``
+    of 0.
+    """
+    following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
+    return (
+        cells.withColumns({"_own": F.col(period), "_last": last})
+        .withColumn("_last", F.coalesce(following - 1, "_last"))
+        .withColumn(period, F.explode(F.sequence("_own", "_last")))
+        .withColumn(measure, or_zero(F.when(F.col(period) == F.col("_own"), F.col(measure))))
+        .drop("_own", "_last")
+    )

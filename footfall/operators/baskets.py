@@ -30,8 +30,9 @@ def repeated_pairs(contents: DataFrame) -> DataFrame:
     largest = items.select("item", F.col("largest").alias("basket"))
     rest = members.join(largest, ["item", "basket"], "left_anti")
     slices = F.ceil(F.col("basket.size") / SLICE_SIZE).cast("int")
+    firsts, seconds = rest.toDF("a", "basket"), rest.toDF("b", "basket")
     candidates = (
-        salted_join(rest.toDF("a", "basket"), rest.toDF("b", "basket"), "basket", ["a"], slices)
+        salted_join(firsts, seconds, "basket", ["a"], hot=slices > 1, salts=slices)
         .where(F.col("a") < F.col("b"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("seen"))

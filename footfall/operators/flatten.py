@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import shard_date
-from footfall.functions.exact import money
+from footfall.functions.exact import money, or_zero
 from footfall.functions.text import joined_key, traffic_source_id
 from footfall.sources.schemas import PAGE_HIT, PURCHASE
 
@@ -87,14 +87,18 @@ def session_rows(raw: DataFrame) -> DataFrame:
 
     The version columns of re-exported rows are carried along.
     """
-    return raw.select(
+    renamed = raw.selectExpr(
         *(name for name in VERSION_ORDER if name in raw.columns),
-        joined_key(F.col("fullVisitorId"), F.col("visitId")).alias("session_id"),
-        shard_date(F.col("date")).alias("date_id"),
-        traffic_source_id(F.col("trafficSource")).alias("traffic_source_id"),
-        F.coalesce(F.col("totals.transactions") > 0, F.lit(False)).alias("converted"),
-        money(F.col("totals.transactionRevenue")).alias("revenue"),
-        *(F.col(path).alias(name) for name, path in SESSION_FIELDS.items()),
+        *(f"{path} AS {name}" for name, path in SESSION_FIELDS.items()),
+    )
+    return renamed.withColumns(
+        {
+            "session_id": joined_key("user_id", "visit_id"),
+            "date_id": shard_date("shard"),
+            "traffic_source_id": traffic_source_id(),
+            "converted": or_zero("transactions") > 0,
+            "revenue": money("revenue_micros"),
+        }
     )
 
 
@@ -131,6 +135,12 @@ def hit_list(*fields: str) -> Column:
     return F.arrays_zip(*(hit_field(name).alias(name) for name in fields))
 
 
+def slim_hits(*fields: str) -> Column:
+    """A ``hits`` column in the export's layout, without the parts that ``fields`` do not need."""
+    parts = dict.fromkeys(HIT_FIELDS[name].partition(".")[0] for name in fields)
+    return F.arrays_zip(*(F.col(f"hits.{part}").alias(part) for part in parts)).alias("hits")
+
+
 def page_list(*fields: str) -> Column:
     """The row's page hits, in order, with only the given fields."""
     return F.filter(hit_list("hit_type", *fields), lambda hit: hit["hit_type"] == PAGE_HIT)
@@ -164,8 +174,8 @@ def product_rows(rows: DataFrame, actions: Sequence[str], *hit_fields: str) -> D
         "*", F.posexplode("products").alias("entry_index", "entry")
     )
     present = entries.schema["entry"].dataType.names
-    fields = {name: F.col("entry")[raw] for name, raw in PRODUCT_FIELDS.items() if raw in present}
-    flat = entries.withColumns(fields).drop("products", "entry")
+    fields = (f"entry.{raw} AS {name}" for name, raw in PRODUCT_FIELDS.items() if raw in present)
+    flat = entries.selectExpr("*", *fields).drop("products", "entry")
     return flat.where(F.col("product_id").isNotNull())
 
 

@@ -9,16 +9,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import hot_key_salts, salted_join, with_group_total
+from footfall.operators.skew import hot_keys, salted_join, with_group_total
 from footfall.sources.scratch import Scratch
 
 STEPS_PER_PASS = 8
 
 
-def _follow(links: DataFrame, state: DataFrame, hub_salts: Column | None) -> GroupedData:
+def _follow(links: DataFrame, state: DataFrame, hubs: Column | None) -> GroupedData:
     """Send each node's state along its links, and group what arrives by the ``node`` it reaches."""
     sources = state.withColumnRenamed("node", "source")
-    sent = salted_join(links, sources, "source", ["target"], hub_salts)
+    sent = salted_join(links, sources, "source", ["target"], hubs)
     return sent.groupBy(F.col("target").alias("node"))
 
 
@@ -44,7 +44,7 @@ def pagerank(
     weighted = with_group_total(links, ["source"], "outflow", F.col("weight"), spread_by="target")
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     shares = scratch.keep(_with_loops(weighted.select("source", "target", share), nodes))
-    hubs = hot_key_salts(shares, "source")
+    hubs = hot_keys(shares, "source")
 
     score, residual = F.col("score"), F.col("score") - F.col("before")
     scores = nodes.select("node", F.lit(1.0).alias("score"))
@@ -71,7 +71,7 @@ def hops_from(nodes: DataFrame, links: DataFrame, origin: str) -> DataFrame:
     settle most of a site, and the long thin tail then runs on almost no links.
     """
     scratch = Scratch(nodes.sparkSession)
-    hubs = hot_key_salts(links, "source")
+    hubs = hot_keys(links, "source")
     frontier = nodes.where(F.col("node") == origin).select(
         "node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via")
     )

@@ -3,11 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from footfall.operators.skew import missing_from
 from footfall.sources.warehouse import Warehouse, distinct_days
 
 
+def missing_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``, with null equal to null."""
+    taken = others.selectExpr(*(f"{key} AS _taken_{key}" for key in keys))
+    same = F.expr(" AND ".join(f"{key} <=> _taken_{key}" for key in keys))
+    return rows.join(taken, same, "left_anti")
+
+
 def insert_missing(warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Add the rows whose key is not stored yet, creating the table on first use."""
     if warehouse.exists(name):
@@ -26,9 +33,9 @@ def swap_rows(
 ) -> None:
     """In one step, remove the stored rows that match ``keys`` and add ``rows``.
 
-    ``keys`` must include the table's date column and cover the dates of ``rows``. Only the
-    partitions of those dates are read and written again.
+    ``keys`` must hold no nulls, include the table's date column and cover the dates of ``rows``.
+    Only the partitions of those dates are read and written again.
     """
     days = distinct_days(keys, dated_by)
-    kept = missing_from(warehouse.read_days(name, days), keys, keys.columns)
+    kept = warehouse.read_days(name, days).join(keys, keys.columns, "left_anti")
     warehouse.replace_days(name, days, kept.unionByName(rows), token)

@@ -1,14 +1,17 @@
 """Exact ranks, tiles and medians without sorting a whole population in one task."""
 
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.operators.sequences import magnitude_block, scan
-from footfall.operators.skew import with_group_total
-from footfall.session import concurrently
+from footfall.operators.sequences import cut, magnitude_block, walk
+from footfall.sources.scratch import Scratch
+
+# Maps a number of rows to the ranks wanted among them, counted from 1.
+RankChoice = Callable[[int], list[int]]
 
 
 def top_per_group(
@@ -28,63 +31,59 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return top_per_group(rows, keys, newest_first, 1, "_rank").drop("_rank")
 
 
-def keys_at_ranks(
-    rows: DataFrame, order: Sequence[str], choose_ranks: Callable[[int], list[int]]
-) -> list[Column]:
-    """The sort keys at some ranks of the ascending ``order``, as literal structs.
+def rows_at_ranks(rows: DataFrame, choose_ranks: RankChoice) -> list[Row]:
+    """A few rows by their rank in the ascending order of all columns, nulls first.
 
-    ``choose_ranks`` maps the number of rows to the wanted ranks, counted from 1. Rows are split
-    into key ranges, one per shuffle partition, and counted; only the ranges that hold a wanted rank
-    are then sorted. End the order with a unique column, so that ties split across ranges too.
-    ``rows`` is read several times and should be a stored table.
+    The rows are sorted in key ranges, one per shuffle partition, and numbered within each. The
+    sizes of the ranges then say which numbers to fetch. End with a unique column, so that a value
+    held by most rows is still spread over many ranges.
     """
-    keys = rows.select(*order)
-    key = F.struct(*order)
-
-    def literal(values: Row) -> Column:
-        fields = zip(values, keys.schema)
-        return F.struct(*(F.lit(value).cast(f.dataType).alias(f.name) for value, f in fields))
-
-    ranges = (
-        keys.repartitionByRange(*order)
-        .groupBy(F.spark_partition_id().alias("number"))
-        .agg(F.count("*").alias("size"), F.min(key).alias("low"), F.max(key).alias("high"))
-        .collect()
-    )
-    if not ranges:
-        return []
-
-    ranks = choose_ranks(sum(part.size for part in ranges))
-    rows_before, offsets = 0, []
-    for part in sorted(ranges, key=lambda part: part.number):
-        if any(rows_before < rank <= rows_before + part.size for rank in ranks):
-            inside = key.between(literal(part.low), literal(part.high))
-            offsets.append(F.when(inside, F.lit(rows_before).cast("long")))
-        rows_before += part.size
-
-    within_range = F.row_number().over(Window.partitionBy("_offset").orderBy(*order))
-    found = dict(
-        keys.withColumn("_offset", F.coalesce(*offsets))
-        .where(F.col("_offset").isNotNull())
-        .select((F.col("_offset") + within_range).alias("_rank"), key)
-        .where(F.col("_rank").isin(ranks))
-        .collect()
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    with Scratch(rows.sparkSession) as scratch:
+        placed = scratch.keep(rows.orderBy(*rows.columns).withColumns(places))
+        ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
+        if not ranges:
+            return []
+        _, first_places, sizes = zip(*ranges)
+        rows_before = [0, *accumulate(sizes)]
+
+        def place_of(rank: int) -> int:
+            number = bisect_left(rows_before, rank) - 1
+            return first_places[number] + rank - rows_before[number] - 1
+
+        wanted = [place_of(rank) for rank in choose_ranks(rows_before[-1])]
+        found = {row["_place"]: row for row in placed.where(F.col("_place").isin(wanted)).collect()}
+        return [found[place] for place in wanted]
+
+
+def _cut_points(
+    rows: DataFrame, measures: Sequence[str], tie_break: str, choose_ranks: RankChoice
+) -> dict[str, list[Column]]:
+    """For each measure, its value and the tie-break at the chosen ranks, as literal structs.
+
+    The rankings are laid end to end, so one sort serves all of them.
+    """
+    turn = F.col("_measure")
+    stacked = rows.withColumn("_measure", F.explode(F.lit(list(range(len(measures)))))).select(
+        turn,
+        *(F.when(turn == number, F.col(name)).alias(name) for number, name in enumerate(measures)),
+        tie_break,
     )
-    return [literal(found[rank]) for rank in ranks]
 
+    def in_every_ranking(total: int) -> list[int]:
+        count = total // len(measures)
+        return [start + rank for start in range(0, total, count) for rank in choose_ranks(count)]
 
-def _cuts_passed(value: Column, cuts: Sequence[Column]) -> Column:
-    return sum(((value > cut).cast("int") for cut in cuts), F.lit(1))
+    types, points = dict(rows.dtypes), {name: [] for name in measures}
+    for row in rows_at_ranks(stacked, in_every_ranking):
+        measure = measures[row["_measure"]]
+        fields = (F.lit(row[name]).cast(types[name]).alias(name) for name in (measure, tie_break))
+        points[measure].append(F.struct(*fields))
+    return points
 
 
-def _cuts_by_measure(
-    rows: DataFrame,
-    measures: Sequence[str],
-    tie_break: str,
-    choose_ranks: Callable[[int], list[int]],
-) -> dict[str, list[Column]]:
-    searches = (partial(keys_at_ranks, rows, [name, tie_break], choose_ranks) for name in measures)
-    return dict(zip(measures, concurrently(rows.sparkSession, *searches)))
+def _level(value: Column, bounds: Sequence[Column]) -> Column:
+    return sum(((value > bound).cast("int") for bound in bounds), F.lit(1))
 
 
 def with_ntiles(
@@ -92,18 +91,18 @@ def with_ntiles(
 ) -> DataFrame:
     """Add ``NTILE(tiles) OVER (ORDER BY measure NULLS FIRST, tie_break)`` for each named measure.
 
-    Only the last key of each tile is looked up. Rows are labelled by comparing with those keys, so
-    the result needs no shuffle and no join.
+    Only the last key of each tile is looked up, which reads ``rows`` once now. They are labelled by
+    comparing with those keys, so the result needs no shuffle and no join.
     """
 
     def tile_ends(count: int) -> list[int]:
         size, spare = divmod(count, tiles)
         return [tile * size + min(tile, spare) for tile in range(1, tiles)]
 
-    cuts = _cuts_by_measure(rows, list(measures.values()), tie_break, tile_ends)
+    ends = _cut_points(rows, list(measures.values()), tie_break, tile_ends)
     return rows.withColumns(
         {
-            name: _cuts_passed(F.struct(measure, tie_break), cuts[measure])
+            name: _level(F.struct(measure, tie_break), ends[measure])
             for name, measure in measures.items()
         }
     )
@@ -120,26 +119,48 @@ def with_scores(
     def level_ends(count: int) -> list[int]:
         return [(level * count + levels - 1) // levels for level in range(1, levels)]
 
-    cuts = _cuts_by_measure(rows, list(measures.values()), tie_break, level_ends)
+    ends = _cut_points(rows, list(measures.values()), tie_break, level_ends)
     return rows.withColumns(
         {
-            name: _cuts_passed(F.col(measure), [cut[measure] for cut in cuts[measure]])
+            name: _level(F.col(measure), [end[measure] for end in ends[measure]])
             for name, measure in measures.items()
         }
     )
 
 
-def rank_spans(rows: DataFrame, keys: Sequence[str], value: str, weight: Column) -> DataFrame:
-    """Each group's distinct values with the ranks they cover, ``first_rank`` to ``last_rank``."""
-    counts = rows.groupBy(*keys, value).agg(F.sum(weight).alias("copies"))
-    ranked = scan(counts, keys, [value], magnitude_block(value), {"last_rank": F.col("copies")})
-    return ranked.withColumn("first_rank", F.col("last_rank") - F.col("copies") + 1)
+def mean_ranks(rows: DataFrame, key: str, value: str, weight: Column) -> DataFrame:
+    """Each group's distinct non-null values with the ``rank`` that their rows share on average."""
+    counts = rows.groupBy(key, value).agg(F.sum(weight).alias("copies"))
+    blocks = cut(counts, magnitude_block(value), F.lit(True))
+    ranked = walk(blocks, key, [value], totals={"last_rank": F.col("copies")})
+    return ranked.select(key, value, (F.col("last_rank") - (F.col("copies") - 1) / 2).alias("rank"))
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact ``median`` of each group's non-null values, from a histogram of them."""
-    spans = rank_spans(rows.where(F.col(value).isNotNull()), keys, value, F.lit(1))
-    sized = with_group_total(spans, keys, "size", F.col("copies"), spread_by=value)
-    middle = (F.col("size") + 1) / 2
-    central = (F.col("first_rank") <= F.ceil(middle)) & (F.col("last_rank") >= F.floor(middle))
-    return sized.where(central).groupBy(*keys).agg(F.avg(value).alias("median"))
+def _around_middle(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """The one or two parts that hold the rank ``middle``, which then counts from their start."""
+    passed = F.sum("copies").over(in_order) - F.col("copies")
+    inside = (F.col("middle") > 0) & (F.col("middle") < F.col("copies") + 1)
+    return parts.withColumn("middle", F.col("middle") - passed).where(inside)
+
+
+def medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The exact ``median`` of each group's non-null values. A null key forms a group.
+
+    A coarse histogram finds the blocks of values that hold the middle, and only those are sorted.
+    """
+    counts = (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(key, value)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("block", magnitude_block(value))
+    )
+    group = Window.partitionBy(key)
+    blocks = counts.groupBy(key, "block").agg(F.sum("copies").alias("copies"))
+    central = _around_middle(
+        blocks.withColumn("middle", (F.sum("copies").over(group) + 1) / 2), group.orderBy("block")
+    ).select(F.col(key).alias("central_key"), F.col("block").alias("central_block"), "middle")
+
+    same_group = F.col(key).eqNullSafe(F.col("central_key"))
+    nearby = counts.join(central, same_group & (F.col("block") == F.col("central_block")))
+    middles = _around_middle(nearby, Window.partitionBy(key, "block").orderBy(value))
+    return middles.groupBy(key).agg(F.avg(value).alias("median"))

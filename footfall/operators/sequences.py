@@ -1,12 +1,20 @@
-"""Running totals and look-backs along sequences that are too long for one task."""
+"""Running totals and looks back or ahead along sequences that may be too long for one task.
+
+A window puts all rows of a key into one task. ``cut`` divides the long sequences into blocks,
+which ``walk`` works through in parallel. Only one summary per block is brought together, to carry
+values from block to block.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.exact import or_zero
 
+BLOCK = "_block"
+_UNCUT = -(2**63)
+
 
 def hour_block(epoch_seconds: str) -> Column:
     """Blocks for a sequence in time. The calendar bounds their number."""
@@ -19,54 +27,61 @@ def magnitude_block(value: str) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 256)
 
 
-def scan(
+def cut(rows: DataFrame, block: Column, long_keys: Column | None) -> DataFrame:
+    """Divide the sequences of ``long_keys``, a condition on the key such as ``hot_keys`` gives.
+
+    ``block`` is a whole number that never decreases along a sequence.
+    """
+    if long_keys is None:
+        return rows
+    return rows.withColumn(BLOCK, F.when(long_keys, block).otherwise(_UNCUT))
+
+
+def walk(
     rows: DataFrame,
-    keys: Sequence[str],
+    key: str,
     order: Sequence[str],
-    block: Column,
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
+    following: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Walk each key's rows in ascending ``order`` and add what has gone before.
+    """Go through each key's rows in ascending ``order`` and add what lies before or after them.
 
-    ``totals`` names running sums, which include the row itself. ``previous`` names values taken
-    from the nearest earlier row on which they are not null.
-
-    The sequence is cut by ``block``, which must never decrease along the order. Blocks are walked
-    in parallel, and only one summary per block is brought together to carry values across them.
+    ``totals`` names running sums, which include the row itself. ``previous`` and ``following`` name
+    values taken from the nearest other row on which they are not null. Keys must not be null.
     """
-    totals, previous = totals or {}, previous or {}
-    blocked = rows.withColumn("_block", F.struct(*keys, block.alias("_number")))
-
-    summaries = blocked.groupBy("_block").agg(
-        *(F.sum(amount).alias(name) for name, amount in totals.items()),
-        *(
-            F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
-            for name, value in previous.items()
-        ),
-    )
-    earlier_blocks = (
-        Window.partitionBy(*(F.col("_block")[key] for key in keys))
-        .orderBy("_block._number")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = summaries.select(
-        "_block",
-        F.struct(
-            *(F.sum(name).over(earlier_blocks).alias(name) for name in totals),
-            *(F.last(name, ignorenulls=True).over(earlier_blocks).alias(name) for name in previous),
-        ).alias("_carry"),
-    )
+    amounts = {name: or_zero(amount) for name, amount in (totals or {}).items()}
+    previous, following = previous or {}, following or {}
+    rows = rows.withColumns({**amounts, **previous, **following})
+
+    def along(window: WindowSpec, last_summed: int = Window.currentRow) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, last_summed)
+        return {
+            **{name: F.sum(name).over(so_far) for name in amounts},
+            **{name: F.expr(f"lag({name}) IGNORE NULLS").over(window) for name in previous},
+            **{name: F.expr(f"lead({name}) IGNORE NULLS").over(window) for name in following},
+        }
+
+    if BLOCK not in rows.columns:
+        return rows.withColumns(along(Window.partitionBy(key).orderBy(*order)))
 
-    in_block = Window.partitionBy("_block").orderBy(*order)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.col("_carry")
-    columns = {
-        name: or_zero(carry[name]) + or_zero(F.sum(amount).over(so_far))
-        for name, amount in totals.items()
-    } | {
-        name: F.coalesce(F.last(value, ignorenulls=True).over(before), carry[name])
-        for name, value in previous.items()
+    def place_of(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct(*order))
+
+    blocks = rows.where(F.col(BLOCK) != _UNCUT).groupBy(key, BLOCK)
+    summaries = blocks.agg(
+        *(F.sum(name).alias(name) for name in amounts),
+        *(F.max_by(name, place_of(name)).alias(name) for name in previous),
+        *(F.min_by(name, place_of(name)).alias(name) for name in following),
+    )
+    outside = along(Window.partitionBy(key).orderBy(BLOCK), last_summed=-1)
+    carry = F.struct(*(value.alias(name) for name, value in outside.items())).alias("_carry")
+    completed = {name: F.col(name) + or_zero(f"_carry.{name}") for name in amounts} | {
+        name: F.coalesce(name, f"_carry.{name}") for name in (*previous, *following)
     }
-    return blocked.join(carried, "_block").withColumns(columns).drop("_block", "_carry")
+    return (
+        rows.withColumns(along(Window.partitionBy(key, BLOCK).orderBy(*order)))
+        .join(summaries.select(key, BLOCK, carry), [key, BLOCK], "left")
+        .withColumns(completed)
+        .drop("_carry")
+    )

@@ -1,16 +1,15 @@
-"""Joins and group totals that spread a hot key over many tasks."""
+"""Finding hot keys, and joins and group totals that spread them over many tasks."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_SALTS = 1024
-MAX_HOT_KEYS = 1000
-# Fewer rows than this fit any task.
-MIN_HOT_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
+# A key with fewer rows than this fits any task.
+MIN_HOT_ROWS_SETTING = "spark.footfall.minHotRows"
+DEFAULT_MIN_HOT_ROWS = "100000"
 
 
 def salt_count(rows: DataFrame) -> int:
@@ -18,6 +17,41 @@ def salt_count(rows: DataFrame) -> int:
     return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 
 
+def hot_keys(rows: DataFrame, key: str) -> Column | None:
+    """A condition that holds for the keys with too many rows for one task; None if there are none.
+
+    Counts the one column now. A hot key has more than one in ``MAX_HOT_KEYS`` of all rows, which
+    bounds how many are collected. They only decide how work is split, never what it returns.
+    """
+    fewest = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, DEFAULT_MIN_HOT_ROWS))
+    total = rows.count()
+    if total < fewest:
+        return None
+    is_hot = F.col("count") >= max(fewest, total // MAX_HOT_KEYS + 1)
+    hot = [row[key] for row in rows.groupBy(key).count().where(is_hot).collect()]
+    return F.col(key).isin(hot) if hot else None
+
+
+def salted_join(
+    skewed: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    hot: Column | None,
+    salts: Column | int | None = None,
+) -> DataFrame:
+    """Inner join that cuts the hot keys of ``skewed`` into pieces and repeats ``lookup`` for each.
+
+    The condition ``hot`` and the number of pieces ``salts`` may depend on nothing but the key.
+    """
+    if hot is None:
+        return skewed.join(lookup, key)
+    count = F.when(hot, salt_count(skewed) if salts is None else salts).otherwise(1)
+    pieces = skewed.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), count).cast("int"))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return pieces.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def with_group_total(
     rows: DataFrame,
     keys: Sequence[str],
@@ -40,37 +74,3 @@ def with_group_total(
         .withColumn(name, combine(F.col(name)).over(group))
     )
     return pieces.join(totals, "_piece").drop("_piece")
-
-
-def hot_key_salts(rows: DataFrame, key: str) -> Column | None:
-    """Salts for ``salted_join`` that cut only the hot keys of a stored table; None if it has none.
-
-    A hot key has more than one in ``MAX_HOT_KEYS`` of all rows, which bounds their number.
-    """
-    total = rows.count()
-    if total < MIN_HOT_ROWS:
-        return None
-    is_hot = F.col("count") >= max(MIN_HOT_ROWS, total // MAX_HOT_KEYS + 1)
-    hot = [row[key] for row in rows.groupBy(key).count().where(is_hot).collect()]
-    return F.when(F.col(key).isin(hot), salt_count(rows)).otherwise(1) if hot else None
-
-
-def salted_join(
-    skewed: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], salts: Column | None
-) -> DataFrame:
-    """Inner join that cuts each key of ``skewed`` into pieces and repeats ``lookup`` for each.
-
-    ``salts`` is the number of pieces and may depend on nothing but the key.
-    """
-    if salts is None:
-        return skewed.join(lookup, key)
-    pieces = skewed.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return pieces.join(copies, [key, "_salt"]).drop("_salt")
-
-
-def missing_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``, with null equal to null."""
-    taken = others.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
-    same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys))
-    return rows.join(taken, same, "left_anti")

@@ -31,10 +31,15 @@ def merge_facts(warehouse: Warehouse, updates: DataFrame, names: Iterable[str] =
     ignored. Updates can therefore come in any batches, in any order and more than once, and an
     interrupted merge is finished by running it again. Partitions without updates are not touched.
     """
-    latest = latest_per_key(session_rows(updates), FACT_KEY, VERSION_ORDER)
+    versions = session_rows(updates)
+    latest = latest_per_key(versions, FACT_KEY, VERSION_ORDER)
     latest = latest.withColumn("version", F.struct(*VERSION_ORDER))
-    warehouse.create(APPLIED_VERSIONS, latest.select(*FACT_KEY, "version").schema)
-    log = warehouse.read(APPLIED_VERSIONS).groupBy(*FACT_KEY).agg(F.max("version").alias("logged"))
+    # The log holds few and narrow rows, so months are fine enough for it at any size.
+    entry = latest.select(*FACT_KEY, "version").schema
+    warehouse.create(APPLIED_VERSIONS, entry, dated_by="date_id", grain="month")
+    days = () if warehouse.is_blank(APPLIED_VERSIONS) else distinct_days(versions, "date_id")
+    entries = warehouse.read_days(APPLIED_VERSIONS, days)
+    log = entries.groupBy(*FACT_KEY).agg(F.max("version").alias("logged"))
 
     with Scratch(warehouse.spark) as scratch:
         accepted = scratch.keep(

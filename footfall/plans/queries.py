@@ -4,7 +4,6 @@ Tables go under ``output_dir``, or into scratch space if none is given. The incr
 build their table from the session export if ``output_dir`` does not hold it yet.
 """
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +14,9 @@ from footfall.plans import incremental
 from footfall.plans.refresh import refresh_warehouse
 from footfall.plans.shard_load import load_shards
 from footfall.session import default_settings
-from footfall.sources.inputs import CLOSING_DATE, read_input, read_sessions
+from footfall.sources.inputs import CLOSING_DATE, read_input, read_sessions, warehouse_for
 from footfall.sources.warehouse import Warehouse
-from footfall.star.schema import DIMENSIONS, TABLES, store_star
-
-
-def _store_if_missing(data_dir: str, warehouse: Warehouse, names: Iterable[str]) -> Warehouse:
-    missing = [name for name in names if not warehouse.exists(name)]
-    return store_star(read_sessions(warehouse.spark, data_dir), warehouse, missing)
+from footfall.star.schema import DIMENSIONS, TABLES, store_missing, store_star
 
 
 def _upserted(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
@@ -35,16 +29,18 @@ def _upserted(spark: SparkSession, data_dir: str, output_dir: str | None, name:
         ),
     }
     with default_settings(spark, many_folders):
-        warehouse = _store_if_missing(data_dir, Warehouse(spark, output_dir, "day"), [name])
+        warehouse = Warehouse(spark, output_dir, "day")
+        store_missing(read_sessions(spark, data_dir), warehouse, [name])
         incremental.merge_facts(warehouse, read_input(spark, data_dir, "session_updates"), [name])
         return warehouse.read(name)
 
 
 def star_schema_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, grain: str = "month"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Create or replace all eight star tables and count their rows."""
-    warehouse = store_star(read_sessions(spark, data_dir), Warehouse(spark, output_dir, grain))
+    warehouse = warehouse_for(spark, data_dir, output_dir)
+    store_star(read_sessions(spark, data_dir), warehouse)
     return row_counts(warehouse.register_views(TABLES), "table_name")
 
 
@@ -53,10 +49,9 @@ def warehouse_refresh(
     data_dir: str,
     output_dir: str | None = None,
     as_of: date | None = CLOSING_DATE,
-    grain: str = "month",
 ) -> DataFrame:
     """Store the catalogue snapshots, the star schema and the five reports, and count their rows."""
-    return refresh_warehouse(data_dir, Warehouse(spark, output_dir, grain), as_of)
+    return refresh_warehouse(data_dir, warehouse_for(spark, data_dir, output_dir), as_of)
 
 
 def session_shard_load(
@@ -92,7 +87,8 @@ def dimensions_incremental_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add what is new in re-exported sessions to the five dimensions, and count the additions."""
-    warehouse = _store_if_missing(data_dir, Warehouse(spark, output_dir), DIMENSIONS)
+    warehouse = Warehouse(spark, output_dir)
+    store_missing(read_sessions(spark, data_dir), warehouse, DIMENSIONS)
 
     def sizes(count: str) -> DataFrame:
         return row_counts({name: warehouse.read(name) for name in DIMENSIONS}, "table_name", count)
@@ -109,7 +105,8 @@ def monthly_traffic_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the monthly traffic summary up to date with re-exported sessions."""
-    warehouse = _store_if_missing(data_dir, Warehouse(spark, output_dir), ["fact_sessions"])
+    warehouse = warehouse_for(spark, data_dir, output_dir)
+    store_missing(read_sessions(spark, data_dir), warehouse, ["fact_sessions"])
     if not warehouse.exists(incremental.MONTHLY_TRAFFIC):
         incremental.store_monthly_traffic(warehouse)
     updates = read_input(spark, data_dir, "session_updates")

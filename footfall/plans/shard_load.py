@@ -13,8 +13,7 @@ from footfall.functions.json_values import (
     typed_field,
 )
 from footfall.functions.text import joined_key
-from footfall.operators.merging import insert_missing
-from footfall.operators.skew import missing_from
+from footfall.operators.merging import insert_missing, missing_from
 from footfall.session import concurrently, default_settings
 from footfall.sources.schemas import SESSION
 from footfall.sources.scratch import Scratch

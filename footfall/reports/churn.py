@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import month_label, month_of, months_before, or_today
 from footfall.operators.activity import monthly_retention, visitor_months
+from footfall.operators.skew import hot_keys, salted_join
 from footfall.star.schema import Star
 
 WINDOW_MONTHS = 13
@@ -54,14 +55,16 @@ def monthly_channel_sessions(star: Star, as_of: date | None = None) -> DataFrame
     profiles = star.read("dim_user").select("user_id", "device_category", "country").distinct()
     channels = star.read("dim_traffic_source").select("traffic_source_id", "source", "medium")
     audience = ("month", "device_category", "country")
-    by_traffic_ids = (
-        _recent_sessions(star, as_of)
-        .where(F.col("traffic_source_id").isNotNull())
+    sessions = _recent_sessions(star, as_of)
+    by_user = (
+        sessions.where(F.col("traffic_source_id").isNotNull())
         .groupBy(month_of("date_id").alias("month"), "user_id", "session_id")
         .agg(F.sort_array(F.collect_set("traffic_source_id")).alias("traffic_ids"))
         .groupBy("month", "user_id", "traffic_ids")
         .agg(F.count("*").alias("sessions"))
-        .join(profiles, "user_id")
+    )
+    by_traffic_ids = (
+        salted_join(by_user, profiles, "user_id", ["traffic_ids"], hot_keys(sessions, "user_id"))
         .groupBy(*audience, "traffic_ids")
         .agg(F.sum("sessions").alias("sessions"))
     )

@@ -1,7 +1,8 @@
 """Named queries that run a report, or one of its stages, on a data folder.
 
-A report first stores the star tables it needs and then reads them. A stage derives its tables on
-the fly. ``as_of=None`` means today.
+A report reads the star tables stored under ``output_dir`` and first builds those that are missing;
+without a folder they go into scratch space. A stage derives its tables on the fly. ``as_of=None``
+means today.
 """
 
 from datetime import date
@@ -9,56 +10,71 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.reports import churn, customers, engagement, products, traffic
-from footfall.sources.inputs import CLOSING_DATE, read_sessions
-from footfall.sources.warehouse import Warehouse
-from footfall.star.schema import DerivedStar, store_star
+from footfall.sources.inputs import CLOSING_DATE, read_sessions, warehouse_for
+from footfall.star.schema import DerivedStar, Star, store_missing
 
 
-def _stored(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    return store_star(read_sessions(spark, data_dir), Warehouse(spark), tables)
+def _stored(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> Star:
+    warehouse = warehouse_for(spark, data_dir, output_dir)
+    return store_missing(read_sessions(spark, data_dir), warehouse, tables)
 
 
-def _derived(spark: SparkSession, data_dir: str) -> DerivedStar:
+def _derived(spark: SparkSession, data_dir: str) -> Star:
     return DerivedStar(read_sessions(spark, data_dir))
 
 
 def churn_report(
-    spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
     """Report 13 months of churn, retention and growth."""
-    star = _stored(spark, data_dir, "fact_sessions", "dim_user", "dim_traffic_source")
+    star = _stored(spark, data_dir, output_dir, "fact_sessions", "dim_user", "dim_traffic_source")
     return churn.churn_report(star, as_of)
 
 
 def customer_purchase_report(
-    spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
     """Report the monthly spending of the past year's five top customers."""
-    star = _stored(spark, data_dir, "fact_transactions", "dim_user")
+    star = _stored(spark, data_dir, output_dir, "fact_transactions", "dim_user")
     return customers.customer_purchase_report(star, as_of)
 
 
 def product_performance_report(
-    spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
     """Report the growth of the last full quarter's ten top products."""
-    star = _stored(spark, data_dir, "fact_transactions", "dim_product")
+    star = _stored(spark, data_dir, output_dir, "fact_transactions", "dim_product")
     return products.product_performance_report(star, as_of)
 
 
 def traffic_source_report(
-    spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
     """Report six months of conversion for each sizeable traffic source."""
-    star = _stored(spark, data_dir, "fact_sessions", "dim_traffic_source")
+    star = _stored(spark, data_dir, output_dir, "fact_sessions", "dim_traffic_source")
     return traffic.traffic_source_report(star, as_of)
 
 
 def engagement_report(
-    spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
     """Report conversion and revenue by level of engagement."""
-    star = _stored(spark, data_dir, "fact_sessions", "fact_transactions")
+    star = _stored(spark, data_dir, output_dir, "fact_sessions", "fact_transactions")
     return engagement.engagement_report(star, as_of)
 
 

@@ -18,6 +18,12 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file or under this folder; 0 if there is none."""
+        if not self.exists():
+            return 0
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():

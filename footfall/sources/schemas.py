@@ -56,7 +56,14 @@ INPUT_SCHEMAS = {
     "catalog_snapshots": f"line_id bigint, snapshot_at timestamp_ntz, {CATALOG_PRODUCT}",
 }
 
-# The export's code for a page hit and its codes for the steps of shopping.
+# The export's code for a page hit, and its codes for what a hit does with the products it lists.
 PAGE_HIT = "PAGE"
-VIEW, ADD_TO_CART, REMOVE_FROM_CART, CHECKOUT, PURCHASE = "2", "3", "4", "5", "6"
+NO_ACTION = "0"
+LIST_CLICK = "1"
+VIEW = "2"
+ADD_TO_CART = "3"
+REMOVE_FROM_CART = "4"
+CHECKOUT = "5"
+PURCHASE = "6"
+REFUND = "7"
 SHOPPING_ACTIONS = (VIEW, ADD_TO_CART, REMOVE_FROM_CART, CHECKOUT, PURCHASE)

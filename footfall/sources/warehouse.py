@@ -12,6 +12,7 @@ table takes one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -57,8 +58,9 @@ def distinct_days(rows: DataFrame, day: Column | str) -> set[date]:
     return {row[0] for row in rows.select(day).distinct().collect()}
 
 
-def _period_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+def _period_of(folder: str) -> date | None:
+    _, is_dated, period = folder.partition("=")
+    return date.fromisoformat(period) if is_dated else None
 
 
 class Warehouse:
@@ -81,6 +83,10 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self._find(name) is not None
 
+    def is_blank(self, name: str) -> bool:
+        """Whether the table has no files, as after ``create``. No job is run to find out."""
+        return not self._manifest(name).folders
+
     def tables(self) -> list[str]:
         return [name for name in self.root.names() if self.exists(name)]
 
@@ -120,10 +126,13 @@ class Warehouse:
             table.createOrReplaceTempView(name)
         return views
 
-    def create(self, name: str, schema: StructType, dated_by: str | None = None) -> None:
+    def create(
+        self, name: str, schema: StructType, dated_by: str | None = None, grain: str | None = None
+    ) -> None:
         """Create an empty table unless one of that name exists."""
         if not self.exists(name):
-            self._publish(name, Manifest(schema.jsonValue(), dated_by, self.grain), [], None)
+            manifest = Manifest(schema.jsonValue(), dated_by, grain or self.grain)
+            self._publish(name, manifest, [], None)
 
     def replace(
         self,
@@ -167,6 +176,16 @@ class Warehouse:
         kept = [folder for folder in manifest.folders if folder not in touched]
         self._publish(name, manifest, kept + self._write(name, manifest, rows), token)
 
+    def compact(self, name: str) -> None:
+        """Write again, as one, the partitions that many appends have left in several pieces."""
+        manifest = self._manifest(name)
+        pieces = Counter(map(_period_of, manifest.folders))
+        split = [folder for folder in manifest.folders if pieces[_period_of(folder)] > 1]
+        whole = [folder for folder in manifest.folders if pieces[_period_of(folder)] == 1]
+        if split:
+            merged = self._write(name, manifest, self._load(name, manifest, split))
+            self._publish(name, manifest, whole + merged, manifest.token)
+
     def superseded(self, name: str) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire between writes."""
         manifest = self._manifest(name)
@@ -187,7 +206,9 @@ class Warehouse:
 
     def _load(self, name: str, manifest: Manifest, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        return reader.parquet(*(f"{self.root.path}/{name}/{folder}" for folder in folders))
+        rows = reader.parquet(*(f"{self.root.path}/{name}/{folder}" for folder in folders))
+        # The limit tells the optimizer that joins and unions with this table can be left out.
+        return rows if folders else rows.limit(0)
 
     def _write(
         self, name: str, manifest: Manifest, rows: DataFrame, rebalance: bool = True
@@ -198,7 +219,9 @@ class Warehouse:
         if manifest.dated_by:
             rows = rows.withColumn("period", manifest.period())
             rows = rows.hint("rebalance", "period") if rebalance else rows
-            rows.write.partitionBy("period").parquet(path)
+            rows.sortWithinPartitions("period", manifest.dated_by).write.parquet(
+                path, partitionBy="period"
+            )
         else:
             rows.write.parquet(path)
         return self._folders(name, manifest, load)

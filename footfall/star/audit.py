@@ -1,38 +1,40 @@
 """Checks that explain why figures from different star tables disagree."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.exact import or_zero
-from footfall.operators.flatten import hit_field, hit_list, page_list, without_copies
-from footfall.sources.schemas import PURCHASE
+from footfall.functions.dates import month_label
+from footfall.functions.exact import as_doubles, exact_sum, or_zero, ratio
+from footfall.operators.flatten import has_action, hit_field, hit_list, without_copies
+from footfall.sources.schemas import PAGE_HIT, PURCHASE
+from footfall.star.facts import fact_orders, fact_sessions, fact_transactions
 from footfall.star.schema import TABLES, Star
 
 
-def _key_profile(table: DataFrame, name: str, key: str) -> DataFrame:
-    keyed, copies = F.col(key).isNotNull(), F.col("copies")
-    per_key = table.groupBy(key).agg(F.count("*").alias("copies"))
-    return per_key.select(
-        F.lit(name).alias("table_name"),
-        F.lit(key).alias("key_column"),
+def key_audit(star: Star) -> DataFrame:
+    """Per star table, the null keys that a join would drop and the repeats it would multiply."""
+    keyed, copies = F.col("key").isNotNull(), F.col("copies")
+    findings = [
         or_zero(F.sum(copies)).alias("row_count"),
         or_zero(F.sum(F.when(~keyed, copies))).alias("null_key_rows"),
-        F.count(key).alias("distinct_keys"),
+        F.count("key").alias("distinct_keys"),
         F.count_if(keyed & (copies > 1)).alias("repeated_keys"),
         or_zero(F.max(F.when(keyed, copies))).alias("max_rows_per_key"),
+    ]
+    profiles = (
+        star.read(name)
+        .groupBy(F.col(table.key).alias("key"))
+        .agg(F.count("*").alias("copies"))
+        .select(F.lit(name).alias("table_name"), F.lit(table.key).alias("key_column"), *findings)
+        for name, table in TABLES.items()
     )
-
-
-def key_audit(star: Star) -> DataFrame:
-    """Per star table, the null keys that a join would drop and the repeats it would multiply."""
-    profiles = (_key_profile(star.read(name), name, table.key) for name, table in TABLES.items())
     return reduce(DataFrame.unionByName, profiles)
 
 
-def _order_amounts() -> Column:
-    """The id and amount of the row's purchase hits, sorted so that an id's greatest comes first."""
+def _order_totals() -> Column:
+    """The number of transaction ids in the row's purchase hits, and their greatest amounts' sum."""
     hits = F.filter(
         hit_list("action_type", "transaction_id", "order_micros"),
         lambda hit: (hit["action_type"] == PURCHASE) & hit["transaction_id"].isNotNull(),
@@ -43,7 +45,18 @@ def _order_amounts() -> Column:
             hit["transaction_id"].alias("id"), or_zero(hit["order_micros"]).alias("micros")
         ),
     )
-    return F.sort_array(amounts, asc=False)
+
+    def add_if_new(total: Column, hit: Column) -> Column:
+        more = F.struct(
+            hit["id"].alias("id"),
+            (total["orders"] + 1).alias("orders"),
+            (total["micros"] + hit["micros"]).alias("micros"),
+        )
+        return F.when(hit["id"] == total["id"], total).otherwise(more)
+
+    nothing = F.expr("named_struct('id', string(NULL), 'orders', 0L, 'micros', 0L)")
+    greatest_first = F.sort_array(amounts, asc=False)
+    return F.when(has_action(PURCHASE), F.aggregate(greatest_first, nothing, add_if_new))
 
 
 def totals_reconciliation(rows: DataFrame) -> DataFrame:
@@ -51,14 +64,13 @@ def totals_reconciliation(rows: DataFrame) -> DataFrame:
 
     Each row is checked where it is read; only the disagreements are shuffled.
     """
-    amounts = F.col("amounts")
-    orders = F.filter(amounts, lambda hit, i: ~hit["id"].eqNullSafe(F.get(amounts, i - 1)["id"]))
-    revenue = F.aggregate(orders["micros"], F.lit(0).cast("long"), lambda total, n: total + n)
+    types = hit_field("hit_type")
+    other_types = F.array_remove(types, PAGE_HIT)
     measures = {
-        "hits": ("total_hits", F.array_size(hit_field("hit_type"))),
-        "pageviews": ("pageviews", F.array_size(page_list())),
-        "transactions": ("transactions", F.array_size(orders)),
-        "revenue_micros": ("revenue_micros", revenue),
+        "hits": ("total_hits", F.array_size(types)),
+        "pageviews": ("pageviews", F.array_size(types) - F.array_size(other_types)),
+        "transactions": ("transactions", "found.orders"),
+        "revenue_micros": ("revenue_micros", "found.micros"),
     }
     checks = [
         F.struct(
@@ -69,9 +81,31 @@ def totals_reconciliation(rows: DataFrame) -> DataFrame:
         for name, (stated, derived) in measures.items()
     ]
     disagreements = (
-        rows.withColumn("amounts", _order_amounts())
+        rows.withColumn("found", _order_totals())
         .select("*", F.inline(F.array(*checks)))
         .where(F.col("stated") != F.col("derived"))
     )
     findings = without_copies(disagreements, "session_id", "measure", "stated", "derived")
     return findings.select("session_id", "date_id", "measure", "stated", "derived")
+
+
+def revenue_reconciliation(rows: DataFrame) -> DataFrame:
+    """Each month's revenue by the four ways in which the star can count it.
+
+    ``order_revenue`` counts each order once. ``session_revenue`` and ``product_revenue`` sum the
+    session totals and the purchase lines, repeated rows included. ``reported_revenue`` repeats an
+    order's total on each of its lines, as the customer and engagement reports do, and
+    ``overstatement`` is how many times the order revenue that makes.
+    """
+    lines = fact_transactions(rows).where(F.col("action_type") == PURCHASE)
+    tables = [
+        fact_orders(rows).selectExpr("date_id", "revenue AS order_revenue"),
+        fact_sessions(rows).selectExpr("date_id", "transaction_revenue AS session_revenue"),
+        lines.selectExpr("date_id", "product_revenue", "transaction_revenue AS reported_revenue"),
+    ]
+    amounts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    months = amounts.groupBy(month_label("date_id").alias("year_month")).agg(
+        *(or_zero(exact_sum(name)).alias(name) for name in amounts.drop("date_id").columns)
+    )
+    overstatement = ratio("reported_revenue", "order_revenue")
+    return as_doubles(months.withColumn("overstatement", overstatement))

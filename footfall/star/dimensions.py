@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import utc_moment
 from footfall.functions.text import page_section
 from footfall.operators.flatten import VISIT_ORDER, page_hits, product_rows, without_copies
-from footfall.operators.sequences import hour_block, scan
+from footfall.operators.sequences import cut, hour_block, walk
+from footfall.operators.skew import hot_keys
 from footfall.sources.schemas import SHOPPING_ACTIONS
-from footfall.sources.scratch import materialize
 
 USER_ATTRIBUTES = ("browser", "operating_system", "is_mobile", "device_category", "country", "city")
 
@@ -75,37 +75,36 @@ def dim_user_history(rows: DataFrame) -> DataFrame:
     The validity ranges of a visitor's versions follow each other without overlap, so a fact that
     joins on visitor and time finds at most one of them.
     """
-    timeline = {"keys": ["user_id"], "order": VISIT_ORDER, "block": hour_block("start_time")}
-    visits = without_copies(rows, "start_time", F.struct(*USER_ATTRIBUTES).alias("profile"))
-    marked = materialize(
-        scan(visits, **timeline, previous={"before": F.col("profile")})
-        .withColumn("opens", ~F.col("profile").eqNullSafe(F.col("before")))
-        .drop("before")
-    )
-    runs = (
-        scan(marked, **timeline, totals={"version": F.col("opens").cast("long")})
-        .groupBy("user_id", "version", "profile")
-        .agg(F.min("start_time").alias("opened"), F.count("*").alias("session_rows"))
+    visits = without_copies(rows, "start_time", *USER_ATTRIBUTES)
+    profile, opens, position = F.struct(*USER_ATTRIBUTES), F.col("opens"), F.col("position")
+    numbered = walk(
+        cut(visits, hour_block("start_time"), hot_keys(rows, "user_id")),
+        "user_id",
+        VISIT_ORDER,
+        totals={"position": F.lit(1)},
+        previous={"before": profile},
+        following={"next_start": F.col("start_time")},
     )
-    # Each run also hands its start to the run before it, which spares a self-join.
-    own = F.struct("version", "profile", "opened", "session_rows", F.lit(None).alias("closed"))
-    handed_back = F.struct(
-        (F.col("version") - 1).alias("version"),
-        *(F.lit(None).alias(name) for name in ("profile", "opened", "session_rows")),
-        F.col("opened").alias("closed"),
+    # The rows that open a run, and the visitor's last row, are enough to measure every run.
+    marks = numbered.withColumn("opens", ~profile.eqNullSafe(F.col("before"))).where(
+        opens | F.col("next_start").isNull()
     )
-    versions = (
-        runs.select("user_id", F.inline(F.array(own, handed_back)))
-        .where(F.col("version") > 0)
-        .groupBy("user_id", "version")
-        .agg(*(F.max(name).alias(name) for name in ("profile", "opened", "session_rows", "closed")))
+    runs = walk(
+        marks,
+        "user_id",
+        VISIT_ORDER,
+        totals={"version": opens.cast("int")},
+        following={
+            "closed": F.when(opens, F.col("start_time")),
+            "end": F.when(opens, position).otherwise(position + 1),
+        },
     )
-    return versions.select(
+    return runs.where(opens).select(
         "user_id",
         "version",
-        "profile.*",
-        utc_moment(F.col("opened") * 1000).alias("valid_from"),
+        *USER_ATTRIBUTES,
+        utc_moment(F.col("start_time") * 1000).alias("valid_from"),
         utc_moment(F.col("closed") * 1000).alias("valid_to"),
         F.col("closed").isNull().alias("is_current"),
-        "session_rows",
+        F.coalesce(F.col("end") - position, F.lit(1)).alias("session_rows"),
     )

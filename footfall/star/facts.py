@@ -11,6 +11,7 @@ from footfall.functions.text import joined_key
 from footfall.operators.flatten import action_hits, page_hits, product_rows, without_copies
 from footfall.sources.schemas import PURCHASE, SHOPPING_ACTIONS
 
+PAGE_FIELDS = ("hit_number", "hit_time", "page_title", "is_entrance", "is_exit", "search_keyword")
 ORDER_FIELDS = ("transaction_id", "order_micros", "tax_micros", "shipping_micros")
 
 
@@ -35,15 +36,14 @@ def fact_sessions(rows: DataFrame) -> DataFrame:
 
 def fact_pageviews(rows: DataFrame) -> DataFrame:
     """One row per page hit."""
-    details = ("hit_number", "hit_time", "page_title", "is_entrance", "is_exit", "search_keyword")
-    return page_hits(rows, "page_path", *details).select(
-        F.md5(joined_key(F.col("session_id"), F.col("hit_number"))).alias("pageview_id"),
+    return page_hits(rows, "page_path", *PAGE_FIELDS).select(
+        F.md5(joined_key("session_id", "hit_number")).alias("pageview_id"),
         "session_id",
         "user_id",
         "date_id",
         F.col("page_path").alias("page_id"),
         "hit_type",
-        *details,
+        *PAGE_FIELDS,
     )
 
 
@@ -53,9 +53,8 @@ def fact_transactions(rows: DataFrame) -> DataFrame:
     The amounts of the whole order repeat on each of its products. Use ``fact_orders`` to count
     them once.
     """
-    item = joined_key(F.col("session_id"), F.col("hit_number"), F.col("product_id"))
     return product_rows(rows, SHOPPING_ACTIONS, "hit_number", "hit_time", *ORDER_FIELDS).select(
-        F.md5(item).alias("transaction_item_id"),
+        F.md5(joined_key("session_id", "hit_number", "product_id")).alias("transaction_item_id"),
         "session_id",
         "user_id",
         "date_id",
@@ -65,11 +64,11 @@ def fact_transactions(rows: DataFrame) -> DataFrame:
         "hit_time",
         "action_type",
         "quantity",
-        money(F.col("price_micros")).alias("product_price"),
-        money(F.col("line_micros")).alias("product_revenue"),
-        money(F.col("order_micros")).alias("transaction_revenue"),
-        money(F.col("tax_micros")).alias("transaction_tax"),
-        money(F.col("shipping_micros")).alias("transaction_shipping"),
+        money("price_micros").alias("product_price"),
+        money("line_micros").alias("product_revenue"),
+        money("order_micros").alias("transaction_revenue"),
+        money("tax_micros").alias("transaction_tax"),
+        money("shipping_micros").alias("transaction_shipping"),
     )
 
 
@@ -84,9 +83,9 @@ def fact_orders(rows: DataFrame) -> DataFrame:
     )
     description = F.struct(
         "date_id",
-        money(F.col("order_micros")).alias("revenue"),
-        money(F.col("tax_micros")).alias("tax"),
-        money(F.col("shipping_micros")).alias("shipping"),
+        money("order_micros").alias("revenue"),
+        money("tax_micros").alias("tax"),
+        money("shipping_micros").alias("shipping"),
         or_zero(F.array_size(lines)).cast("long").alias("line_count"),
         or_zero(units).alias("units"),
     )

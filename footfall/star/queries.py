@@ -5,16 +5,14 @@ Tables are stored under ``output_dir``, or in scratch space if none is given, an
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.flatten import session_rows
-from footfall.sources.inputs import read_sessions
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.inputs import read_session_rows, read_sessions, warehouse_for
 from footfall.star import audit, dimensions, facts
 from footfall.star.schema import DerivedStar, store_star
 
 
 def _stored(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    warehouse = store_star(read_sessions(spark, data_dir), Warehouse(spark, output_dir), [name])
-    return warehouse.read(name)
+    warehouse = warehouse_for(spark, data_dir, output_dir)
+    return store_star(read_sessions(spark, data_dir), warehouse, [name]).read(name)
 
 
 def dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,8 +61,8 @@ def fact_transactions(
 
 def fact_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the order-level facts, in which each order's revenue counts once."""
-    rows = session_rows(read_sessions(spark, data_dir, ["productSKU", "productQuantity"]))
-    warehouse = Warehouse(spark, output_dir)
+    rows = read_session_rows(spark, data_dir, "productQuantity")
+    warehouse = warehouse_for(spark, data_dir, output_dir)
     warehouse.replace("fact_orders", facts.fact_orders(rows), dated_by="date_id")
     return warehouse.read("fact_orders")
 
@@ -73,8 +71,8 @@ def dim_user_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the versioned user dimension with its validity ranges."""
-    rows = session_rows(read_sessions(spark, data_dir))
-    warehouse = Warehouse(spark, output_dir)
+    rows = read_session_rows(spark, data_dir)
+    warehouse = warehouse_for(spark, data_dir, output_dir)
     warehouse.replace("dim_user_history", dimensions.dim_user_history(rows))
     return warehouse.read("dim_user_history")
 
@@ -86,4 +84,10 @@ def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the session rows whose totals disagree with their own hits."""
-    return audit.totals_reconciliation(session_rows(read_sessions(spark, data_dir)))
+    return audit.totals_reconciliation(read_session_rows(spark, data_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each month's revenue as orders, sessions, product lines and the reports count it."""
+    fields = ("productQuantity", "productPrice", "localProductRevenue")
+    return audit.revenue_reconciliation(read_session_rows(spark, data_dir, *fields))

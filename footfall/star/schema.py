@@ -47,14 +47,14 @@ class Star(Protocol):
         """A table; facts may be limited to two inclusive dates."""
 
 
-@dataclass(frozen=True)
 class DerivedStar:
     """Star tables as views over the raw export, for a question that is asked only once."""
 
-    raw: DataFrame
+    def __init__(self, raw: DataFrame):
+        self.rows = session_rows(raw)
 
     def read(self, name: str, since: date | None = None, through: date | None = None) -> DataFrame:
-        return TABLES[name].build(dated(session_rows(self.raw), since, through))
+        return TABLES[name].build(dated(self.rows, since, through))
 
 
 def store_star(
@@ -76,6 +76,11 @@ def store_star(
     return warehouse
 
 
+def store_missing(raw: DataFrame, warehouse: Warehouse, names: Iterable[str]) -> Warehouse:
+    """Build those of the named star tables that the warehouse does not hold yet."""
+    return store_star(raw, warehouse, [name for name in names if not warehouse.exists(name)])
+
+
 def purchases(star: Star, since: date, through: date | None = None) -> DataFrame:
     """The ``fact_transactions`` rows of completed purchases within two inclusive dates."""
     return star.read("fact_transactions", since, through).where(F.col("action_type") == PURCHASE)

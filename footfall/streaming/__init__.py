@@ -1,5 +1,7 @@
 """Streaming jobs that keep warehouse tables current as files arrive.
 
-Sessions can be weeks late and none may be lost, so no job uses a watermark. Results do not depend
-on arrival order, batch boundaries or restarts.
+Sessions can be weeks late and none may be lost, so no job uses a watermark. Without one, Spark's
+own state would grow for ever. What a job must remember is therefore kept in tables partitioned by
+date, of which a batch reads only the dates it touches. Results do not depend on arrival order,
+batch boundaries or restarts.
 """

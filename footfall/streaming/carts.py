@@ -12,6 +12,7 @@ from footfall.sources.schemas import ADD_TO_CART, PURCHASE
 from footfall.sources.warehouse import Warehouse, distinct_days
 from footfall.streaming.runner import Batch, start_stream
 
+INPUT = "web_sessions"
 TABLE = "live_cart_followup"
 EVENTS = "live_cart_events"
 ONE_DAY = timedelta(days=1)

@@ -3,24 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.flatten import ROW_KEY, session_rows
+from footfall.operators.flatten import ROW_KEY, session_rows, slim_hits
 from footfall.sources.warehouse import Warehouse
-from footfall.star.facts import fact_pageviews
-from footfall.streaming.runner import Batch, start_stream
+from footfall.star.facts import PAGE_FIELDS, fact_pageviews
+from footfall.streaming.runner import Batch, Ledger, start_stream
 
+INPUT = "web_sessions"
 TABLE = "live_fact_pageviews"
+LEDGER = Ledger("live_fact_pageviews_ledger", ROW_KEY, "date_id")
 
 
 def start(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append the page hits of each session row once, however often and late it is delivered.
-
-    The state holds one key per session row and none of its content.
-    """
-    rows = session_rows(raw).select(*ROW_KEY, "session_id", "hits")
-    pageviews = fact_pageviews(rows.dropDuplicates(list(ROW_KEY)))
-    warehouse.create(TABLE, pageviews.schema, dated_by="date_id")
+    """Append the page hits of each session row once, however often and late it is delivered."""
+    hits = slim_hits("hit_type", "page_path", *PAGE_FIELDS)
+    rows = session_rows(raw).select(*ROW_KEY, "session_id", hits)
+    warehouse.create(TABLE, fact_pageviews(rows).schema, dated_by="date_id")
 
     def append(batch: Batch) -> None:
-        warehouse.append(TABLE, batch.rows, batch.token)
+        warehouse.append(TABLE, fact_pageviews(batch.rows), batch.token)
 
-    return start_stream(pageviews, warehouse, TABLE, append, every)
+    return start_stream(rows, warehouse, TABLE, append, every, LEDGER)

@@ -1,52 +1,54 @@
 """Named queries that stream what has arrived in a data folder and return the stored table.
 
 Tables and checkpoints go under ``output_dir``; a later call with the same folder reads only new
-files. Without one they go into scratch space.
+files. Without one they go into scratch space. With an interval ``every``, such as ``"5 minutes"``,
+a query keeps watching the folder until its stream is stopped.
 """
 
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.dates import month_label
-from footfall.sources.inputs import stream_input
-from footfall.sources.warehouse import Warehouse
+from footfall.functions.exact import as_doubles
+from footfall.sources.inputs import stream_input, warehouse_for
 from footfall.streaming import carts, conversions, pageviews, responses, retention, sales, visits
 
 
+def _run(
+    job: ModuleType, spark: SparkSession, data_dir: str, output_dir: str | None, every: str | None
+) -> DataFrame:
+    warehouse = warehouse_for(spark, data_dir, output_dir)
+    job.start(stream_input(spark, data_dir, job.INPUT), warehouse, every).awaitTermination()
+    return warehouse.read(job.TABLE)
+
+
 def stream_fact_pageviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append the page hits of arriving sessions, each exactly once."""
-    warehouse = Warehouse(spark, output_dir)
-    pageviews.start(stream_input(spark, data_dir, "web_sessions"), warehouse).awaitTermination()
-    return warehouse.read(pageviews.TABLE)
+    return _run(pageviews, spark, data_dir, output_dir, every)
 
 
 def stream_product_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily units and revenue per product current."""
-    warehouse = Warehouse(spark, output_dir)
-    sales.start(stream_input(spark, data_dir, "web_sessions"), warehouse).awaitTermination()
-    return warehouse.read(sales.TABLE)
+    return as_doubles(_run(sales, spark, data_dir, output_dir, every))
 
 
 def stream_channel_conversions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily conversions per traffic source current as exports correct each other."""
-    warehouse = Warehouse(spark, output_dir)
-    updates = stream_input(spark, data_dir, "session_updates")
-    conversions.start(updates, warehouse).awaitTermination()
-    return warehouse.read(conversions.TABLE)
+    return _run(conversions, spark, data_dir, output_dir, every)
 
 
 def stream_monthly_retention(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep monthly active, retained and churned users current."""
-    warehouse = Warehouse(spark, output_dir)
-    retention.start(stream_input(spark, data_dir, "web_sessions"), warehouse).awaitTermination()
-    return warehouse.read(retention.TABLE).select(
+    return _run(retention, spark, data_dir, output_dir, every).select(
         month_label("month").alias("year_month"),
         "active_users",
         "previous_active_users",
@@ -57,27 +59,21 @@ def stream_monthly_retention(
 
 
 def stream_visitor_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Stitch arriving hits into visits separated by 30 idle minutes."""
-    warehouse = Warehouse(spark, output_dir)
-    visits.start(stream_input(spark, data_dir, "web_sessions"), warehouse).awaitTermination()
-    return warehouse.read(visits.TABLE).drop("end_date")
+    return _run(visits, spark, data_dir, output_dir, every).drop("end_date")
 
 
 def stream_cart_followup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Track whether each carted product is bought within 24 hours."""
-    warehouse = Warehouse(spark, output_dir)
-    carts.start(stream_input(spark, data_dir, "web_sessions"), warehouse).awaitTermination()
-    return warehouse.read(carts.TABLE).drop("day")
+    return _run(carts, spark, data_dir, output_dir, every).drop("day")
 
 
 def stream_catalog_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Add arriving catalogue responses to their snapshots and tally the outcomes."""
-    warehouse = Warehouse(spark, output_dir)
-    responses.start(stream_input(spark, data_dir, "catalog_fetches"), warehouse).awaitTermination()
-    return warehouse.read(responses.TABLE)
+    return _run(responses, spark, data_dir, output_dir, every)

@@ -8,10 +8,11 @@ from footfall.catalog.ingest import accepted_lines, judge_responses, rejections
 from footfall.catalog.snapshots import write_snapshots
 from footfall.functions.exact import or_zero
 from footfall.functions.json_values import REPEATED_KEYS_ALLOWED
-from footfall.session import concurrently
+from footfall.session import concurrently, default_settings
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.runner import Batch, start_stream
 
+INPUT = "catalog_fetches"
 TABLE = "live_catalog_tally"
 QUARANTINE = "live_catalog_quarantine"
 
@@ -42,4 +43,6 @@ def start(responses: DataFrame, warehouse: Warehouse, every: str | None = None)
             lambda: warehouse.replace(TABLE, tally, token=batch.token),
         )
 
-    return start_stream(judged, warehouse, TABLE, store, every, REPEATED_KEYS_ALLOWED)
+    # A stream keeps the settings that it was started with.
+    with default_settings(warehouse.spark, REPEATED_KEYS_ALLOWED):
+        return start_stream(judged, warehouse, TABLE, store, every)

@@ -8,10 +8,11 @@ from footfall.functions.dates import month_of, months_before
 from footfall.operators.activity import with_churn
 from footfall.operators.flatten import session_rows
 from footfall.sources.warehouse import Warehouse, distinct_days
-from footfall.streaming.runner import Batch, start_stream
+from footfall.streaming.runner import Batch, Ledger, start_stream
 
+INPUT = "web_sessions"
 TABLE = "live_monthly_retention"
-MEMBERS = "live_visitor_months"
+MEMBERS = Ledger("live_visitor_months", ("user_id", "month"), "month")
 
 
 def _gains(arrivals: DataFrame, members: DataFrame) -> DataFrame:
@@ -46,21 +47,18 @@ def _totals(parts: DataFrame) -> DataFrame:
 def start(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Add each visitor's first row of a month to the stored counts.
 
-    A late row corrects its own month and the one after it. The work of a batch follows the number
-    of visitors in it; earlier visitors are never counted again.
+    A late row corrects its own month and the one after it. Earlier visitors are looked up but never
+    counted again.
     """
     sightings = session_rows(raw).select("user_id", month_of("date_id").alias("month"))
-    arrivals = sightings.dropDuplicates()
-    warehouse.create(MEMBERS, arrivals.schema, dated_by="month")
-    nobody = warehouse.read_days(MEMBERS, [])
+    nobody = warehouse.spark.createDataFrame([], sightings.schema)
     warehouse.create(TABLE, _totals(_gains(nobody, nobody)).schema)
 
     def add(batch: Batch) -> None:
         months = distinct_days(batch.rows, "month")
         adjacent = {months_before(month, step) for month in months for step in (-1, 1)}
-        gains = _gains(batch.rows, warehouse.read_days(MEMBERS, adjacent))
+        gains = _gains(batch.rows, warehouse.read_days(MEMBERS.table, adjacent))
         counts = warehouse.read(TABLE).select(*gains.columns).unionByName(gains)
         warehouse.replace(TABLE, _totals(counts), token=batch.token)
-        warehouse.append(MEMBERS, batch.rows, batch.token)
 
-    return start_stream(arrivals, warehouse, TABLE, add, every)
+    return start_stream(sightings, warehouse, TABLE, add, every, MEMBERS)

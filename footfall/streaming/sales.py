@@ -5,38 +5,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.dates import utc_moment
-from footfall.functions.exact import exact_sum, money, or_zero
+from footfall.functions.exact import exact, exact_sum, money, or_zero
 from footfall.operators.flatten import ROW_KEY, purchase_lines, session_rows
-from footfall.operators.merging import swap_rows
-from footfall.sources.warehouse import Warehouse
-from footfall.streaming.runner import Batch, start_stream
+from footfall.sources.warehouse import Warehouse, distinct_days
+from footfall.streaming.runner import Batch, Ledger, start_stream
 
+INPUT = "web_sessions"
 TABLE = "live_product_sales"
-KEY = ("sale_date", "product_id")
+LEDGER = Ledger("live_product_sales_ledger", (*ROW_KEY, "hit_index", "entry_index"), "date_id")
+
+
+def _totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("sale_date", "product_id").agg(
+        F.sum("lines").alias("lines"),
+        or_zero(F.sum("units")).alias("units"),
+        or_zero(exact_sum("revenue")).alias("revenue"),
+    )
 
 
 def start(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Total purchase lines by product and by the UTC day of the purchase hit itself.
+    """Add each purchase line to its product's total for the UTC day of the purchase hit itself.
 
-    Only purchase lines enter the state. Each batch emits the new totals of the groups it changed,
-    and those replace the stored ones.
+    Revenue is stored as a decimal, so the totals stay exact through any number of batches.
     """
     moment = utc_moment(F.col("start_time") * 1000 + or_zero("hit_time"))
-    totals = (
-        purchase_lines(session_rows(raw), "hit_time")
-        .withColumn("sale_date", moment.cast("date"))
-        .select(*ROW_KEY, "hit_index", "entry_index", *KEY, "quantity", "line_micros")
-        .dropDuplicates([*ROW_KEY, "hit_index", "entry_index"])
-        .groupBy(*KEY)
-        .agg(
-            F.count("*").alias("lines"),
-            or_zero(F.sum("quantity")).alias("units"),
-            or_zero(exact_sum(money(F.col("line_micros")))).cast("double").alias("revenue"),
-        )
+    lines = purchase_lines(session_rows(raw), "hit_time").select(
+        *LEDGER.key,
+        moment.cast("date").alias("sale_date"),
+        "product_id",
+        F.lit(1).alias("lines"),
+        F.col("quantity").alias("units"),
+        exact(money("line_micros")).alias("revenue"),
     )
-    warehouse.create(TABLE, totals.schema, dated_by="sale_date")
+    warehouse.create(TABLE, _totals(lines).schema, dated_by="sale_date")
 
-    def upsert(batch: Batch) -> None:
-        swap_rows(warehouse, TABLE, "sale_date", batch.rows.select(*KEY), batch.rows, batch.token)
+    def add(batch: Batch) -> None:
+        days = distinct_days(batch.rows, "sale_date")
+        parts = warehouse.read_days(TABLE, days).unionByName(batch.rows.drop(*LEDGER.key))
+        warehouse.replace_days(TABLE, days, _totals(parts), batch.token)
 
-    return start_stream(totals, warehouse, TABLE, upsert, every)
+    return start_stream(lines, warehouse, TABLE, add, every, LEDGER)

@@ -9,9 +9,11 @@ from footfall.operators.flatten import ROW_KEY, hit_list, session_rows
 from footfall.operators.merging import swap_rows
 from footfall.sources.schemas import PAGE_HIT, PURCHASE
 from footfall.sources.warehouse import Warehouse
-from footfall.streaming.runner import Batch, start_stream
+from footfall.streaming.runner import Batch, Ledger, start_stream
 
+INPUT = "web_sessions"
 TABLE = "live_visits"
+LEDGER = Ledger("live_visits_ledger", ROW_KEY, "date_id")
 IDLE_MINUTES = 30
 COUNTS = ("hits", "pageviews", "purchase_hits")
 
@@ -94,4 +96,4 @@ def start(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> Str
         keys = stored.unionByName(visits).select("user_id", "started_at", "end_date")
         swap_rows(warehouse, TABLE, "end_date", keys, visits, batch.token)
 
-    return start_stream(rows.dropDuplicates(list(ROW_KEY)), warehouse, TABLE, merge, every)
+    return start_stream(rows, warehouse, TABLE, merge, every, LEDGER)
