@@ -85,7 +85,7 @@ def channel_attribution(rows: DataFrame, lookback_seconds: int = LOOKBACK_SECOND
     """
     busy = hot_keys(rows, "user_id")
     buyers = materialize(rows.where(F.col("transactions") > 0).select("user_id").distinct())
-    of_buyers = salted_join(rows, buyers, "user_id", ["visit_id"], busy)
+    of_buyers = salted_join(rows, buyers, ["user_id"], "visit_id", busy)
     touches = materialize(
         without_copies(of_buyers, "start_time", "converted", "revenue", "source", "medium")
     )

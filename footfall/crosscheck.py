@@ -7,12 +7,14 @@ run on sessions that the surrounding query has redefined.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _EMBEDDED = re.compile(r"\$\{(\w+)\}")
 
 
+@cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 

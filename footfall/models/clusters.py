@@ -28,11 +28,13 @@ def _standardised(users: DataFrame) -> Column:
 
 
 def _distances(centres: list[Centre]) -> Column:
-    def squared(centre: Centre) -> Column:
-        gaps = [F.col("point")[axis] - value for axis, value in enumerate(centre)]
-        return sum(gap * gap for gap in gaps)
+    """The squared distance from ``point`` to each centre."""
 
-    return F.array(*map(squared, centres))
+    def squared(centre: Centre) -> str:
+        gaps = (f"(point[{axis}] - {value!r}D)" for axis, value in enumerate(centre))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return F.expr(f"array({', '.join(map(squared, centres))})")
 
 
 def _nearest(centres: list[Centre]) -> Column:

@@ -82,7 +82,7 @@ def recommendations(rows: DataFrame, before: date, count: int = RECOMMENDATIONS)
 
     bestsellers = hot_keys(touches, "product_id")
     tastes = (
-        salted_join(touches, products, "product_id", ["user_id"], bestsellers)
+        salted_join(touches, products, ["product_id"], "user_id", bestsellers)
         .select("user_id", F.explode(_lists()).alias("list"))
         .groupBy("user_id", "list")
         .agg(F.count("*").alias("touched"))
@@ -92,7 +92,7 @@ def recommendations(rows: DataFrame, before: date, count: int = RECOMMENDATIONS)
         1 + F.col("touched") / (PRIOR_TOUCHES * F.col("list_share"))
     )
     candidates = (
-        salted_join(_wanted_slots(tastes, count), _ranked(products), "slot", ["user_id"], crowded)
+        salted_join(_wanted_slots(tastes, count), _ranked(products), ["slot"], "user_id", crowded)
         .groupBy("user_id", "product_id")
         .agg(F.max(F.col("share") * leaning).alias("score"))
         .join(touches, ["user_id", "product_id"], "left_anti")

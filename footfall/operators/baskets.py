@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import salted_join, with_group_total
-from footfall.sources.scratch import Scratch
+from footfall.functions.exact import or_zero
+from footfall.operators.skew import hot_keys, salted_join, with_group_total
+from footfall.sources.scratch import materialize
 
 # A large basket is paired in slices of this many items, each of which can go to another task.
 SLICE_SIZE = 256
@@ -20,38 +21,36 @@ def repeated_pairs(contents: DataFrame) -> DataFrame:
     one-off bulk order thus yields no pairs at all. The one basket that a candidate pair may have
     missed this way is looked up afterwards.
     """
-    scratch = Scratch(contents.sparkSession)
     sized = with_group_total(contents, ["basket"], "size", F.lit(1), spread_by="item")
-    members = scratch.keep(sized.select("item", F.struct("size", "basket").alias("basket")))
-    items = scratch.keep(
-        members.groupBy("item").agg(F.count("*").alias("baskets"), F.max("basket").alias("largest"))
+    members = materialize(sized.select("item", F.struct("size", "basket").alias("basket")))
+    items = members.groupBy("item").agg(
+        F.count("*").alias("baskets"), F.max("basket").alias("largest")
     )
+    rest = materialize(
+        salted_join(members, items, ["item"], "basket", hot_keys(members, "item")).where(
+            (F.col("basket") != F.col("largest")) & (F.col("basket.size") > 1)
+        )
+    )
+
+    def side(name: str) -> DataFrame:
+        return rest.withColumnsRenamed(
+            {"item": name, "baskets": f"baskets_{name}", "largest": f"largest_{name}"}
+        )
 
-    largest = items.select("item", F.col("largest").alias("basket"))
-    rest = members.join(largest, ["item", "basket"], "left_anti")
     slices = F.ceil(F.col("basket.size") / SLICE_SIZE).cast("int")
-    firsts, seconds = rest.toDF("a", "basket"), rest.toDF("b", "basket")
     candidates = (
-        salted_join(firsts, seconds, "basket", ["a"], hot=slices > 1, salts=slices)
+        salted_join(side("a"), side("b"), ["basket"], "a", hot=slices > 1, salts=slices)
         .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
+        .groupBy("a", "b", "baskets_a", "baskets_b", "largest_a", "largest_b")
         .agg(F.count("*").alias("seen"))
-        .join(items.toDF("a", "baskets_a", "largest_a"), "a")
-        .join(items.toDF("b", "baskets_b", "largest_b"), "b")
-    )
-    lookups = candidates.withColumns(
-        {
-            "basket": F.least("largest_a", "largest_b"),
-            "item": F.when(F.col("largest_a") < F.col("largest_b"), F.col("b")).otherwise(
-                F.col("a")
-            ),
-        }
     )
+    unsure = F.when(F.col("largest_a") < F.col("largest_b"), F.col("b")).otherwise(F.col("a"))
+    lookups = candidates.withColumns({"basket": F.least("largest_a", "largest_b"), "item": unsure})
     checked = lookups.join(members.withColumn("missed", F.lit(1)), ["item", "basket"], "left")
     return checked.select(
         "a",
         "b",
-        (F.col("seen") + F.coalesce("missed", F.lit(0))).alias("shared"),
+        (F.col("seen") + or_zero("missed")).alias("shared"),
         "baskets_a",
         "baskets_b",
         members.agg(F.count_distinct("basket")).scalar().alias("all_baskets"),

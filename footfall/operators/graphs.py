@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from footfall.functions.exact import or_zero
 from footfall.operators.skew import hot_keys, salted_join, with_group_total
-from footfall.sources.scratch import Scratch
+from footfall.sources.scratch import Scratch, materialize
 
 STEPS_PER_PASS = 8
 
@@ -18,7 +19,7 @@ STEPS_PER_PASS = 8
 def _follow(links: DataFrame, state: DataFrame, hubs: Column | None) -> GroupedData:
     """Send each node's state along its links, and group what arrives by the ``node`` it reaches."""
     sources = state.withColumnRenamed("node", "source")
-    sent = salted_join(links, sources, "source", ["target"], hubs)
+    sent = salted_join(links, sources, ["source"], "target", hubs)
     return sent.groupBy(F.col("target").alias("node"))
 
 
@@ -28,32 +29,24 @@ def _with_loops(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return links.unionByName(loops, allowMissingColumns=True)
 
 
-def pagerank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.001
+def _settled_scores(
+    nodes: DataFrame, shares: DataFrame, tolerance: float, scratch: Scratch
 ) -> DataFrame:
-    """Each ``node``'s long-run share of a random walk, as ``score``.
-
-    ``links`` has a ``source``, a different ``target`` and a ``weight``. The walk follows a link
-    with probability ``damping`` and otherwise, or for want of a link, jumps to any node.
+    """Solve ``x = 1 + inflow(x)`` by iteration, and scale the solution to add up to 1.
 
-    The shares are proportional to the solution of ``x = 1 + damping * inflow(x)``. If no node's
-    residual exceeds a fraction of that constant 1, no node is off by more than the same fraction,
-    so the walk stops on proof that every score is within ``tolerance`` of its limit.
+    If no node's residual exceeds a fraction of that constant 1, no node is off by more than the
+    same fraction. The loop thus ends on proof that every score is within ``tolerance``.
     """
-    scratch = Scratch(nodes.sparkSession)
-    weighted = with_group_total(links, ["source"], "outflow", F.col("weight"), spread_by="target")
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = scratch.keep(_with_loops(weighted.select("source", "target", share), nodes))
     hubs = hot_keys(shares, "source")
-
     score, residual = F.col("score"), F.col("score") - F.col("before")
+    step = [
+        (1 + or_zero(F.sum(score * F.col("share")))).alias("score"),
+        F.max(F.when(F.col("share").isNull(), score)).alias("before"),
+    ]
     scores = nodes.select("node", F.lit(1.0).alias("score"))
     while True:
         for _ in range(STEPS_PER_PASS):
-            scores = _follow(shares, scores, hubs).agg(
-                (1 + F.coalesce(F.sum(score * F.col("share")), F.lit(0.0))).alias("score"),
-                F.max(F.when(F.col("share").isNull(), score)).alias("before"),
-            )
+            scores = _follow(shares, scores, hubs).agg(*step)
         scores = scratch.keep(scores)
         count, total, drift, low, high = scores.agg(
             F.count("*"), F.sum("before"), F.avg(residual), F.min(residual), F.max(residual)
@@ -64,13 +57,27 @@ def pagerank(
         scores = scores.select("node", ((score - drift) / (1 - drift)).alias("score"))
 
 
+def pagerank(
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.001
+) -> DataFrame:
+    """Each ``node``'s long-run share of a random walk, as ``score``, to a relative ``tolerance``.
+
+    ``links`` has a ``source``, a different ``target`` and a ``weight``. The walk follows a link
+    with probability ``damping`` and otherwise, or for want of a link, jumps to any node.
+    """
+    weighted = with_group_total(links, ["source"], "outflow", F.col("weight"), spread_by="target")
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    with Scratch(nodes.sparkSession) as scratch:
+        shares = scratch.keep(_with_loops(weighted.select("source", "target", share), nodes))
+        return materialize(_settled_scores(nodes, shares, tolerance, scratch))
+
+
 def hops_from(nodes: DataFrame, links: DataFrame, origin: str) -> DataFrame:
     """Each ``node`` that ``origin`` leads to, with its ``depth`` and the smallest node ``via``.
 
     Links into settled nodes are dropped after each pass. The first passes are short, because they
     settle most of a site, and the long thin tail then runs on almost no links.
     """
-    scratch = Scratch(nodes.sparkSession)
     hubs = hot_keys(links, "source")
     frontier = nodes.where(F.col("node") == origin).select(
         "node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via")
@@ -82,19 +89,20 @@ def hops_from(nodes: DataFrame, links: DataFrame, origin: str) -> DataFrame:
     )
 
     settled, depth, steps = [frontier], 0, 2
-    while True:
-        reached = frontier
-        for _ in range(steps):
-            arrivals = _follow(open_links, reached, hubs)
-            reached = arrivals.agg(F.min(arrival).alias("best")).select("node", "best.*")
-        reached = scratch.keep(reached)
-        settled.append(reached)
-        depth, steps = depth + steps, min(2 * steps, STEPS_PER_PASS)
-        frontier = reached.where(F.col("depth") == depth)
-        if frontier.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        closed = reached.select(F.col("node").alias("target"))
-        open_links = scratch.keep(open_links.join(closed, "target", "left_anti"))
+    with Scratch(nodes.sparkSession) as scratch:
+        while True:
+            reached = frontier
+            for _ in range(steps):
+                arrivals = _follow(open_links, reached, hubs)
+                reached = arrivals.agg(F.min(arrival).alias("best")).select("node", "best.*")
+            reached = scratch.keep(reached)
+            settled.append(reached)
+            depth, steps = depth + steps, min(2 * steps, STEPS_PER_PASS)
+            frontier = reached.where(F.col("depth") == depth)
+            if frontier.isEmpty():
+                return materialize(reduce(DataFrame.unionByName, settled))
+            closed = reached.select(F.col("node").alias("target"))
+            open_links = scratch.keep(open_links.join(closed, "target", "left_anti"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -114,26 +122,29 @@ def _is_stars(edges: DataFrame) -> bool:
     return _both_ways(edges).groupBy("node").agg(tangled).where("tangled").isEmpty()
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Tie each node's larger neighbours to the smallest node of its neighbourhood."""
+    upward = _with_smallest_neighbour(_both_ways(edges)).where(F.col("other") > F.col("node"))
+    return upward.select(F.col("other").alias("node"), F.least("node", "smallest").alias("other"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node and its smaller neighbours to the smallest of them."""
+    moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
+    tied = _with_smallest_neighbour(edges)
+    return tied.select(moved.alias("node"), F.col("smallest").alias("other")).distinct()
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """For undirected edges of ``node`` and ``other``, the smallest node each is connected to.
 
     Returns ``node`` and ``root`` for all but the roots themselves. Uses the alternating large-star
     and small-star steps of Kiveris et al. (2014), so a long chain takes few passes.
     """
-    scratch = Scratch(edges.sparkSession)
-    node, other, smallest = F.col("node"), F.col("other"), F.col("smallest")
+    node, other = F.col("node"), F.col("other")
     downward = [F.greatest(node, other).alias("node"), F.least(node, other).alias("other")]
-    edges = scratch.keep(edges.where(node != other).select(*downward).distinct())
-    while not _is_stars(edges):
-        larger_moved = scratch.keep(
-            _with_smallest_neighbour(_both_ways(edges))
-            .where(other > node)
-            .select(other.alias("node"), F.least(node, smallest).alias("other"))
-        )
-        moved = F.when(other == smallest, node).otherwise(other)
-        edges = scratch.keep(
-            _with_smallest_neighbour(larger_moved)
-            .select(moved.alias("node"), smallest.alias("other"))
-            .distinct()
-        )
-    return edges.withColumnRenamed("other", "root")
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.keep(edges.where(node != other).select(*downward).distinct())
+        while not _is_stars(edges):
+            edges = scratch.keep(_small_star(scratch.keep(_large_star(edges))))
+        return materialize(edges.withColumnRenamed("other", "root"))

@@ -35,21 +35,21 @@ def hot_keys(rows: DataFrame, key: str) -> Column | None:
 def salted_join(
     skewed: DataFrame,
     lookup: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
+    keys: Sequence[str],
+    spread_by: str,
     hot: Column | None,
     salts: Column | int | None = None,
 ) -> DataFrame:
     """Inner join that cuts the hot keys of ``skewed`` into pieces and repeats ``lookup`` for each.
 
-    The condition ``hot`` and the number of pieces ``salts`` may depend on nothing but the key.
+    The condition ``hot`` and the number of pieces ``salts`` may depend on nothing but the keys.
     """
     if hot is None:
-        return skewed.join(lookup, key)
+        return skewed.join(lookup, list(keys))
     count = F.when(hot, salt_count(skewed) if salts is None else salts).otherwise(1)
-    pieces = skewed.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), count).cast("int"))
+    pieces = skewed.withColumn("_salt", F.pmod(F.xxhash64(spread_by), count).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return pieces.join(copies, [key, "_salt"]).drop("_salt")
+    return pieces.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
 def with_group_total(

@@ -64,7 +64,7 @@ def monthly_channel_sessions(star: Star, as_of: date | None = None) -> DataFrame
         .agg(F.count("*").alias("sessions"))
     )
     by_traffic_ids = (
-        salted_join(by_user, profiles, "user_id", ["traffic_ids"], hot_keys(sessions, "user_id"))
+        salted_join(by_user, profiles, ["user_id"], "traffic_ids", hot_keys(sessions, "user_id"))
         .groupBy(*audience, "traffic_ids")
         .agg(F.sum("sessions").alias("sessions"))
     )

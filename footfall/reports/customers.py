@@ -20,7 +20,8 @@ LOW_SPENDING_PCT = 50
 
 
 def _recent_purchases(star: Star, as_of: date | None) -> DataFrame:
-    lines = purchases(star, months_before(or_today(as_of), WINDOW_MONTHS))
+    columns = ("user_id", "date_id", "transaction_id", "transaction_revenue")
+    lines = purchases(star, columns, months_before(or_today(as_of), WINDOW_MONTHS))
     return lines.withColumn("year_month", month_label("date_id"))
 
 

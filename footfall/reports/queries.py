@@ -19,8 +19,8 @@ def _stored(spark: SparkSession, data_dir: str, output_dir: str | None, *tables:
     return store_missing(read_sessions(spark, data_dir), warehouse, tables)
 
 
-def _derived(spark: SparkSession, data_dir: str) -> Star:
-    return DerivedStar(read_sessions(spark, data_dir))
+def _derived(spark: SparkSession, data_dir: str, *product_fields: str) -> Star:
+    return DerivedStar(read_sessions(spark, data_dir, ["productSKU", *product_fields]))
 
 
 def churn_report(
@@ -131,14 +131,15 @@ def top_products(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Find the last full quarter's ten top products."""
-    return products.top_products(_derived(spark, data_dir), as_of)
+    return products.top_products(DerivedStar(read_sessions(spark, data_dir)), as_of)
 
 
 def product_growth_analysis(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Track six months of growth for every product sold."""
-    return products.product_growth_analysis(_derived(spark, data_dir), as_of)
+    star = _derived(spark, data_dir, "productQuantity", "localProductRevenue")
+    return products.product_growth_analysis(star, as_of)
 
 
 def conversion_trends(

@@ -90,7 +90,7 @@ def traffic_source_report(
     sizeable = _months_with_previous(star, as_of).where(F.col("sessions") >= min_sessions)
     sources = star.read("dim_traffic_source")
     salts = min(salt_count(sources), MAX_DIMENSION_SALTS)
-    described = salted_join(sources, sizeable, "traffic_source_id", ["keyword"], F.lit(True), salts)
+    described = salted_join(sources, sizeable, ["traffic_source_id"], "keyword", F.lit(True), salts)
 
     rate_pct = Fraction(exact("converting_sessions") * 100, exact("sessions"))
     point_change, relative_change = _rate_changes()

@@ -1,6 +1,6 @@
 """The eight star tables as a whole: deriving them on the fly or storing them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -81,6 +81,12 @@ def store_missing(raw: DataFrame, warehouse: Warehouse, names: Iterable[str]) ->
     return store_star(raw, warehouse, [name for name in names if not warehouse.exists(name)])
 
 
-def purchases(star: Star, since: date, through: date | None = None) -> DataFrame:
-    """The ``fact_transactions`` rows of completed purchases within two inclusive dates."""
-    return star.read("fact_transactions", since, through).where(F.col("action_type") == PURCHASE)
+def purchases(
+    star: Star, columns: Sequence[str], since: date, through: date | None = None
+) -> DataFrame:
+    """Some columns of ``fact_transactions``, for completed purchases within two inclusive dates."""
+    if isinstance(star, DerivedStar):
+        # Spark cannot push a choice of columns or actions down through two levels of unnesting.
+        return facts.purchase_facts(dated(star.rows, since, through), columns)
+    lines = star.read("fact_transactions", since, through)
+    return lines.where(F.col("action_type") == PURCHASE).select(*columns)
