@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from footfall.crosscheck import statement
@@ -33,6 +34,22 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _over(name: str, query: str | None) -> str:
+    return f"WITH {name} AS ({statement(name)}) {query or f'FROM {name}'}"
+
+
+def sql_rows(data_dir: str, name: str, query: str | None = None) -> list[tuple]:
+    """The rows of a named statement, or of a query that reads it by that name."""
+    with connect(data_dir) as connection:
+        return connection.sql(_over(name, query)).fetchall()
+
+
+def sql_frame(data_dir: str, name: str, query: str | None = None) -> pd.DataFrame:
+    """Like ``sql_rows``, as a pandas table."""
+    with connect(data_dir) as connection:
+        return connection.sql(_over(name, query)).df()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
