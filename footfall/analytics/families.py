@@ -24,11 +24,11 @@ def product_families(rows: DataFrame) -> DataFrame:
         entries.select(F.col("product_id").alias("node"), folded("product_name").alias("name"))
     )
     telling = names.where(F.col("name") != PLACEHOLDER_NAME)
-    edges = with_group_total(telling, ["name"], "other", F.col("node"), "node", F.min)
+    edges = with_group_total(telling, "name", "other", F.min("node"))
     members = (
         names.select("node")
         .distinct()
         .join(component_roots(edges), "node", "left")
         .select(F.col("node").alias("product_id"), F.coalesce("root", "node").alias("family_id"))
     )
-    return with_group_total(members, ["family_id"], "family_size", F.lit(1), "product_id")
+    return with_group_total(materialize(members), "family_id", "family_size", F.count("*"))

@@ -37,7 +37,7 @@ def page_transitions(rows: DataFrame) -> DataFrame:
             F.count("*").alias("transitions"), F.count_distinct("user_id").alias("visitors")
         )
     )
-    totalled = with_group_total(pairs, ["from_page"], "leaving", F.col("transitions"), "to_page")
+    totalled = with_group_total(pairs, "from_page", "leaving", F.sum("transitions"))
     return totalled.withColumn("share", ratio("transitions", "leaving")).drop("leaving")
 
 

@@ -4,6 +4,7 @@ A snapshot is a folder of part files named after its run, such as
 ``products/products_2025-05-20_02-08-25.json``, so many tasks can write and read one together.
 """
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -29,6 +30,8 @@ PRODUCT_COLUMNS = {
     "rating.count": "rating_count",
 }
 
+log = logging.getLogger(__name__)
+
 
 def flat_product() -> list[Column]:
     """The product's fields with its rating unnested."""
@@ -57,6 +60,9 @@ def write_snapshots(lines: DataFrame, root: Location, part: str | None = None) -
             target = snapshot / part if part else snapshot
             if not target.exists():
                 (staged / partition).publish_as(target)
+                log.info("published %s", target.path)
+            elif target.size() != (staged / partition).size():
+                log.warning("kept %s, although the input now has other lines for it", target.path)
 
 
 def export_products(products: DataFrame, root: Location) -> None:

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -75,6 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if save_to:
         result.write.parquet(save_to)

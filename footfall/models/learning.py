@@ -43,33 +43,35 @@ def fit_probability(
     """Fit a ridge logistic regression and return a function that adds its probability as a column.
 
     ``numbers`` must not be null. ``categories`` name columns that are hashed, so nulls and unseen
-    values need no care. Newton steps take a handful of passes, where gradient descent takes dozens.
-    With only one outcome among the examples, everyone gets the smoothed base rate.
+    values need no care. Equal examples are counted first, which leaves the few Newton steps far
+    less to read. With only one outcome among the examples, everyone gets the smoothed base rate.
     """
-    names = [f"_number_{index}" for index in range(len(numbers))]
+    numeric = {f"_number_{index}": number.cast("double") for index, number in enumerate(numbers)}
 
     def with_features(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumns({name: n.cast("double") for name, n in zip(names, numbers)})
-        if not categories:
-            return VectorAssembler(inputCols=names, outputCol="features").transform(rows)
-        hasher = FeatureHasher(
-            numFeatures=CATEGORY_SLOTS, inputCols=list(categories), outputCol="_hashed"
-        )
-        assembler = VectorAssembler(inputCols=[*names, "_hashed"], outputCol="features")
-        return assembler.transform(hasher.transform(rows))
-
+        parts = list(numeric)
+        if categories:
+            hasher = FeatureHasher(numFeatures=CATEGORY_SLOTS, inputCols=list(categories))
+            rows, parts = hasher.transform(rows), [*parts, hasher.getOutputCol()]
+        return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+
+    labelled = examples.withColumns({**numeric, "label": outcome.cast("double")})
+    counted = labelled.groupBy(*numeric, *categories, "label").count()
     with Scratch(examples.sparkSession) as scratch:
-        labelled = with_features(examples).select("features", outcome.cast("double").alias("label"))
-        training = scratch.keep(labelled)
-        count, positives = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-        learner = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-3)
-        model = learner.fit(training) if 0 < positives < count else None
+        training = scratch.keep(with_features(counted).select("features", "label", "count"))
+        outcomes = dict(training.groupBy("label").sum("count").collect())
+        learner = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", regParam=RIDGE_PENALTY, tol=1e-3
+        )
+        model = learner.fit(training) if len(outcomes) == 2 else None
 
     def predict(rows: DataFrame, name: str) -> DataFrame:
         if model is None:
-            return rows.withColumn(name, F.lit((positives + 1) / (count + 2)))
+            base_rate = (outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2)
+            return rows.withColumn(name, F.lit(base_rate))
         floored = F.greatest("prediction", F.lit(MIN_PROBABILITY))
         bounded = F.least(floored, F.lit(1 - MIN_PROBABILITY))
-        return model.transform(with_features(rows)).select(*rows.columns, bounded.alias(name))
+        scored = model.transform(with_features(rows.withColumns(numeric)))
+        return scored.select(*rows.columns, bounded.alias(name))
 
     return predict

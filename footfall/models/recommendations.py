@@ -37,11 +37,12 @@ def _ranked(products: DataFrame) -> DataFrame:
     """Each product's ``slot`` on its lists, with its own and the list's share of all popularity."""
     popularity = F.col("popularity")
     listed = products.withColumn("list", F.explode(_lists())).withColumn("standing", -popularity)
-    blocks = cut(listed, magnitude_block("standing"), F.lit(True))
+    totalled = with_group_total(listed, "list", "list_total", F.sum(popularity))
+    blocks = cut(totalled, magnitude_block("standing"), hot_keys(listed, "list"))
     ranked = walk(blocks, "list", ["standing", "product_id"], totals={"rank": F.lit(1)})
     everything = products.agg(F.sum(popularity)).scalar()
     return materialize(
-        with_group_total(ranked, ["list"], "list_total", popularity, "product_id").select(
+        ranked.select(
             F.struct("list", "rank").alias("slot"),
             "product_id",
             (popularity / everything).alias("share"),

@@ -21,7 +21,7 @@ def repeated_pairs(contents: DataFrame) -> DataFrame:
     one-off bulk order thus yields no pairs at all. The one basket that a candidate pair may have
     missed this way is looked up afterwards.
     """
-    sized = with_group_total(contents, ["basket"], "size", F.lit(1), spread_by="item")
+    sized = with_group_total(materialize(contents), "basket", "size", F.count("*"))
     members = materialize(sized.select("item", F.struct("size", "basket").alias("basket")))
     items = members.groupBy("item").agg(
         F.count("*").alias("baskets"), F.max("basket").alias("largest")

@@ -65,7 +65,7 @@ def pagerank(
     ``links`` has a ``source``, a different ``target`` and a ``weight``. The walk follows a link
     with probability ``damping`` and otherwise, or for want of a link, jumps to any node.
     """
-    weighted = with_group_total(links, ["source"], "outflow", F.col("weight"), spread_by="target")
+    weighted = with_group_total(links, "source", "outflow", F.sum("weight"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     with Scratch(nodes.sparkSession) as scratch:
         shares = scratch.keep(_with_loops(weighted.select("source", "target", share), nodes))
@@ -112,7 +112,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return with_group_total(edges, ["node"], "smallest", F.col("other"), "other", F.min)
+    return with_group_total(edges, "node", "smallest", F.min("other"))
 
 
 def _is_stars(edges: DataFrame) -> bool:

@@ -1,6 +1,6 @@
 """Finding hot keys, and joins and group totals that spread them over many tasks."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,25 +52,16 @@ def salted_join(
     return pieces.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
-def with_group_total(
-    rows: DataFrame,
-    keys: Sequence[str],
-    name: str,
-    value: Column,
-    spread_by: str,
-    combine: Callable[[Column], Column] = F.sum,
-) -> DataFrame:
-    """Give each row the sum (or the minimum or maximum) of ``value`` over its group.
+def with_group_total(rows: DataFrame, key: str, name: str, total: Column) -> DataFrame:
+    """Give each row the aggregate ``total`` of its group. Keys must not be null.
 
-    A window would put the whole group in one task. Here groups are cut by a hash of ``spread_by``,
-    only the subtotals meet, and each piece gets the result back. Null keys form a group.
+    Ordinary groups go through a window. Rows of hot keys stay where they are and get their totals
+    by broadcast. ``rows`` is read more than once and should come from a stored table.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(salt_count(rows)))
-    pieces = rows.withColumn("_piece", F.struct(*keys, salt.alias("_salt")))
-    group = Window.partitionBy(*(F.col("_piece")[key] for key in keys))
-    totals = (
-        pieces.groupBy("_piece")
-        .agg(combine(value).alias(name))
-        .withColumn(name, combine(F.col(name)).over(group))
-    )
-    return pieces.join(totals, "_piece").drop("_piece")
+    windowed = total.over(Window.partitionBy(key))
+    hot = hot_keys(rows, key)
+    if hot is None:
+        return rows.withColumn(name, windowed)
+    totals = rows.where(hot).groupBy(key).agg(total.alias(name))
+    crowded = rows.where(hot).join(F.broadcast(totals), key)  # at most MAX_HOT_KEYS rows
+    return rows.where(~hot).withColumn(name, windowed).unionByName(crowded)

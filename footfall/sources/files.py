@@ -18,6 +18,9 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self.file_system.getFileStatus(self.hadoop_path).isDirectory()
+
     def size(self) -> int:
         """The bytes in this file or under this folder; 0 if there is none."""
         if not self.exists():

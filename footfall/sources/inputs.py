@@ -53,10 +53,12 @@ def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The shards of an input as a stream, in the order of their arrival."""
-    # The file source insists on a folder unless its path is a pattern, hence the braces.
-    pattern = input_path(data_dir, f"{{{name}}}")
+    path = input_path(data_dir, name)
+    if not Location(spark, path).is_folder():
+        # The file source insists on a folder unless its path is a pattern, hence the braces.
+        path = input_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def warehouse_for(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:

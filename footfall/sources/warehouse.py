@@ -12,6 +12,7 @@ table takes one writer at a time.
 """
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
@@ -28,6 +29,8 @@ from footfall.sources.scratch import Scratch
 
 GRAINS = ("month", "day")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -135,22 +138,13 @@ class Warehouse:
             self._publish(name, manifest, [], None)
 
     def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        dated_by: str | None = None,
-        token: str | None = None,
-        rebalance: bool = True,
+        self, name: str, rows: DataFrame, dated_by: str | None = None, token: str | None = None
     ) -> None:
-        """Create or replace a table, partitioned by the date column ``dated_by`` if one is named.
-
-        ``rebalance`` shuffles dated rows into well-sized files; rows that already arrive in few
-        periods per task can do without.
-        """
+        """Create or replace a table, partitioned by the date column ``dated_by`` if it has one."""
         if self.has_applied(name, token):
             return
         manifest = Manifest(rows.schema.jsonValue(), dated_by, self.grain, self.version(name))
-        self._publish(name, manifest, self._write(name, manifest, rows, rebalance), token)
+        self._publish(name, manifest, self._write(name, manifest, rows), token)
 
     def append(self, name: str, rows: DataFrame, token: str | None = None) -> None:
         """Add rows to a table."""
@@ -183,7 +177,7 @@ class Warehouse:
         split = [folder for folder in manifest.folders if pieces[_period_of(folder)] > 1]
         whole = [folder for folder in manifest.folders if pieces[_period_of(folder)] == 1]
         if split:
-            merged = self._write(name, manifest, self._load(name, manifest, split))
+            merged = self._write(name, manifest, self._load(name, manifest, split), gather=True)
             self._publish(name, manifest, whole + merged, manifest.token)
 
     def superseded(self, name: str) -> list[str]:
@@ -211,19 +205,19 @@ class Warehouse:
         return rows if folders else rows.limit(0)
 
     def _write(
-        self, name: str, manifest: Manifest, rows: DataFrame, rebalance: bool = True
+        self, name: str, manifest: Manifest, rows: DataFrame, gather: bool = False
     ) -> list[str]:
         load = f"load-{uuid4().hex}"
-        path = f"{self.root.path}/{name}/{load}"
         rows = rows.select(*StructType.fromJson(manifest.schema).names)
+        writer = rows.write
         if manifest.dated_by:
             rows = rows.withColumn("period", manifest.period())
-            rows = rows.hint("rebalance", "period") if rebalance else rows
-            rows.sortWithinPartitions("period", manifest.dated_by).write.parquet(
-                path, partitionBy="period"
-            )
-        else:
-            rows.write.parquet(path)
+            # Without a shuffle, every task could write a tiny file for each of hundreds of days.
+            if gather or manifest.grain == "day":
+                rows = rows.hint("rebalance", "period")
+            in_order = rows.sortWithinPartitions("period", manifest.dated_by)
+            writer = in_order.write.partitionBy("period")
+        writer.parquet(f"{self.root.path}/{name}/{load}")
         return self._folders(name, manifest, load)
 
     def _folders(self, name: str, manifest: Manifest, load: str) -> list[str]:
@@ -237,3 +231,4 @@ class Warehouse:
         draft = manifests / f"_{uuid4().hex}"
         draft.write_text(json.dumps(asdict(manifest)))
         draft.publish_as(manifests / f"{manifest.version:010d}.json")
+        log.info("published version %d of %s in %s", manifest.version, name, self.root.path)

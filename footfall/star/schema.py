@@ -60,17 +60,11 @@ class DerivedStar:
 def store_star(
     raw: DataFrame, warehouse: Warehouse, names: Iterable[str] = TABLES, token: str | None = None
 ) -> Warehouse:
-    """Create or replace star tables from raw sessions, side by side.
-
-    Each table scans only the fields it needs. Monthly facts are written straight from the scan;
-    daily ones are shuffled first, as a task could otherwise write hundreds of tiny files.
-    """
+    """Create or replace star tables side by side, each scanning only the raw fields it needs."""
     rows = session_rows(raw)
 
     def store(name: str) -> None:
-        table = TABLES[name]
-        daily = warehouse.grain == "day"
-        warehouse.replace(name, table.build(rows), table.dated_by, token, rebalance=daily)
+        warehouse.replace(name, TABLES[name].build(rows), TABLES[name].dated_by, token)
 
     concurrently(warehouse.spark, *(partial(store, name) for name in names))
     return warehouse

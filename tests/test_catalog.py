@@ -58,6 +58,13 @@ def test_reruns_keep_earlier_snapshots_and_report_each_rejection_once(spark, war
     assert values(rejected, "fetch_id", "outcome") == list(zip([2, 3, 5, 6, 7], reasons))
 
 
+def test_responses_that_come_after_their_snapshot_are_warned_of(spark, warehouse, caplog):
+    run = [(1, MONDAY, 200, "[1]"), (2, MONDAY, 200, "[2]")]
+    for rows, warned in ((run[:1], False), (run[:1], False), (run, True)):
+        ingest.ingest_responses(responses(spark, *rows), warehouse)
+        assert ("other lines" in caplog.text) == warned
+
+
 def test_exporting_twice_adds_no_second_copy(spark, warehouse, odd_dir):
     for _ in range(2):
         snapshots.export_products(read_input(spark, odd_dir, "catalog_snapshots"), warehouse.root)

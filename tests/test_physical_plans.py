@@ -7,9 +7,10 @@ import pytest
 
 from footfall.operators.flatten import session_rows
 from footfall.registry import named_queries
-from footfall.sources.inputs import read_sessions
+from footfall.sources.inputs import input_path, read_sessions
 from footfall.sources.warehouse import Warehouse
 from footfall.star.schema import DIMENSIONS, FACTS, TABLES, purchases, store_star
+from tests.comparing import assert_matches_sql
 from tests.samples import AS_ON_A_CLUSTER, session_with
 
 
@@ -79,6 +80,16 @@ def test_the_date_window_reaches_the_raw_scan(cluster, odd_dir, plan_of):
     assert "GreaterThanOrEqual(date,20241120)" in plan
 
 
+def test_shards_in_a_folder_per_date_are_pruned_and_streamed(cluster, odd_dir, tmp_path, plan_of):
+    shards = read_sessions(cluster, odd_dir).write.partitionBy("date")
+    shards.parquet(input_path(tmp_path, "web_sessions"))
+    trends = named_queries()["conversion_trends"](cluster, str(tmp_path))
+    assert re.search(r"PartitionFilters: \[[^]]*>= 20241120", plan_of(trends))
+    assert_matches_sql(trends, "conversion_trends", odd_dir)
+    streamed = named_queries()["stream_product_sales"](cluster, str(tmp_path))
+    assert_matches_sql(streamed, "stream_product_sales", odd_dir)
+
+
 def test_stored_facts_are_pruned_by_date_and_action(cluster, odd_dir, plan_of):
     star = store_star(read_sessions(cluster, odd_dir), Warehouse(cluster), ["fact_transactions"])
     recent = purchases(star, ["quantity"], date(2025, 5, 1))

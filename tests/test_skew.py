@@ -37,8 +37,8 @@ def test_a_salted_join_equals_a_plain_one_without_its_large_task(rows):
     assert largest_task(salted) < largest_task(plain) / 4
 
 
-@pytest.mark.parametrize("combine", [F.sum, F.min])
-def test_group_totals_equal_a_window(rows, combine):
-    totalled = with_group_total(rows, ["key"], "total", F.col("id"), "id", combine)
-    windowed = rows.withColumn("total", combine("id").over(Window.partitionBy("key")))
+@pytest.mark.parametrize("kept", ["key >= 0", "key > 0"])
+def test_group_totals_equal_a_window_with_or_without_a_hot_key(rows, kept):
+    totalled = with_group_total(rows.where(kept), "key", "total", F.sum("id"))
+    windowed = rows.where(kept).withColumn("total", F.sum("id").over(Window.partitionBy("key")))
     assert_same_rows(totalled.collect(), windowed.collect())
