@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.exact import as_doubles, exact, or_zero, ratio
 from footfall.operators.chains import solve_chain
 from footfall.operators.flatten import ROW_KEY, VISIT_ORDER, without_copies
-from footfall.operators.sequences import cut, hour_block, walk
+from footfall.operators.sequences import walk
 from footfall.operators.skew import hot_keys, salted_join
 from footfall.sources.scratch import materialize
 
@@ -22,11 +22,11 @@ _TIMELINE_ORDER = ("at", "is_open", "visit_id", "date_id", "kind")
 _SHARE = "decimal(36,16)"
 
 
-def _timeline(events: DataFrame, lookback_seconds: int, busy: Column | None) -> DataFrame:
-    """Put rows of some ``kind`` in their place in time, and cut up the timelines of ``busy``."""
+def _timeline(events: DataFrame, lookback_seconds: int) -> DataFrame:
+    """Give touches and window ends, as told by their ``kind``, their place in time."""
     is_open = F.col("kind") != _OPENING
     at = F.col("start_time") - F.when(is_open, 0).otherwise(lookback_seconds)
-    return cut(events.withColumns({"at": at, "is_open": is_open}), hour_block("at"), busy)
+    return events.withColumns({"at": at, "is_open": is_open})
 
 
 def _conversions(touches: DataFrame, lookback_seconds: int, busy: Column | None) -> DataFrame:
@@ -38,9 +38,10 @@ def _conversions(touches: DataFrame, lookback_seconds: int, busy: Column | None)
         F.struct("start_time", channel.alias("channel")),
     )
     walked = walk(
-        _timeline(touches.withColumn("kind", F.explode(kinds)), lookback_seconds, busy),
+        _timeline(touches.withColumn("kind", F.explode(kinds)), lookback_seconds),
         "user_id",
         _TIMELINE_ORDER,
+        busy,
         totals={"position": is_touch.cast("int")},
         previous={"earlier_referral": referral},
         following={"next_channel": F.when(is_touch, channel)},
@@ -65,9 +66,10 @@ def _equal_shares(
     ends = conversions.select("*", F.explode(F.lit([_OPENING, _CLOSING])).alias("kind"))
     events = touches.withColumn("kind", F.lit(_TOUCH)).unionByName(ends, allowMissingColumns=True)
     credited = walk(
-        _timeline(events, lookback_seconds, busy),
+        _timeline(events, lookback_seconds),
         "user_id",
         _TIMELINE_ORDER,
+        busy,
         totals={
             "linear_revenue": (share * F.col("worth")).cast(_SHARE),
             "linear_conversions": share.cast(_SHARE),
@@ -85,10 +87,8 @@ def channel_attribution(rows: DataFrame, lookback_seconds: int = LOOKBACK_SECOND
     """
     busy = hot_keys(rows, "user_id")
     buyers = materialize(rows.where(F.col("transactions") > 0).select("user_id").distinct())
-    of_buyers = salted_join(rows, buyers, ["user_id"], "visit_id", busy)
-    touches = materialize(
-        without_copies(of_buyers, "start_time", "converted", "revenue", "source", "medium")
-    )
+    visits = without_copies(rows, "start_time", "converted", "revenue", "source", "medium")
+    touches = materialize(salted_join(visits, buyers, ["user_id"], "visit_id", busy))
     conversions = materialize(_conversions(touches, lookback_seconds, busy))
 
     credits = _equal_shares(touches, conversions, lookback_seconds, busy)
@@ -108,9 +108,10 @@ def markov_attribution(rows: DataFrame) -> DataFrame:
     """
     touches = without_copies(rows, "start_time", "medium", "converted")
     journeys = walk(
-        cut(touches, hour_block("start_time"), hot_keys(rows, "user_id")),
+        touches,
         "user_id",
         VISIT_ORDER,
+        hot_keys(rows, "user_id"),
         previous={"before": F.struct("medium", "converted")},
     )
     came_from = F.when(~F.col("before.converted"), _state(F.col("before.medium")))

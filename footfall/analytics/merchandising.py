@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import months_before, or_today
 from footfall.functions.exact import as_doubles, exact, exact_sum, money, or_zero, ratio
 from footfall.operators.flatten import dated, product_rows, purchase_lines, without_copies
-from footfall.operators.sequences import cut, magnitude_block, walk
+from footfall.operators.sequences import walk
+from footfall.operators.skew import hot_keys
 from footfall.sources.schemas import ADD_TO_CART, LIST_CLICK, NO_ACTION, PURCHASE, REFUND, VIEW
 from footfall.sources.scratch import materialize
 
@@ -89,9 +90,10 @@ def abc_classes(rows: DataFrame, as_of: date | None = None) -> DataFrame:
         .withColumns({"ranking": F.lit("revenue"), "standing": -revenue})
     )
     ranked = walk(
-        cut(earners, magnitude_block("standing"), F.lit(True)),
+        earners,
         "ranking",
         ["standing", "product_id"],
+        hot_keys(earners, "ranking"),
         totals={"revenue_rank": F.lit(1), "cumulative": revenue},
     ).withColumn("total", earners.agg(F.sum(revenue)).scalar())
 

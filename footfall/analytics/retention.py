@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import month_label, month_of, months_apart, months_before, or_today
+from footfall.functions.dates import month_label, month_of, months_apart
 from footfall.functions.exact import exact, exact_sum, ratio
 from footfall.operators.activity import visitor_months, without_gaps
 from footfall.operators.flatten import VISIT_ORDER, dated, without_copies
 from footfall.operators.ranking import medians
-from footfall.reports.churn import WINDOW_MONTHS
+from footfall.reports import churn
 from footfall.sources.scratch import materialize
 
 ROLLING_WINDOWS = {"daily_users": 1, "users_7d": 7, "users_30d": 30}
@@ -122,7 +122,7 @@ def cohort_revenue(rows: DataFrame) -> DataFrame:
 
 def churn_by_channel(rows: DataFrame, as_of: date | None = None) -> DataFrame:
     """Monthly churn by the source, medium and device of each visitor's last session before it."""
-    recent = dated(rows, since=months_before(or_today(as_of), WINDOW_MONTHS))
+    recent = dated(rows, since=churn.window_start(as_of))
     channel = ("source", "medium", "device_category")
     following = F.add_months("month", 1)
     next_active = F.lead("month").over(Window.partitionBy("user_id").orderBy("month"))

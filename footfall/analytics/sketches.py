@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import month_label, month_of, months_before, on_days, or_today
+from footfall.functions.dates import month_label, month_of, months_before, on_days
 from footfall.functions.exact import ratio
 from footfall.operators.activity import monthly_retention
 from footfall.operators.flatten import dated, page_hits
@@ -81,7 +81,7 @@ def churn_rate(
     Two sketches are compared at the sampling rate of the larger month. If that leaves too few of
     the earlier month's visitors for a sound estimate, the pair is counted exactly instead.
     """
-    recent = dated(rows, since=months_before(or_today(as_of), churn.WINDOW_MONTHS))
+    recent = dated(rows, since=churn.window_start(as_of))
     store_monthly_sketches(recent, warehouse, precision)
 
     # There is one row per month here, so a single window partition is safe.

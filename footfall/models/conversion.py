@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.exact import or_zero
 from footfall.models.learning import damped, fit_probability
 from footfall.operators.flatten import without_copies
+from footfall.operators.skew import hot_keys, salted_join
 from footfall.sources.scratch import materialize
 
 CATEGORIES = ("medium", "device_category", "browser", "country")
@@ -17,7 +18,7 @@ REGULAR_VISITS = 10
 PRIOR_SESSIONS = 4
 
 
-def _with_track_record(sessions: DataFrame) -> DataFrame:
+def _with_track_record(sessions: DataFrame, busy: Column | None) -> DataFrame:
     """Add each visitor's sessions and orders of strictly earlier days."""
     earlier_days = (
         Window.partitionBy("user_id").orderBy("date_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -26,7 +27,7 @@ def _with_track_record(sessions: DataFrame) -> DataFrame:
         or_zero(F.sum(F.count("*")).over(earlier_days)).alias("earlier_sessions"),
         or_zero(F.sum(F.count_if("converted")).over(earlier_days)).alias("earlier_orders"),
     )
-    return sessions.join(record, ["user_id", "date_id"])
+    return salted_join(sessions, record, ["user_id", "date_id"], "visit_id", busy)
 
 
 def session_conversion(rows: DataFrame, since: date) -> DataFrame:
@@ -35,7 +36,7 @@ def session_conversion(rows: DataFrame, since: date) -> DataFrame:
     Learns from the rows before. A row's own totals and hits are never among its features.
     """
     known = without_copies(rows, "session_id", "visit_number", "converted", *CATEGORIES)
-    sessions = materialize(_with_track_record(known))
+    sessions = materialize(_with_track_record(known, hot_keys(rows, "user_id")))
     earlier_sessions, earlier_orders = F.col("earlier_sessions"), F.col("earlier_orders")
     features = [
         or_zero("visit_number") > 1,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.flatten import dated, product_rows
 from footfall.operators.ranking import top_per_group
-from footfall.operators.sequences import cut, magnitude_block, walk
+from footfall.operators.sequences import walk
 from footfall.operators.skew import hot_keys, salted_join, with_group_total
 from footfall.sources.schemas import SHOPPING_ACTIONS
 from footfall.sources.scratch import materialize
@@ -38,8 +38,8 @@ def _ranked(products: DataFrame) -> DataFrame:
     popularity = F.col("popularity")
     listed = products.withColumn("list", F.explode(_lists())).withColumn("standing", -popularity)
     totalled = with_group_total(listed, "list", "list_total", F.sum(popularity))
-    blocks = cut(totalled, magnitude_block("standing"), hot_keys(listed, "list"))
-    ranked = walk(blocks, "list", ["standing", "product_id"], totals={"rank": F.lit(1)})
+    order = ["standing", "product_id"]
+    ranked = walk(totalled, "list", order, hot_keys(listed, "list"), totals={"rank": F.lit(1)})
     everything = products.agg(F.sum(popularity)).scalar()
     return materialize(
         ranked.select(

@@ -7,7 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.operators.sequences import cut, magnitude_block, walk
+from footfall.operators.sequences import walk
+from footfall.operators.skew import hot_keys
 from footfall.sources.scratch import Scratch
 
 # Maps a number of rows to the ranks wanted among them, counted from 1.
@@ -131,11 +132,16 @@ def with_scores(
 def mean_ranks(rows: DataFrame, key: str, value: str, weight: Column) -> DataFrame:
     """Each group's distinct non-null values with the ``rank`` that their rows share on average."""
     counts = rows.groupBy(key, value).agg(F.sum(weight).alias("copies"))
-    blocks = cut(counts, magnitude_block(value), F.lit(True))
-    ranked = walk(blocks, key, [value], totals={"last_rank": F.col("copies")})
+    ranked = walk(counts, key, [value], hot_keys(rows, key), totals={"last_rank": F.col("copies")})
     return ranked.select(key, value, (F.col("last_rank") - (F.col("copies") - 1) / 2).alias("rank"))
 
 
+def _magnitude_block(value: str) -> Column:
+    """Ascending blocks of numbers, each about 0.4% wide, so any range needs few of them."""
+    number = F.col(value).cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 256)
+
+
 def _around_middle(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
     """The one or two parts that hold the rank ``middle``, which then counts from their start."""
     passed = F.sum("copies").over(in_order) - F.col("copies")
@@ -152,7 +158,7 @@ def medians(rows: DataFrame, key: str, value: str) -> DataFrame:
         rows.where(F.col(value).isNotNull())
         .groupBy(key, value)
         .agg(F.count("*").alias("copies"))
-        .withColumn("block", magnitude_block(value))
+        .withColumn("block", _magnitude_block(value))
     )
     group = Window.partitionBy(key)
     blocks = counts.groupBy(key, "block").agg(F.sum("copies").alias("copies"))

@@ -1,8 +1,8 @@
 """Running totals and looks back or ahead along sequences that may be too long for one task.
 
-A window puts all rows of a key into one task. ``cut`` divides the long sequences into blocks,
-which ``walk`` works through in parallel. Only one summary per block is brought together, to carry
-values from block to block.
+A window puts all rows of a key into one task. Here the sequences of hot keys are cut into blocks of
+similar size, which are worked through in parallel. Only one summary per block is brought together,
+to carry values from block to block.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,36 +11,25 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.exact import or_zero
+from footfall.operators.skew import shuffle_partitions
+from footfall.sources.scratch import materialize
 
 BLOCK = "_block"
-_UNCUT = -(2**63)
+_UNCUT = -1
 
 
-def hour_block(epoch_seconds: str) -> Column:
-    """Blocks for a sequence in time. The calendar bounds their number."""
-    return F.floor(F.col(epoch_seconds) / 3600)
-
-
-def magnitude_block(value: str) -> Column:
-    """Blocks for a sequence of numbers, each about 0.4% wide, so any range needs few of them."""
-    number = F.col(value).cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 256)
-
-
-def cut(rows: DataFrame, block: Column, long_keys: Column | None) -> DataFrame:
-    """Divide the sequences of ``long_keys``, a condition on the key such as ``hot_keys`` gives.
-
-    ``block`` is a whole number that never decreases along a sequence.
-    """
-    if long_keys is None:
-        return rows
-    return rows.withColumn(BLOCK, F.when(long_keys, block).otherwise(_UNCUT))
+def _in_blocks(rows: DataFrame, key: str, order: Sequence[str], hot: Column) -> DataFrame:
+    """Number the ranges of the hot keys' rows. Storing them fixes the numbers for every reader."""
+    ranges = rows.where(hot).repartitionByRange(shuffle_partitions(rows), key, *order)
+    blocks = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
+    return rows.where(~hot).withColumn(BLOCK, F.lit(_UNCUT)).unionByName(blocks)
 
 
 def walk(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
+    hot: Column | None,
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
@@ -48,8 +37,13 @@ def walk(
     """Go through each key's rows in ascending ``order`` and add what lies before or after them.
 
     ``totals`` names running sums, which include the row itself. ``previous`` and ``following`` name
-    values taken from the nearest other row on which they are not null. Keys must not be null.
+    values taken from the nearest other row on which they are not null.
+
+    Keys must not be null, and ``hot`` is a condition on them as ``hot_keys`` gives it. The result
+    keeps its blocks, so walking it again in the same order needs no second cut or shuffle.
     """
+    if hot is not None and BLOCK not in rows.columns:
+        rows = _in_blocks(rows, key, order, hot)
     amounts = {name: or_zero(amount) for name, amount in (totals or {}).items()}
     previous, following = previous or {}, following or {}
     rows = rows.withColumns({**amounts, **previous, **following})
@@ -62,7 +56,7 @@ def walk(
             **{name: F.expr(f"lead({name}) IGNORE NULLS").over(window) for name in following},
         }
 
-    if BLOCK not in rows.columns:
+    if hot is None:
         return rows.withColumns(along(Window.partitionBy(key).orderBy(*order)))
 
     def place_of(name: str) -> Column:

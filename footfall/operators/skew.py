@@ -12,9 +12,13 @@ MIN_HOT_ROWS_SETTING = "spark.footfall.minHotRows"
 DEFAULT_MIN_HOT_ROWS = "100000"
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt_count(rows: DataFrame) -> int:
     """Into how many pieces a hot key is cut: one per shuffle partition, within reason."""
-    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    return min(shuffle_partitions(rows), MAX_SALTS)
 
 
 def hot_keys(rows: DataFrame, key: str) -> Column | None:

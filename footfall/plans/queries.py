@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.counting import row_counts
 from footfall.plans import incremental
-from footfall.plans.refresh import refresh_warehouse
+from footfall.plans.refresh import refresh_warehouse, update_warehouse
 from footfall.plans.shard_load import load_shards
 from footfall.session import default_settings
 from footfall.sources.inputs import CLOSING_DATE, read_input, read_sessions, warehouse_for
@@ -54,6 +54,19 @@ def warehouse_refresh(
     return refresh_warehouse(data_dir, warehouse_for(spark, data_dir, output_dir), as_of)
 
 
+def warehouse_update(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = CLOSING_DATE,
+) -> DataFrame:
+    """Merge re-exported sessions into the whole star, store fresh reports and count the star."""
+    warehouse = warehouse_for(spark, data_dir, output_dir)
+    store_missing(read_sessions(spark, data_dir), warehouse, TABLES)
+    update_warehouse(read_input(spark, data_dir, "session_updates"), warehouse, as_of)
+    return row_counts({name: warehouse.read(name) for name in TABLES}, "table_name")
+
+
 def session_shard_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

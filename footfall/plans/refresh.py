@@ -1,4 +1,4 @@
-"""The whole nightly run: catalogue snapshots, the star schema and the five reports."""
+"""Whole runs over the warehouse: a refresh from the raw inputs, or an update by corrections."""
 
 from datetime import date
 from functools import partial
@@ -9,6 +9,7 @@ from footfall.catalog.ingest import ingest_responses
 from footfall.catalog.snapshots import snapshot_lines
 from footfall.functions.dates import or_today
 from footfall.operators.counting import row_counts
+from footfall.plans.incremental import extend_dimensions, merge_facts
 from footfall.reports.churn import churn_report
 from footfall.reports.customers import customer_purchase_report
 from footfall.reports.engagement import engagement_report
@@ -61,3 +62,14 @@ def refresh_warehouse(data_dir: str, warehouse: Warehouse, as_of: date | None =
 
     outputs = {name: warehouse.read(name) for name in (*TABLES, *REPORTS)}
     return row_counts({"catalog_ingest": snapshot_lines(warehouse.root), **outputs}, "output_name")
+
+
+def update_warehouse(updates: DataFrame, warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Apply re-exported sessions to all stored star tables, then run the reports on the result.
+
+    Dimensions come first, so a reader never finds a fact without its dimension rows. A later
+    refresh starts again from the session export and drops what it does not hold.
+    """
+    extend_dimensions(warehouse, updates)
+    merge_facts(warehouse, updates)
+    store_reports(warehouse, as_of)

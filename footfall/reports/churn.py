@@ -14,8 +14,13 @@ WINDOW_MONTHS = 13
 SMOOTHING_MONTHS = 3
 
 
+def window_start(as_of: date | None) -> date:
+    """The first day whose sessions count."""
+    return months_before(or_today(as_of), WINDOW_MONTHS)
+
+
 def _recent_sessions(star: Star, as_of: date | None) -> DataFrame:
-    return star.read("fact_sessions", months_before(or_today(as_of), WINDOW_MONTHS))
+    return star.read("fact_sessions", window_start(as_of))
 
 
 def monthly_active_users(star: Star, as_of: date | None = None) -> DataFrame:

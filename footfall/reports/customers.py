@@ -19,9 +19,14 @@ HIGH_SPENDING_PCT = 150
 LOW_SPENDING_PCT = 50
 
 
+def window_start(as_of: date | None) -> date:
+    """The first day whose purchases count."""
+    return months_before(or_today(as_of), WINDOW_MONTHS)
+
+
 def _recent_purchases(star: Star, as_of: date | None) -> DataFrame:
     columns = ("user_id", "date_id", "transaction_id", "transaction_revenue")
-    lines = purchases(star, columns, months_before(or_today(as_of), WINDOW_MONTHS))
+    lines = purchases(star, columns, window_start(as_of))
     return lines.withColumn("year_month", month_label("date_id"))
 
 

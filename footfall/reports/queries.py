@@ -1,8 +1,8 @@
 """Named queries that run a report, or one of its stages, on a data folder.
 
-A report reads the star tables stored under ``output_dir`` and first builds those that are missing;
-without a folder they go into scratch space. A stage derives its tables on the fly. ``as_of=None``
-means today.
+A report reads the star tables stored under ``output_dir`` and first builds those that are missing.
+Without a folder it builds them in scratch space, with the facts of its own window only. A stage
+derives its tables on the fly. ``as_of=None`` means today.
 """
 
 from datetime import date
@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.reports import churn, customers, engagement, products, traffic
 from footfall.sources.inputs import CLOSING_DATE, read_sessions, warehouse_for
-from footfall.star.schema import DerivedStar, Star, store_missing
+from footfall.star.schema import DerivedStar, Star, store_missing, store_star
 
 
-def _stored(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> Star:
-    warehouse = warehouse_for(spark, data_dir, output_dir)
-    return store_missing(read_sessions(spark, data_dir), warehouse, tables)
+def _stored(
+    spark: SparkSession, data_dir: str, output_dir: str | None, tables: list[str], since: date
+) -> Star:
+    raw, warehouse = read_sessions(spark, data_dir), warehouse_for(spark, data_dir, output_dir)
+    if output_dir:
+        return store_missing(raw, warehouse, tables)
+    return store_star(raw, warehouse, tables, facts_since=since)
 
 
 def _derived(spark: SparkSession, data_dir: str, *product_fields: str) -> Star:
@@ -30,7 +34,8 @@ def churn_report(
     as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
     """Report 13 months of churn, retention and growth."""
-    star = _stored(spark, data_dir, output_dir, "fact_sessions", "dim_user", "dim_traffic_source")
+    tables = ["fact_sessions", "dim_user", "dim_traffic_source"]
+    star = _stored(spark, data_dir, output_dir, tables, churn.window_start(as_of))
     return churn.churn_report(star, as_of)
 
 
@@ -41,7 +46,8 @@ def customer_purchase_report(
     as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
     """Report the monthly spending of the past year's five top customers."""
-    star = _stored(spark, data_dir, output_dir, "fact_transactions", "dim_user")
+    tables = ["fact_transactions", "dim_user"]
+    star = _stored(spark, data_dir, output_dir, tables, customers.window_start(as_of))
     return customers.customer_purchase_report(star, as_of)
 
 
@@ -52,7 +58,8 @@ def product_performance_report(
     as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
     """Report the growth of the last full quarter's ten top products."""
-    star = _stored(spark, data_dir, output_dir, "fact_transactions", "dim_product")
+    tables = ["fact_transactions", "dim_product"]
+    star = _stored(spark, data_dir, output_dir, tables, products.window_start(as_of))
     return products.product_performance_report(star, as_of)
 
 
@@ -63,7 +70,8 @@ def traffic_source_report(
     as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
     """Report six months of conversion for each sizeable traffic source."""
-    star = _stored(spark, data_dir, output_dir, "fact_sessions", "dim_traffic_source")
+    tables = ["fact_sessions", "dim_traffic_source"]
+    star = _stored(spark, data_dir, output_dir, tables, traffic.window_start(as_of))
     return traffic.traffic_source_report(star, as_of)
 
 
@@ -74,7 +82,8 @@ def engagement_report(
     as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
     """Report conversion and revenue by level of engagement."""
-    star = _stored(spark, data_dir, output_dir, "fact_sessions", "fact_transactions")
+    tables = ["fact_sessions", "fact_transactions"]
+    star = _stored(spark, data_dir, output_dir, tables, engagement.window_start(as_of))
     return engagement.engagement_report(star, as_of)
 
 

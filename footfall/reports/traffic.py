@@ -19,6 +19,11 @@ CONVERSION_SCALE = TrendScale(5, 15, "Moderate Improvement", "Strong Improvement
 MAX_DIMENSION_SALTS = 32
 
 
+def window_start(as_of: date | None) -> date:
+    """The first day whose sessions count."""
+    return months_before(or_today(as_of), WINDOW_MONTHS)
+
+
 def monthly_traffic(sessions: DataFrame) -> DataFrame:
     """Distinct sessions, converting sessions and exact revenue per ``month`` and traffic id.
 
@@ -42,7 +47,7 @@ def monthly_traffic(sessions: DataFrame) -> DataFrame:
 
 def _months_with_previous(star: Star, as_of: date | None) -> DataFrame:
     """Recent monthly traffic, with the counts of the id's previous month with any sessions."""
-    sessions = star.read("fact_sessions", months_before(or_today(as_of), WINDOW_MONTHS))
+    sessions = star.read("fact_sessions", window_start(as_of))
     history = Window.partitionBy("traffic_source_id").orderBy("month")
     previous = F.lag(F.struct("sessions", "converting_sessions")).over(history)
     return monthly_traffic(sessions).withColumns(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import utc_moment
 from footfall.functions.text import page_section
 from footfall.operators.flatten import VISIT_ORDER, page_hits, product_rows, without_copies
-from footfall.operators.sequences import cut, hour_block, walk
+from footfall.operators.sequences import walk
 from footfall.operators.skew import hot_keys
 from footfall.sources.schemas import SHOPPING_ACTIONS
 
@@ -77,10 +77,10 @@ def dim_user_history(rows: DataFrame) -> DataFrame:
     """
     visits = without_copies(rows, "start_time", *USER_ATTRIBUTES)
     profile, opens, position = F.struct(*USER_ATTRIBUTES), F.col("opens"), F.col("position")
+    timeline = ("user_id", VISIT_ORDER, hot_keys(rows, "user_id"))
     numbered = walk(
-        cut(visits, hour_block("start_time"), hot_keys(rows, "user_id")),
-        "user_id",
-        VISIT_ORDER,
+        visits,
+        *timeline,
         totals={"position": F.lit(1)},
         previous={"before": profile},
         following={"next_start": F.col("start_time")},
@@ -91,8 +91,7 @@ def dim_user_history(rows: DataFrame) -> DataFrame:
     )
     runs = walk(
         marks,
-        "user_id",
-        VISIT_ORDER,
+        *timeline,
         totals={"version": opens.cast("int")},
         following={
             "closed": F.when(opens, F.col("start_time")),

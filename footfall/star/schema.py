@@ -58,13 +58,21 @@ class DerivedStar:
 
 
 def store_star(
-    raw: DataFrame, warehouse: Warehouse, names: Iterable[str] = TABLES, token: str | None = None
+    raw: DataFrame,
+    warehouse: Warehouse,
+    names: Iterable[str] = TABLES,
+    token: str | None = None,
+    facts_since: date | None = None,
 ) -> Warehouse:
-    """Create or replace star tables side by side, each scanning only the raw fields it needs."""
-    rows = session_rows(raw)
+    """Create or replace star tables side by side, each scanning only the raw fields it needs.
+
+    ``facts_since`` leaves out older facts. Dimensions always describe the whole export.
+    """
+    derived = DerivedStar(raw)
 
     def store(name: str) -> None:
-        warehouse.replace(name, TABLES[name].build(rows), TABLES[name].dated_by, token)
+        rows = derived.read(name, facts_since if name in FACTS else None)
+        warehouse.replace(name, rows, TABLES[name].dated_by, token)
 
     concurrently(warehouse.spark, *(partial(store, name) for name in names))
     return warehouse

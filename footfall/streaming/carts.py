@@ -2,12 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.dates import utc_moment
 from footfall.operators.flatten import product_rows, session_rows
+from footfall.operators.sequences import walk
+from footfall.operators.skew import hot_keys
 from footfall.sources.schemas import ADD_TO_CART, PURCHASE
 from footfall.sources.warehouse import Warehouse, distinct_days
 from footfall.streaming.runner import Batch, start_stream
@@ -34,26 +36,26 @@ def cart_events(raw: DataFrame) -> DataFrame:
 def outcomes(events: DataFrame) -> DataFrame:
     """Each distinct addition with the first purchase of that product in the next 24 hours.
 
-    Additions and purchases are never paired. They share one timeline per visitor, product and day,
-    on which a purchase is also entered for the day before, and that timeline is walked backwards.
+    Additions and purchases are never paired. A visitor's events are lined up by product and time,
+    and each addition looks ahead to the next purchase.
     """
-    day, moment, is_purchase = F.col("day"), F.col("moment"), F.col("is_purchase")
-    days = F.when(is_purchase, F.array(day, F.date_sub(day, 1))).otherwise(F.array(day))
-    from_the_end = Window.partitionBy("user_id", "product_id", "day").orderBy(moment.desc())
-    in_time = F.col("next_purchase") <= F.timestamp_add("HOUR", F.lit(24), moment)
-    return (
-        events.distinct()
-        .withColumn("day", F.explode(days))
-        .withColumn("next_purchase", F.min(F.when(is_purchase, moment)).over(from_the_end))
-        .where(~is_purchase)
-        .select(
-            "user_id",
-            "product_id",
-            moment.alias("added_at"),
-            F.when(in_time, F.col("next_purchase")).alias("purchased_at"),
-            F.when(in_time, "purchased").otherwise("not_purchased").alias("status"),
-            "day",
-        )
+    moment, is_purchase, sale = F.col("moment"), F.col("is_purchase"), F.col("sale")
+    lined_up = walk(
+        events.distinct(),
+        "user_id",
+        ["product_id", "moment", "is_purchase"],
+        hot_keys(events, "user_id"),
+        following={"sale": F.when(is_purchase, F.struct("product_id", "moment"))},
+    )
+    deadline = F.timestamp_add("HOUR", F.lit(24), moment)
+    settled = (sale["product_id"] == F.col("product_id")) & (sale["moment"] <= deadline)
+    return lined_up.where(~is_purchase).select(
+        "user_id",
+        "product_id",
+        moment.alias("added_at"),
+        F.when(settled, sale["moment"]).alias("purchased_at"),
+        F.when(settled, "purchased").otherwise("not_purchased").alias("status"),
+        "day",
     )
 
 

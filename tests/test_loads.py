@@ -5,7 +5,7 @@ from datetime import date
 from functools import partial
 
 from footfall.plans import incremental, shard_load
-from footfall.plans.refresh import REPORTS, refresh_warehouse
+from footfall.plans.refresh import REPORTS, refresh_warehouse, update_warehouse
 from footfall.sources.inputs import CLOSING_DATE, input_fingerprint, read_input, read_sessions
 from footfall.sources.warehouse import Warehouse
 from footfall.star.schema import DIMENSIONS, FACTS, TABLES, store_star
@@ -94,6 +94,17 @@ def test_a_refresh_resumes_and_writes_each_output_once(warehouse, odd_dir):
         assert_matches_sql(warehouse.read(name), name, odd_dir)
 
 
+def test_an_update_reaches_the_stored_reports(spark, warehouse):
+    def order(micros, country):
+        return session("1", 1, "2025-05-01", purchase("A", order_micros=micros), country=country)
+
+    store_star(frame(spark, [order(9_000_000, "Ys")]), warehouse)
+    corrected = frame(spark, [update(1, "2025-06-01", order(2_000_000, "Mu"))], "session_updates")
+    update_warehouse(corrected, warehouse, CLOSING_DATE)
+    report = warehouse.read("customer_purchase_report")
+    assert_same_rows(values(report, "country", "monthly_revenue"), [("Ys", 2.0), ("Mu", 2.0)])
+
+
 def test_a_new_shard_changes_the_fingerprint_of_an_input(spark, tmp_path):
     fingerprint = partial(input_fingerprint, spark, str(tmp_path), "web_sessions")
     write_input(tmp_path, "web_sessions", [session("1", 1, "2025-05-01")])

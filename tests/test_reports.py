@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from footfall.functions.dates import or_today
+from footfall.functions.dates import or_today, previous_quarter
 from footfall.functions.exact import exact, percent_change
 from footfall.reports import churn, customers, engagement, products, queries, traffic
 from footfall.star.schema import store_star
@@ -121,6 +121,11 @@ def test_top_products_come_from_the_last_full_quarter(spark):
     ]
 
 
+def test_the_product_window_always_holds_the_last_full_quarter():
+    days = (date(2024, 1, 1) + timedelta(n) for n in range(731))
+    assert all(products.window_start(day) < previous_quarter(day)[0] for day in days)
+
+
 def test_a_small_month_is_hidden_but_still_compared_with(spark):
     def month(day, sessions, converting):
         return [

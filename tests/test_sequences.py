@@ -5,13 +5,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.sequences import cut, magnitude_block, walk
+from footfall.operators.sequences import BLOCK, walk
 from tests.comparing import assert_same_rows
 from tests.samples import table, values
 
 
-@pytest.mark.parametrize("long_keys", [None, "key = 'long'", "true"])
-def test_blocks_do_not_change_what_a_walk_finds(spark, long_keys):
+@pytest.mark.parametrize("hot", [None, "key = 'long'", "true"])
+def test_blocks_do_not_change_what_a_walk_finds(spark, hot):
     random = Random(3)
     sequences = {
         "long": [random.choice([None] * 5 + [random.randrange(-9, 9)]) for _ in range(200)],
@@ -28,19 +28,21 @@ def test_blocks_do_not_change_what_a_walk_finds(spark, long_keys):
             expected.append((key, at, sum(before[1:]) + (item or 0), before[-1], after[0]))
     random.shuffle(rows)
 
-    blocks = cut(
+    item = F.col("item")
+    walked = walk(
         table(spark, "key string, at int, item int", rows),
-        F.floor(F.col("at") / 4),
-        long_keys and F.expr(long_keys),
+        "key",
+        ["at"],
+        hot and F.expr(hot),
+        totals={"total": item},
+        previous={"before": item},
+        following={"after": item},
     )
-    item = F.col("item")
-    walked = walk(blocks, "key", ["at"], {"total": item}, {"before": item}, {"after": item})
     assert_same_rows(values(walked, "key", "at", "total", "before", "after"), expected)
 
 
-def test_magnitude_blocks_are_few_and_in_order(spark):
-    numbers = [-1e18, -5.0, -0.001, 0.0, 0.001, 1.0, 1000.0, 1001.0, 1e18]
-    rows = table(spark, "x double", [(number,) for number in numbers])
-    blocks = values(rows.select(magnitude_block("x")))
-    assert blocks == sorted(blocks)
-    assert blocks[-1] - blocks[0] < 25_000
+def test_a_hot_key_is_cut_evenly_even_if_it_all_happens_at_once(spark):
+    burst = spark.range(8000).selectExpr("'robot' AS key", "0 AS second", "id")
+    walked = walk(burst, "key", ["second", "id"], F.lit(True), totals={"position": F.lit(1)})
+    assert walked.where("position != id + 1").isEmpty()
+    assert max(values(walked.groupBy(BLOCK).count(), "count")) < 1500
