@@ -9,7 +9,7 @@ from footfall.functions.exact import or_zero
 from footfall.models.learning import damped
 from footfall.operators.flatten import without_copies
 from footfall.sources.scratch import materialize
-from footfall.star.dimensions import USER_ATTRIBUTES
+from footfall.star.dimensions import dim_user
 
 SIGNALS = ("sessions", "peak_daily_sessions", "peak_session_hits", "hits_per_minute", "profiles")
 # A signal's unit runs from the median visitor to the 99th percentile, and is at least a doubling.
@@ -19,8 +19,7 @@ ANOMALY_THRESHOLD = 1.75
 
 
 def _behaviour(rows: DataFrame) -> DataFrame:
-    profile = F.xxhash64(*USER_ATTRIBUTES).alias("profile")
-    sessions = without_copies(rows, "total_hits", "time_on_site", profile)
+    sessions = without_copies(rows, "total_hits", "time_on_site")
     days = sessions.groupBy("user_id", "date_id").agg(
         F.count("*").alias("sessions"),
         F.max("total_hits").alias("peak_hits"),
@@ -33,7 +32,7 @@ def _behaviour(rows: DataFrame) -> DataFrame:
         or_zero(F.max("peak_hits")).alias("peak_session_hits"),
         (60 * or_zero(F.sum("hits")) / F.sum("seconds")).alias("hits_per_minute"),
     )
-    profiles = sessions.groupBy("user_id").agg(F.count_distinct("profile").alias("profiles"))
+    profiles = dim_user(rows).groupBy("user_id").agg(F.count("*").alias("profiles"))
     return visitors.join(profiles, "user_id")
 
 

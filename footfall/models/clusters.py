@@ -37,21 +37,24 @@ def _distances(centres: list[Centre]) -> Column:
     return F.expr(f"array({', '.join(map(squared, centres))})")
 
 
-def _nearest(centres: list[Centre]) -> Column:
-    """The number, from 1, of the centre closest to ``point``."""
-    distances = _distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
-
-
-def _summarise(points: DataFrame, group: Column, moved: Column) -> list[Row]:
-    """One row per group: its size, its centre, its mean pageviews and how many users moved."""
-    users = F.col("users")
-    axes = (F.col("point")[axis] for axis in range(len(MEASURES)))
-    summary = points.groupBy(group.alias("group")).agg(
-        F.sum(users).alias("users"),
-        F.array(*(F.sum(users * axis) / F.sum(users) for axis in axes)).alias("centre"),
-        (F.sum(users * F.col("total_pageviews")) / F.sum(users)).alias("pageviews"),
-        F.sum(users * moved.cast("int")).alias("moved"),
+def _with_nearest(points: DataFrame, name: str, centres: list[Centre]) -> DataFrame:
+    """Add the number, from 1, of the centre closest to ``point``."""
+    measured = points.withColumn(name, _distances(centres))
+    return measured.withColumn(name, F.expr(f"int(array_position({name}, array_min({name})))"))
+
+
+def _summarise(points: DataFrame) -> list[Row]:
+    """Per ``cluster``: its users, centre and mean pageviews, and who was elsewhere ``before``."""
+
+    def mean(value: str) -> str:
+        return f"sum(users * {value}) / sum(users)"
+
+    axes = ", ".join(mean(f"point[{axis}]") for axis in range(len(MEASURES)))
+    summary = points.groupBy("cluster").agg(
+        F.expr("sum(users) AS users"),
+        F.expr(f"array({axes}) AS centre"),
+        F.expr(f"{mean('total_pageviews')} AS pageviews"),
+        F.expr("sum(if(cluster = before, 0, users)) AS moved"),
     )
     return sorted(summary.collect())
 
@@ -69,16 +72,17 @@ def _topped_up(points: DataFrame, centres: list[Centre]) -> list[Centre]:
 
 def _converge(points: DataFrame) -> tuple[list[Centre], list[Row]]:
     """Lloyd's algorithm; returns the centres to assign by and the clusters that they give."""
-    clusters = _summarise(points, F.col("engagement_segment"), F.lit(True))
-    centres = None
+    assigned = points.withColumn("before", F.lit(None))
+    clusters = _summarise(assigned.withColumnRenamed("engagement_segment", "cluster"))
+    centres = []
     while True:
         means = _topped_up(points, [cluster.centre for cluster in clusters])
-        moved = _nearest(means) != _nearest(centres) if centres else F.lit(True)
-        following = _summarise(points, _nearest(means), moved)
+        following = _summarise(_with_nearest(assigned, "cluster", means))
         unsettled = sum(row.moved for row in following) / sum(row.users for row in following)
         if unsettled <= SETTLED_SHARE and len(following) <= len(clusters):
             return centres, clusters
         centres, clusters = means, following
+        assigned = _with_nearest(points, "before", centres)
 
 
 def engagement_clusters(segmented: DataFrame) -> DataFrame:
@@ -96,6 +100,7 @@ def engagement_clusters(segmented: DataFrame) -> DataFrame:
     with Scratch(users.sparkSession) as scratch:
         centres, clusters = _converge(scratch.keep(alike.agg(F.count("*").alias("users"))))
 
-    by_pageviews = [row.group for row in sorted(clusters, key=lambda row: row.pageviews)]
-    cluster_id = F.array_position(F.lit(by_pageviews), _nearest(centres)).cast("int")
-    return users.select("user_id", *MEASURES, cluster_id.alias("cluster_id"))
+    by_pageviews = [row.cluster for row in sorted(clusters, key=lambda row: row.pageviews)]
+    cluster_id = F.array_position(F.lit(by_pageviews), F.col("cluster")).cast("int")
+    clustered = _with_nearest(users, "cluster", centres)
+    return clustered.select("user_id", *MEASURES, cluster_id.alias("cluster_id"))

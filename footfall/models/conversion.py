@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.exact import or_zero
@@ -11,6 +11,7 @@ from footfall.operators.flatten import without_copies
 from footfall.operators.skew import hot_keys, salted_join
 from footfall.sources.scratch import materialize
 
+VISITOR_DAY = ("user_id", "date_id")
 CATEGORIES = ("medium", "device_category", "browser", "country")
 # Beyond this many visits, one more says nothing new; it also keeps shared terminals in range.
 REGULAR_VISITS = 10
@@ -18,16 +19,16 @@ REGULAR_VISITS = 10
 PRIOR_SESSIONS = 4
 
 
-def _with_track_record(sessions: DataFrame, busy: Column | None) -> DataFrame:
-    """Add each visitor's sessions and orders of strictly earlier days."""
+def _track_records(rows: DataFrame) -> DataFrame:
+    """For each visitor and active day, their sessions and orders of strictly earlier days."""
     earlier_days = (
         Window.partitionBy("user_id").orderBy("date_id").rowsBetween(Window.unboundedPreceding, -1)
     )
-    record = sessions.groupBy("user_id", "date_id").agg(
+    by_day = without_copies(rows, "converted").groupBy(*VISITOR_DAY)
+    return by_day.agg(
         or_zero(F.sum(F.count("*")).over(earlier_days)).alias("earlier_sessions"),
         or_zero(F.sum(F.count_if("converted")).over(earlier_days)).alias("earlier_orders"),
     )
-    return salted_join(sessions, record, ["user_id", "date_id"], "visit_id", busy)
 
 
 def session_conversion(rows: DataFrame, since: date) -> DataFrame:
@@ -36,7 +37,8 @@ def session_conversion(rows: DataFrame, since: date) -> DataFrame:
     Learns from the rows before. A row's own totals and hits are never among its features.
     """
     known = without_copies(rows, "session_id", "visit_number", "converted", *CATEGORIES)
-    sessions = materialize(_with_track_record(known, hot_keys(rows, "user_id")))
+    busy = hot_keys(rows, "user_id")
+    sessions = materialize(salted_join(known, _track_records(rows), VISITOR_DAY, "visit_id", busy))
     earlier_sessions, earlier_orders = F.col("earlier_sessions"), F.col("earlier_orders")
     features = [
         or_zero("visit_number") > 1,

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.functions.exact import or_zero
 from footfall.operators.sequences import walk
 from footfall.operators.skew import hot_keys
 from footfall.sources.scratch import Scratch
@@ -139,7 +140,8 @@ def mean_ranks(rows: DataFrame, key: str, value: str, weight: Column) -> DataFra
 def _magnitude_block(value: str) -> Column:
     """Ascending blocks of numbers, each about 0.4% wide, so any range needs few of them."""
     number = F.col(value).cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 256)
+    # A block that cannot be null adds no filter to one side of a join, so both share one shuffle.
+    return or_zero(F.floor(F.signum(number) * F.log1p(F.abs(number)) * 256))
 
 
 def _around_middle(parts: DataFrame, in_order: WindowSpec) -> DataFrame:

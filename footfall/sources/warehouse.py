@@ -13,6 +13,7 @@ table takes one writer at a time.
 
 import json
 import logging
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
@@ -84,7 +85,7 @@ class Warehouse:
         self.grain = grain
 
     def exists(self, name: str) -> bool:
-        return self._find(name) is not None
+        return self._manifest_file(name, 1).exists()
 
     def is_blank(self, name: str) -> bool:
         """Whether the table has no files, as after ``create``. No job is run to find out."""
@@ -95,13 +96,19 @@ class Warehouse:
 
     def version(self, name: str) -> int:
         """How many writes the table has had; 0 if it does not exist."""
-        manifest = self._find(name)
-        return manifest.version if manifest else 0
+
+        def unwritten(version: int) -> bool:
+            return not self._manifest_file(name, version).exists()
+
+        # Versions have no gaps, so a stream's many manifests need not be listed to find the last.
+        beyond = 1
+        while not unwritten(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=unwritten)
 
     def has_applied(self, name: str, token: str | None) -> bool:
         """Whether the table's last write carried ``token``."""
-        manifest = self._find(name) if token is not None else None
-        return manifest is not None and manifest.token == token
+        return token is not None and self.exists(name) and self._manifest(name).token == token
 
     def read(self, name: str, since: date | None = None, through: date | None = None) -> DataFrame:
         """A table's rows within two inclusive dates; other partitions are not even listed."""
@@ -187,16 +194,14 @@ class Warehouse:
         written = {folder for load in loads for folder in self._folders(name, manifest, load)}
         return [f"{self.root.path}/{name}/{old}" for old in sorted(written - set(manifest.folders))]
 
-    def _find(self, name: str) -> Manifest | None:
-        manifests = self.root / f"{name}/manifests"
-        versions = manifests.names()
-        return Manifest(**json.loads((manifests / versions[-1]).read_text())) if versions else None
+    def _manifest_file(self, name: str, version: int) -> Location:
+        return self.root / f"{name}/manifests/{version:010d}.json"
 
     def _manifest(self, name: str) -> Manifest:
-        manifest = self._find(name)
-        if manifest is None:
+        version = self.version(name)
+        if not version:
             raise LookupError(f"no table {name} in {self.root.path}")
-        return manifest
+        return Manifest(**json.loads(self._manifest_file(name, version).read_text()))
 
     def _load(self, name: str, manifest: Manifest, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
@@ -227,8 +232,7 @@ class Warehouse:
 
     def _publish(self, name: str, base: Manifest, folders: list[str], token: str | None) -> None:
         manifest = replace(base, version=base.version + 1, folders=folders, token=token)
-        manifests = self.root / f"{name}/manifests"
-        draft = manifests / f"_{uuid4().hex}"
+        draft = self.root / f"{name}/manifests/_{uuid4().hex}"
         draft.write_text(json.dumps(asdict(manifest)))
-        draft.publish_as(manifests / f"{manifest.version:010d}.json")
+        draft.publish_as(self._manifest_file(name, manifest.version))
         log.info("published version %d of %s in %s", manifest.version, name, self.root.path)

@@ -43,9 +43,24 @@ def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(spark, warehouse):
 
 def test_a_write_with_a_token_happens_once(spark, warehouse):
     warehouse.create("t", days(spark).schema)
-    for token in ("first", "first", "second", None, None):
+    versions = []
+    for token in ("first", "first", "second", *[None] * 6):
         warehouse.append("t", days(spark, (MAY_1, 1)), token)
-    assert warehouse.read("t").count() == 4
+        versions.append(warehouse.version("t"))
+    assert versions == [2, 2, 3, 4, 5, 6, 7, 8, 9]
+    assert warehouse.read("t").count() == 8
+
+
+def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, warehouse):
+    class Overtaken(Warehouse):
+        def _publish(self, *arguments):
+            warehouse.append("t", days(spark, (MAY_1, 1)))
+            super()._publish(*arguments)
+
+    warehouse.create("t", days(spark).schema)
+    with pytest.raises(FileExistsError):
+        Overtaken(spark, warehouse.root.path).append("t", days(spark, (MAY_1, 2)))
+    assert numbers(warehouse.read("t")) == [1]
 
 
 @pytest.mark.parametrize("grain", GRAINS)
