@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MAX_SALTS = 1024
 MAX_HOT_KEYS = 10_000
+# How often the smallest hot key is expected in the sample, which tells its size to about 7%.
+HOT_SIGHTINGS = 200
 # A key with fewer rows than this fits any task.
 MIN_HOT_ROWS_SETTING = "spark.footfall.minHotRows"
 DEFAULT_MIN_HOT_ROWS = "100000"
@@ -24,15 +26,18 @@ def salt_count(rows: DataFrame) -> int:
 def hot_keys(rows: DataFrame, key: str) -> Column | None:
     """A condition that holds for the keys with too many rows for one task; None if there are none.
 
-    Counts the one column now. A hot key has more than one in ``MAX_HOT_KEYS`` of all rows, which
-    bounds how many are collected. They only decide how work is split, never what it returns.
+    Keys are counted now, in a sample of the one column. They only decide how work is split, never
+    what it returns. A hot key holds more than one in ``MAX_HOT_KEYS`` of the rows, which bounds how
+    many are collected.
     """
     fewest = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, DEFAULT_MIN_HOT_ROWS))
     total = rows.count()
     if total < fewest:
         return None
-    is_hot = F.col("count") >= max(fewest, total // MAX_HOT_KEYS + 1)
-    hot = [row[key] for row in rows.groupBy(key).count().where(is_hot).collect()]
+    threshold = max(fewest, total // MAX_HOT_KEYS + 1)
+    sightings = min(threshold, HOT_SIGHTINGS)
+    counts = rows.select(key).sample(sightings / threshold, seed=0).groupBy(key).count()
+    hot = [row[key] for row in counts.where(F.col("count") >= sightings).dropna().collect()]
     return F.col(key).isin(hot) if hot else None
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import month_label, month_of, months_before, or_today
 from footfall.operators.activity import monthly_retention, visitor_months
 from footfall.operators.skew import hot_keys, salted_join
+from footfall.sources.scratch import materialize
 from footfall.star.schema import Star
 
 WINDOW_MONTHS = 13
@@ -53,35 +54,28 @@ def monthly_channel_sessions(star: Star, as_of: date | None = None) -> DataFrame
     """Distinct sessions per month, source, medium, device category and country.
 
     A session counts under every device and country its user ever had and every source that shares
-    its traffic id. Sessions are counted before either dimension is joined, so neither a busy user
-    nor a dominant source reaches a join at session level. Keeping a session's traffic ids together
-    (at most one per day of the month) lets it count once where two of them name the same source.
+    its traffic id. Both dimensions are first cut down to the columns that matter, and sessions are
+    counted per user before devices and countries multiply them.
     """
+    sessions = _recent_sessions(star, as_of).withColumn("month", month_of("date_id"))
     profiles = star.read("dim_user").select("user_id", "device_category", "country").distinct()
-    channels = star.read("dim_traffic_source").select("traffic_source_id", "source", "medium")
-    audience = ("month", "device_category", "country")
-    sessions = _recent_sessions(star, as_of)
+    # Stored, the channels have a known size, by which Spark decides whether to broadcast them.
+    channels = materialize(
+        star.read("dim_traffic_source").select("traffic_source_id", "source", "medium").distinct()
+    )
+    dominant, busy = hot_keys(sessions, "traffic_source_id"), hot_keys(sessions, "user_id")
     by_user = (
-        sessions.where(F.col("traffic_source_id").isNotNull())
-        .groupBy(month_of("date_id").alias("month"), "user_id", "session_id")
-        .agg(F.sort_array(F.collect_set("traffic_source_id")).alias("traffic_ids"))
-        .groupBy("month", "user_id", "traffic_ids")
-        .agg(F.count("*").alias("sessions"))
+        salted_join(sessions, channels, ["traffic_source_id"], "session_id", dominant)
+        .groupBy("month", "user_id", "source", "medium")
+        .agg(F.count_distinct("session_id").alias("sessions"))
     )
-    by_traffic_ids = (
-        salted_join(by_user, profiles, ["user_id"], "traffic_ids", hot_keys(sessions, "user_id"))
-        .groupBy(*audience, "traffic_ids")
+    facets = ("source", "medium", "device_category", "country")
+    return (
+        salted_join(by_user, profiles, ["user_id"], "source", busy)
+        .groupBy("month", *facets)
         .agg(F.sum("sessions").alias("sessions"))
+        .select(month_label("month").alias("year_month"), *facets, "sessions")
     )
-    by_channel = (
-        by_traffic_ids.withColumn("traffic_source_id", F.explode("traffic_ids"))
-        .join(channels.distinct(), "traffic_source_id")
-        .drop("traffic_source_id")
-        .distinct()
-    )
-    return by_channel.groupBy(
-        month_label("month").alias("year_month"), "source", "medium", "device_category", "country"
-    ).agg(F.sum("sessions").alias("sessions"))
 
 
 def monthly_channel_leaders(star: Star, as_of: date | None = None) -> DataFrame:

@@ -21,6 +21,13 @@ def test_only_keys_with_many_rows_are_hot(rows):
     assert hot_keys(rows, "id") is None
 
 
+def test_a_sample_finds_the_hot_keys_of_a_large_table(spark):
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 3 = 1 THEN NULL ELSE id % 25 + 1 END AS key"
+    rows = spark.range(3_000_000).selectExpr(key)
+    assert values(rows.where(hot_keys(rows, "key")).distinct()) == [0]
+    assert rows.where(~hot_keys(rows, "key")).count() == 1_000_000
+
+
 def test_a_small_table_has_no_hot_keys(spark):
     assert hot_keys(spark.range(100).withColumn("key", F.lit(1)), "key") is None
 
