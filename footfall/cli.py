@@ -33,6 +33,12 @@ def sql(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def export_views(spark: SparkSession, output_dir: str, database: str) -> DataFrame:
+    """Make the stored tables, as they are now, readable by name in an existing database."""
+    Warehouse(spark, output_dir).export_views(database)
+    return spark.sql(f"SHOW VIEWS IN {database}")
+
+
 def compact(spark: SparkSession, output_dir: str) -> DataFrame:
     """Merge the pieces that appends have left, and list the folders that no table uses any more."""
     warehouse = Warehouse(spark, output_dir)
@@ -67,7 +73,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description="Web shop analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in (*named_queries().values(), convert_catalog, sql, compact):
+    for job in (*named_queries().values(), convert_catalog, sql, export_views, compact):
         summary = inspect.getdoc(job)
         _add_options(commands.add_parser(job.__name__, help=summary, description=summary), job)
     return parser

@@ -136,6 +136,18 @@ class Warehouse:
             table.createOrReplaceTempView(name)
         return views
 
+    def export_views(self, database: str) -> None:
+        """Point a lasting view in the catalog at each table's current version, for other tools."""
+        for name in self.tables():
+            manifest = self._manifest(name)
+            if manifest.folders:
+                pattern = f"{self.root.path}/{name}/{{{','.join(manifest.folders)}}}"
+                query = f"SELECT * FROM parquet.`{pattern}`"
+            else:
+                row = StructType.fromJson(manifest.schema).simpleString()
+                query = f"SELECT inline(CAST(NULL AS array<{row}>))"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+
     def create(
         self, name: str, schema: StructType, dated_by: str | None = None, grain: str | None = None
     ) -> None:

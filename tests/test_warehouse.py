@@ -89,6 +89,19 @@ def test_compacting_keeps_the_rows_and_the_last_token(spark, warehouse):
     assert warehouse.has_applied("t", "2")
 
 
+def test_other_sessions_read_exported_views_by_name(spark, warehouse):
+    warehouse.create("blank_days", days(spark).schema)
+    warehouse.replace("plain_days", days(spark, (MAY_1, 5)))
+    warehouse.replace("dated_days", days(spark, (MAY_1, 1), (JUNE_1, 2)), dated_by="day")
+    warehouse.replace_days("dated_days", [MAY_1], days(spark, (MAY_1, 3)))
+    warehouse.export_views("default")
+
+    other = spark.newSession()
+    for name, expected in {"blank_days": [], "plain_days": [5], "dated_days": [2, 3]}.items():
+        assert other.table(name).dtypes == [("day", "date"), ("n", "int")]
+        assert numbers(other.table(name)) == expected
+
+
 def test_unknown_tables_and_grains_are_errors(spark, warehouse):
     with pytest.raises(LookupError):
         warehouse.read("missing")
