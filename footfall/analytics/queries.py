@@ -17,15 +17,11 @@ from footfall.analytics import (
     segments,
     sketches,
 )
-from footfall.sources.inputs import CLOSING_DATE, read_session_rows, read_sessions
+from footfall.sources.inputs import CLOSING_DATE, read_session_rows
 from footfall.sources.warehouse import Warehouse
 from footfall.star.schema import DerivedStar
 
-_SALES_FIELDS = ("v2ProductCategory", "productQuantity", "localProductRevenue")
-
-
-def _star(spark: SparkSession, data_dir: str) -> DerivedStar:
-    return DerivedStar(read_sessions(spark, data_dir))
+_SALES_FIELDS = ("product_category", "quantity", "line_micros")
 
 
 def user_month_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +72,14 @@ def engagement_segment_migration(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Count the moves between engagement segments from one period to the next."""
-    return segments.segment_migration(_star(spark, data_dir), as_of)
+    return segments.segment_migration(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def engagement_revenue_correlation(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Measure how strongly each engagement metric goes with revenue."""
-    return segments.revenue_correlation(_star(spark, data_dir), as_of)
+    return segments.revenue_correlation(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +114,7 @@ def product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product's units and revenue before and after refunds."""
-    fields = ("productQuantity", "productPrice", "localProductRevenue")
+    fields = ("quantity", "price_micros", "line_micros")
     return merchandising.product_refunds(read_session_rows(spark, data_dir, *fields))
 
 
@@ -126,13 +122,13 @@ def product_abc_classes(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Class the past year's products as A, B or C by their cumulative share of revenue."""
-    rows = read_session_rows(spark, data_dir, "localProductRevenue")
+    rows = read_session_rows(spark, data_dir, "line_micros")
     return merchandising.abc_classes(rows, as_of)
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group SKUs that chains of shared names connect."""
-    return families.product_families(read_session_rows(spark, data_dir, "v2ProductName"))
+    return families.product_families(read_session_rows(spark, data_dir, "product_name"))
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +138,7 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each product is left in the cart."""
-    rows = read_session_rows(spark, data_dir, "productQuantity", "productPrice")
+    rows = read_session_rows(spark, data_dir, "quantity", "price_micros")
     return funnel.cart_abandonment(rows)
 
 
@@ -180,7 +176,7 @@ def approx_engagement_cutoffs(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Estimate percentiles of the three engagement measures."""
-    return sketches.engagement_cutoffs(_star(spark, data_dir), as_of)
+    return sketches.engagement_cutoffs(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def approx_frequent_pages(spark: SparkSession, data_dir: str) -> DataFrame:

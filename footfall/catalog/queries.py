@@ -45,6 +45,6 @@ def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_sales_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the latest catalogue to web sales by product name."""
-    fields = ("v2ProductName", "productQuantity", "localProductRevenue")
+    fields = ("product_name", "quantity", "line_micros")
     rows = read_session_rows(spark, data_dir, *fields)
     return matching.sales_match(read_input(spark, data_dir, "catalog_snapshots"), rows)

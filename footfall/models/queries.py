@@ -18,7 +18,7 @@ from footfall.models import (
     value,
 )
 from footfall.reports.engagement import user_segments
-from footfall.sources.inputs import CLOSING_DATE, read_input, read_session_rows, read_sessions
+from footfall.sources.inputs import CLOSING_DATE, read_input, read_session_rows
 from footfall.star.schema import DerivedStar
 
 
@@ -47,14 +47,14 @@ def product_demand_forecast(
     spark: SparkSession, data_dir: str, month: date = date(2025, 4, 1)
 ) -> DataFrame:
     """Forecast a month's units for every recently sold product."""
-    return demand.demand_forecast(read_session_rows(spark, data_dir, "productQuantity"), month)
+    return demand.demand_forecast(read_session_rows(spark, data_dir, "quantity"), month)
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, before: date = date(2025, 3, 1)
 ) -> DataFrame:
     """Recommend ten unseen products to each visitor."""
-    rows = read_session_rows(spark, data_dir, "v2ProductCategory")
+    rows = read_session_rows(spark, data_dir, "product_category")
     return recommendations.recommendations(rows, before)
 
 
@@ -62,7 +62,7 @@ def engagement_clusters(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Learn three engagement groups among the users of the past 90 days."""
-    star = DerivedStar(read_sessions(spark, data_dir))
+    star = DerivedStar.of_folder(spark, data_dir)
     return clusters.engagement_clusters(user_segments(star, as_of))
 
 

@@ -14,9 +14,9 @@ from footfall.plans import incremental
 from footfall.plans.refresh import refresh_warehouse, update_warehouse
 from footfall.plans.shard_load import load_shards
 from footfall.session import default_settings
-from footfall.sources.inputs import CLOSING_DATE, read_input, read_sessions, warehouse_for
+from footfall.sources.inputs import CLOSING_DATE, read_input, warehouse_for
 from footfall.sources.warehouse import Warehouse
-from footfall.star.schema import DIMENSIONS, TABLES, store_missing, store_star
+from footfall.star.schema import DIMENSIONS, TABLES, DerivedStar, store_missing, store_star
 
 
 def _upserted(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
@@ -30,7 +30,7 @@ def _upserted(spark: SparkSession, data_dir: str, output_dir: str | None, name:
     }
     with default_settings(spark, many_folders):
         warehouse = Warehouse(spark, output_dir, "day")
-        store_missing(read_sessions(spark, data_dir), warehouse, [name])
+        store_missing(DerivedStar.of_folder(spark, data_dir), warehouse, [name])
         incremental.merge_facts(warehouse, read_input(spark, data_dir, "session_updates"), [name])
         return warehouse.read(name)
 
@@ -40,7 +40,7 @@ def star_schema_build(
 ) -> DataFrame:
     """Create or replace all eight star tables and count their rows."""
     warehouse = warehouse_for(spark, data_dir, output_dir)
-    store_star(read_sessions(spark, data_dir), warehouse)
+    store_star(DerivedStar.of_folder(spark, data_dir), warehouse)
     return row_counts(warehouse.register_views(TABLES), "table_name")
 
 
@@ -62,7 +62,7 @@ def warehouse_update(
 ) -> DataFrame:
     """Merge re-exported sessions into the whole star, store fresh reports and count the star."""
     warehouse = warehouse_for(spark, data_dir, output_dir)
-    store_missing(read_sessions(spark, data_dir), warehouse, TABLES)
+    store_missing(DerivedStar.of_folder(spark, data_dir), warehouse, TABLES)
     update_warehouse(read_input(spark, data_dir, "session_updates"), warehouse, as_of)
     return row_counts({name: warehouse.read(name) for name in TABLES}, "table_name")
 
@@ -101,7 +101,7 @@ def dimensions_incremental_load(
 ) -> DataFrame:
     """Add what is new in re-exported sessions to the five dimensions, and count the additions."""
     warehouse = Warehouse(spark, output_dir)
-    store_missing(read_sessions(spark, data_dir), warehouse, DIMENSIONS)
+    store_missing(DerivedStar.of_folder(spark, data_dir), warehouse, DIMENSIONS)
 
     def sizes(count: str) -> DataFrame:
         return row_counts({name: warehouse.read(name) for name in DIMENSIONS}, "table_name", count)
@@ -119,7 +119,7 @@ def monthly_traffic_refresh(
 ) -> DataFrame:
     """Bring the monthly traffic summary up to date with re-exported sessions."""
     warehouse = warehouse_for(spark, data_dir, output_dir)
-    store_missing(read_sessions(spark, data_dir), warehouse, ["fact_sessions"])
+    store_missing(DerivedStar.of_folder(spark, data_dir), warehouse, ["fact_sessions"])
     if not warehouse.exists(incremental.MONTHLY_TRAFFIC):
         incremental.store_monthly_traffic(warehouse)
     updates = read_input(spark, data_dir, "session_updates")

@@ -16,9 +16,9 @@ from footfall.reports.engagement import engagement_report
 from footfall.reports.products import product_performance_report
 from footfall.reports.traffic import traffic_source_report
 from footfall.session import concurrently
-from footfall.sources.inputs import input_fingerprint, read_input, read_sessions
+from footfall.sources.inputs import input_fingerprint, read_input
 from footfall.sources.warehouse import Warehouse
-from footfall.star.schema import TABLES, store_star
+from footfall.star.schema import TABLES, DerivedStar, store_star
 
 REPORTS = {
     "churn_report": churn_report,
@@ -54,7 +54,7 @@ def refresh_warehouse(data_dir: str, warehouse: Warehouse, as_of: date | None =
 
     def star_and_reports() -> None:
         source = input_fingerprint(spark, data_dir, "web_sessions")
-        store_star(read_sessions(spark, data_dir), warehouse, token=source)
+        store_star(DerivedStar.of_folder(spark, data_dir), warehouse, token=source)
         store_reports(warehouse, as_of)
 
     responses = read_input(spark, data_dir, "catalog_fetches")

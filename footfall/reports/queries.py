@@ -10,21 +10,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.reports import churn, customers, engagement, products, traffic
-from footfall.sources.inputs import CLOSING_DATE, read_sessions, warehouse_for
+from footfall.sources.inputs import CLOSING_DATE, warehouse_for
 from footfall.star.schema import DerivedStar, Star, store_missing, store_star
 
 
 def _stored(
     spark: SparkSession, data_dir: str, output_dir: str | None, tables: list[str], since: date
 ) -> Star:
-    raw, warehouse = read_sessions(spark, data_dir), warehouse_for(spark, data_dir, output_dir)
+    source = DerivedStar.of_folder(spark, data_dir)
+    warehouse = warehouse_for(spark, data_dir, output_dir)
     if output_dir:
-        return store_missing(raw, warehouse, tables)
-    return store_star(raw, warehouse, tables, facts_since=since)
-
-
-def _derived(spark: SparkSession, data_dir: str, *product_fields: str) -> Star:
-    return DerivedStar(read_sessions(spark, data_dir, ["productSKU", *product_fields]))
+        return store_missing(source, warehouse, tables)
+    return store_star(source, warehouse, tables, facts_since=since)
 
 
 def churn_report(
@@ -91,96 +88,95 @@ def monthly_active_users(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """List the users of each of the past 13 months."""
-    return churn.monthly_active_users(_derived(spark, data_dir), as_of)
+    return churn.monthly_active_users(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def active_user_counts(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Count the users of each of the past 13 months."""
-    return churn.active_user_counts(_derived(spark, data_dir), as_of)
+    return churn.active_user_counts(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def user_retention(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Count the users who stayed and left between adjacent months."""
-    return churn.user_retention(_derived(spark, data_dir), as_of)
+    return churn.user_retention(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def monthly_channel_sessions(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Count sessions by month, source, medium, device and country."""
-    return churn.monthly_channel_sessions(_derived(spark, data_dir), as_of)
+    return churn.monthly_channel_sessions(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def monthly_channel_leaders(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Find each month's leading source and device category."""
-    return churn.monthly_channel_leaders(_derived(spark, data_dir), as_of)
+    return churn.monthly_channel_leaders(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def top_customers(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Find the past year's five top customers."""
-    return customers.top_customers(_derived(spark, data_dir), as_of)
+    return customers.top_customers(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def customer_spending_patterns(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Label the spending months of every customer of the past year."""
-    return customers.customer_spending_patterns(_derived(spark, data_dir), as_of)
+    return customers.customer_spending_patterns(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def top_products(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Find the last full quarter's ten top products."""
-    return products.top_products(DerivedStar(read_sessions(spark, data_dir)), as_of)
+    return products.top_products(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def product_growth_analysis(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Track six months of growth for every product sold."""
-    star = _derived(spark, data_dir, "productQuantity", "localProductRevenue")
-    return products.product_growth_analysis(star, as_of)
+    return products.product_growth_analysis(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def conversion_trends(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Track six months of conversion for every traffic id."""
-    return traffic.conversion_trends(_derived(spark, data_dir), as_of)
+    return traffic.conversion_trends(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def user_engagement(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Measure each user's activity over the past 90 days."""
-    return engagement.user_engagement(_derived(spark, data_dir), as_of)
+    return engagement.user_engagement(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def user_revenue(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Measure each buyer's purchases over the past 90 days."""
-    return engagement.user_revenue(_derived(spark, data_dir), as_of)
+    return engagement.user_revenue(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def user_segments(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Label each user of the past 90 days Low, Medium or High."""
-    return engagement.user_segments(_derived(spark, data_dir), as_of)
+    return engagement.user_segments(DerivedStar.of_folder(spark, data_dir), as_of)
 
 
 def user_combined(
     spark: SparkSession, data_dir: str, as_of: date | None = CLOSING_DATE
 ) -> DataFrame:
     """Profile each user of the past 90 days."""
-    return engagement.user_combined(_derived(spark, data_dir), as_of)
+    return engagement.user_combined(DerivedStar.of_folder(spark, data_dir), as_of)

@@ -1,14 +1,14 @@
 """Reading the raw inputs from a data folder that holds one ``<name>.parquet`` for each."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.flatten import session_rows
+from footfall.operators.flatten import PRODUCT_FIELDS, session_rows
 from footfall.sources.files import Location
-from footfall.sources.schemas import INPUT_SCHEMAS, PRODUCT_ENTRY_TYPES, session_schema
+from footfall.sources.schemas import INPUT_SCHEMAS, session_schema
 from footfall.sources.warehouse import Warehouse
 
 # The day on which the session export closes. Named queries look back from it unless they are given
@@ -30,35 +30,37 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def read_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    product_fields: Collection[str] = PRODUCT_ENTRY_TYPES.keys(),
-) -> DataFrame:
-    """Every session shard.
-
-    Spark prunes unused session and hit fields by itself, but not fields two lists deep. Naming the
-    ``product_fields`` that a job needs keeps the others from being read.
-    """
-    path = input_path(data_dir, "web_sessions")
-    return spark.read.schema(session_schema(product_fields)).parquet(path)
+def _narrow_session_schema(product_fields: Sequence[str]) -> str:
+    # Spark prunes unused session and hit fields by itself, but not fields two lists deep.
+    return session_schema([PRODUCT_FIELDS[name] for name in ("product_id", *product_fields)])
 
 
 def read_session_rows(spark: SparkSession, data_dir: str, *product_fields: str) -> DataFrame:
     """Every session as a flat row, its product entries cut down to the SKU and the named fields."""
-    return session_rows(read_sessions(spark, data_dir, ["productSKU", *product_fields]))
+    reader = spark.read.schema(_narrow_session_schema(product_fields))
+    return session_rows(reader.parquet(input_path(data_dir, "web_sessions")))
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    product_fields: Sequence[str] | None = None,
+    files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """The shards of an input as a stream, in the order of their arrival."""
+    """The shards of an input as a stream, in the order of their arrival.
+
+    For the session export, ``product_fields`` cuts product entries down to the SKU and those.
+    """
     path = input_path(data_dir, name)
     if not Location(spark, path).is_folder():
         # The file source insists on a folder unless its path is a pattern, hence the braces.
         path = input_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    whole = product_fields is None
+    schema = INPUT_SCHEMAS[name] if whole else _narrow_session_schema(product_fields)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark skips, without a word, a file whose time is a week behind the newest one's.
+    return reader.option("maxFileAge", "36500d").parquet(path)
 
 
 def warehouse_for(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:

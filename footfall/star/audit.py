@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import month_label
-from footfall.functions.exact import as_doubles, exact_sum, or_zero, ratio
-from footfall.operators.flatten import has_action, hit_field, hit_list, without_copies
+from footfall.functions.exact import as_doubles, exact_sum, money, or_zero, ratio
+from footfall.operators.flatten import (
+    has_action,
+    hit_field,
+    hit_list,
+    purchase_lines,
+    without_copies,
+)
 from footfall.sources.schemas import PAGE_HIT, PURCHASE
-from footfall.star.facts import fact_orders, fact_sessions, fact_transactions
+from footfall.star.facts import fact_orders
 from footfall.star.schema import TABLES, Star
 
 
@@ -65,12 +71,16 @@ def totals_reconciliation(rows: DataFrame) -> DataFrame:
     Each row is checked where it is read; only the disagreements are shuffled.
     """
     types = hit_field("hit_type")
-    other_types = F.array_remove(types, PAGE_HIT)
+    found = {
+        "hit_count": F.array_size(types),
+        "page_count": F.array_size(types) - F.array_size(F.array_remove(types, PAGE_HIT)),
+        "bought": _order_totals(),
+    }
     measures = {
-        "hits": ("total_hits", F.array_size(types)),
-        "pageviews": ("pageviews", F.array_size(types) - F.array_size(other_types)),
-        "transactions": ("transactions", "found.orders"),
-        "revenue_micros": ("revenue_micros", "found.micros"),
+        "hits": ("total_hits", "hit_count"),
+        "pageviews": ("pageviews", "page_count"),
+        "transactions": ("transactions", "bought.orders"),
+        "revenue_micros": ("revenue_micros", "bought.micros"),
     }
     checks = [
         F.struct(
@@ -81,7 +91,7 @@ def totals_reconciliation(rows: DataFrame) -> DataFrame:
         for name, (stated, derived) in measures.items()
     ]
     disagreements = (
-        rows.withColumn("found", _order_totals())
+        rows.withColumns(found)
         .select("*", F.inline(F.array(*checks)))
         .where(F.col("stated") != F.col("derived"))
     )
@@ -97,11 +107,14 @@ def revenue_reconciliation(rows: DataFrame) -> DataFrame:
     order's total on each of its lines, as the customer and engagement reports do, and
     ``overstatement`` is how many times the order revenue that makes.
     """
-    lines = fact_transactions(rows).where(F.col("action_type") == PURCHASE)
     tables = [
         fact_orders(rows).selectExpr("date_id", "revenue AS order_revenue"),
-        fact_sessions(rows).selectExpr("date_id", "transaction_revenue AS session_revenue"),
-        lines.selectExpr("date_id", "product_revenue", "transaction_revenue AS reported_revenue"),
+        rows.selectExpr("date_id", "revenue AS session_revenue"),
+        purchase_lines(rows, "order_micros").select(
+            "date_id",
+            money("line_micros").alias("product_revenue"),
+            money("order_micros").alias("reported_revenue"),
+        ),
     ]
     amounts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
     months = amounts.groupBy(month_label("date_id").alias("year_month")).agg(

@@ -15,6 +15,7 @@ from footfall.operators.skew import hot_keys
 from footfall.sources.schemas import SHOPPING_ACTIONS
 
 USER_ATTRIBUTES = ("browser", "operating_system", "is_mobile", "device_category", "country", "city")
+PRODUCT_ATTRIBUTES = ("product_name", "product_category", "product_variant", "product_brand")
 
 
 def dim_date(rows: DataFrame) -> DataFrame:
@@ -63,10 +64,7 @@ def dim_page(rows: DataFrame) -> DataFrame:
 
 def dim_product(rows: DataFrame) -> DataFrame:
     """Every description under which a SKU was viewed, carted, checked out or bought."""
-    entries = product_rows(rows, SHOPPING_ACTIONS)
-    return entries.select(
-        "product_id", "product_name", "product_category", "product_variant", "product_brand"
-    ).distinct()
+    return product_rows(rows, SHOPPING_ACTIONS).select("product_id", *PRODUCT_ATTRIBUTES).distinct()
 
 
 def dim_user_history(rows: DataFrame) -> DataFrame:

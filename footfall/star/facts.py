@@ -3,25 +3,17 @@
 The three main facts mirror the export, repeated rows included, and need no shuffle.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.exact import money, or_zero
 from footfall.functions.text import joined_key
-from footfall.operators.flatten import (
-    HIT_FIELDS,
-    action_hits,
-    page_hits,
-    product_rows,
-    purchase_lines,
-    without_copies,
-)
+from footfall.operators.flatten import action_hits, page_hits, product_rows, without_copies
 from footfall.sources.schemas import PURCHASE, SHOPPING_ACTIONS
 
 PAGE_FIELDS = ("hit_number", "hit_time", "page_title", "is_entrance", "is_exit", "search_keyword")
 ORDER_FIELDS = ("transaction_id", "order_micros", "tax_micros", "shipping_micros")
+LINE_FIELDS = ("quantity", "price_micros", "line_micros")
 # The amounts of fact_transactions, and the field in micros behind each.
 AMOUNTS = {
     "product_price": "price_micros",
@@ -85,14 +77,6 @@ def fact_transactions(rows: DataFrame) -> DataFrame:
     )
 
 
-def purchase_facts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Some columns of the purchases in ``fact_transactions``, without unnesting anything else."""
-    fields = [AMOUNTS.get(name, name) for name in columns]
-    lines = purchase_lines(rows, *(field for field in fields if field in HIT_FIELDS))
-    amounts = {name: money(AMOUNTS[name]) for name in columns if name in AMOUNTS}
-    return lines.withColumns(amounts).select(*columns)
-
-
 def fact_orders(rows: DataFrame) -> DataFrame:
     """One row per transaction id within a session, however often its purchase hit was sent.
 

@@ -5,14 +5,14 @@ Tables are stored under ``output_dir``, or in scratch space if none is given, an
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.inputs import read_session_rows, read_sessions, warehouse_for
+from footfall.sources.inputs import read_session_rows, warehouse_for
 from footfall.star import audit, dimensions, facts
-from footfall.star.schema import DerivedStar, store_star
+from footfall.star.schema import TABLES, DerivedStar, store_missing, store_star
 
 
 def _stored(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
     warehouse = warehouse_for(spark, data_dir, output_dir)
-    return store_star(read_sessions(spark, data_dir), warehouse, [name]).read(name)
+    return store_star(DerivedStar.of_folder(spark, data_dir), warehouse, [name]).read(name)
 
 
 def dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def fact_transactions(
 
 def fact_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the order-level facts, in which each order's revenue counts once."""
-    rows = read_session_rows(spark, data_dir, "productQuantity")
+    rows = read_session_rows(spark, data_dir, "quantity")
     warehouse = warehouse_for(spark, data_dir, output_dir)
     warehouse.replace("fact_orders", facts.fact_orders(rows), dated_by="date_id")
     return warehouse.read("fact_orders")
@@ -77,9 +77,12 @@ def dim_user_history(
     return warehouse.read("dim_user_history")
 
 
-def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null and repeated keys of each star table."""
-    return audit.key_audit(DerivedStar(read_sessions(spark, data_dir)))
+def star_key_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the null and repeated keys of each star table, as stored if a warehouse is given."""
+    star = DerivedStar.of_folder(spark, data_dir)
+    if output_dir:
+        star = store_missing(star, warehouse_for(spark, data_dir, output_dir), TABLES)
+    return audit.key_audit(star)
 
 
 def session_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +92,5 @@ def session_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each month's revenue as orders, sessions, product lines and the reports count it."""
-    fields = ("productQuantity", "productPrice", "localProductRevenue")
-    return audit.revenue_reconciliation(read_session_rows(spark, data_dir, *fields))
+    rows = read_session_rows(spark, data_dir, "quantity", "line_micros")
+    return audit.revenue_reconciliation(rows)

@@ -3,14 +3,16 @@
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.flatten import dated, session_rows
+from footfall.functions.exact import money
+from footfall.operators.flatten import HIT_FIELDS, dated, purchase_lines, session_rows
 from footfall.session import concurrently
+from footfall.sources.inputs import read_session_rows
 from footfall.sources.schemas import PURCHASE
 from footfall.sources.warehouse import Warehouse
 from footfall.star import dimensions, facts
@@ -18,11 +20,15 @@ from footfall.star import dimensions, facts
 
 @dataclass(frozen=True)
 class StarTable:
-    """How a table derives from flat session rows, what identifies a row and what dates it."""
+    """How a table derives from flat session rows, what identifies a row and what dates it.
+
+    ``product_fields`` are the fields of a product entry that it needs beside the SKU.
+    """
 
     build: Callable[[DataFrame], DataFrame]
     key: str
     dated_by: str | None = None
+    product_fields: Sequence[str] = ()
 
 
 DIMENSIONS = {
@@ -30,12 +36,16 @@ DIMENSIONS = {
     "dim_user": StarTable(dimensions.dim_user, "user_id"),
     "dim_traffic_source": StarTable(dimensions.dim_traffic_source, "traffic_source_id"),
     "dim_page": StarTable(dimensions.dim_page, "page_id"),
-    "dim_product": StarTable(dimensions.dim_product, "product_id"),
+    "dim_product": StarTable(
+        dimensions.dim_product, "product_id", product_fields=dimensions.PRODUCT_ATTRIBUTES
+    ),
 }
 FACTS = {
     "fact_sessions": StarTable(facts.fact_sessions, "session_id", "date_id"),
     "fact_pageviews": StarTable(facts.fact_pageviews, "pageview_id", "date_id"),
-    "fact_transactions": StarTable(facts.fact_transactions, "transaction_item_id", "date_id"),
+    "fact_transactions": StarTable(
+        facts.fact_transactions, "transaction_item_id", "date_id", facts.LINE_FIELDS
+    ),
 }
 TABLES = DIMENSIONS | FACTS
 
@@ -43,52 +53,74 @@ TABLES = DIMENSIONS | FACTS
 class Star(Protocol):
     """Anything that serves star tables by name: a ``Warehouse`` or a ``DerivedStar``."""
 
+    spark: SparkSession
+
     def read(self, name: str, since: date | None = None, through: date | None = None) -> DataFrame:
         """A table; facts may be limited to two inclusive dates."""
 
 
+@dataclass(frozen=True)
 class DerivedStar:
-    """Star tables as views over the raw export, for a question that is asked only once."""
+    """Star tables as views over the raw export, to be stored or to answer a single question.
+
+    ``rows`` takes the names of product fields and gives flat session rows that have at least those.
+    """
+
+    spark: SparkSession
+    rows: Callable[..., DataFrame]
+
+    @classmethod
+    def of_folder(cls, spark: SparkSession, data_dir: str) -> "DerivedStar":
+        """The star of a data folder. Each table scans only the raw fields that it needs."""
+        return cls(spark, cache(partial(read_session_rows, spark, data_dir)))
 
-    def __init__(self, raw: DataFrame):
-        self.rows = session_rows(raw)
+    @classmethod
+    def of_sessions(cls, raw: DataFrame) -> "DerivedStar":
+        """The star of any DataFrame in the layout of the export."""
+        rows = session_rows(raw)
+        return cls(raw.sparkSession, lambda *_: rows)
 
     def read(self, name: str, since: date | None = None, through: date | None = None) -> DataFrame:
-        return TABLES[name].build(dated(self.rows, since, through))
+        table = TABLES[name]
+        return table.build(dated(self.rows(*table.product_fields), since, through))
 
 
 def store_star(
-    raw: DataFrame,
+    source: Star,
     warehouse: Warehouse,
     names: Iterable[str] = TABLES,
     token: str | None = None,
     facts_since: date | None = None,
 ) -> Warehouse:
-    """Create or replace star tables side by side, each scanning only the raw fields it needs.
+    """Create or replace star tables, side by side.
 
     ``facts_since`` leaves out older facts. Dimensions always describe the whole export.
     """
-    derived = DerivedStar(raw)
 
-    def store(name: str) -> None:
-        rows = derived.read(name, facts_since if name in FACTS else None)
-        warehouse.replace(name, rows, TABLES[name].dated_by, token)
+    def write(name: str) -> Callable[[], None]:
+        rows = source.read(name, facts_since if name in FACTS else None)
+        return partial(warehouse.replace, name, rows, TABLES[name].dated_by, token)
 
-    concurrently(warehouse.spark, *(partial(store, name) for name in names))
+    concurrently(warehouse.spark, *map(write, names))
     return warehouse
 
 
-def store_missing(raw: DataFrame, warehouse: Warehouse, names: Iterable[str]) -> Warehouse:
+def store_missing(source: Star, warehouse: Warehouse, names: Iterable[str]) -> Warehouse:
     """Build those of the named star tables that the warehouse does not hold yet."""
-    return store_star(raw, warehouse, [name for name in names if not warehouse.exists(name)])
+    return store_star(source, warehouse, [name for name in names if not warehouse.exists(name)])
 
 
 def purchases(
     star: Star, columns: Sequence[str], since: date, through: date | None = None
 ) -> DataFrame:
     """Some columns of ``fact_transactions``, for completed purchases within two inclusive dates."""
-    if isinstance(star, DerivedStar):
-        # Spark cannot push a choice of columns or actions down through two levels of unnesting.
-        return facts.purchase_facts(dated(star.rows, since, through), columns)
-    lines = star.read("fact_transactions", since, through)
-    return lines.where(F.col("action_type") == PURCHASE).select(*columns)
+    if not isinstance(star, DerivedStar):
+        lines = star.read("fact_transactions", since, through)
+        return lines.where(F.col("action_type") == PURCHASE).select(*columns)
+
+    # Spark cannot push a choice of columns or actions down through two levels of unnesting.
+    fields = [facts.AMOUNTS.get(name, name) for name in columns]
+    rows = dated(star.rows(*(name for name in fields if name in facts.LINE_FIELDS)), since, through)
+    lines = purchase_lines(rows, *(name for name in fields if name in HIT_FIELDS))
+    amounts = {name: money(facts.AMOUNTS[name]) for name in columns if name in facts.AMOUNTS}
+    return lines.withColumns(amounts).select(*columns)

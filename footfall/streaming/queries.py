@@ -16,10 +16,16 @@ from footfall.streaming import carts, conversions, pageviews, responses, retenti
 
 
 def _run(
-    job: ModuleType, spark: SparkSession, data_dir: str, output_dir: str | None, every: str | None
+    job: ModuleType,
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    every: str | None,
+    product_fields: list[str] | None = None,
 ) -> DataFrame:
     warehouse = warehouse_for(spark, data_dir, output_dir)
-    job.start(stream_input(spark, data_dir, job.INPUT), warehouse, every).awaitTermination()
+    arrivals = stream_input(spark, data_dir, job.INPUT, product_fields)
+    job.start(arrivals, warehouse, every).awaitTermination()
     return warehouse.read(job.TABLE)
 
 
@@ -34,7 +40,7 @@ def stream_product_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily units and revenue per product current."""
-    return as_doubles(_run(sales, spark, data_dir, output_dir, every))
+    return as_doubles(_run(sales, spark, data_dir, output_dir, every, ["quantity", "line_micros"]))
 
 
 def stream_channel_conversions(
@@ -69,7 +75,7 @@ def stream_cart_followup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Track whether each carted product is bought within 24 hours."""
-    return _run(carts, spark, data_dir, output_dir, every).drop("day")
+    return _run(carts, spark, data_dir, output_dir, every, product_fields=[]).drop("day")
 
 
 def stream_catalog_ingest(

@@ -94,7 +94,7 @@ def flat(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def star(spark: SparkSession, rows: list[dict]) -> DerivedStar:
-    return DerivedStar(frame(spark, rows))
+    return DerivedStar.of_sessions(frame(spark, rows))
 
 
 def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
@@ -104,13 +104,14 @@ def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def write_input(data_dir: str | Path, name: str, rows: list[dict]) -> None:
-    """Add one more shard to an input."""
+def write_input(data_dir: str | Path, name: str, rows: list[dict]) -> Path:
+    """Add one more shard to an input, and return its path."""
     folder = Path(input_path(data_dir, name))
     folder.mkdir(parents=True, exist_ok=True)
+    shard = folder / f"shard-{len(list(folder.iterdir()))}.parquet"
     # A running stream must not see the file before it is complete.
     pq.write_table(_table(name, rows), folder / "_incoming")
-    (folder / "_incoming").rename(folder / f"shard-{len(list(folder.iterdir()))}.parquet")
+    return (folder / "_incoming").rename(shard)
 
 
 def values(result: DataFrame, *columns: str) -> list:

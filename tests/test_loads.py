@@ -6,9 +6,9 @@ from functools import partial
 
 from footfall.plans import incremental, shard_load
 from footfall.plans.refresh import REPORTS, refresh_warehouse, update_warehouse
-from footfall.sources.inputs import CLOSING_DATE, input_fingerprint, read_input, read_sessions
+from footfall.sources.inputs import CLOSING_DATE, input_fingerprint, read_input
 from footfall.sources.warehouse import Warehouse
-from footfall.star.schema import DIMENSIONS, FACTS, TABLES, store_star
+from footfall.star.schema import DIMENSIONS, FACTS, TABLES, DerivedStar, store_star
 from tests import odd_data
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.interrupting import stop_after
@@ -19,7 +19,7 @@ def test_a_correction_replaces_whole_rows_and_touches_no_other_date(spark, tmp_p
     warehouse = Warehouse(spark, str(tmp_path), "day")
     old = session("1", 1, "2025-05-01", purchase("A", "B"), pageviews=3)
     next_day = session("1", 1, "2025-05-02", purchase("C"), pageviews=4)
-    store_star(frame(spark, [old, old, next_day, next_day]), warehouse, FACTS)
+    store_star(star(spark, [old, old, next_day, next_day]), warehouse, FACTS)
     untouched = set(warehouse.read_days("fact_sessions", [date(2025, 5, 2)]).inputFiles())
 
     newer = update(1, "2025-06-02", session("1", 1, "2025-05-01"))
@@ -34,7 +34,7 @@ def test_a_correction_replaces_whole_rows_and_touches_no_other_date(spark, tmp_p
 
 
 def test_updates_merge_in_any_batches_and_after_a_stop(spark, warehouse, odd_dir):
-    store_star(read_sessions(spark, odd_dir), warehouse, FACTS)
+    store_star(DerivedStar.of_folder(spark, odd_dir), warehouse, FACTS)
     incremental.store_monthly_traffic(warehouse)
     versions = odd_data.inputs()["session_updates"]
     for batch in (versions[70:], versions[:90]):
@@ -50,7 +50,7 @@ def test_updates_merge_in_any_batches_and_after_a_stop(spark, warehouse, odd_dir
 
 
 def test_extended_dimensions_equal_a_full_build(spark, warehouse, odd_dir):
-    store_star(read_sessions(spark, odd_dir), warehouse, DIMENSIONS)
+    store_star(DerivedStar.of_folder(spark, odd_dir), warehouse, DIMENSIONS)
     updates = read_input(spark, odd_dir, "session_updates")
     assert stop_after(3, warehouse, partial(incremental.extend_dimensions, updates=updates))
     incremental.extend_dimensions(warehouse, updates)
@@ -98,7 +98,7 @@ def test_an_update_reaches_the_stored_reports(spark, warehouse):
     def order(micros, country):
         return session("1", 1, "2025-05-01", purchase("A", order_micros=micros), country=country)
 
-    store_star(frame(spark, [order(9_000_000, "Ys")]), warehouse)
+    store_star(star(spark, [order(9_000_000, "Ys")]), warehouse)
     corrected = frame(spark, [update(1, "2025-06-01", order(2_000_000, "Mu"))], "session_updates")
     update_warehouse(corrected, warehouse, CLOSING_DATE)
     report = warehouse.read("customer_purchase_report")

@@ -5,11 +5,10 @@ from datetime import date
 
 import pytest
 
-from footfall.operators.flatten import session_rows
 from footfall.registry import named_queries
-from footfall.sources.inputs import input_path, read_sessions
+from footfall.sources.inputs import input_path, read_input
 from footfall.sources.warehouse import Warehouse
-from footfall.star.schema import DIMENSIONS, FACTS, TABLES, purchases, store_star
+from footfall.star.schema import DIMENSIONS, FACTS, DerivedStar, purchases, store_star
 from tests.comparing import assert_matches_sql
 from tests.samples import AS_ON_A_CLUSTER, session_with
 
@@ -40,17 +39,30 @@ def shuffles(plan):
 
 @pytest.mark.parametrize(("tables", "expected"), [(FACTS, 0), (DIMENSIONS, 1)])
 def test_facts_need_no_shuffle_and_dimensions_one(cluster, odd_dir, plan_of, tables, expected):
-    rows = session_rows(read_sessions(cluster, odd_dir))
-    assert {shuffles(plan_of(table.build(rows))) for table in tables.values()} == {expected}
+    star = DerivedStar.of_folder(cluster, odd_dir)
+    assert {shuffles(plan_of(star.read(name))) for name in tables} == {expected}
 
 
 @pytest.mark.parametrize(
     ("name", "fields"),
-    [("dim_date", "date"), ("dim_page", "type pagePath pageTitle hostname")],
+    [
+        ("dim_date", "date"),
+        ("dim_page", "type pagePath pageTitle hostname"),
+        (
+            "dim_product",
+            "action_type productSKU v2ProductName v2ProductCategory productVariant productBrand",
+        ),
+        (
+            "fact_transactions",
+            """fullVisitorId visitId date hitNumber time action_type transactionId
+            transactionRevenue transactionTax transactionShipping productSKU productQuantity
+            productPrice localProductRevenue""",
+        ),
+    ],
 )
 def test_star_tables_read_only_their_own_fields(cluster, odd_dir, plan_of, name, fields):
-    rows = session_rows(read_sessions(cluster, odd_dir))
-    assert fields_read(plan_of(TABLES[name].build(rows))) == set(fields.split())
+    table = DerivedStar.of_folder(cluster, odd_dir).read(name)
+    assert fields_read(plan_of(table)) == set(fields.split())
 
 
 @pytest.mark.parametrize(
@@ -65,6 +77,11 @@ def test_star_tables_read_only_their_own_fields(cluster, odd_dir, plan_of, name,
             "product_growth_analysis",
             "date action_type productSKU productQuantity localProductRevenue",
         ),
+        (
+            "session_totals_reconciliation",
+            """fullVisitorId visitId date hits pageviews transactions transactionRevenue type
+            action_type transactionId""",
+        ),
         (
             "user_revenue",
             "fullVisitorId date action_type transactionId transactionRevenue productSKU",
@@ -81,7 +98,7 @@ def test_the_date_window_reaches_the_raw_scan(cluster, odd_dir, plan_of):
 
 
 def test_shards_in_a_folder_per_date_are_pruned_and_streamed(cluster, odd_dir, tmp_path, plan_of):
-    shards = read_sessions(cluster, odd_dir).write.partitionBy("date")
+    shards = read_input(cluster, odd_dir, "web_sessions").write.partitionBy("date")
     shards.parquet(input_path(tmp_path, "web_sessions"))
     trends = named_queries()["conversion_trends"](cluster, str(tmp_path))
     assert re.search(r"PartitionFilters: \[[^]]*>= 20241120", plan_of(trends))
@@ -91,7 +108,8 @@ def test_shards_in_a_folder_per_date_are_pruned_and_streamed(cluster, odd_dir, t
 
 
 def test_stored_facts_are_pruned_by_date_and_action(cluster, odd_dir, plan_of):
-    star = store_star(read_sessions(cluster, odd_dir), Warehouse(cluster), ["fact_transactions"])
+    source = DerivedStar.of_folder(cluster, odd_dir)
+    star = store_star(source, Warehouse(cluster), ["fact_transactions"])
     recent = purchases(star, ["quantity"], date(2025, 5, 1))
     assert {path.split("/")[-2] for path in recent.inputFiles()} == {"period=2025-05-01"}
     assert "EqualTo(action_type,6)" in plan_of(recent)

@@ -8,7 +8,7 @@ from footfall.functions.dates import or_today, previous_quarter
 from footfall.functions.exact import exact, percent_change
 from footfall.reports import churn, customers, engagement, products, queries, traffic
 from footfall.star.schema import store_star
-from tests.samples import MILLION, frame, product, purchase, session, star, table, values
+from tests.samples import MILLION, product, purchase, session, star, table, values
 
 AS_OF = date(2025, 5, 20)
 
@@ -175,6 +175,6 @@ def test_reports_look_back_from_today_by_default(spark):
 @pytest.mark.parametrize("as_of", [AS_OF, date(2030, 1, 1)])
 def test_a_named_report_reads_the_tables_already_stored(spark, warehouse, empty_dir, as_of):
     row = session("1", 1, "2025-05-01", purchase("A", order_micros=MILLION))
-    store_star(frame(spark, [row]), warehouse, ["fact_transactions", "dim_user"])
+    store_star(star(spark, [row]), warehouse, ["fact_transactions", "dim_user"])
     report = queries.customer_purchase_report(spark, empty_dir, warehouse.root.path, as_of)
     assert values(report, "yearly_revenue") == ([1.0] if as_of == AS_OF else [])

@@ -13,12 +13,12 @@ from tests.samples import (
     MILLION,
     action,
     flat,
-    frame,
     hit,
     page,
     product,
     purchase,
     session,
+    star,
     values,
 )
 
@@ -106,7 +106,7 @@ def test_only_disagreeing_totals_are_reported(spark):
 def test_stored_tables_are_replaced_and_readable_by_name(spark, warehouse):
     for users in (["1", "2"], ["3"]):
         rows = [session(user, 1, DAY, page("/"), purchase("A")) for user in users]
-        store_star(frame(spark, rows), warehouse)
+        store_star(star(spark, rows), warehouse)
     assert set(warehouse.register_views()) == set(TABLES)
     joined = "SELECT user_id, day_of_week FROM fact_transactions JOIN dim_date USING (date_id)"
     assert values(spark.sql(joined)) == [("3", "Thursday")]
@@ -118,5 +118,5 @@ def test_stored_tables_are_replaced_and_readable_by_name(spark, warehouse):
 def test_a_malformed_date_stops_the_build(spark, warehouse, name):
     row = session("1", 1, DAY, page("/"), purchase("A"), shard="29.02.24")
     with pytest.raises(PySparkException, match="malformed session date"):
-        store_star(frame(spark, [row]), warehouse, [name])
+        store_star(star(spark, [row]), warehouse, [name])
     assert not warehouse.exists(name)

@@ -1,5 +1,7 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and restarts."""
 
+import os
+import time
 from datetime import datetime
 from functools import partial
 
@@ -110,6 +112,14 @@ def test_a_late_row_corrects_the_following_month(deliver):
     assert counts == [(2, 0, None), (1, 1, 0.5)]
 
 
+def test_a_shard_that_arrives_with_an_old_file_time_is_not_lost(deliver, tmp_path):
+    deliver(pageviews, session("1", 1, "2025-05-01", page("/punctual")))
+    late = write_input(tmp_path, pageviews.INPUT, [session("2", 1, "2025-03-01", page("/late"))])
+    weeks_ago = time.time() - 60 * 86_400
+    os.utime(late, (weeks_ago, weeks_ago))
+    assert sorted(values(deliver(pageviews), "page_id")) == ["/late", "/punctual"]
+
+
 def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, warehouse, tmp_path):
     write_input(tmp_path, pageviews.INPUT, [])
     arrivals = stream_input(spark, str(tmp_path), pageviews.INPUT)
