@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.operators.flatten import dated, product_rows
 from footfall.operators.ranking import top_per_group
 from footfall.operators.sequences import walk
-from footfall.operators.skew import hot_keys, salted_join, with_group_total
+from footfall.operators.skew import hot_keys, salted_join, shuffle_partitions, with_group_total
 from footfall.sources.schemas import SHOPPING_ACTIONS
 from footfall.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def _wanted_slots(tastes: DataFrame, count: int) -> DataFrame:
     page_end = F.least(F.col("page") + _PAGE_SIZE - 1, depth)
     return (
         tastes.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE_SIZE))))
-        .repartition("user_id", "page")
+        .repartition(shuffle_partitions(tastes), "user_id", "page")
         .withColumn("rank", F.explode(F.sequence("page", page_end)))
         .select("user_id", "touched", F.struct("list", "rank").alias("slot"))
     )

@@ -29,6 +29,7 @@ from footfall.sources.files import Location
 from footfall.sources.scratch import Scratch
 
 GRAINS = ("month", "day")
+MAX_FILES_PER_TASK_OR_DAY = 4
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,17 @@ def distinct_days(rows: DataFrame, day: Column | str) -> set[date]:
     return {row[0] for row in rows.select(day).distinct().collect()}
 
 
+def is_clustered(rows: DataFrame, day: str) -> bool:
+    """Whether writing rows by date just as they arrive keeps all cores busy and makes few files."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    pieces = rows.select(F.spark_partition_id().alias("task"), day)
+    if pieces.rdd.getNumPartitions() < cores:
+        return False
+    counts = pieces.distinct().agg(F.count("*"), F.count_distinct("task"), F.count_distinct(day))
+    files, tasks, days = counts.first()
+    return tasks >= cores and files <= MAX_FILES_PER_TASK_OR_DAY * max(tasks, days)
+
+
 def _period_of(folder: str) -> date | None:
     _, is_dated, period = folder.partition("=")
     return date.fromisoformat(period) if is_dated else None
@@ -157,13 +169,22 @@ class Warehouse:
             self._publish(name, manifest, [], None)
 
     def replace(
-        self, name: str, rows: DataFrame, dated_by: str | None = None, token: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        dated_by: str | None = None,
+        token: str | None = None,
+        shuffle: bool | None = None,
     ) -> None:
-        """Create or replace a table, partitioned by the date column ``dated_by`` if it has one."""
+        """Create or replace a table, partitioned by the date column ``dated_by`` if it has one.
+
+        Unless ``shuffle`` says otherwise, rows for daily partitions are first brought together by
+        date. Every task could else write a tiny file for each of hundreds of days.
+        """
         if self.has_applied(name, token):
             return
         manifest = Manifest(rows.schema.jsonValue(), dated_by, self.grain, self.version(name))
-        self._publish(name, manifest, self._write(name, manifest, rows), token)
+        self._publish(name, manifest, self._write(name, manifest, rows, shuffle), token)
 
     def append(self, name: str, rows: DataFrame, token: str | None = None) -> None:
         """Add rows to a table."""
@@ -196,7 +217,7 @@ class Warehouse:
         split = [folder for folder in manifest.folders if pieces[_period_of(folder)] > 1]
         whole = [folder for folder in manifest.folders if pieces[_period_of(folder)] == 1]
         if split:
-            merged = self._write(name, manifest, self._load(name, manifest, split), gather=True)
+            merged = self._write(name, manifest, self._load(name, manifest, split), shuffle=True)
             self._publish(name, manifest, whole + merged, manifest.token)
 
     def superseded(self, name: str) -> list[str]:
@@ -222,15 +243,14 @@ class Warehouse:
         return rows if folders else rows.limit(0)
 
     def _write(
-        self, name: str, manifest: Manifest, rows: DataFrame, gather: bool = False
+        self, name: str, manifest: Manifest, rows: DataFrame, shuffle: bool | None = None
     ) -> list[str]:
         load = f"load-{uuid4().hex}"
         rows = rows.select(*StructType.fromJson(manifest.schema).names)
         writer = rows.write
         if manifest.dated_by:
             rows = rows.withColumn("period", manifest.period())
-            # Without a shuffle, every task could write a tiny file for each of hundreds of days.
-            if gather or manifest.grain == "day":
+            if shuffle or (shuffle is None and manifest.grain == "day"):
                 rows = rows.hint("rebalance", "period")
             in_order = rows.sortWithinPartitions("period", manifest.dated_by)
             writer = in_order.write.partitionBy("period")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.sources import inputs
 from footfall.sources.scratch import Scratch, materialize, shared_folder
-from footfall.sources.warehouse import GRAINS, Warehouse
+from footfall.sources.warehouse import GRAINS, Warehouse, is_clustered
 from tests.interrupting import stop_after
 from tests.samples import session_with, table, values
 
@@ -102,6 +102,18 @@ def test_other_sessions_read_exported_views_by_name(spark, warehouse):
         assert numbers(other.table(name)) == expected
 
 
+def test_rows_are_clustered_if_enough_tasks_each_get_few_dates(spark):
+    many = max(spark.sparkContext.defaultParallelism, 10)
+
+    def clustered(number, tasks):
+        rows = spark.range(0, 5000, 1, tasks)
+        return is_clustered(rows.selectExpr(f"date_from_unix_date(int({number})) AS day"), "day")
+
+    assert clustered("id div 100", many)
+    assert not clustered("id % 50", many)
+    assert not clustered("id div 100", 1)
+
+
 def test_unknown_tables_and_grains_are_errors(spark, warehouse):
     with pytest.raises(LookupError):
         warehouse.read("missing")
