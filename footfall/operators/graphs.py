@@ -46,7 +46,8 @@ def _settled_scores(
     scores = nodes.select("node", F.lit(1.0).alias("score"))
     while True:
         for _ in range(STEPS_PER_PASS):
-            scores = _follow(shares, scores, hubs).agg(*step)
+            # A hash join neither sorts the links again nor sends every score to every executor.
+            scores = _follow(shares, scores.hint("shuffle_hash"), hubs).agg(*step)
         scores = scratch.keep(scores)
         count, total, drift, low, high = scores.agg(
             F.count("*"), F.sum("before"), F.avg(residual), F.min(residual), F.max(residual)
@@ -63,13 +64,23 @@ def pagerank(
     """Each ``node``'s long-run share of a random walk, as ``score``, to a relative ``tolerance``.
 
     ``links`` has a ``source``, a different ``target`` and a ``weight``. The walk follows a link
-    with probability ``damping`` and otherwise, or for want of a link, jumps to any node.
+    with probability ``damping`` and otherwise, or for want of a link, jumps to any node. Nodes are
+    numbered first, since dozens of joins are much cheaper on numbers than on long names.
     """
     weighted = with_group_total(links, "source", "outflow", F.sum("weight"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    shares = weighted.select("source", "target", share)
     with Scratch(nodes.sparkSession) as scratch:
-        shares = scratch.keep(_with_loops(weighted.select("source", "target", share), nodes))
-        return materialize(_settled_scores(nodes, shares, tolerance, scratch))
+        names = scratch.keep(nodes.select("node", F.monotonically_increasing_id().alias("number")))
+        for end, other_end in (("source", "target"), ("target", "source")):
+            lookup = names.withColumnRenamed("node", end)
+            shares = salted_join(shares, lookup, [end], other_end, hot_keys(links, end))
+            shares = shares.drop(end).withColumnRenamed("number", end)
+
+        numbers = names.select(F.col("number").alias("node"))
+        shares = scratch.keep(_with_loops(shares, numbers))
+        scores = _settled_scores(numbers, shares, tolerance, scratch).toDF("number", "score")
+        return materialize(names.join(scores, "number").drop("number"))
 
 
 def hops_from(nodes: DataFrame, links: DataFrame, origin: str) -> DataFrame:
