@@ -9,7 +9,7 @@ import pytest
 
 from footfall.catalog.snapshots import snapshot_lines
 from footfall.sources.inputs import stream_input
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import GRAINS, Warehouse
 from footfall.streaming import (
     carts,
     conversions,
@@ -54,10 +54,11 @@ def deliver(warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_restarts_do_not_change_the_result(spark, side_by_side, tmp_path, name):
-    def check(name):
-        job, data_dir = STREAMS[name], str(tmp_path / name)
-        warehouse = Warehouse(spark.newSession())
+@pytest.mark.parametrize("grain", GRAINS)
+def test_batches_and_restarts_do_not_change_the_result(spark, side_by_side, tmp_path, name, grain):
+    def check(name, grain):
+        job, data_dir = STREAMS[name], str(tmp_path / grain / name)
+        warehouse = Warehouse(spark.newSession(), grain=grain)
         rows = odd_data.inputs(seed=2)[job.INPUT]
         write_input(data_dir, job.INPUT, rows[0::3])
         catch_up(job, data_dir, warehouse)
