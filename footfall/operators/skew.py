@@ -48,17 +48,18 @@ def salted_join(
     spread_by: str,
     hot: Column | None,
     salts: Column | int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join that cuts the hot keys of ``skewed`` into pieces and repeats ``lookup`` for each.
+    """Inner or left join that cuts the hot keys of ``skewed`` up and repeats ``lookup`` for them.
 
     The condition ``hot`` and the number of pieces ``salts`` may depend on nothing but the keys.
     """
     if hot is None:
-        return skewed.join(lookup, list(keys))
+        return skewed.join(lookup, list(keys), how)
     count = F.when(hot, salt_count(skewed) if salts is None else salts).otherwise(1)
     pieces = skewed.withColumn("_salt", F.pmod(F.xxhash64(spread_by), count).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return pieces.join(copies, [*keys, "_salt"]).drop("_salt")
+    return pieces.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_total(rows: DataFrame, key: str, name: str, total: Column) -> DataFrame:

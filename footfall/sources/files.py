@@ -43,10 +43,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, data: bytes) -> None:
         """Create a small file; an existing one is never overwritten."""
         stream = self.file_system.create(self.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
 
