@@ -1,16 +1,25 @@
 """The corpus operators with their production parameters, applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import bpe, packing
+from footfall.llm.embedding_dedup import embedding_groups
+from footfall.llm.jaccard import jaccard_groups
+from footfall.llm.neighbours import CodeIndex
+from footfall.llm.pii import fit_on_planted
+from footfall.llm.pii_candidates import RULES
+from footfall.llm.quality import QualityModel, fit_quality
+from footfall.llm.repeats import remove_repeats
 from footfall.llm.token_counts import count_tokens
+from footfall.llm.wrappers import extract_main_text
 from footfall.sources.inputs import input_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 TOKEN_LIMIT = 512
+MIN_QUALITY = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +49,79 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     counted = count_tokens(docs, BYTE_TOKENIZER).drop("text")
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes with the passages of 400 bytes that occur twice."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(docs).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies, by five-word shingles and a similarity of 0.8."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard_groups(docs).drop("text")
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
+    """The classifier learnt from three quarters of the labels; the rest is held out to judge it."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_quality(docs, labels.where(~_is_held_out()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, and the verdict at 0.7."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality_model(docs, data_dir).score(docs)
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9, its group, and whether it stands for that group."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return embedding_groups(vectors).drop("embedding")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all vectors for every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return CodeIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), count=5)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the plain cases, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(entries, ",")
+
+    found = fit_on_planted(docs).redact(docs)
+    return found.select(
+        "doc_id",
+        *(count(rule.kind).alias(f"n_{rule.kind}") for rule in RULES),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
