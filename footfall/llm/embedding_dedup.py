@@ -96,12 +96,14 @@ def _compare(threshold: float, tile: pa.Table) -> Columns:
         linked &= ~_met_before(left, right, cell)
 
     members, links = left, np.einsum("ij,j->i", linked, right["copies"].to_numpy())
-    if down != across:
+    if down == across:
+        # A node is both a row and a column here, and the two have to get the same hub.
+        np.fill_diagonal(linked, links > 0)
+    else:
         members = pa.concat_tables([left, right])
         links = np.append(links, np.einsum("ij,i->j", linked, left["copies"].to_numpy()))
-    found = np.flatnonzero(links)
-    nodes = members["node"]
-    return {"node": nodes.take(found), "other": nodes.take(tile_hubs(linked)[found]), "links": links[found]}
+    nodes, hubs, found = members["node"], tile_hubs(linked), np.flatnonzero(links)
+    return {"node": nodes.take(found), "other": nodes.take(hubs[found]), "links": links[found]}
 
 
 def embedding_groups(
