@@ -19,6 +19,7 @@ from footfall.llm.groups import tile_hubs, with_component_ids, with_roots
 from footfall.llm.shingles import overlap_counts, shingle_sets
 from footfall.llm.tables import (
     Workspace,
+    column_names,
     every_part,
     fingerprint,
     one_part,
@@ -225,7 +226,7 @@ def keep_one_per_group(
     text_col: str = "text",
 ) -> DataFrame:
     """The row with the smallest id of each group, once even if it is repeated; columns unchanged."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), other_columns(docs, [text_col]).alias("row"))
+    rows = docs.select(id_col, text_col, other_columns(docs, [text_col])).toDF("id", "text", "row")
     firsts = jaccard_groups(rows, width, percent, "id").where("id <=> component_id")
     once = top_per_group(firsts, ["id", fingerprint("text")], [F.to_json("row")], 1, "copy")
-    return once.select("row.*", F.col("text").alias(text_col)).select(*docs.columns)
+    return once.select("row.*", F.col("text").alias(text_col)).select(*column_names(docs))

@@ -51,9 +51,14 @@ def every_part(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
+def column_names(rows: DataFrame) -> list[str]:
+    """The names of all columns, quoted so that a dot in one is not taken for a field."""
+    return ["`" + name.replace("`", "``") + "`" for name in rows.columns]
+
+
 def other_columns(rows: DataFrame, names: Iterable[str]) -> Column:
     """All columns but the named ones as one struct, where they cannot clash with working names."""
-    return F.struct(*("`" + name.replace("`", "``") + "`" for name in rows.drop(*names).columns))
+    return F.struct(*column_names(rows.drop(*names)))
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
