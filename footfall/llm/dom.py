@@ -43,6 +43,7 @@ _FURNITURE_WORDS = set(
     "sponsor sponsored subscribe".split()
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CUT_OFF_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 _DIGITS = re.compile(r"\d+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -103,7 +104,7 @@ class _TreeBuilder(HTMLParser):
 
     def build(self, html: str) -> Node:
         # Browsers read a marked section as a comment, where the standard parser may give up.
-        self.feed(html.replace("<![", "<!("))
+        self.feed(_CUT_OFF_TAG.sub("", html).replace("<![", "<!("))
         self.close()
         self._close_from(1)
         return Node("#page", None, self._open[0].children, [], 0)
