@@ -5,22 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.sources.scratch import Scratch
 from footfall.sources.warehouse import Warehouse, distinct_days
 
 
-def missing_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``, with null equal to null."""
-    taken = others.selectExpr(*(f"{key} AS _taken_{key}" for key in keys))
-    same = F.expr(" AND ".join(f"{key} <=> _taken_{key}" for key in keys))
-    return rows.join(taken, same, "left_anti")
+def _filtered_by(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = others.selectExpr(*(f"{key} AS _other_{key}" for key in keys))
+    return rows.join(renamed, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)
+
+
+def matching(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``history`` whose key occurs in ``batch``, with null equal to null.
+
+    ``batch`` should be a stored table. Spark then knows its size and broadcasts it if it is small,
+    so that the history is scanned but not shuffled.
+    """
+    return _filtered_by(history, batch, keys, "left_semi")
+
+
+def missing_from(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a stored ``batch`` whose key does not occur in ``history``."""
+    return _filtered_by(batch, matching(history, batch, keys), keys, "left_anti")
 
 
 def insert_missing(warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Add the rows whose key is not stored yet, creating the table on first use."""
-    if warehouse.exists(name):
-        warehouse.append(name, missing_from(rows, warehouse.read(name), keys))
-    else:
+    if not warehouse.exists(name):
         warehouse.replace(name, rows)
+        return
+    with Scratch(warehouse.spark) as scratch:
+        warehouse.append(name, missing_from(scratch.keep(rows), warehouse.read(name), keys))
 
 
 def swap_rows(
