@@ -34,7 +34,7 @@ def sql(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
 
 
 def export_views(spark: SparkSession, output_dir: str, database: str) -> DataFrame:
-    """Make the stored tables, as they are now, readable by name in an existing database."""
+    """Make the stored tables readable by name in a database, now and after every load."""
     Warehouse(spark, output_dir).export_views(database)
     return spark.sql(f"SHOW VIEWS IN {database}")
 

@@ -9,54 +9,58 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import days_of_month, month_label, month_of
 from footfall.functions.exact import as_doubles
 from footfall.operators.flatten import VERSION_ORDER, session_rows
-from footfall.operators.merging import insert_missing, swap_rows
+from footfall.operators.merging import insert_missing, matching, swap_rows
 from footfall.operators.ranking import latest_per_key
 from footfall.reports.traffic import monthly_traffic
 from footfall.session import concurrently
-from footfall.sources.scratch import Scratch
-from footfall.sources.warehouse import Warehouse, distinct_days
+from footfall.sources.scratch import Scratch, materialize
+from footfall.sources.warehouse import BUILD, Warehouse, distinct_days
 from footfall.star.schema import DIMENSIONS, FACTS
 
 # The columns by which every fact table knows the session row it came from.
 FACT_KEY = ["session_id", "user_id", "date_id"]
+EXPORT_KEY = ["fullVisitorId", "visitId", "date"]
 
-APPLIED_VERSIONS = "applied_session_versions"
 MONTHLY_TRAFFIC = "monthly_traffic"
 
 
+def _merge_fact(warehouse: Warehouse, name: str, latest: DataFrame, scratch: Scratch) -> None:
+    # A log speaks for one build of one table; a rebuilt table starts an empty one.
+    log = f"_applied_versions/{name}-{warehouse.mark(name, BUILD)}"
+    # The log holds few and narrow rows, so it is kept by month.
+    warehouse.create(log, latest.select(*FACT_KEY, "month", "version").schema, dated_by="month")
+    accepted = unlogged = latest
+    if not warehouse.is_blank(log):
+        entries = warehouse.read_days(log, distinct_days(latest, "month"))
+        newest = F.max("version").alias("logged")
+        logged = matching(entries, latest, FACT_KEY).groupBy(*FACT_KEY).agg(newest)
+        compared = latest.join(logged, FACT_KEY, "left")
+        accepted = scratch.keep(compared.where("logged IS NULL OR version >= logged"))
+        unlogged = accepted.where("NOT version <=> logged")
+    warehouse.append(log, unlogged)
+    swap_rows(warehouse, name, "date_id", accepted.select(*FACT_KEY), FACTS[name].build(accepted))
+
+
 def merge_facts(warehouse: Warehouse, updates: DataFrame, names: Iterable[str] = FACTS) -> None:
     """Replace the stored facts of each re-exported session row with those of its latest version.
 
-    Versions are logged before they are applied, and one that is older than the logged version is
-    ignored. Updates can therefore come in any batches, in any order and more than once, and an
-    interrupted merge is finished by running it again. Partitions without updates are not touched.
+    Each table logs versions before it applies them, and ignores one that is older than its logged
+    version. Updates can therefore come in any batches, in any order and more than once, and an
+    interrupted merge is finished by running it again. Dates without updates are not touched.
     """
-    versions = session_rows(updates)
-    latest = latest_per_key(versions, FACT_KEY, VERSION_ORDER)
-    latest = latest.withColumn("version", F.struct(*VERSION_ORDER))
-    # The log holds few and narrow rows, so months are fine enough for it at any size.
-    entry = latest.select(*FACT_KEY, "version").schema
-    warehouse.create(APPLIED_VERSIONS, entry, dated_by="date_id", grain="month")
-    days = () if warehouse.is_blank(APPLIED_VERSIONS) else distinct_days(versions, "date_id")
-    entries = warehouse.read_days(APPLIED_VERSIONS, days)
-    log = entries.groupBy(*FACT_KEY).agg(F.max("version").alias("logged"))
-
+    latest = latest_per_key(session_rows(updates), FACT_KEY, VERSION_ORDER)
+    latest = latest.withColumns({"version": F.struct(*VERSION_ORDER), "month": month_of("date_id")})
     with Scratch(warehouse.spark) as scratch:
-        accepted = scratch.keep(
-            latest.join(log, FACT_KEY, "left").where(
-                F.col("logged").isNull() | (F.col("version") >= F.col("logged"))
-            )
-        )
-        unlogged = accepted.where(~F.col("version").eqNullSafe(F.col("logged")))
-        warehouse.append(APPLIED_VERSIONS, unlogged)
-
-        def merge(name: str) -> None:
-            facts = FACTS[name].build(accepted)
-            swap_rows(warehouse, name, "date_id", accepted.select(*FACT_KEY), facts)
-
+        merge = partial(_merge_fact, warehouse, latest=scratch.keep(latest), scratch=scratch)
         concurrently(warehouse.spark, *(partial(merge, name) for name in names))
 
 
+def current_sessions(exported: DataFrame, updates: DataFrame) -> DataFrame:
+    """The raw export with every re-exported row replaced by its latest version."""
+    latest = materialize(latest_per_key(updates, EXPORT_KEY, VERSION_ORDER).drop(*VERSION_ORDER))
+    return exported.join(latest, EXPORT_KEY, "left_anti").unionByName(latest)
+
+
 def extend_dimensions(warehouse: Warehouse, updates: DataFrame) -> None:
     """Add to each dimension the descriptions in ``updates`` that it does not hold yet."""
     rows = session_rows(updates)

@@ -5,6 +5,7 @@ build their table from the session export if ``output_dir`` does not hold it yet
 """
 
 from datetime import date
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,34 +13,26 @@ from pyspark.sql import functions as F
 from footfall.operators.counting import row_counts
 from footfall.plans import incremental
 from footfall.plans.refresh import refresh_warehouse, update_warehouse
-from footfall.plans.shard_load import load_shards
-from footfall.session import default_settings
-from footfall.sources.inputs import CLOSING_DATE, read_input, warehouse_for
+from footfall.plans.shard_load import add_loaded_sessions, load_shards
+from footfall.session import concurrently
+from footfall.sources.inputs import CLOSING_DATE, read_input
 from footfall.sources.warehouse import Warehouse
+from footfall.star import audit
 from footfall.star.schema import DIMENSIONS, TABLES, DerivedStar, store_missing, store_star
 
 
 def _upserted(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    # Daily partitions cost per folder, not per byte: keep even small writes spread over the cores,
-    # and list folders in as many tasks as there are cores, not in one task each.
-    many_folders = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-    }
-    with default_settings(spark, many_folders):
-        warehouse = Warehouse(spark, output_dir, "day")
-        store_missing(DerivedStar.of_folder(spark, data_dir), warehouse, [name])
-        incremental.merge_facts(warehouse, read_input(spark, data_dir, "session_updates"), [name])
-        return warehouse.read(name)
+    warehouse = Warehouse(spark, output_dir)
+    store_missing(DerivedStar.of_folder(spark, data_dir), warehouse, [name])
+    incremental.merge_facts(warehouse, read_input(spark, data_dir, "session_updates"), [name])
+    return warehouse.read(name)
 
 
 def star_schema_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Create or replace all eight star tables and count their rows."""
-    warehouse = warehouse_for(spark, data_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
     store_star(DerivedStar.of_folder(spark, data_dir), warehouse)
     return row_counts(warehouse.register_views(TABLES), "table_name")
 
@@ -51,7 +44,7 @@ def warehouse_refresh(
     as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
     """Store the catalogue snapshots, the star schema and the five reports, and count their rows."""
-    return refresh_warehouse(data_dir, warehouse_for(spark, data_dir, output_dir), as_of)
+    return refresh_warehouse(data_dir, Warehouse(spark, output_dir), as_of)
 
 
 def warehouse_update(
@@ -61,7 +54,7 @@ def warehouse_update(
     as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
     """Merge re-exported sessions into the whole star, store fresh reports and count the star."""
-    warehouse = warehouse_for(spark, data_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
     store_missing(DerivedStar.of_folder(spark, data_dir), warehouse, TABLES)
     update_warehouse(read_input(spark, data_dir, "session_updates"), warehouse, as_of)
     return row_counts({name: warehouse.read(name) for name in TABLES}, "table_name")
@@ -72,7 +65,34 @@ def session_shard_load(
 ) -> DataFrame:
     """Load landed session lines by date, quarantine the bad ones and give each line's status."""
     lines = read_input(spark, data_dir, "session_lines")
-    return load_shards(lines, Warehouse(spark, output_dir, "day"))
+    return load_shards(lines, Warehouse(spark, output_dir))
+
+
+def shard_warehouse_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry landed session lines into the stored star, and show what they add to the export."""
+    exported, warehouse = DerivedStar.of_folder(spark, data_dir), Warehouse(spark, output_dir)
+    concurrently(
+        spark,
+        lambda: store_missing(exported, warehouse, TABLES),
+        lambda: load_shards(read_input(spark, data_dir, "session_lines"), warehouse),
+    )
+    add_loaded_sessions(warehouse)
+    return audit.table_growth(exported, warehouse)
+
+
+def star_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the star by name, load the corrected sessions, and list what a new session reads."""
+    warehouse = Warehouse(spark, output_dir)
+    database = database or f"star_{crc32(warehouse.root.address().encode()):08x}"
+    warehouse.export_views(database)
+    store_missing(DerivedStar.of_folder(spark, data_dir), warehouse, TABLES)
+    inputs = (read_input(spark, data_dir, name) for name in ("web_sessions", "session_updates"))
+    store_star(DerivedStar.of_sessions(incremental.current_sessions(*inputs)), warehouse)
+    return audit.published_columns(spark.newSession(), database)
 
 
 def fact_sessions_upsert(
@@ -118,7 +138,7 @@ def monthly_traffic_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the monthly traffic summary up to date with re-exported sessions."""
-    warehouse = warehouse_for(spark, data_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
     store_missing(DerivedStar.of_folder(spark, data_dir), warehouse, ["fact_sessions"])
     if not warehouse.exists(incremental.MONTHLY_TRAFFIC):
         incremental.store_monthly_traffic(warehouse)

@@ -1,5 +1,7 @@
 """Loading landed JSON session shards: good lines into a table, bad ones into quarantine."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,11 +15,13 @@ from footfall.functions.json_values import (
     typed_field,
 )
 from footfall.functions.text import joined_key
+from footfall.operators.flatten import session_rows
 from footfall.operators.merging import insert_missing, missing_from
 from footfall.session import concurrently, default_settings
 from footfall.sources.schemas import SESSION
 from footfall.sources.scratch import Scratch
 from footfall.sources.warehouse import Warehouse, distinct_days
+from footfall.star.schema import DIMENSIONS, FACTS, TABLES
 
 LOADED_SESSIONS = "loaded_sessions"
 QUARANTINE = "session_line_quarantine"
@@ -75,10 +79,12 @@ def _with_status(parsed: DataFrame) -> DataFrame:
     return marked.withColumn("status", F.coalesce("reason", "status", F.lit("repeated")))
 
 
-def _store_sessions(warehouse: Warehouse, sessions: DataFrame) -> None:
+def _store_sessions(warehouse: Warehouse, sessions: DataFrame, scratch: Scratch) -> None:
+    sessions = sessions.withColumn("load_number", F.lit(warehouse.version(LOADED_SESSIONS) + 1))
     if not warehouse.exists(LOADED_SESSIONS):
         warehouse.replace(LOADED_SESSIONS, sessions, dated_by="date_id")
         return
+    sessions = scratch.keep(sessions)
     stored = warehouse.read_days(LOADED_SESSIONS, distinct_days(sessions, "date_id"))
     warehouse.append(LOADED_SESSIONS, missing_from(sessions, stored, _KEY))
 
@@ -101,8 +107,31 @@ def load_shards(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         )
         concurrently(
             spark,
-            lambda: _store_sessions(warehouse, sessions),
+            lambda: _store_sessions(warehouse, sessions, scratch),
             lambda: insert_missing(warehouse, QUARANTINE, rejected, ["file_name", "line_id"]),
             lambda: warehouse.replace(LINE_STATUS, statuses),
         )
     return warehouse.read(LINE_STATUS)
+
+
+def add_loaded_sessions(warehouse: Warehouse) -> None:
+    """Carry into each stored star table the loaded sessions that it does not hold yet.
+
+    A table notes, in the same step as it takes rows, up to which load it has come. A rerun or a
+    restart so adds nothing twice, and a rebuilt table takes all loads again. Facts are appended, so
+    no stored file is written again.
+    """
+    spark, latest = warehouse.spark, warehouse.version(LOADED_SESSIONS)
+    loaded = warehouse.read(LOADED_SESSIONS).where(F.col("load_number") <= latest)
+
+    def add(name: str) -> None:
+        fresh = loaded.where(F.col("load_number") > warehouse.mark(name, "shard_loads"))
+        rows = TABLES[name].build(session_rows(fresh))
+        with Scratch(spark) as scratch:
+            if name in DIMENSIONS:
+                rows = missing_from(scratch.keep(rows), warehouse.read(name), rows.columns)
+            warehouse.append(name, rows, shard_loads=latest)
+
+    # Dimensions come first, so a reader never finds a fact without its dimension rows.
+    for names in (DIMENSIONS, FACTS):
+        concurrently(spark, *(partial(add, name) for name in names))

@@ -21,11 +21,9 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self.file_system.getFileStatus(self.hadoop_path).isDirectory()
 
-    def size(self) -> int:
-        """The bytes in this file or under this folder; 0 if there is none."""
-        if not self.exists():
-            return 0
-        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same to every application."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""

@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 from footfall.operators.flatten import PRODUCT_FIELDS, session_rows
 from footfall.sources.files import Location
 from footfall.sources.schemas import INPUT_SCHEMAS, session_schema
-from footfall.sources.warehouse import Warehouse
 
 # The day on which the session export closes. Named queries look back from it unless they are given
 # another date, so that running one twice gives the same answer.
 CLOSING_DATE = date(2025, 5, 20)
 
-# From this size of the session export, a single day fills files of a useful size.
-DAILY_PARTITIONS_FROM_BYTES = 32 * 2**30
-GRAIN_SETTING = "spark.footfall.grain"
-
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input lies; it may be a single Parquet file or a folder of shards."""
@@ -63,15 +58,6 @@ def stream_input(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def warehouse_for(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:
-    """The warehouse under ``root``, with new tables partitioned to suit the size of the export."""
-    grain = spark.conf.get(GRAIN_SETTING, None)
-    if grain is None:
-        size = Location(spark, input_path(data_dir, "web_sessions")).size()
-        grain = "day" if size >= DAILY_PARTITIONS_FROM_BYTES else "month"
-    return Warehouse(spark, root, grain)
-
-
 def input_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     """A digest of an input's file names, sizes and times. No file is opened for it."""
     listing = spark.read.format("binaryFile").load(input_path(data_dir, name))

@@ -25,11 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.dates import on_days
+from footfall.session import default_settings
 from footfall.sources.files import Location
 from footfall.sources.scratch import Scratch
+from footfall.sources.views import point_view
 
-GRAINS = ("month", "day")
 MAX_FILES_PER_TASK_OR_DAY = 4
+# The mark that holds the version at which a table was last replaced as a whole.
+BUILD = "build"
+
+_DATABASES = "_databases"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Daily partitions cost per folder and not only per byte, so even small writes use all cores.
+_DATED_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 log = logging.getLogger(__name__)
 
@@ -40,22 +48,14 @@ class Manifest:
 
     schema: dict
     dated_by: str | None
-    grain: str
     version: int = 0
     token: str | None = None
     folders: list[str] = field(default_factory=list)
-
-    def period(self) -> Column:
-        """The first day of the partition that holds a row."""
-        return F.trunc(self.dated_by, "month") if self.grain == "month" else F.col(self.dated_by)
-
-    def period_start(self, day: date) -> date:
-        """The first day of the partition that holds a date."""
-        return day.replace(day=1) if self.grain == "month" else day
+    marks: dict[str, int] = field(default_factory=dict)
 
     def folders_of(self, days: Collection[date]) -> list[str]:
-        periods = {self.period_start(day) for day in days}
-        return [folder for folder in self.folders if _period_of(folder) in periods]
+        wanted = set(days)
+        return [folder for folder in self.folders if _period_of(folder) in wanted]
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> set[date]:
@@ -82,19 +82,18 @@ def _period_of(folder: str) -> date | None:
 class Warehouse:
     """The stored tables under ``root``, or under a scratch folder if no root is given.
 
-    Dated tables are partitioned by ``grain``, which is fixed when a table is created. Months give
-    fewer and larger files; days make corrections rewrite less.
+    Dated tables are partitioned by day, so a correction writes no other date again.
 
     A write may carry a ``token``, such as a stream's batch number. It is skipped if the table's
     last write had the same token, which makes a repeated step harmless.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, grain: str = "month"):
-        if grain not in GRAINS:
-            raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, root) if root else Scratch(spark).folder
-        self.grain = grain
+        # A load may have been stopped between a write and the update of its views.
+        for name in self.tables() if self._databases() else []:
+            self._update_views(name)
 
     def exists(self, name: str) -> bool:
         return self._manifest_file(name, 1).exists()
@@ -122,13 +121,16 @@ class Warehouse:
         """Whether the table's last write carried ``token``."""
         return token is not None and self.exists(name) and self._manifest(name).token == token
 
+    def mark(self, name: str, label: str) -> int:
+        """A number noted with the table since it was last replaced, or else 0."""
+        return self._manifest(name).marks.get(label, 0)
+
     def read(self, name: str, since: date | None = None, through: date | None = None) -> DataFrame:
         """A table's rows within two inclusive dates; other partitions are not even listed."""
         manifest = self._manifest(name)
         folders, wanted = manifest.folders, F.lit(True)
         if since:
-            first = manifest.period_start(since)
-            folders = [folder for folder in folders if _period_of(folder) >= first]
+            folders = [folder for folder in folders if _period_of(folder) >= since]
             wanted &= F.col(manifest.dated_by) >= since
         if through:
             folders = [folder for folder in folders if _period_of(folder) <= through]
@@ -149,24 +151,18 @@ class Warehouse:
         return views
 
     def export_views(self, database: str) -> None:
-        """Point a lasting view in the catalog at each table's current version, for other tools."""
+        """Give every table a lasting view in the catalog, which all later writes keep current."""
+        if not database.isidentifier():
+            raise ValueError(f"{database!r} is no plain database name")
+        if database not in self._databases():
+            (self.root / f"{_DATABASES}/{database}/exported").write_text("")
         for name in self.tables():
-            manifest = self._manifest(name)
-            if manifest.folders:
-                pattern = f"{self.root.path}/{name}/{{{','.join(manifest.folders)}}}"
-                query = f"SELECT * FROM parquet.`{pattern}`"
-            else:
-                row = StructType.fromJson(manifest.schema).simpleString()
-                query = f"SELECT inline(CAST(NULL AS array<{row}>))"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
-
-    def create(
-        self, name: str, schema: StructType, dated_by: str | None = None, grain: str | None = None
-    ) -> None:
+            self._update_views(name)
+
+    def create(self, name: str, schema: StructType, dated_by: str | None = None) -> None:
         """Create an empty table unless one of that name exists."""
         if not self.exists(name):
-            manifest = Manifest(schema.jsonValue(), dated_by, grain or self.grain)
-            self._publish(name, manifest, [], None)
+            self._publish(name, Manifest(schema.jsonValue(), dated_by), [], None)
 
     def replace(
         self,
@@ -174,24 +170,26 @@ class Warehouse:
         rows: DataFrame,
         dated_by: str | None = None,
         token: str | None = None,
-        shuffle: bool | None = None,
+        shuffle: bool = True,
     ) -> None:
         """Create or replace a table, partitioned by the date column ``dated_by`` if it has one.
 
-        Unless ``shuffle`` says otherwise, rows for daily partitions are first brought together by
-        date. Every task could else write a tiny file for each of hundreds of days.
+        Unless ``shuffle`` says otherwise, dated rows are first brought together by date. Every task
+        could else write a tiny file for each of hundreds of days.
         """
         if self.has_applied(name, token):
             return
-        manifest = Manifest(rows.schema.jsonValue(), dated_by, self.grain, self.version(name))
+        version = self.version(name)
+        manifest = Manifest(rows.schema.jsonValue(), dated_by, version, marks={BUILD: version + 1})
         self._publish(name, manifest, self._write(name, manifest, rows, shuffle), token)
 
-    def append(self, name: str, rows: DataFrame, token: str | None = None) -> None:
-        """Add rows to a table."""
+    def append(self, name: str, rows: DataFrame, token: str | None = None, **marks: int) -> None:
+        """Add rows to a table, and in the same step note ``marks`` of how far a load has come."""
         if self.has_applied(name, token):
             return
         manifest = self._manifest(name)
-        self._publish(name, manifest, manifest.folders + self._write(name, manifest, rows), token)
+        folders = manifest.folders + self._write(name, manifest, rows)
+        self._publish(name, replace(manifest, marks=manifest.marks | marks), folders, token)
 
     def replace_days(
         self, name: str, days: Collection[date], rows: DataFrame, token: str | None = None
@@ -203,10 +201,7 @@ class Warehouse:
         if not days or self.has_applied(name, token):
             return
         manifest = self._manifest(name)
-        touched, replaced = set(manifest.folders_of(days)), on_days(manifest.dated_by, days)
-        rows = rows.where(replaced)
-        if manifest.grain != "day":
-            rows = rows.unionByName(self._load(name, manifest, touched).where(~replaced))
+        touched, rows = set(manifest.folders_of(days)), rows.where(on_days(manifest.dated_by, days))
         kept = [folder for folder in manifest.folders if folder not in touched]
         self._publish(name, manifest, kept + self._write(name, manifest, rows), token)
 
@@ -236,25 +231,36 @@ class Warehouse:
             raise LookupError(f"no table {name} in {self.root.path}")
         return Manifest(**json.loads(self._manifest_file(name, version).read_text()))
 
+    def _databases(self) -> list[str]:
+        return (self.root / _DATABASES).names()
+
+    def _update_views(self, name: str) -> None:
+        for database in [] if name.startswith("_") else self._databases():
+            manifest, home = self._manifest(name), self.root / f"{_DATABASES}/{database}"
+            schema = StructType.fromJson(manifest.schema)
+            point_view(home, self.root / name, manifest.version, schema, manifest.folders)
+
     def _load(self, name: str, manifest: Manifest, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        rows = reader.parquet(*(f"{self.root.path}/{name}/{folder}" for folder in folders))
+        # Folders are listed in as many tasks as there are cores, not in one task each.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {_LISTING_TASKS: cores}):
+            rows = reader.parquet(*(f"{self.root.path}/{name}/{folder}" for folder in folders))
         # The limit tells the optimizer that joins and unions with this table can be left out.
         return rows if folders else rows.limit(0)
 
     def _write(
-        self, name: str, manifest: Manifest, rows: DataFrame, shuffle: bool | None = None
+        self, name: str, manifest: Manifest, rows: DataFrame, shuffle: bool = True
     ) -> list[str]:
         load = f"load-{uuid4().hex}"
         rows = rows.select(*StructType.fromJson(manifest.schema).names)
         writer = rows.write
         if manifest.dated_by:
-            rows = rows.withColumn("period", manifest.period())
-            if shuffle or (shuffle is None and manifest.grain == "day"):
-                rows = rows.hint("rebalance", "period")
-            in_order = rows.sortWithinPartitions("period", manifest.dated_by)
-            writer = in_order.write.partitionBy("period")
-        writer.parquet(f"{self.root.path}/{name}/{load}")
+            rows = rows.withColumn("period", F.col(manifest.dated_by))
+            rows = rows.hint("rebalance", "period") if shuffle else rows
+            writer = rows.write.partitionBy("period")
+        with default_settings(self.spark, _DATED_WRITES if manifest.dated_by else {}):
+            writer.parquet(f"{self.root.path}/{name}/{load}")
         return self._folders(name, manifest, load)
 
     def _folders(self, name: str, manifest: Manifest, load: str) -> list[str]:
@@ -268,3 +274,4 @@ class Warehouse:
         draft.write_text(json.dumps(asdict(manifest)))
         draft.publish_as(self._manifest_file(name, manifest.version))
         log.info("published version %d of %s in %s", manifest.version, name, self.root.path)
+        self._update_views(name)

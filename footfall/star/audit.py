@@ -2,12 +2,13 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import month_label
 from footfall.functions.exact import as_doubles, exact_sum, money, or_zero, ratio
 from footfall.operators.flatten import (
+    action_hits,
     has_action,
     hit_field,
     hit_list,
@@ -16,7 +17,7 @@ from footfall.operators.flatten import (
 )
 from footfall.sources.schemas import PAGE_HIT, PURCHASE
 from footfall.star.facts import fact_orders
-from footfall.star.schema import TABLES, Star
+from footfall.star.schema import FACTS, TABLES, Star
 
 
 def key_audit(star: Star) -> DataFrame:
@@ -39,6 +40,52 @@ def key_audit(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
+def table_growth(before: Star, after: Star) -> DataFrame:
+    """The rows that each dimension and each date of a fact gained, with users and revenue."""
+
+    def growth(name: str) -> DataFrame:
+        table, count = after.read(name), F.count("*")
+        users, revenue = F.lit(None), F.lit(None)
+        if "user_id" in table.columns:
+            users = F.count_distinct("user_id")
+        if "transaction_revenue" in table.columns:
+            revenue = exact_sum("transaction_revenue")
+        label, by = F.lit(name).alias("table_name"), ["date_id"] if name in FACTS else []
+        now = table.groupBy(*by).agg(
+            count.alias("rows_after"),
+            users.cast("long").alias("users"),
+            revenue.cast("double").alias("revenue"),
+            label,
+        )
+        earlier = before.read(name).groupBy(*by).agg(count.alias("rows_before"), label)
+        return now.unionByName(earlier, allowMissingColumns=True)
+
+    counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(growth, TABLES))
+    rows_before, rows_after = or_zero(F.max("rows_before")), or_zero(F.max("rows_after"))
+    return counts.groupBy("table_name", "date_id").agg(
+        rows_before.alias("rows_before"),
+        (rows_after - rows_before).alias("rows_added"),
+        rows_after.alias("rows_after"),
+        F.max("users").alias("users"),
+        F.max("revenue").alias("revenue"),
+    )
+
+
+def published_columns(spark: SparkSession, database: str) -> DataFrame:
+    """Every column of the star tables as found by name, with its type and its count of nulls."""
+
+    def profile(name: str) -> DataFrame:
+        table = spark.table(f"`{database}`.{name}")
+        columns = ", ".join(
+            f"struct('{name}' AS table_name, '{column}' AS column_name, '{kind}' AS data_type,"
+            f" count(*) AS row_count, count(*) - count(`{column}`) AS null_count)"
+            for column, kind in table.dtypes
+        )
+        return table.selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
+
+    return reduce(DataFrame.unionByName, map(profile, TABLES))
+
+
 def _order_totals() -> Column:
     """The number of transaction ids in the row's purchase hits, and their greatest amounts' sum."""
     hits = F.filter(
@@ -102,13 +149,17 @@ def totals_reconciliation(rows: DataFrame) -> DataFrame:
 def revenue_reconciliation(rows: DataFrame) -> DataFrame:
     """Each month's revenue by the four ways in which the star can count it.
 
-    ``order_revenue`` counts each order once. ``session_revenue`` and ``product_revenue`` sum the
-    session totals and the purchase lines, repeated rows included. ``reported_revenue`` repeats an
-    order's total on each of its lines, as the customer and engagement reports do, and
-    ``overstatement`` is how many times the order revenue that makes.
+    ``order_revenue`` counts each order once; a purchase hit without a transaction id is an order of
+    its own. ``session_revenue`` and ``product_revenue`` sum the session totals and the purchase
+    lines, repeated rows included. ``reported_revenue`` repeats an order's total on each of its
+    lines, as the customer and engagement reports do, and ``overstatement`` is how many times the
+    order revenue that makes.
     """
+    hits = action_hits(rows, [PURCHASE], "transaction_id", "order_micros")
+    unnamed = without_copies(hits.where(F.col("transaction_id").isNull()), "order_micros")
     tables = [
         fact_orders(rows).selectExpr("date_id", "revenue AS order_revenue"),
+        unnamed.select("date_id", money("order_micros").alias("order_revenue")),
         rows.selectExpr("date_id", "revenue AS session_revenue"),
         purchase_lines(rows, "order_micros").select(
             "date_id",

@@ -5,13 +5,14 @@ Tables are stored under ``output_dir``, or in scratch space if none is given, an
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.inputs import read_session_rows, warehouse_for
+from footfall.sources.inputs import read_session_rows
+from footfall.sources.warehouse import Warehouse
 from footfall.star import audit, dimensions, facts
 from footfall.star.schema import TABLES, DerivedStar, store_missing, store_star
 
 
 def _stored(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    warehouse = warehouse_for(spark, data_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
     return store_star(DerivedStar.of_folder(spark, data_dir), warehouse, [name]).read(name)
 
 
@@ -62,7 +63,7 @@ def fact_transactions(
 def fact_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the order-level facts, in which each order's revenue counts once."""
     rows = read_session_rows(spark, data_dir, "quantity")
-    warehouse = warehouse_for(spark, data_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
     warehouse.replace("fact_orders", facts.fact_orders(rows), dated_by="date_id")
     return warehouse.read("fact_orders")
 
@@ -72,7 +73,7 @@ def dim_user_history(
 ) -> DataFrame:
     """Store the versioned user dimension with its validity ranges."""
     rows = read_session_rows(spark, data_dir)
-    warehouse = warehouse_for(spark, data_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
     warehouse.replace("dim_user_history", dimensions.dim_user_history(rows))
     return warehouse.read("dim_user_history")
 
@@ -81,7 +82,7 @@ def star_key_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Count the null and repeated keys of each star table, as stored if a warehouse is given."""
     star = DerivedStar.of_folder(spark, data_dir)
     if output_dir:
-        star = store_missing(star, warehouse_for(spark, data_dir, output_dir), TABLES)
+        star = store_missing(star, Warehouse(spark, output_dir), TABLES)
     return audit.key_audit(star)
 
 

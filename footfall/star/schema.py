@@ -94,19 +94,19 @@ def store_star(
 ) -> Warehouse:
     """Create or replace star tables, side by side.
 
-    Facts are written straight from the scan, unless they go into daily partitions and the export
-    is not sharded by date. ``facts_since`` leaves out older facts; dimensions always describe the
-    whole export.
+    Facts are written straight from the scan if the export is sharded by date. ``facts_since``
+    leaves out older facts; dimensions always describe the whole export.
     """
     names = [name for name in names if not warehouse.has_applied(name, token)]
-    daily = warehouse.grain == "day" and any(name in FACTS for name in names)
-    shuffle = daily and not is_clustered(source.read("fact_sessions", facts_since), "date_id")
+    has_facts = any(name in FACTS for name in names)
+    shuffle = has_facts and not is_clustered(source.read("fact_sessions", facts_since), "date_id")
 
     def write(name: str) -> Callable[[], None]:
         rows = source.read(name, facts_since if name in FACTS else None)
         return partial(warehouse.replace, name, rows, TABLES[name].dated_by, token, shuffle)
 
-    concurrently(warehouse.spark, *map(write, names))
+    # The facts take longest, so they start first.
+    concurrently(warehouse.spark, *map(write, sorted(names, key=DIMENSIONS.__contains__)))
     return warehouse
 
 

@@ -1,7 +1,13 @@
--- uses: session_rows, purchase_lines, fact_orders
+-- uses: session_rows, hit_rows, purchase_lines, fact_orders
 WITH of_orders AS (
     SELECT strftime(date_id, '%Y-%m') AS year_month, sum(revenue::DECIMAL(38, 6)) AS ordered
-    FROM fact_orders
+    FROM (
+        SELECT date_id, revenue FROM fact_orders
+        UNION ALL
+        SELECT date_id, hit.transaction.transactionRevenue / 1e6
+        FROM hit_rows
+        WHERE action_type = '6' AND hit.transaction.transactionId IS NULL AND copy_number = 1
+    )
     GROUP BY ALL
 ), of_sessions AS (
     SELECT year_month, sum(totals.transactionRevenue) AS stated FROM session_rows GROUP BY ALL

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.dates import month_label
 from footfall.functions.exact import as_doubles
-from footfall.sources.inputs import stream_input, warehouse_for
+from footfall.sources.inputs import stream_input
+from footfall.sources.warehouse import Warehouse
 from footfall.streaming import carts, conversions, pageviews, responses, retention, sales, visits
 
 
@@ -23,7 +24,7 @@ def _run(
     every: str | None,
     product_fields: list[str] | None = None,
 ) -> DataFrame:
-    warehouse = warehouse_for(spark, data_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
     arrivals = stream_input(spark, data_dir, job.INPUT, product_fields)
     job.start(arrivals, warehouse, every).awaitTermination()
     return warehouse.read(job.TABLE)
@@ -47,7 +48,9 @@ def stream_channel_conversions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily conversions per traffic source current as exports correct each other."""
-    return _run(conversions, spark, data_dir, output_dir, every)
+    return as_doubles(_run(conversions, spark, data_dir, output_dir, every)).select(
+        *conversions.GROUP, "sessions", "converting_sessions", "conversion_rate", "revenue"
+    )
 
 
 def stream_monthly_retention(

@@ -12,7 +12,7 @@ class _StoppingWarehouse(Warehouse):
     """Publishes a set number of writes; later ones leave their files behind and fail."""
 
     def __init__(self, like: Warehouse, writes: int):
-        super().__init__(like.spark, like.root.path, like.grain)
+        super().__init__(like.spark, like.root.path)
         self.allowance = Semaphore(writes)
 
     def _publish(self, *arguments) -> None:

@@ -4,19 +4,19 @@ import json
 from datetime import date
 from functools import partial
 
-from footfall.plans import incremental, shard_load
+import pytest
+
+from footfall.plans import incremental, queries, shard_load
 from footfall.plans.refresh import REPORTS, refresh_warehouse, update_warehouse
 from footfall.sources.inputs import CLOSING_DATE, input_fingerprint, read_input
-from footfall.sources.warehouse import Warehouse
 from footfall.star.schema import DIMENSIONS, FACTS, TABLES, DerivedStar, store_star
 from tests import odd_data
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_frame
 from tests.interrupting import stop_after
 from tests.samples import frame, page, purchase, session, star, update, values, write_input
 
 
-def test_a_correction_replaces_whole_rows_and_touches_no_other_date(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), "day")
+def test_a_correction_replaces_whole_rows_and_touches_no_other_date(spark, warehouse):
     old = session("1", 1, "2025-05-01", purchase("A", "B"), pageviews=3)
     next_day = session("1", 1, "2025-05-02", purchase("C"), pageviews=4)
     store_star(star(spark, [old, old, next_day, next_day]), warehouse, FACTS)
@@ -33,6 +33,84 @@ def test_a_correction_replaces_whole_rows_and_touches_no_other_date(spark, tmp_p
     assert untouched and untouched < set(sessions.inputFiles())
 
 
+@pytest.mark.parametrize("name", FACTS)
+def test_an_upsert_after_a_build_keeps_the_files_of_other_dates(spark, warehouse, tmp_path, name):
+    days = [date(2025, 5, day) for day in (1, 2, 3)]
+    rows = [session("1", 1, str(day), page("/"), purchase("A")) for day in days]
+    write_input(tmp_path, "web_sessions", rows)
+    write_input(tmp_path, "session_updates", [update(1, "2025-06-01", rows[1])])
+    queries.star_schema_build(spark, str(tmp_path), warehouse.root.path)
+    before = [warehouse.read_days(name, [day]).inputFiles() for day in days]
+    getattr(queries, f"{name}_upsert")(spark, str(tmp_path), warehouse.root.path)
+    after = [warehouse.read_days(name, [day]).inputFiles() for day in days]
+    assert [old == new for old, new in zip(before, after)] == [True, False, True]
+
+
+def test_each_table_and_each_build_tracks_its_own_versions(spark, warehouse):
+    def row(number):
+        return session("1", 1, "2025-05-01", purchase(f"v{number}"), pageviews=number)
+
+    def merge(number, name):
+        version = update(number, f"2025-06-0{number}", row(number))
+        incremental.merge_facts(warehouse, frame(spark, [version], "session_updates"), [name])
+        return warehouse.read(name)
+
+    store_star(star(spark, [row(0)]), warehouse, FACTS)
+    assert values(merge(2, "fact_sessions"), "pageviews") == [2]
+    assert values(merge(1, "fact_transactions"), "product_id") == ["v1"]
+    store_star(star(spark, [row(0)]), warehouse, ["fact_sessions"])
+    assert values(merge(1, "fact_sessions"), "pageviews") == [1]
+
+
+def test_landed_lines_reach_the_star_once(spark, warehouse, tmp_path):
+    exported = [session("1", 1, "2025-05-01", page("/old"), revenue_micros=1_500_000)]
+    landed = [exported[0], session("2", 1, "2025-05-28", page("/new"), purchase("A"), country="Mu")]
+    texts = [*map(json.dumps, landed), "not JSON", json.dumps(landed[1])]
+    lines = [{"line_id": n, "file_name": "a", "line": line} for n, line in enumerate(texts)]
+    load = partial(queries.shard_warehouse_load, spark, str(tmp_path), warehouse.root.path)
+    write_input(tmp_path, "web_sessions", exported)
+    write_input(tmp_path, "session_lines", lines[:1])
+    load()
+    first_files = set(warehouse.read("fact_sessions").inputFiles())
+
+    write_input(tmp_path, "session_lines", lines[1:])
+    shard_load.load_shards(frame(spark, lines[1:], "session_lines"), warehouse)
+    assert stop_after(6, warehouse, shard_load.add_loaded_sessions)
+    growth = load().where("table_name IN ('fact_sessions', 'dim_user')")
+
+    assert_same_rows(
+        growth.collect(),
+        [
+            ("fact_sessions", date(2025, 5, 1), 1, 1, 2, 1, 3.0),
+            ("fact_sessions", date(2025, 5, 28), 0, 1, 1, 1, None),
+            ("dim_user", None, 1, 1, 2, 2, None),
+        ],
+    )
+    assert first_files < set(warehouse.read("fact_sessions").inputFiles())
+    full = star(spark, exported + landed)
+    for name in TABLES:
+        assert_same_rows(warehouse.read(name).collect(), full.read(name).collect())
+
+
+def test_published_names_show_the_corrected_star(spark, warehouse, odd_dir):
+    columns = queries.star_publish(spark, odd_dir, warehouse.root.path, "shop").collect()
+    assert {row.table_name for row in columns} == set(TABLES)
+    for name in FACTS:
+        table = spark.newSession().table(f"shop.{name}")
+        assert_matches_sql(table, f"{name}_upsert", odd_dir)
+        rows = sql_frame(odd_dir, f"{name}_upsert")
+        assert [row[1:] for row in columns if row.table_name == name] == [
+            (column, kind, len(rows), rows[column].isna().sum()) for column, kind in table.dtypes
+        ]
+
+
+def test_an_empty_export_is_published_and_loaded(spark, empty_dir):
+    assert set(
+        values(queries.star_publish(spark, empty_dir), "row_count", "null_count")
+    ) == {(0, 0)}
+    assert values(queries.shard_warehouse_load(spark, empty_dir), "rows_after") == [0] * 5
+
+
 def test_updates_merge_in_any_batches_and_after_a_stop(spark, warehouse, odd_dir):
     store_star(DerivedStar.of_folder(spark, odd_dir), warehouse, FACTS)
     incremental.store_monthly_traffic(warehouse)

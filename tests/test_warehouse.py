@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,11 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from footfall.sources import inputs
+from footfall.session import default_settings
 from footfall.sources.scratch import Scratch, materialize, shared_folder
-from footfall.sources.warehouse import GRAINS, Warehouse, is_clustered
+from footfall.sources.warehouse import Warehouse, is_clustered
 from tests.interrupting import stop_after
-from tests.samples import session_with, table, values
+from tests.samples import table, values
 
 MAY_1, MAY_2, JUNE_1 = date(2025, 5, 1), date(2025, 5, 2), date(2025, 6, 1)
 
@@ -63,9 +64,7 @@ def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, war
     assert numbers(warehouse.read("t")) == [1]
 
 
-@pytest.mark.parametrize("grain", GRAINS)
-def test_replacing_days_leaves_other_partitions_alone(spark, tmp_path, grain):
-    warehouse = Warehouse(spark, str(tmp_path), grain)
+def test_replacing_days_leaves_other_partitions_alone(spark, warehouse):
     warehouse.replace("t", days(spark, (MAY_1, 1), (MAY_2, 2), (JUNE_1, 3)), dated_by="day")
     june_files = warehouse.read("t", since=JUNE_1).inputFiles()
 
@@ -102,6 +101,18 @@ def test_other_sessions_read_exported_views_by_name(spark, warehouse):
         assert numbers(other.table(name)) == expected
 
 
+def test_exported_views_follow_later_loads_even_after_a_stop(spark, warehouse, monkeypatch):
+    warehouse.export_views("followed")
+    later_job = Warehouse(spark.newSession(), warehouse.root.path)
+    later_job.replace("t", days(spark, (MAY_1, 1)), dated_by="day")
+    assert numbers(spark.newSession().table("followed.t")) == [1]
+
+    monkeypatch.setattr(later_job, "_update_views", lambda name: None)
+    later_job.append("t", days(spark, (MAY_2, 2)))
+    Warehouse(spark, warehouse.root.path)
+    assert numbers(spark.newSession().table("followed.t")) == [1, 2]
+
+
 def test_rows_are_clustered_if_enough_tasks_each_get_few_dates(spark):
     many = max(spark.sparkContext.defaultParallelism, 10)
 
@@ -114,19 +125,18 @@ def test_rows_are_clustered_if_enough_tasks_each_get_few_dates(spark):
     assert not clustered("id div 100", 1)
 
 
-def test_unknown_tables_and_grains_are_errors(spark, warehouse):
+def test_an_unknown_table_is_an_error(warehouse):
     with pytest.raises(LookupError):
         warehouse.read("missing")
-    with pytest.raises(ValueError):
-        Warehouse(spark, warehouse.root.path, "week")
 
 
-def test_the_grain_follows_the_size_of_the_export_unless_it_is_set(spark, odd_dir, monkeypatch):
-    assert inputs.warehouse_for(spark, odd_dir, None).grain == "month"
-    monkeypatch.setattr(inputs, "DAILY_PARTITIONS_FROM_BYTES", 1000)
-    assert inputs.warehouse_for(spark, odd_dir, None).grain == "day"
-    monthly = session_with(spark, {inputs.GRAIN_SETTING: "month"})
-    assert inputs.warehouse_for(monthly, odd_dir, None).grain == "month"
+def test_default_settings_last_until_the_last_block_ends(spark):
+    first, second = (default_settings(spark, {"spark.footfall.example": "on"}) for _ in range(2))
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get("spark.footfall.example") == "on"
+    assert spark.conf.get("spark.footfall.example", None) is None
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
