@@ -60,8 +60,8 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 
 def accepted_lines(judged: DataFrame) -> DataFrame:
-    """One row per element of the accepted responses, with its run."""
-    return judged.select("run_at", F.explode("lines").alias("line"))
+    """One row per element of the accepted responses, with its run and its response."""
+    return judged.selectExpr("run_at", "fetch_id AS source_id", "explode(lines) AS line")
 
 
 def rejections(judged: DataFrame) -> DataFrame:
@@ -70,10 +70,10 @@ def rejections(judged: DataFrame) -> DataFrame:
 
 
 def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> None:
-    """Store a snapshot for each run that has none yet, and record the rejected responses.
+    """Add the accepted responses to their run's snapshot and record the rejected, each only once.
 
-    Pass whole runs: a stored snapshot is final. A run without a single accepted element leaves no
-    snapshot, so an outage cannot be mistaken for an empty catalogue.
+    A run without a single accepted element leaves no snapshot, so an outage cannot be mistaken for
+    an empty catalogue.
     """
     spark = warehouse.spark
     with default_settings(spark, REPEATED_KEYS_ALLOWED), Scratch(spark) as scratch:

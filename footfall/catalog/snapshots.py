@@ -1,7 +1,7 @@
 """Catalogue snapshots as newline-delimited JSON.
 
-A snapshot is a folder of part files named after its run, such as
-``products/products_2025-05-20_02-08-25.json``, so many tasks can write and read one together.
+A snapshot is a folder named after its run, such as ``products/products_2025-05-20_02-08-25.json``.
+Each load adds a batch of part files to it, so many tasks can write and read one together.
 """
 
 import logging
@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.json_values import typed_field
+from footfall.operators.merging import missing_from
+from footfall.session import concurrently
 from footfall.sources.files import Location
 from footfall.sources.schemas import CATALOG_PRODUCT
 from footfall.sources.scratch import Scratch
 
 SNAPSHOT_FOLDER = "products"
+# Where a batch records what it was made from. Readers skip names with a leading underscore.
+SOURCES = "_sources/ids"
 
 # The product's fields, and the flat name of each.
 PRODUCT_COLUMNS = {
@@ -44,32 +48,55 @@ def _folder_name(run_at: Column) -> Column:
     return F.concat(F.lit("products_"), F.substring_index(stamp, ".", 1), F.lit(".json"))
 
 
-def write_snapshots(lines: DataFrame, root: Location, part: str | None = None) -> None:
-    """Store rows of ``run_at`` and ``line`` as one snapshot per run.
+def _batches(root: Location, name: str) -> list[Location]:
+    snapshot = root / f"{SNAPSHOT_FOLDER}/{name}"
+    return [snapshot / batch for batch in snapshot.names()]
 
-    All runs are written in one pass to a staging folder, and each is then renamed into place, so a
-    snapshot appears whole or not at all. One that is already there is kept as it is. With ``part``
-    the lines become a sub-folder of that name, which lets a stream add to a snapshot.
+
+def _unstored(lines: DataFrame, root: Location, scratch: Scratch) -> DataFrame:
+    """The lines whose source is in no batch of their snapshot yet."""
+    if not (root / SNAPSHOT_FOLDER).names():
+        return lines
+    names = [row["name"] for row in lines.select("name").distinct().collect()]
+    records = [(batch / SOURCES).path for name in names for batch in _batches(root, name)]
+    stored = root.spark.read.schema("snapshot string, source_id long").parquet(*records)
+    key = ["name", "source_id"]
+    return scratch.keep(missing_from(lines, stored.toDF(*key), key))
+
+
+def write_snapshots(lines: DataFrame, root: Location) -> None:
+    """Store rows of ``run_at``, ``source_id`` and ``line`` in their run's snapshot, exactly once.
+
+    Pass all lines of a source, such as a fetched page, together. Sources that a snapshot lacks are
+    staged as a new batch, along with their ids, and one rename makes both visible. Late pages are
+    thus added, and a rerun, a restart or another job that brings the same pages adds nothing. Of
+    two jobs that extend one snapshot at the same moment, the slower one fails.
     """
+    named = lines.select(_folder_name(F.col("run_at")).alias("name"), "source_id", "line")
+    counts = {name: len(_batches(root, name)) for name in (root / SNAPSHOT_FOLDER).names()}
     with Scratch(root.spark, parent=f"{root.path}/_staging") as scratch:
-        staged = scratch.folder / "snapshots"
-        named = lines.select(_folder_name(F.col("run_at")).alias("name"), "line")
-        named.write.partitionBy("name").text(staged.path)
+        fresh = _unstored(named, root, scratch)
+        sources = fresh.select("name", F.col("name").alias("snapshot"), "source_id").distinct()
+        staged, records = scratch.folder / "lines", scratch.folder / "sources"
+        concurrently(
+            root.spark,
+            lambda: fresh.drop("source_id").write.partitionBy("name").text(staged.path),
+            lambda: sources.write.partitionBy("name").parquet(records.path),
+        )
         for partition in staged.names():
-            snapshot = root / f"{SNAPSHOT_FOLDER}/{partition.removeprefix('name=')}"
-            target = snapshot / part if part else snapshot
-            if not target.exists():
-                (staged / partition).publish_as(target)
-                log.info("published %s", target.path)
-            elif target.size() != (staged / partition).size():
-                log.warning("kept %s, although the input now has other lines for it", target.path)
+            name = partition.removeprefix("name=")
+            target = root / f"{SNAPSHOT_FOLDER}/{name}/batch-{counts.get(name, 0):05d}"
+            (records / partition).publish_as(staged / f"{partition}/{SOURCES}")
+            (staged / partition).publish_as(target)
+            log.info("published %s", target.path)
 
 
 def export_products(products: DataFrame, root: Location) -> None:
     """Store typed product rows as one snapshot per ``snapshot_at``, with nulls written out."""
     product = F.struct(*StructType.fromDDL(CATALOG_PRODUCT).names)
     line = F.to_json(product, {"ignoreNullFields": "false"})
-    write_snapshots(products.select(F.col("snapshot_at").alias("run_at"), line.alias("line")), root)
+    lines = products.select("snapshot_at", "line_id", line).toDF("run_at", "source_id", "line")
+    write_snapshots(lines, root)
 
 
 def _load(reader: DataFrameReader, root: Location) -> DataFrame:

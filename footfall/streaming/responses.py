@@ -25,7 +25,7 @@ def _tally_marks(judged: DataFrame) -> DataFrame:
 def start(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Send each response to its run's snapshot or to quarantine, and tally it by outcome.
 
-    A batch's lines form their own part of the snapshot, which a replay finds already in place.
+    A snapshot knows which responses it holds, so neither a replay nor the batch job doubles them.
     """
     judged = judge_responses(responses)
     warehouse.create(QUARANTINE, rejections(judged).schema)
@@ -38,7 +38,7 @@ def start(responses: DataFrame, warehouse: Warehouse, every: str | None = None)
         )
         concurrently(
             warehouse.spark,
-            lambda: write_snapshots(accepted_lines(batch.rows), warehouse.root, batch.token),
+            lambda: write_snapshots(accepted_lines(batch.rows), warehouse.root),
             lambda: warehouse.append(QUARANTINE, rejections(batch.rows), batch.token),
             lambda: warehouse.replace(TABLE, tally, token=batch.token),
         )

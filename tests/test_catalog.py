@@ -2,14 +2,20 @@
 
 import json
 from datetime import datetime
+from itertools import permutations
 from pathlib import Path
 
+import pytest
+
 from footfall.catalog import history, ingest, snapshots
+from footfall.catalog.queries import catalog_ingest
+from footfall.sources.files import Location
 from footfall.sources.inputs import read_input
+from footfall.streaming.queries import stream_catalog_ingest
 from tests import odd_data
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.interrupting import stop_after
-from tests.samples import frame, values
+from tests.samples import frame, table, values
 
 MONDAY, TUESDAY, FRIDAY = (datetime(2025, 5, day, 2, 8, 25) for day in (19, 20, 23))
 
@@ -24,7 +30,7 @@ def stored_lines(warehouse):
     return {
         folder.name: [
             json.loads(line)
-            for part in sorted(folder.glob("part-*"))
+            for part in sorted(folder.glob("*/part-*"))
             for line in part.read_bytes().splitlines()
         ]
         for folder in Path(warehouse.root.path, snapshots.SNAPSHOT_FOLDER).iterdir()
@@ -58,16 +64,36 @@ def test_reruns_keep_earlier_snapshots_and_report_each_rejection_once(spark, war
     assert values(rejected, "fetch_id", "outcome") == list(zip([2, 3, 5, 6, 7], reasons))
 
 
-def test_responses_that_come_after_their_snapshot_are_warned_of(spark, warehouse, caplog):
-    run = [(1, MONDAY, 200, "[1]"), (2, MONDAY, 200, "[2]")]
-    for rows, warned in ((run[:1], False), (run[:1], False), (run, True)):
+def test_a_late_page_joins_its_snapshot_once(spark, warehouse):
+    run = [(1, MONDAY, 200, "[1]"), (2, MONDAY, 200, "[2]"), (3, MONDAY, 200, "[1]")]
+    for rows in (run[:1], run[:1], run, run[1:]):
         ingest.ingest_responses(responses(spark, *rows), warehouse)
-        assert ("other lines" in caplog.text) == warned
+    assert [sorted(lines) for lines in stored_lines(warehouse).values()] == [[1, 1, 2]]
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_a_stop_between_any_two_writes_changes_nothing(spark, warehouse, monkeypatch, renames):
+    rows = [(MONDAY, 1, "1"), (MONDAY, 1, "1"), (TUESDAY, 2, "2")]
+    lines = table(spark, "run_at timestamp_ntz, source_id long, line string", rows)
+    allowed = iter([Location.publish_as] * renames)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Location, "publish_as", lambda *paths: next(allowed)(*paths))
+        snapshots.write_snapshots(lines, warehouse.root)
+    snapshots.write_snapshots(lines, warehouse.root)
+    assert sorted(stored_lines(warehouse).values()) == [[1, 1], [2]]
+
+
+@pytest.mark.parametrize("jobs", list(permutations([catalog_ingest, stream_catalog_ingest])))
+def test_batch_and_stream_share_their_snapshots(spark, warehouse, small_dir, jobs):
+    for job in jobs:
+        job(spark, small_dir, warehouse.root.path)
+    assert_matches_sql(snapshots.read_fetched_products(warehouse.root), "catalog_ingest", small_dir)
 
 
-def test_exporting_twice_adds_no_second_copy(spark, warehouse, odd_dir):
-    for _ in range(2):
-        snapshots.export_products(read_input(spark, odd_dir, "catalog_snapshots"), warehouse.root)
+def test_exporting_again_adds_only_the_missing_lines(spark, warehouse, odd_dir):
+    products = read_input(spark, odd_dir, "catalog_snapshots")
+    for lines in (products.where("line_id % 2 = 0"), products, products):
+        snapshots.export_products(lines, warehouse.root)
     exported = snapshots.read_exported_products(warehouse.root)
     assert_matches_sql(exported, "catalog_ndjson_roundtrip", odd_dir)
 

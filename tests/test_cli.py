@@ -49,6 +49,6 @@ def test_saved_array_files_become_one_snapshot(spark, tmp_path):
     options = ["--files", str(pages), "--output-dir", str(tmp_path)]
     main(["convert_catalog", *options, "--run-at", "2025-05-20T02:08:25"])
 
-    parts = (tmp_path / "products/products_2025-05-20_02-08-25.json").glob("part-*")
+    parts = (tmp_path / "products/products_2025-05-20_02-08-25.json").glob("*/part-*")
     lines = [line for part in parts for line in part.read_text().splitlines()]
     assert sorted(json.loads(line)["id"] for line in lines) == [1, 2, 3]
