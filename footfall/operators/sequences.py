@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from footfall.functions.exact import or_zero
 from footfall.operators.skew import shuffle_partitions
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import Scratch
 
 BLOCK = "_block"
 _UNCUT = -1
 
 
-def _in_blocks(rows: DataFrame, key: str, order: Sequence[str], hot: Column) -> DataFrame:
+def _in_blocks(
+    rows: DataFrame, key: str, order: Sequence[str], hot: Column, scratch: Scratch
+) -> DataFrame:
     """Number the ranges of the hot keys' rows. Storing them fixes the numbers for every reader."""
     ranges = rows.where(hot).repartitionByRange(shuffle_partitions(rows), key, *order)
-    blocks = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
+    blocks = scratch.keep(ranges.withColumn(BLOCK, F.spark_partition_id()))
     return rows.where(~hot).withColumn(BLOCK, F.lit(_UNCUT)).unionByName(blocks)
 
 
@@ -33,6 +35,7 @@ def walk(
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Go through each key's rows in ascending ``order`` and add what lies before or after them.
 
@@ -40,10 +43,11 @@ def walk(
     values taken from the nearest other row on which they are not null.
 
     Keys must not be null, and ``hot`` is a condition on them as ``hot_keys`` gives it. The result
-    keeps its blocks, so walking it again in the same order needs no second cut or shuffle.
+    keeps its blocks, so walking it again in the same order needs no second cut or shuffle. They are
+    stored in ``scratch``, or else until the application ends.
     """
     if hot is not None and BLOCK not in rows.columns:
-        rows = _in_blocks(rows, key, order, hot)
+        rows = _in_blocks(rows, key, order, hot, scratch or Scratch(rows.sparkSession))
     amounts = {name: or_zero(amount) for name, amount in (totals or {}).items()}
     previous, following = previous or {}, following or {}
     rows = rows.withColumns({**amounts, **previous, **following})

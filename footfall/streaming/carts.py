@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.dates import utc_moment
+from footfall.functions.dates import on_days, utc_moment
 from footfall.operators.flatten import product_rows, session_rows
+from footfall.operators.merging import matching, missing_from, swap_rows
 from footfall.operators.sequences import walk
 from footfall.operators.skew import hot_keys
 from footfall.sources.schemas import ADD_TO_CART, PURCHASE
+from footfall.sources.scratch import Scratch
 from footfall.sources.warehouse import Warehouse, distinct_days
 from footfall.streaming.runner import Batch, start_stream
 
 INPUT = "web_sessions"
 TABLE = "live_cart_followup"
 EVENTS = "live_cart_events"
+CART_KEY = ("user_id", "product_id")
 ONE_DAY = timedelta(days=1)
 
 
@@ -33,7 +36,7 @@ def cart_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def outcomes(events: DataFrame) -> DataFrame:
+def outcomes(events: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Each distinct addition with the first purchase of that product in the next 24 hours.
 
     Additions and purchases are never paired. A visitor's events are lined up by product and time,
@@ -46,6 +49,7 @@ def outcomes(events: DataFrame) -> DataFrame:
         ["product_id", "moment", "is_purchase"],
         hot_keys(events, "user_id"),
         following={"sale": F.when(is_purchase, F.struct("product_id", "moment"))},
+        scratch=scratch,
     )
     deadline = F.timestamp_add("HOUR", F.lit(24), moment)
     settled = (sale["product_id"] == F.col("product_id")) & (sale["moment"] <= deadline)
@@ -60,7 +64,10 @@ def outcomes(events: DataFrame) -> DataFrame:
 
 
 def start(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Log cart events as they arrive and settle again the days that they can affect."""
+    """Log cart events as they arrive and settle again those visitors' additions of those products.
+
+    Only the days on which an outcome is new or has changed are written.
+    """
     events = cart_events(raw)
     warehouse.create(EVENTS, events.schema, dated_by="day")
     warehouse.create(TABLE, outcomes(warehouse.read_days(EVENTS, [])).schema, dated_by="day")
@@ -69,7 +76,14 @@ def start(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> Str
         warehouse.append(EVENTS, batch.rows, batch.token)
         arrived = distinct_days(batch.rows, "day")
         affected = arrived | {day - ONE_DAY for day in arrived}
-        evidence = warehouse.read_days(EVENTS, affected | {day + ONE_DAY for day in affected})
-        warehouse.replace_days(TABLE, affected, outcomes(evidence), batch.token)
+        nearby = warehouse.read_days(EVENTS, affected | {day + ONE_DAY for day in affected})
+        evidence = batch.scratch.keep(matching(nearby, batch.rows, CART_KEY))
+        settled = outcomes(evidence, batch.scratch).where(on_days("day", affected))
+        changed = batch.scratch.keep(settled)
+        if not warehouse.is_blank(TABLE):
+            stored = warehouse.read_days(TABLE, affected)
+            changed = batch.scratch.keep(missing_from(changed, stored, changed.columns))
+        keys = changed.select(*CART_KEY, "added_at", "day")
+        swap_rows(warehouse, TABLE, "day", keys, changed, batch.token)
 
     return start_stream(events, warehouse, TABLE, settle, every)

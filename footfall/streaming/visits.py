@@ -1,5 +1,7 @@
 """Stitching arriving hits into visits that end after half an hour of silence."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,8 @@ from footfall.functions.dates import utc_moment
 from footfall.operators.flatten import ROW_KEY, hit_list, session_rows
 from footfall.operators.merging import swap_rows
 from footfall.sources.schemas import PAGE_HIT, PURCHASE
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.scratch import Scratch
+from footfall.sources.warehouse import Warehouse, distinct_days
 from footfall.streaming.runner import Batch, Ledger, start_stream
 
 INPUT = "web_sessions"
@@ -63,20 +66,25 @@ def _stitched(fragments: DataFrame) -> DataFrame:
     )
 
 
-def _visits_in_reach(warehouse: Warehouse, fragments: DataFrame) -> DataFrame:
-    """The stored visits that new fragments could extend or join."""
-    reach = fragments.groupBy("user_id").agg(
-        (F.min("started_at") - _idle_limit()).alias("reach_from"),
-        (F.max("ended_at") + _idle_limit()).alias("reach_to"),
-    )
-    earliest = reach.agg(F.min("reach_from").cast("date")).first()[0]
-    return (
-        warehouse.read(TABLE, since=earliest)
-        .join(reach, "user_id")
-        .where(F.col("ended_at") >= F.col("reach_from"))
-        .where(F.col("started_at") <= F.col("reach_to"))
-        .drop("reach_from", "reach_to")
+def _each_day(first: str, last: str) -> Column:
+    return F.explode(F.sequence(F.col(first).cast("date"), F.col(last).cast("date")))
+
+
+def _visits_in_reach(warehouse: Warehouse, fragments: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored visits that a new fragment extends or joins, matched by visitor and day."""
+    if warehouse.is_blank(TABLE):
+        return warehouse.read(TABLE)
+    spans = fragments.select(
+        F.col("user_id").alias("visitor"),
+        (F.col("started_at") - _idle_limit()).alias("reach_from"),
+        (F.col("ended_at") + _idle_limit()).alias("reach_to"),
     )
+    reach = scratch.keep(spans.withColumn("reach_day", _each_day("reach_from", "reach_to")))
+    stored = warehouse.read(TABLE, since=min(distinct_days(reach, "reach_day"), default=date.max))
+    overlaps = F.expr("ended_at >= reach_from AND started_at <= reach_to")
+    meets = F.expr("user_id = visitor AND day = reach_day") & overlaps
+    by_day = stored.withColumn("day", _each_day("started_at", "ended_at"))
+    return scratch.keep(by_day.join(reach, meets, "left_semi").drop("day").distinct())
 
 
 def start(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -91,7 +99,7 @@ def start(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> Str
 
     def merge(batch: Batch) -> None:
         fragments = batch.scratch.keep(_fragments(batch.rows))
-        stored = _visits_in_reach(warehouse, fragments)
+        stored = _visits_in_reach(warehouse, fragments, batch.scratch)
         visits = batch.scratch.keep(_stitched(stored.drop("end_date").unionByName(fragments)))
         keys = stored.unionByName(visits).select("user_id", "started_at", "end_date")
         swap_rows(warehouse, TABLE, "end_date", keys, visits, batch.token)

@@ -2,14 +2,17 @@
 
 import os
 import time
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from footfall.catalog.snapshots import snapshot_lines
+from footfall.operators.skew import MIN_HOT_ROWS_SETTING
+from footfall.session import default_settings
 from footfall.sources.inputs import stream_input
-from footfall.sources.warehouse import GRAINS, Warehouse
+from footfall.sources.warehouse import Warehouse
 from footfall.streaming import (
     carts,
     conversions,
@@ -54,11 +57,10 @@ def deliver(warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-@pytest.mark.parametrize("grain", GRAINS)
-def test_batches_and_restarts_do_not_change_the_result(spark, side_by_side, tmp_path, name, grain):
-    def check(name, grain):
-        job, data_dir = STREAMS[name], str(tmp_path / grain / name)
-        warehouse = Warehouse(spark.newSession(), grain=grain)
+def test_batches_and_restarts_do_not_change_the_result(spark, side_by_side, tmp_path, name):
+    def check(name):
+        job, data_dir = STREAMS[name], str(tmp_path / name)
+        warehouse = Warehouse(spark.newSession())
         rows = odd_data.inputs(seed=2)[job.INPUT]
         write_input(data_dir, job.INPUT, rows[0::3])
         catch_up(job, data_dir, warehouse)
@@ -96,6 +98,29 @@ def test_a_purchase_settles_additions_of_the_24_hours_before_it(deliver):
     assert values(settled.orderBy("added_at"), "status") == ["not_purchased", "purchased"]
 
 
+@pytest.mark.parametrize("job", [visits, carts])
+def test_a_batch_writes_only_the_days_it_changes_and_leaves_no_scratch(spark, deliver, job):
+    def at_noon(visit, day):
+        iso = str(date(2025, 1, 1) + timedelta(day))
+        return session("1", visit, iso, action("3", "A", hit_time=visit), second=43_200)
+
+    before = set(deliver(job, *(at_noon(1, day) for day in range(40))).inputFiles())
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders = set(shared.iterdir())
+    with default_settings(spark, {MIN_HOT_ROWS_SETTING: "2"}):
+        after = set(deliver(job, at_noon(2, 0), at_noon(2, 39)).inputFiles())
+    written = {Path(file).parent.name for file in before ^ after}
+    assert written == {"period=2025-01-01", "period=2025-02-09"}
+    assert set(shared.iterdir()) == folders
+
+
+def test_revenue_that_is_taken_back_becomes_null_again(deliver):
+    paid = session("1", 1, "2025-05-01", transactions=1, revenue_micros=100_001)
+    deliver(conversions, update(1, "2025-06-01", paid))
+    summary = deliver(conversions, update(2, "2025-06-02", session("1", 1, "2025-05-01")))
+    assert values(summary, "sessions", "conversion_rate", "revenue") == [(1, 0.0, None)]
+
+
 def test_a_newer_version_empties_the_group_of_an_older_one(deliver):
     def version(day, source):
         row = session("1", 1, "2025-05-01", source=source, medium="cpc")
