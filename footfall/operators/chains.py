@@ -1,66 +1,107 @@
-"""Solving an absorbing Markov chain."""
+"""Solving an absorbing Markov chain exactly, by eliminating its states with joins.
+
+This is sparse Gaussian elimination followed by Takahashi's selected inversion. A state is taken out
+once all its rarer neighbours are gone, and the ways through it become direct links between the
+others. Going back, each state's figures follow from those of its commoner neighbours. A long tail
+of rare states goes in one pass, and hubs go last, when few neighbours are left. No state's
+neighbours are gathered before that, and figures are kept only for pairs that are linked.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.scratch import Scratch
+from footfall.operators.skew import hot_keys, salted_join
+from footfall.sources.scratch import Scratch, materialize
+
+# Success is one more state, which comes after all others and is never taken out.
+_GOAL = f"named_struct('touches', {2**63 - 1}L, 'draw', 0L, 'state', '')"
+
+
+def _links(states: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each link once, from its ``low`` to its ``high`` end, with chances ``up`` and ``down``."""
+    place = F.struct("touches", F.xxhash64("state").alias("draw"), "state")
+    placed = moves
+    for end, other in (("state", "next"), ("next", "state")):
+        places = states.select(F.col("state").alias(end), place.alias(f"{end}_place"))
+        placed = salted_join(placed, places, [end], other, hot_keys(moves, end))
+    endings = states.select(place, F.expr(_GOAL), "wins", F.lit(0.0))
+    return placed.selectExpr(
+        "least(state_place, next_place) AS low",
+        "greatest(state_place, next_place) AS high",
+        "IF(state_place <= next_place, chance, 0) AS up",
+        "IF(state_place >= next_place, chance, 0) AS down",
+    ).union(endings)
+
+
+def _by_state(links: DataFrame) -> DataFrame:
+    """Each ``state``, its chance to ``loop``, its commoner ``neighbours``, and if ``ready``."""
+    own = "named_struct('state', low, 'high', high, 'up', up, 'down', down, 'ready', true)"
+    wait = "named_struct('state', high, 'high', high, 'up', 0D, 'down', 0D, 'ready', low = high)"
+    summed = (
+        links.selectExpr(f"inline(array({own}, {wait}))")
+        .where(f"state != {_GOAL}")
+        .groupBy("state", "high")
+        .agg(F.sum("up").alias("up"), F.sum("down").alias("down"), F.every("ready").alias("ready"))
+    )
+    return summed.groupBy("state").agg(
+        F.expr("sum(IF(high = state, up, 0)) AS loop"),
+        F.expr("collect_list(IF(high = state, NULL, struct(high, up, down))) AS neighbours"),
+        F.every("ready").alias("ready"),
+    )
+
+
+def _neighbour_pairs(ready: DataFrame) -> DataFrame:
+    pairs = ready.selectExpr("*", "1 / (1 - loop) AS stay", "explode(neighbours) AS one")
+    return pairs.withColumn("other", F.explode("neighbours")).drop("neighbours")
+
+
+def _bypassed(level: DataFrame) -> DataFrame:
+    """The links that are left when the ready states are taken out."""
+    shortcuts = _neighbour_pairs(level.where("ready")).where("one.high <= other.high")
+    loop = "named_struct('high', state, 'up', loop, 'down', loop)"
+    waiting = level.where("NOT ready").selectExpr("state", f"inline(neighbours || array({loop}))")
+    return shortcuts.selectExpr(
+        "one.high AS low",
+        "other.high AS high",
+        "one.down * stay * other.up AS up",
+        "other.down * stay * one.up AS down",
+    ).union(waiting)
 
-# Up to this many states, the chain is one small matrix to invert.
-MAX_DENSE_STATES = 2000
-NEGLIGIBLE = 1e-10
 
+def _visits(ready: DataFrame, known: DataFrame) -> DataFrame:
+    """Expected visits ``up`` and ``down`` each link of the ready states, and of each to itself."""
+    ends = F.sort_array(F.array("one.high", "other.high"))
+    pairs = _neighbour_pairs(ready).withColumn("link", F.to_json(ends))
+    lookup = known.select(F.to_json(F.array("low", "high")).alias("link"), "up", "down")
+    between = salted_join(pairs, lookup, ["link"], "state", hot_keys(pairs, "link"))
+    links = between.groupBy("state", "stay", "other").agg(
+        F.expr("stay * sum(one.up * IF(one.high <= other.high, up, down)) AS there"),
+        F.expr("stay * sum(IF(other.high <= one.high, up, down) * one.down) AS back"),
+    )
+    states = links.groupBy("state", "stay").agg(
+        F.expr("collect_list(struct(other.high, there AS up, back AS down)) AS links"),
+        F.expr("stay * (1 + sum(other.up * back)) AS own"),
+    )
+    itself = "named_struct('high', state, 'up', own, 'down', own)"
+    return states.selectExpr("state AS low", f"inline(array_append(links, {itself}))")
 
-def solve_chain(
-    states: DataFrame, moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
+
+def solve_chain(states: DataFrame, moves: DataFrame) -> DataFrame:
     """For a walk that starts in each ``state``: its chance of ``success`` and its ``visits`` there.
 
-    ``states`` gives each state's chance ``wins`` of ending in success at once. ``moves`` gives the
-    ``chance`` of going from ``state`` to ``next``. Whatever is left ends in failure.
+    ``states`` gives each state's chance ``wins`` of ending in success at once, and its ``touches``,
+    which only set the order of work. ``moves`` gives the ``chance`` of going from ``state`` to
+    ``next``. Whatever is left ends in failure.
     """
-    if states.count() <= max_dense_states:
-        return _by_inversion(states, moves)
-    return _by_squaring(states, moves)
-
-
-def _by_inversion(states: DataFrame, moves: DataFrame) -> DataFrame:
-    known, steps = states.select("state", "wins").toArrow(), moves.toArrow()
-    index = {name: number for number, name in enumerate(known["state"].to_pylist())}
-    origins, targets = ([index[name] for name in steps[c].to_pylist()] for c in ("state", "next"))
-
-    system = np.eye(len(index))
-    system[origins, targets] -= steps["chance"].to_numpy()
-    visits = np.linalg.inv(system)
-    solution = {
-        "state": known["state"],
-        "success": visits @ known["wins"].to_numpy(),
-        "visits": visits.diagonal().copy(),
-    }
-    return states.sparkSession.createDataFrame(pa.table(solution))
-
-
-def _by_squaring(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Sum the powers of the transition matrix with joins, doubling their number in each pass."""
-    scratch = Scratch(states.sparkSession)
-    staying = states.select("state", F.col("state").alias("next"), F.lit(1.0).alias("visits"))
-    walks = scratch.keep(moves.unionByName(staying, allowMissingColumns=True))
-    unfinished = F.sum("chance") > NEGLIGIBLE
-    while not walks.groupBy("state").agg(unfinished.alias("open")).where("open").isEmpty():
-        onward = walks.where(F.col("chance") > 0).select("state", "next", "chance")
-        longer = walks.join(onward.toDF("next", "end", "onward"), "next").select(
-            "state",
-            F.col("end").alias("next"),
-            *((F.col(name) * F.col("onward")).alias(name) for name in ("chance", "visits")),
-        )
-        walks = scratch.keep(
-            longer.unionByName(walks.drop("chance"), allowMissingColumns=True)
-            .groupBy("state", "next")
-            .agg(F.sum("chance").alias("chance"), F.sum("visits").alias("visits"))
-        )
-    endings = walks.join(states.select(F.col("state").alias("next"), "wins"), "next")
-    return endings.groupBy("state").agg(
-        F.sum(F.col("visits") * F.col("wins")).alias("success"),
-        F.sum(F.when(F.col("state") == F.col("next"), F.col("visits"))).alias("visits"),
-    )
+    spark = states.sparkSession
+    with Scratch(spark) as scratch:
+        levels, links = [], _links(states, moves)
+        while not (level := scratch.keep(_by_state(links))).isEmpty():
+            levels.append(level)
+            links = _bypassed(level)
+        known = spark.sql(f"SELECT {_GOAL} AS low, {_GOAL} AS high, 1D AS up, 1D AS down")
+        for level in reversed(levels):
+            known = known.union(scratch.keep(_visits(level.where("ready"), known)))
+        solution = known.where(f"low != {_GOAL}").groupBy("low.state")
+        success, visits = (F.expr(f"max(IF(high = {end}, up, NULL))") for end in (_GOAL, "low"))
+        return materialize(solution.agg(success.alias("success"), visits.alias("visits")))

@@ -1,5 +1,6 @@
 """Rule-based attribution by hand, and Markov attribution against one solution per removal."""
 
+import random
 from collections import Counter
 from itertools import groupby
 
@@ -7,9 +8,8 @@ import numpy as np
 import pytest
 
 from footfall.analytics import attribution, queries
-from footfall.operators.chains import solve_chain
 from tests.comparing import assert_same_rows, sql_rows
-from tests.samples import AS_ON_A_CLUSTER, MILLION, flat, session, session_with, table, values
+from tests.samples import AS_ON_A_CLUSTER, MILLION, flat, session, session_with, values, write_input
 
 
 def test_three_rules_share_out_the_same_revenue(spark):
@@ -48,11 +48,8 @@ def conversion_chance(steps, media, removed=()):
     return np.linalg.solve(system, wins)[0]
 
 
-@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
-def test_removal_effects_equal_solving_the_chain_without_each_medium(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    in_order = "SELECT user_id, medium, converted FROM journey_rows ORDER BY user_id, place"
-    touches = sql_rows(data_dir, "journey_rows", in_order)
+def removal_effects(touches):
+    """The expected rows for visitors' touches in order, by solving the chain once per medium."""
     steps = Counter()
     for _, visits in groupby(touches, key=lambda touch: touch[0]):
         state = "start"
@@ -66,20 +63,39 @@ def test_removal_effects_equal_solving_the_chain_without_each_medium(spark, requ
     whole = conversion_chance(steps, media)
     effects = {medium: 1 - conversion_chance(steps, media, [medium]) / whole for medium in media}
     per_effect = sum(converted for *_, converted in touches) / sum(effects.values())
-    assert_same_rows(
-        queries.markov_attribution(session_with(spark, AS_ON_A_CLUSTER), data_dir).collect(),
-        [(medium, media[medium], lost, lost * per_effect) for medium, lost in effects.items()],
-    )
+    return [(medium, media[medium], lost, lost * per_effect) for medium, lost in effects.items()]
+
+
+@pytest.fixture(scope="module")
+def long_tail_dir(spark, tmp_path_factory):
+    """Three hub media and some 250 rare ones, a few of which lead to each other."""
+    rng, folder = random.Random(0), tmp_path_factory.mktemp("long_tail")
+
+    def touch(user, visit):
+        medium = f"rare{rng.randrange(900)}" if rng.random() < 0.1 else rng.choice(["a", "b", None])
+        bought = int(rng.random() < 0.1)
+        return session(str(user), visit, "2025-01-01", medium=medium, transactions=bought)
+
+    rows = [touch(user, visit) for user in range(1000) for visit in range(1 + user % 5)]
+    write_input(folder, "web_sessions", rows)
+    return str(folder)
+
+
+@pytest.mark.parametrize("data", ["small", "odd", "long_tail"])
+def test_removal_effects_equal_solving_the_chain_without_each_medium(
+    spark, side_by_side, small_dir, odd_dir, long_tail_dir, data
+):
+    def check(data):
+        data_dir = {"small": small_dir, "odd": odd_dir, "long_tail": long_tail_dir}[data]
+        in_order = "SELECT user_id, medium, converted FROM journey_rows ORDER BY user_id, place"
+        assert_same_rows(
+            queries.markov_attribution(session_with(spark, AS_ON_A_CLUSTER), data_dir).collect(),
+            removal_effects(sql_rows(data_dir, "journey_rows", in_order)),
+        )
+
+    side_by_side(check)
 
 
 def test_nothing_is_attributed_without_conversions(spark):
     rows = flat(spark, [session("1", visit, "2025-01-01", medium="cpc") for visit in (1, 2)])
     assert values(attribution.markov_attribution(rows)) == [("cpc", 2, None, None)]
-
-
-def test_a_chain_too_large_to_invert_gets_the_same_solution(spark):
-    states = table(spark, "state string, wins double", [("a", 0.1), ("b", 0.0), ("c", 0.5)])
-    chances = [("a", "a", 0.3), ("a", "b", 0.4), ("b", "a", 0.5), ("b", "c", 0.5)]
-    moves = table(spark, "state string, next string, chance double", chances)
-    by_joins = solve_chain(states, moves, max_dense_states=0)
-    assert_same_rows(by_joins.collect(), solve_chain(states, moves).collect())
