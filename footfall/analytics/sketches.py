@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import month_label, month_of, months_before, on_days
+from footfall.functions.dates import month_label, month_of
 from footfall.functions.exact import ratio
-from footfall.operators.activity import monthly_retention
 from footfall.operators.flatten import dated, page_hits
 from footfall.reports import churn, engagement
-from footfall.sources.warehouse import Warehouse, distinct_days
+from footfall.sources.scratch import Scratch
+from footfall.sources.warehouse import Warehouse
 from footfall.star.schema import Star
 
 DAILY_SKETCHES = "daily_visitor_sketches"
@@ -18,10 +18,8 @@ MONTHLY_SKETCHES = "monthly_visitor_sketches"
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 HLL_PRECISION = 14
-# A theta sketch keeps a sample of about 2^16 visitors. A share measured on at least
-# MIN_CHURN_SAMPLE of them has a standard error below 0.006.
-THETA_PRECISION = 16
-MIN_CHURN_SAMPLE = 8192
+# A share measured on this many visitors has a standard error below 0.004.
+SAMPLED_VISITORS = 16_384
 
 PERCENTILES = (33, 50, 67, 90, 99)
 
@@ -57,63 +55,47 @@ def active_users(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def store_monthly_sketches(
-    rows: DataFrame, warehouse: Warehouse, precision: int = THETA_PRECISION
-) -> None:
-    """Store one theta sketch of each month's visitors. Unlike HyperLogLog, these intersect.
+def store_monthly_sketches(rows: DataFrame, warehouse: Warehouse) -> None:
+    """Store for each month its estimated visitors, a sample of them, and who of those came back.
 
-    Sketching by day first shares out the work of merging the sketches of all map tasks.
+    Each month is sampled by hash at a rate of its own, and the next month's rows are looked up in
+    that sample. A small month is thus measured as well before a huge one as anywhere else. Only the
+    samples, of about ``SAMPLED_VISITORS`` a month, are ever shuffled or broadcast.
     """
-    sketch = F.theta_sketch_agg(F.xxhash64("user_id"), precision).alias("visitors")
-    months = rows.groupBy("date_id").agg(sketch).groupBy(month_of("date_id").alias("month"))
-    merged = F.theta_union_agg("visitors", precision).alias("visitors")
-    warehouse.replace(MONTHLY_SKETCHES, months.agg(merged))
-
-
-def churn_rate(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    as_of: date | None = None,
-    precision: int = THETA_PRECISION,
-) -> DataFrame:
-    """Estimated churn between adjacent months, from monthly sketches that are stored on the way.
-
-    Two sketches are compared at the sampling rate of the larger month. If that leaves too few of
-    the earlier month's visitors for a sound estimate, the pair is counted exactly instead.
-    """
-    recent = dated(rows, since=churn.window_start(as_of))
-    store_monthly_sketches(recent, warehouse, precision)
-
-    # There is one row per month here, so a single window partition is safe.
-    before = F.lag(F.struct("month", "visitors")).over(Window.orderBy("month"))
-    earlier = F.col("before.visitors")
-    left = F.theta_sketch_estimate(F.theta_difference(earlier, "visitors"))
-    stayed = F.theta_sketch_estimate(F.theta_intersection(earlier, "visitors"))
-    pairs = (
-        warehouse.read(MONTHLY_SKETCHES)
-        .withColumn("before", before)
-        .where(F.col("before.month") == F.add_months("month", -1))
-        .select(
-            "month",
-            F.theta_sketch_estimate(earlier).alias("previous_active_users"),
-            F.theta_sketch_estimate("visitors").alias("current_active_users"),
-            ratio(left, left + stayed).alias("churn_rate"),
+    month, visitor = month_of("date_id").alias("month"), F.xxhash64("user_id").alias("visitor")
+    sightings = rows.select(month, visitor)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("visitor", HLL_PRECISION))
+    draw = F.col("visitor") / 2.0**64 + 0.5
+    with Scratch(warehouse.spark) as scratch:
+        sizes = scratch.keep(sightings.groupBy("month").agg(estimate.alias("visitors")))
+        drawn = sightings.join(F.broadcast(sizes), "month").where(
+            draw * F.col("visitors") <= SAMPLED_VISITORS
+        )
+        sample = scratch.keep(drawn.distinct())
+        next_month = sightings.withColumn("month", F.add_months("month", -1))
+        returned = next_month.join(F.broadcast(sample), ["month", "visitor"])
+        marked = sample.unionByName(returned.withColumn("again", F.col("visitor")), True)
+        summaries = marked.groupBy("month", "visitors").agg(
+            F.collect_set("visitor").alias("sample"), F.collect_set("again").alias("returned")
         )
+        warehouse.replace(MONTHLY_SKETCHES, summaries)
+
+
+def churn_rate(rows: DataFrame, warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
+    """Estimated churn between adjacent months, from monthly summaries stored on the way."""
+    store_monthly_sketches(dated(rows, since=churn.window_start(as_of)), warehouse)
+    months = warehouse.read(MONTHLY_SKETCHES)
+    previous = months.select(
+        F.add_months("month", 1).alias("month"),
+        month_label("month").alias("previous_month"),
+        F.col("visitors").alias("previous_active_users"),
+        (1 - ratio(F.size("returned"), F.size("sample"))).alias("churn_rate"),
     )
-    sampling_rate = 2**precision / F.col("current_active_users")
-    sample = F.col("previous_active_users") * sampling_rate
-    unsound = distinct_days(pairs.where((sampling_rate < 1) & (sample < MIN_CHURN_SAMPLE)), "month")
-    if unsound:
-        months = unsound | {months_before(month, 1) for month in unsound}
-        counted = monthly_retention(recent.where(month_of("date_id").isin(*months)))
-        rates = counted.where(on_days("month", unsound)).select("month", "churn_rate")
-        pairs = pairs.join(rates.toDF("month", "exact_rate"), "month", "left")
-        pairs = pairs.withColumn("churn_rate", F.coalesce("exact_rate", "churn_rate"))
-    return pairs.select(
+    return months.join(previous, "month").select(
         month_label("month").alias("current_month"),
-        month_label(F.add_months("month", -1)).alias("previous_month"),
+        "previous_month",
         "previous_active_users",
-        "current_active_users",
+        F.col("visitors").alias("current_active_users"),
         "churn_rate",
     )
 
