@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import months_before, or_today
 from footfall.functions.exact import as_doubles, exact, exact_sum, money, or_zero, ratio
-from footfall.operators.flatten import dated, product_rows, purchase_lines, without_copies
+from footfall.operators.flatten import (
+    SESSION_KEY,
+    action_hits,
+    dated,
+    listed_products,
+    product_rows,
+    purchase_lines,
+    without_copies,
+)
 from footfall.operators.sequences import walk
 from footfall.operators.skew import hot_keys
 from footfall.sources.schemas import ADD_TO_CART, LIST_CLICK, NO_ACTION, PURCHASE, REFUND, VIEW
@@ -47,13 +55,25 @@ def product_exposure(rows: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_orders_and_refunds(rows: DataFrame) -> DataFrame:
+    """One hit per order, chosen as in ``fact_orders``, and all refunds and orders without an id."""
+    hits = action_hits(rows, [PURCHASE, REFUND], "products", "transaction_id", "order_micros")
+    order = F.when(F.col("action_type") == PURCHASE, F.col("transaction_id"))
+    place = F.struct("date_id", "hit_index")
+    preference = F.struct(F.col("order_micros").isNull(), place)
+    same_event = (order.alias("order"), F.when(order.isNull(), place).alias("place"))
+    return hits.groupBy(*SESSION_KEY, "action_type", *same_event).agg(
+        F.min_by("products", preference).alias("products")
+    )
+
+
 def product_refunds(rows: DataFrame) -> DataFrame:
     """Units and revenue per product, before and after refunds.
 
-    Refund entries carry no revenue of their own and are valued at price times quantity.
+    A purchase hit that was sent again counts once. Refund entries carry no revenue of their own and
+    are valued at price times quantity.
     """
-    amounts = ("quantity", "price_micros", "line_micros")
-    entries = product_rows(rows, [PURCHASE, REFUND])
+    entries = listed_products(_distinct_orders_and_refunds(rows))
 
     def total(action: str, amount: Column) -> Column:
         return or_zero(F.sum(F.when(F.col("action_type") == action, amount)))
@@ -62,9 +82,7 @@ def product_refunds(rows: DataFrame) -> DataFrame:
     revenue = exact(total(PURCHASE, exact(money("line_micros"))))
     refunded = exact(total(REFUND, exact(money("price_micros")) * F.col("quantity")))
     return as_doubles(
-        without_copies(entries, "product_id", "action_type", *amounts)
-        .groupBy("product_id")
-        .agg(
+        entries.groupBy("product_id").agg(
             sold.alias("units_sold"),
             returned.alias("units_refunded"),
             ratio(returned, sold).alias("refund_rate"),

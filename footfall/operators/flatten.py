@@ -168,17 +168,20 @@ def action_hits(rows: DataFrame, actions: Sequence[str], *fields: str) -> DataFr
     return hits.where(F.col("action_type").isin(*actions))
 
 
-def product_rows(rows: DataFrame, actions: Sequence[str], *hit_fields: str) -> DataFrame:
-    """One row per product entry that has a SKU, in hits of the given shopping actions."""
-    entries = action_hits(rows, actions, "products", *hit_fields).select(
-        "*", F.posexplode("products").alias("entry_index", "entry")
-    )
+def listed_products(hits: DataFrame) -> DataFrame:
+    """One row per entry that has a SKU in the hits' ``products``."""
+    entries = hits.select("*", F.posexplode("products").alias("entry_index", "entry"))
     present = entries.schema["entry"].dataType.names
     fields = (f"entry.{raw} AS {name}" for name, raw in PRODUCT_FIELDS.items() if raw in present)
     flat = entries.selectExpr("*", *fields).drop("products", "entry")
     return flat.where(F.col("product_id").isNotNull())
 
 
+def product_rows(rows: DataFrame, actions: Sequence[str], *hit_fields: str) -> DataFrame:
+    """One row per product entry that has a SKU, in hits of the given shopping actions."""
+    return listed_products(action_hits(rows, actions, "products", *hit_fields))
+
+
 def purchase_lines(rows: DataFrame, *hit_fields: str) -> DataFrame:
     """One row per product entry of a completed purchase."""
     return product_rows(rows, [PURCHASE], *hit_fields)
