@@ -12,6 +12,8 @@ from footfall.sources.scratch import materialize
 
 # Words are hashed, so the size of the model does not grow with the vocabulary.
 WORD_SLOTS = 2**15
+# The model's weights, one per category and word slot, must fit one machine.
+MAX_CATEGORIES = 1000
 SMOOTHING = 0.1
 
 
@@ -42,7 +44,10 @@ def category_suggestions(snapshots: DataFrame, new_since: date) -> DataFrame:
     needs_category = F.col("new") | F.col("category").isNull()
     known, open_cases = products.where(~needs_category), products.where(needs_category)
 
-    if known.isEmpty():
+    categories = known.select("category").distinct().count()
+    if categories > MAX_CATEGORIES:
+        raise ValueError(f"{categories} categories, but one model holds at most {MAX_CATEGORIES}")
+    if not categories:
         suggested = open_cases.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
         indexer = StringIndexer(inputCol="category", outputCol="label")

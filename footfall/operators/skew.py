@@ -23,22 +23,29 @@ def salt_count(rows: DataFrame) -> int:
     return min(shuffle_partitions(rows), MAX_SALTS)
 
 
-def hot_keys(rows: DataFrame, key: str) -> Column | None:
-    """A condition that holds for the keys with too many rows for one task; None if there are none.
+def hot_keys_of(rows: DataFrame, *keys: str) -> list[Column | None]:
+    """For each column, a condition for the values with too many rows for one task, or else None.
 
-    Keys are counted now, in a sample of the one column. They only decide how work is split, never
-    what it returns. A hot key holds more than one in ``MAX_HOT_KEYS`` of the rows, which bounds how
-    many are collected.
+    Values are counted now, in one sample of just these columns. They only decide how work is split,
+    never what it returns. A hot value holds more than one in ``MAX_HOT_KEYS`` of the rows, which
+    bounds how many are collected.
     """
     fewest = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, DEFAULT_MIN_HOT_ROWS))
     total = rows.count()
     if total < fewest:
-        return None
+        return [None] * len(keys)
     threshold = max(fewest, total // MAX_HOT_KEYS + 1)
     sightings = min(threshold, HOT_SIGHTINGS)
-    counts = rows.select(key).sample(sightings / threshold, seed=0).groupBy(key).count()
-    hot = [row[key] for row in counts.where(F.col("count") >= sightings).dropna().collect()]
-    return F.col(key).isin(hot) if hot else None
+    sample = rows.select(*keys).sample(sightings / threshold, seed=0)
+    counts = sample.groupingSets([[key] for key in keys], *keys).count()
+    frequent = counts.where(F.col("count") >= sightings).collect()
+    found = ([row[key] for row in frequent if row[key] is not None] for key in keys)
+    return [F.col(key).isin(hot) if hot else None for key, hot in zip(keys, found)]
+
+
+def hot_keys(rows: DataFrame, key: str) -> Column | None:
+    """``hot_keys_of`` for one column."""
+    return hot_keys_of(rows, key)[0]
 
 
 def salted_join(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import month_label, month_of, months_before, or_today
 from footfall.operators.activity import monthly_retention, visitor_months
-from footfall.operators.skew import hot_keys, salted_join
+from footfall.operators.skew import hot_keys_of, salted_join
 from footfall.sources.scratch import materialize
 from footfall.star.schema import Star
 
@@ -63,7 +63,7 @@ def monthly_channel_sessions(star: Star, as_of: date | None = None) -> DataFrame
     channels = materialize(
         star.read("dim_traffic_source").select("traffic_source_id", "source", "medium").distinct()
     )
-    dominant, busy = hot_keys(sessions, "traffic_source_id"), hot_keys(sessions, "user_id")
+    dominant, busy = hot_keys_of(sessions, "traffic_source_id", "user_id")
     by_user = (
         salted_join(sessions, channels, ["traffic_source_id"], "session_id", dominant)
         .groupBy("month", "user_id", "source", "medium")

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import month_label, months_before, or_today
 from footfall.functions.exact import as_doubles, exact_sum, ratio
-from footfall.operators.skew import hot_keys, salted_join
-from footfall.star.dimensions import USER_ATTRIBUTES
 from footfall.star.schema import Star, purchases
 
 WINDOW_MONTHS = 12
@@ -60,19 +58,16 @@ def _with_patterns(months: DataFrame, *order: str) -> DataFrame:
 def _top_groups(star: Star, as_of: date | None, count: int) -> DataFrame:
     """Rank users by device category and country.
 
-    Each ``dim_user`` row of a group counts the user's revenue again. Those rows are paired with the
-    user's total and not with every purchase.
+    Each ``dim_user`` row of a group counts the user's revenue again, so the user's total is
+    multiplied by the number of those rows. Countries and device categories bound a user's groups.
     """
     group = ("user_id", "country", "device_category")
-    profiles = star.read("dim_user").select(*group, F.xxhash64(*USER_ATTRIBUTES).alias("profile"))
+    profiles = star.read("dim_user").groupBy(*group).agg(F.count("*").alias("profiles"))
     spending = _recent_purchases(star, as_of).groupBy("user_id").agg(*_spending("revenue"))
+    total = (F.col("revenue") * F.col("profiles")).alias("total_revenue")
     return (
-        salted_join(profiles, spending, ["user_id"], "profile", hot_keys(profiles, "user_id"))
-        .groupBy(*group)
-        .agg(
-            F.sum("revenue").alias("total_revenue"),
-            F.max("transaction_count").alias("transaction_count"),
-        )
+        profiles.join(spending, "user_id")
+        .select(*group, total, "transaction_count")
         .orderBy(F.desc("total_revenue"), *group)
         .limit(count)
     )
