@@ -13,9 +13,11 @@ from footfall.analytics import (
     navigation,
     pages,
     retention,
+    routes,
     sales,
     segments,
     sketches,
+    survival,
 )
 from footfall.sources.inputs import CLOSING_DATE, read_session_rows
 from footfall.sources.warehouse import Warehouse
@@ -51,6 +53,11 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.rolling_active_users(read_session_rows(spark, data_dir))
 
 
+def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how soon the visitors of each acquisition medium first buy."""
+    return survival.time_to_first_purchase(read_session_rows(spark, data_dir))
+
+
 def repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many buyers come back after each purchase, and how soon."""
     return retention.repeat_purchases(read_session_rows(spark, data_dir))
@@ -162,6 +169,11 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.page_transitions(read_session_rows(spark, data_dir))
 
 
+def navigation_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the common routes through the site's sections, with their conversion rates."""
+    return routes.navigation_patterns(read_session_rows(spark, data_dir))
+
+
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score pages by how central they are to visitors' paths."""
     return navigation.page_importance(read_session_rows(spark, data_dir))
@@ -199,6 +211,6 @@ def approx_churn_rate(
     output_dir: str | None = None,
     as_of: date | None = CLOSING_DATE,
 ) -> DataFrame:
-    """Store a sketch per month and estimate monthly churn."""
+    """Store a summary per month and estimate monthly churn."""
     rows = read_session_rows(spark, data_dir)
     return sketches.churn_rate(rows, Warehouse(spark, output_dir), as_of)

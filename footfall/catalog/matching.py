@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.catalog.history import listings
-from footfall.functions.exact import exact_sum, money, or_zero
+from footfall.functions.dates import month_label, utc_moment
+from footfall.functions.exact import MICROS_PER_UNIT, exact, exact_sum, money, or_zero, ratio
 from footfall.functions.text import folded
 from footfall.operators.flatten import purchase_lines, without_copies
+from footfall.operators.skew import hot_keys, salted_join
+from footfall.sources.scratch import materialize
 
 
 def sales_match(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
@@ -47,3 +50,49 @@ def sales_match(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
             or_zero("revenue").cast("double").alias("revenue"),
         )
     )
+
+
+def price_realisation(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
+    """What each product's buyers paid in each month, against the list price at the time of sale.
+
+    A sale meets only the last snapshot before its session began, and there the lowest positive
+    price under its name. Sales are summed by snapshot and price first, so equal keys are joined.
+    """
+    times = snapshots.agg(F.collect_set("snapshot_at")).scalar()
+    started = utc_moment(F.col("start_time") * 1000)
+    in_force = F.array_max(F.filter("times", lambda time: time <= started)).alias("snapshot_at")
+    lines = purchase_lines(rows).where("quantity > 0 AND price_micros IS NOT NULL")
+    details = ("start_time", "product_id", "product_name", "quantity", "price_micros")
+    sales = materialize(
+        without_copies(lines, *details)
+        .withColumn("times", times)
+        .groupBy(
+            month_label("date_id").alias("year_month"),
+            "product_id",
+            F.coalesce(folded("product_name"), F.lit("")).alias("name_key"),
+            in_force,
+            "price_micros",
+        )
+        .agg(F.sum("quantity").alias("quantity"))
+    )
+    prices = (
+        listings(snapshots)
+        .where(F.col("price") > 0)
+        .groupBy(folded("title").alias("name_key"), "snapshot_at")
+        .agg(F.min("price").alias("list_price"))
+    )
+    hot = hot_keys(sales, "name_key")
+    priced = salted_join(sales, prices, ["name_key", "snapshot_at"], "product_id", hot, how="left")
+
+    listed = F.when(F.col("list_price").isNotNull(), F.col("quantity"))
+    is_discounted = F.col("price_micros") < F.round(F.col("list_price") * MICROS_PER_UNIT)
+    paid = or_zero(F.sum(listed * exact(money("price_micros")))).cast("double")
+    asked = or_zero(F.sum(listed * F.col("list_price")))
+    return priced.groupBy("year_month", "product_id").agg(
+        F.sum("quantity").alias("units"),
+        or_zero(F.sum(listed)).alias("listed_units"),
+        or_zero(F.sum(F.when(is_discounted, listed))).alias("discounted_units"),
+        paid.alias("paid_value"),
+        asked.alias("list_value"),
+        ratio(paid, asked).alias("price_ratio"),
+    )

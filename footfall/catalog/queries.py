@@ -48,3 +48,9 @@ def catalog_sales_match(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ("product_name", "quantity", "line_micros")
     rows = read_session_rows(spark, data_dir, *fields)
     return matching.sales_match(read_input(spark, data_dir, "catalog_snapshots"), rows)
+
+
+def list_price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the prices paid each month with the catalogue prices in force at the time."""
+    rows = read_session_rows(spark, data_dir, "product_name", "quantity", "price_micros")
+    return matching.price_realisation(read_input(spark, data_dir, "catalog_snapshots"), rows)
