@@ -1,5 +1,6 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark session and the data folders that the tests share, and running tests side by side."""
 
+import inspect
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -14,6 +15,51 @@ from tests.samples import write_input
 pytest.register_assert_rewrite("tests.comparing")
 
 _OUTCOME = pytest.StashKey[Future]()
+_DATA_FOLDERS = {"tiny_dir", "small_dir", "large_dir", "odd_dir", "empty_dir"}
+
+
+def _parameters(case) -> dict:
+    return case.callspec.params if hasattr(case, "callspec") else {}
+
+
+def _can_overlap(case) -> bool:
+    """Whether a test needs Spark, and beside it only data folders and space of its own."""
+    given = {name for mark in case.iter_markers("parametrize") for name in _names(mark.args[0])}
+    needs = set(inspect.signature(case.function).parameters) - given - _DATA_FOLDERS
+    return bool(needs & {"spark", "warehouse"}) and needs <= {"spark", "warehouse", "tmp_path"}
+
+
+def _names(names) -> list[str]:
+    return names.replace(" ", "").split(",") if isinstance(names, str) else list(names)
+
+
+def _start(case, fixture) -> Future:
+    session, folder = fixture("spark").newSession(), fixture("tmp_path_factory").mktemp("case")
+    offered = {name: fixture(name) for name in _DATA_FOLDERS} | _parameters(case)
+    offered |= {"spark": session, "tmp_path": folder}
+    offered["warehouse"] = Warehouse(session, str(folder / "warehouse"))
+    wanted = inspect.signature(case.function).parameters
+    return fixture("pool").submit(case.function, **{name: offered[name] for name in wanted})
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that can overlap come first, so they are over before any that changes shared state."""
+    items.sort(key=lambda case: not _can_overlap(case))
+
+
+@pytest.fixture(autouse=True)
+def _overlapping_tests_are_started(request):
+    if _can_overlap(request.node) and _OUTCOME not in request.node.stash:
+        for case in filter(_can_overlap, request.session.items):
+            case.stash[_OUTCOME] = _start(case, request.getfixturevalue)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if _can_overlap(pyfuncitem):
+        pyfuncitem.stash[_OUTCOME].result()
+        return True
+    return None
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +79,7 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def pool():
     """Threads for Spark work on small data, which leaves most cores idle when it runs alone."""
     threads = ThreadPoolExecutor(max_workers=7)

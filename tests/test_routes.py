@@ -44,19 +44,16 @@ def test_a_trail_runs_across_midnight_and_may_return(spark):
 
 
 @pytest.mark.parametrize("data", ["small", "odd", "empty"])
-def test_routes_equal_a_plain_search(spark, side_by_side, small_dir, odd_dir, empty_dir, data):
-    def check(data):
-        data_dir = {"small": small_dir, "odd": odd_dir, "empty": empty_dir}[data]
-        views = """
-            SELECT session_id, regexp_extract(path, '^/([^/?]*)', 1) FROM hit_rows
-            WHERE hit.type = 'PAGE' AND path LIKE '/%' AND copy_number = 1 ORDER BY date, hit_index
-        """
-        outcomes = "SELECT session_id, bool_or(converted) FROM session_rows GROUP BY ALL"
-        bought, seen = dict(sql_rows(data_dir, "session_rows", outcomes)), defaultdict(list)
-        for name, section in sql_rows(data_dir, "hit_rows", views):
-            seen[name].append(section)
-        sessions = [([x for x, _ in groupby(trail)], bought[name]) for name, trail in seen.items()]
-        found = queries.navigation_patterns(session_with(spark, AS_ON_A_CLUSTER), data_dir)
-        assert_same_rows(found.collect(), common_routes(sessions, len(sessions)))
-
-    side_by_side(check)
+def test_routes_equal_a_plain_search(spark, small_dir, odd_dir, empty_dir, data):
+    data_dir = {"small": small_dir, "odd": odd_dir, "empty": empty_dir}[data]
+    views = """
+        SELECT session_id, regexp_extract(path, '^/([^/?]*)', 1) FROM hit_rows
+        WHERE hit.type = 'PAGE' AND path LIKE '/%' AND copy_number = 1 ORDER BY date, hit_index
+    """
+    outcomes = "SELECT session_id, bool_or(converted) FROM session_rows GROUP BY ALL"
+    bought, seen = dict(sql_rows(data_dir, "session_rows", outcomes)), defaultdict(list)
+    for name, section in sql_rows(data_dir, "hit_rows", views):
+        seen[name].append(section)
+    sessions = [([x for x, _ in groupby(trail)], bought[name]) for name, trail in seen.items()]
+    found = queries.navigation_patterns(session_with(spark, AS_ON_A_CLUSTER), data_dir)
+    assert_same_rows(found.collect(), common_routes(sessions, len(sessions)))
