@@ -39,7 +39,7 @@ def ship_package(spark: SparkSession) -> None:
                 archive.write(module, module.relative_to(package.parent))
         target = Scratch(spark).folder / "footfall-code.zip"
         target.write_bytes(content.getvalue())
-        context.addPyFile(target.file_system.makeQualified(target.hadoop_path).toString())
+        context.addPyFile(target.address())
         _shipped_to.add(context.applicationId)
 
 

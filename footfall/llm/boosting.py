@@ -59,7 +59,9 @@ def _grow(
     return Tree(features, edges[features, cuts], LEARNING_RATE * pull / (mass + L2_PENALTY))
 
 
-def _gains(cells: np.ndarray, leaves: int, residuals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _gains(
+    cells: np.ndarray, leaves: int, residuals: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """The second-order gain of cutting all leaves after each bin of one feature."""
     pull, mass = (
         np.bincount(cells, values, leaves * BINS).reshape(leaves, BINS).cumsum(axis=1)

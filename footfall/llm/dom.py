@@ -1,4 +1,4 @@
-"""A page as a tree of block elements and their text, and simple tree matching between such trees."""
+"""A page as a tree of block elements and their text, and simple tree matching of such trees."""
 
 import re
 from collections.abc import Iterator
@@ -15,8 +15,8 @@ PROSE = "#prose"
 
 # HTML elements by the part they play.
 _INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q "
-    "rb rp rt ruby s samp small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture "
+    "q rb rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = {"html", "head", "body"}
@@ -37,10 +37,10 @@ _ENDS = {
 }
 # Words in a class, id or role by which sites commonly name what surrounds an article.
 _FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies disqus footer masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
+    "sidebar social sponsor sponsored subscribe".split()
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUT_OFF_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
@@ -198,7 +198,9 @@ class Shapes:
             self._matches[one, other] = size, pairs
         return self._matches[one, other]
 
-    def _align(self, ours: tuple[int, ...], theirs: tuple[int, ...]) -> Iterator[tuple[int, int, int]]:
+    def _align(
+        self, ours: tuple[int, ...], theirs: tuple[int, ...]
+    ) -> Iterator[tuple[int, int, int]]:
         gains = [[self.match(one, other)[0] for other in theirs] for one in ours]
         best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
         for row in reversed(range(len(ours))):

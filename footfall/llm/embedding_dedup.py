@@ -129,7 +129,8 @@ def embedding_groups(
     )
     dimension, count = usual_dimension(rows)
     # Cells are aimed at half a tile, so that few of them need cutting.
-    cells = min(max(2 * probes * count // tile_rows, MIN_CELLS), MAX_CENTROID_NUMBERS // (dimension or 1))
+    wanted_cells = max(2 * probes * count // tile_rows, MIN_CELLS)
+    cells = min(wanted_cells, MAX_CENTROID_NUMBERS // max(dimension, 1))
     rows = rows.withColumn("usable", is_usable("vector", dimension))
     rows = rows.withColumn("node", fingerprint("usable", "vector", F.when(~rows.usable, rows.id)))
 

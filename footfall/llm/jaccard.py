@@ -45,7 +45,7 @@ class _Join:
     tile_entries: int
 
     def groups(self, texts: DataFrame, work: Workspace) -> tuple[DataFrame, Column | None]:
-        """Each ``node``'s ``size`` and ``component_id``, and a condition for the much-copied nodes."""
+        """Each ``node``'s ``size`` and ``component_id``, and a condition for much-copied nodes."""
         screened = work.keep(self._sets(texts, 100 - self.percent + SCREEN_MARGIN_PERCENT))
         nodes = work.keep(screened.groupBy("node", "size").agg(F.min("id").alias("first_id")))
         hopeful = work.keep(self._hopeful(nodes, screened))
@@ -63,7 +63,7 @@ class _Join:
         return with_component_ids(nodes, roots, work), hot_keys(screened, "node")
 
     def _sets(self, texts: DataFrame, column_percent: int) -> DataFrame:
-        """Replace each text by the ``size`` of its set and its ``shingles`` in the first columns."""
+        """Replace each text by its set's ``size`` and its ``shingles`` in the first columns."""
 
         def compute(batch: pa.RecordBatch) -> Columns:
             sets = shingle_sets(batch["text"], self.width)
@@ -86,8 +86,8 @@ class _Join:
         """Discard rows for which the first columns already hold too many shingles of their own."""
         tag = F.xxhash64("node").alias("tag")
         entries = screened.select(tag, F.explode("shingles").alias("shingle"))
-        holders = entries.groupBy("shingle").agg(F.min("tag").alias("tag"), F.max("tag").alias("last"))
-        own = holders.where("tag = last").groupBy("tag").count()
+        holders = entries.groupBy("shingle").agg(F.min("tag"), F.max("tag"))
+        own = holders.toDF("shingle", "tag", "last").where("tag = last").groupBy("tag").count()
         counted = nodes.select("*", tag).join(own, "tag", "left")
         possible = self._can_reach(F.col("size") - F.coalesce("count", F.lit(0)))
         return counted.where(possible).select("node", "first_id")
@@ -110,13 +110,13 @@ class _Join:
         """
         shared, size = F.size("shingles"), F.col("size")
         limits = (self.tile_entries // MAX_TILE_ROWS, self.tile_entries // MIN_TILE_ROWS)
-        prefix = F.slice("shingles", 1, (shared - F.ceil(size * self.percent / 100) + 1).cast("int"))
+        spare = (shared - F.ceil(size * self.percent / 100)).cast("int")
         entries = rows.select(
             "node",
             "size",
             shared.cast("long").alias("shared"),
             F.least(F.greatest(shared, F.lit(limits[0])), F.lit(limits[1])).alias("weight"),
-            F.posexplode(prefix).alias("place", "shingle"),
+            F.posexplode(F.slice("shingles", 1, spare + 1)).alias("place", "shingle"),
         )
         largest = F.expr(f"(shared - place) * {100 + self.percent} DIV {self.percent} - size")
         leaders = entries.groupBy("shingle").agg(
@@ -212,7 +212,8 @@ def jaccard_groups(
         texts = docs.select(node, doc_id, text_of(text_col).alias("text"))
         groups, much_copied = _Join(width, percent, tile_entries).groups(texts, work)
         groups = stored(groups)
-    rows = docs.select(node, doc_id, other_columns(docs, ["n_shingles", "component_id"]).alias("row"))
+    row = other_columns(docs, ["n_shingles", "component_id"]).alias("row")
+    rows = docs.select(node, doc_id, row)
     return salted_join(rows, groups, ["node"], "id", much_copied).selectExpr(
         "row.*", "size AS n_shingles", "IF(size > 0, component_id, id) AS component_id"
     )
@@ -225,7 +226,7 @@ def keep_one_per_group(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The row with the smallest id of each group, once even if it is repeated; columns unchanged."""
+    """The row with the smallest id of each group, once even if it is repeated."""
     rows = docs.select(id_col, text_col, other_columns(docs, [text_col])).toDF("id", "text", "row")
     firsts = jaccard_groups(rows, width, percent, "id").where("id <=> component_id")
     once = top_per_group(firsts, ["id", fingerprint("text")], [F.to_json("row")], 1, "copy")

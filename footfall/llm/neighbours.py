@@ -55,7 +55,7 @@ class Quantizer:
         return {"code": list(map(bytes, codes)), "scale": scale, "spread": spread}
 
     def estimator(self, entries: pa.Table) -> np.ndarray:
-        """The matrix by which rotated unit queries give their products with the entries' offsets."""
+        """The matrix that takes rotated queries to their products with the entries' offsets."""
         codes = np.frombuffer(b"".join(entries["code"].to_pylist()), np.uint8)
         signs = np.unpackbits(codes).reshape(len(entries), -1) * np.float32(2) - 1
         return signs.T * entries["scale"].to_numpy()
@@ -66,7 +66,9 @@ class Quantizer:
         return rotated @ estimator + (units @ self.centre)[:, None]
 
 
-def _cosines(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _cosines(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     """Exact cosines of chosen pairs, summed so that equal vectors tie exactly."""
     scores, step = np.empty(len(rows)), max(BLOCK_NUMBERS // 16 // left.shape[1], 1)
     for start in range(0, len(rows), step):
@@ -102,7 +104,8 @@ def _search_tile(quantizer: Quantizer, count: int, confidence: float, tile: pa.T
         best = ranked[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
         found.append((start + rows[best], columns[best], scores[best]))
     rows, columns, scores = map(np.concatenate, zip(*found))
-    return {"query_id": queries["id"].take(rows), "id": entries["id"].take(columns), "score": scores}
+    query_ids, ids = queries["id"].take(rows), entries["id"].take(columns)
+    return {"query_id": query_ids, "id": ids, "score": scores}
 
 
 def _named(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -140,8 +143,8 @@ class CodeIndex:
         dimension, count = usual_dimension(rows)
         total = cell_sums(rows.where(is_usable("vector", dimension)), np.ones((1, dimension)))[0]
         quantizer = Quantizer.random(total / max(count, 1), seed)
-        added = "code binary, scale float, spread float"
-        entries = with_computed(_one_per_id(rows, dimension), F.col("vector"), quantizer.encode, added)
+        usable, added = _one_per_id(rows, dimension), "code binary, scale float, spread float"
+        entries = with_computed(usable, F.col("vector"), quantizer.encode, added)
         return cls(quantizer, stored(entries), id_col, vector_col)
 
     def search(
@@ -151,7 +154,7 @@ class CodeIndex:
         confidence: float = 3.0,
         tile_rows: int | None = None,
     ) -> DataFrame:
-        """Each ``query_id``'s ``count`` nearest other ids, by ``rank`` from 1, with exact ``score``.
+        """Each ``query_id``'s ``count`` nearest other ids, with ``rank`` and exact ``score``.
 
         Ties go to the smaller id. A neighbour is missed only if its estimate is over ``confidence``
         standard deviations too low, which at 3 happens about once in 700. Every block of queries
@@ -160,12 +163,14 @@ class CodeIndex:
         dimension = len(self.quantizer.centre)
         tile_rows = tile_rows or TILE_NUMBERS // max(dimension, 64)
         queries = stored(_one_per_id(_named(queries, self.id_col, self.vector_col), dimension))
-        downs, acrosses = (F.lit(side.count() // tile_rows + 1) for side in (queries, self.entries))
-        asking = queries.withColumns({"is_query": F.lit(True), "down": one_part(downs, "id")})
-        held = self.entries.withColumns({"is_query": F.lit(False), "across": one_part(acrosses, "id")})
-        tiles = held.withColumn("down", every_part(downs)).unionByName(
-            asking.withColumn("across", every_part(acrosses)), allowMissingColumns=True
+        height, width = (F.lit(side.count() // tile_rows + 1) for side in (queries, self.entries))
+        asking = queries.withColumns(
+            {"is_query": F.lit(True), "down": one_part(height, "id"), "across": every_part(width)}
         )
+        held = self.entries.withColumns(
+            {"is_query": F.lit(False), "down": every_part(height), "across": one_part(width, "id")}
+        )
+        tiles = held.unionByName(asking, allowMissingColumns=True)
         shape = tiles.select(F.col("id").alias("query_id"), "id", F.lit(0.0).alias("score"))
         search = partial(_search_tile, self.quantizer, count, confidence)
         found = map_groups(tiles, ["down", "across"], search, shape.schema.toNullable())

@@ -49,7 +49,7 @@ class Slot(NamedTuple):
 
 
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Place the lengths longest first, each into the shortest packs so far or else into new ones."""
+    """Place the lengths longest first, into the shortest packs so far or else into new ones."""
     shortest_first: list[Pattern] = []
     for length, left in sorted(histogram.items(), reverse=True):
         while left:

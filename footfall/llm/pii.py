@@ -22,7 +22,7 @@ from footfall.llm.pii_examples import Example, planted_examples
 TREES, DEPTH = 60, 5
 CANDIDATES_PER_CALL = 20_000
 CONTEXT_SAMPLE_CHARS = 160
-_RESULT = "spans array<struct<kind: string, start: long, end: long, by_rule: boolean>>, redacted string"
+_SPANS = "spans array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
 
 
 def _threshold(probabilities: np.ndarray, labels: np.ndarray, precision: float) -> float:
@@ -40,7 +40,9 @@ def _covers_most(one: Span, other: Span) -> bool:
     return one.kind == other.kind and shared >= 0.8 * whole
 
 
-def _select(text: str, certain: Sequence[Span], scored: Iterable[tuple[float, Span]]) -> list[tuple]:
+def _select(
+    text: str, certain: Sequence[Span], scored: Iterable[tuple[float, Span]]
+) -> list[tuple]:
     """All certain spans, and the likeliest others that overlap none; by kind and then by start."""
     chosen, taken = [(*span, True) for span in certain], np.zeros(len(text), bool)
     for span in certain:
@@ -70,14 +72,15 @@ class PiiModel:
     @classmethod
     def fit(cls, examples: Sequence[Example], precision: float = 0.97) -> "PiiModel":
         """Grow the trees on two thirds of the examples, and set the thresholds on the rest."""
-        found = list(find(pa.array([example.text for example in examples], pa.string()), GENERATORS))
+        texts = pa.array([example.text for example in examples], pa.string())
+        found = list(find(texts, GENERATORS))
         held_out = np.array([row % 3 == 2 for row, _, _ in found], bool)
         if held_out.all():
             raise ValueError("the examples hold no candidate spans to learn from")
         rows = np.array([features(text, span) for _, text, span in found], float)
         kinds = np.array([span.kind for _, _, span in found])
         labels = np.array(
-            [any(_covers_most(span, true) for true in examples[row].spans) for row, _, span in found]
+            [any(_covers_most(span, x) for x in examples[row].spans) for row, _, span in found]
         )
         trees = BoostedTrees.fit(rows[~held_out], labels[~held_out], TREES, DEPTH)
         margins, labels, kinds = trees.margins(rows[held_out]), labels[held_out], kinds[held_out]
@@ -94,7 +97,7 @@ class PiiModel:
         ``[EMAIL]``. A null or empty text has no spans and an empty redaction. Rows are independent
         and not shuffled, so repeated rows and null ids stay as they are.
         """
-        return with_computed(docs, text_of(text_col), self.scan, _RESULT)
+        return with_computed(docs, text_of(text_col), self.scan, f"{_SPANS}, redacted string")
 
     def scan(self, texts: pa.Array) -> Columns:
         """The columns of ``redact`` for one batch."""
@@ -123,5 +126,6 @@ def fit_on_planted(
     text = text_of(text_col)
     middle = F.substr(text, (F.length(text) / 2).cast("int"), F.lit(CONTEXT_SAMPLE_CHARS))
     sample = docs.select(middle.alias("text")).orderBy(F.xxhash64("text")).limit(sample_rows)
-    contexts = [row[0] for row in sample.select(F.regexp_replace("text", r"\S*[0-9@]\S*", "")).collect()]
+    cleaned = sample.select(F.regexp_replace("text", r"\S*[0-9@]\S*", ""))
+    contexts = [row[0] for row in cleaned.collect()]
     return PiiModel.fit(list(planted_examples(contexts, examples)))

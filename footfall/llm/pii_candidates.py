@@ -68,6 +68,8 @@ RULES = (
 
 _AT = r"(?: ?[\[({<] ?at ?[\])}>] ?| @ | at )"
 _DOT = r"(?: ?[\[({<] ?dot ?[\])}>] ?| dot )"
+_LABEL = r"[\w-]{1,63}+"
+_DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|(?:[0-9]{1,2}[./-]){2}[0-9]{4})"
 _OPENS, _CLOSES = r"(?<![\w+.-])", r"(?![\w]|[.-][0-9])"
 
 # Loose formats, which propose far more than is personal and may overlap.
@@ -75,26 +77,26 @@ GENERATORS = (
     Finder(
         "email",
         rf"(?i){_DOT}| @ |[\[({{<] ?at ?[\])}}>]",
-        rf"(?i){_OPENS}[\w.+-]{{1,64}}+(?:{_AT}|@)[\w-]{{1,63}}+(?:(?:{_DOT}|\.)[\w-]{{1,63}}+){{1,4}}",
+        rf"(?i){_OPENS}[\w.+-]{{1,64}}+(?:{_AT}|@){_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{1,4}}",
+    ),
+    Finder(
+        "ip", r":[0-9A-Fa-f]*:", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"
     ),
-    Finder("ip", r":[0-9A-Fa-f]*:", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Finder("card", r"(?:[0-9][ .-]?){13}", rf"{_OPENS}[0-9](?:[ .-]?[0-9]){{12,18}}{_CLOSES}"),
     Finder(
         "phone",
         r"(?:[0-9][ ()./-]{0,2}){7}",
         rf"{_OPENS}[+(]?[0-9](?:[ ()./-]{{0,2}}[0-9]){{6,14}}{_CLOSES}",
     ),
-    Finder("national_id", r"[0-9]{4}", rf"{_OPENS}[0-9]{{3}}([ -]?)[0-9]{{2}}\1[0-9]{{4}}{_CLOSES}"),
+    Finder(
+        "national_id", r"[0-9]{4}", rf"{_OPENS}[0-9]{{3}}([ -]?)[0-9]{{2}}\1[0-9]{{4}}{_CLOSES}"
+    ),
     Finder(
         "iban",
         r"[A-Z]{2}[0-9]{2}",
         r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     ),
-    Finder(
-        "birth_date",
-        r"[0-9][./-][0-9]+[./-][0-9]",
-        rf"{_OPENS}(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|(?:[0-9]{{1,2}}[./-]){{2}}[0-9]{{4}}){_CLOSES}",
-    ),
+    Finder("birth_date", r"[0-9][./-][0-9]+[./-][0-9]", _OPENS + _DATE + _CLOSES),
     Finder(
         "secret",
         r"[0-9][\w+/-]{7}|[\w+/-]{7}[0-9]|[A-Z]{16}",
@@ -126,7 +128,7 @@ HARMLESS_CUES = (
 _LETTERS = regex.compile(r"\p{L}+")
 _KEY_PREFIX = regex.compile(r"AKIA|gh[pos]_|sk[-_]|xox[bp]-|AIza")
 _PHONE_SHAPE = regex.compile(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d.*")
-_DATE_SHAPE = regex.compile(r"\d{4}-\d\d-\d\d|\d\d?[./-]\d\d?[./-]\d{4}")
+_DATE_SHAPE = regex.compile(_DATE)
 _BRACKETED = regex.compile(r"(?i)[\[({<] ?(?:at|dot) ?[\])}>]")
 _COMMON_DOMAIN = regex.compile(r"(?i)\b(?:com|org|net|edu|gov|io|de|fr|es|uk)$")
 

@@ -8,7 +8,14 @@ import string
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from footfall.llm.pii_candidates import CUES, HARMLESS_CUES, Span, digits_of, iban_remainder, luhn_remainder
+from footfall.llm.pii_candidates import (
+    CUES,
+    HARMLESS_CUES,
+    Span,
+    digits_of,
+    iban_remainder,
+    luhn_remainder,
+)
 
 # In a format, each of these signs stands for one random character.
 _WILDCARDS = {
@@ -30,17 +37,44 @@ _TELLING = {
     ),
     "ip": ("2###:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2###:%%%:%%%%::%%%%", "fe80::%%%:%%%%:%%"),
     "card": ("37## ###### #####", "34#############", "4###.####.####.####", "36##-######-####"),
-    "phone": ("(###) ###-####", "###-###-####", "###.###.####", "1-###-###-####", "+1 (###) ###-####"),
+    "phone": (
+        "(###) ###-####",
+        "###-###-####",
+        "###.###.####",
+        "1-###-###-####",
+        "+1 (###) ###-####",
+    ),
     "national_id": ("###-##-####",),
-    "iban": ("DE## #### #### #### #### ##", "GB##^^^^##############", "ES" + "#" * 22, "FR" + "#" * 25),
+    "iban": (
+        "DE## #### #### #### #### ##",
+        "GB##^^^^##############",
+        "ES" + "#" * 22,
+        "FR" + "#" * 25,
+    ),
     "secret": ("AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32),
 }
 # Formats that are personal data only after a word that says so.
 _AMBIGUOUS = {
-    "phone": ("##########", "###-####", "0## ########", "0# ## ## ## ##", "### ### ###", "0###/######"),
+    "phone": (
+        "##########",
+        "###-####",
+        "0## ########",
+        "0# ## ## ## ##",
+        "### ### ###",
+        "0###/######",
+    ),
     "national_id": ("#########", "### ## ####"),
     "birth_date": ("19##-0#-1#", "2#.0#.19##", "0#/1#/19##", "1#/0#/200#"),
-    "secret": ("%" * 18, "%" * 32, "%" * 40, "%" * 64, "*" * 24, "^~~~~~##!", "~~~~~~#", "*" * 11 + "#"),
+    "secret": (
+        "%" * 18,
+        "%" * 32,
+        "%" * 40,
+        "%" * 64,
+        "*" * 24,
+        "^~~~~~##!",
+        "~~~~~~#",
+        "*" * 11 + "#",
+    ),
 }
 # Formats that only look like personal data.
 _HARMLESS = (

@@ -60,7 +60,7 @@ class _Search:
         segments = work.keep(self._distinct_segments(places, texts))
         found = self._segment_spans(segments, work)
         placed = spread_join(places, work.keep(found.toDF("segment", "spans")), "segment", "key")
-        shifted = "transform(spans, s -> named_struct('start', start + s.start, 'end', start + s.end))"
+        shifted = "transform(spans, s -> struct(start + s.start AS start, start + s.end AS end))"
         return placed.groupBy("key").agg(F.flatten(F.collect_set(F.expr(shifted))).alias("spans"))
 
     def _shared_segments(self, texts: DataFrame, work: Workspace) -> DataFrame:
@@ -132,8 +132,8 @@ class _Search:
                 ends = np.append(starts[1:] + self.window - 1, len(part))
                 bounds = zip(starts.tolist(), ends.tolist())
                 digests += [xxh3_128_digest(part[start:end]) for start, end in bounds]
-                rows = np.full(len(starts), row)
-                fields.append((rows, anchors.view(np.int64), base + starts, ends - starts, sightings))
+                rows, sizes = np.full(len(starts), row), ends - starts
+                fields.append((rows, anchors.view(np.int64), base + starts, sizes, sightings))
         rows, *values = map(np.concatenate, zip(*fields))
         return {
             "key": batch["key"].take(rows),
@@ -219,7 +219,8 @@ def remove_repeats(
         texts = docs.select(key, _bytes_of(F.col(text_col)), F.lit(1).cast("long").alias("copies"))
         spans = stored(search.spans(texts, work))
     rows = docs.select(key, other_columns(docs, ["spans", "kept"]).alias("row"))
-    marked = rows.join(spans, "key", "left").select("row", "spans", _bytes_of(rows["row"][text_col]))
+    data = _bytes_of(rows["row"][text_col])
+    marked = rows.join(spans, "key", "left").select("row", "spans", data)
     schema = schema_with(rows, ["row"], f"{SPANS}, kept {'string' if as_text else 'binary'}")
     cut = map_slices(marked, "data", partial(_cut_out, as_text), schema)
     return cut.select("row.*", "spans", "kept")

@@ -71,7 +71,9 @@ def overlap_counts(left_sets: pa.ListArray, right_sets: pa.ListArray) -> np.ndar
 
     partners = np.where(is_dense, 0, right.column_sizes)[left.columns]
     column_starts = np.cumsum(right.column_sizes) - right.column_sizes
-    right_rows = right.rows[np.argsort(right.columns)][ranges(column_starts[left.columns], partners)]
-    counts = np.bincount(np.repeat(left.rows * right.height, partners) + right_rows, minlength=cells)
+    by_column = right.rows[np.argsort(right.columns)]
+    left_rows = np.repeat(left.rows, partners)
+    right_rows = by_column[ranges(column_starts[left.columns], partners)]
+    counts = np.bincount(left_rows * right.height + right_rows, minlength=cells)
     dense_counts = left.dense(is_dense) @ right.dense(is_dense).T
     return counts.reshape(left.height, right.height) + dense_counts.astype(np.int64)

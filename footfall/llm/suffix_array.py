@@ -46,7 +46,8 @@ def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarra
     shifts = leftmost[previous] - leftmost
     counterparts = np.arange(leftmost[0], len(symbols)) + np.repeat(shifts, lengths)
     unequal = symbols[leftmost[0] :] != symbols.take(counterparts, mode="clip")
-    is_new = np.logical_or.reduceat(unequal, leftmost - leftmost[0]) | (lengths != lengths[previous])
+    is_new = np.logical_or.reduceat(unequal, leftmost - leftmost[0])
+    is_new |= lengths != lengths[previous]
     names = np.empty(len(order), np.int32)
     names[order] = np.append(0, np.cumsum(is_new[order[1:]]))
     return names

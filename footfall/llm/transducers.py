@@ -81,7 +81,14 @@ Kind = IntEnum("Kind", "LETTER STMD RV E L DIGIT SIGN QUOTE SPACE BLANK BREAK",
 State = IntEnum("State", "START LETTERS DIGITS SIGNS QUOTE QUOTE_RV QUOTE_L SPACE BLANK", start=0)
 
 # The characters that the split pattern names: those of 's 't 'm 'd 're 've 'll, and the space.
-_NAMED = {"stmd": Kind.STMD, "rv": Kind.RV, "e": Kind.E, "l": Kind.L, "'": Kind.QUOTE, " ": Kind.SPACE}
+_NAMED = {
+    "stmd": Kind.STMD,
+    "rv": Kind.RV,
+    "e": Kind.E,
+    "l": Kind.L,
+    "'": Kind.QUOTE,
+    " ": Kind.SPACE,
+}
 _RUN_OF = dict.fromkeys([Kind.LETTER, Kind.STMD, Kind.RV, Kind.E, Kind.L], State.LETTERS) | {
     Kind.DIGIT: State.DIGITS,
     Kind.SIGN: State.SIGNS,
@@ -174,7 +181,8 @@ class MergeRules:
         for token, (left, right) in enumerate(merges, start=256):
             pair = self.tokens.get(left), self.tokens.get(right)
             if None not in pair and self.stay_apart(*pair):
-                self.tokens[left + right], self._parts[token], self._merged[pair] = token, pair, token
+                self.tokens[left + right] = self._merged[pair] = token
+                self._parts[token] = pair
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether encoding the bytes of two tokens gives just those two.

@@ -31,7 +31,7 @@ def usual_dimension(rows: DataFrame) -> tuple[int, int]:
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Usable vectors as rows of doubles, each scaled by a power of two so that no square overflows."""
+    """Usable vectors as rows of doubles, scaled by powers of two so that no square overflows."""
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 

@@ -51,7 +51,7 @@ def _text_size(node: Node) -> int:
 
 
 def _narrowed(runs: list[Run]) -> list[Run]:
-    """Leave out furniture, and all outside the marked article if that holds a fair part of the text."""
+    """Leave out furniture, and all outside a marked article that holds a quarter of the text."""
     runs = [run for run in runs if FURNITURE not in run.roles]
     total = sum(_chars(run.blocks) for run in runs if not run.is_menu)
     for role in (ARTICLE, MAIN):
@@ -87,7 +87,7 @@ class Wrapper:
             return runs
         # Some sites put the whole page in a form, or in a box with a name like "has-sidebar".
         frame = max((node for node in tree.walk() if node.role == FURNITURE), key=_text_size)
-        is_frame = len(frame.children) > 1 and not frame.label.startswith(("nav", "footer", "aside"))
+        is_frame = len(frame.children) > 1 and frame.label.startswith(("form", "div", "article"))
         return list(self._runs(tree, shape, pivot, 0, frozenset(), frame)) if is_frame else runs
 
     def _runs(
@@ -104,10 +104,12 @@ class Wrapper:
         if node.role and node is not frame:
             roles |= {node.role}
         if node.blocks:
-            yield Run(slot, node.blocks, roles, node.linked_chars > MENU_LINK_SHARE * _chars(node.blocks))
+            is_menu = node.linked_chars > MENU_LINK_SHARE * _chars(node.blocks)
+            yield Run(slot, node.blocks, roles, is_menu)
         pairs = {} if pivot is None else self._shapes.match(shape, pivot)[1]
         unmatched: Counter[str] = Counter()
-        for place, (child, child_shape) in enumerate(zip(node.children, self._shapes.children[shape])):
+        for place, child in enumerate(node.children):
+            child_shape = self._shapes.children[shape][place]
             if place in pairs:
                 step, partner = pairs[place], self._shapes.children[pivot][pairs[place]]
             else:
@@ -117,7 +119,7 @@ class Wrapper:
             yield from self._runs(child, child_shape, partner, child_slot, roles, frame)
 
     def _observe(self, runs: list[Run]) -> None:
-        """Count a page's blocks, unless it is a copy: copies would make their article look constant."""
+        """Count a page's blocks, unless it is a copy, which would make an article look constant."""
         story = _narrowed(runs)
         size = sum(_chars(run.blocks) for run in story)
         fresh = _chars(b for run in story for b in run.blocks if b not in self._sightings[run.slot])
@@ -146,7 +148,7 @@ def _parse_pages(batch: pa.RecordBatch) -> Columns:
 
 
 def _cohorts(pages: Iterable[tuple], cohort_pages: int) -> Iterator[list[tuple]]:
-    """Consecutive pages in bounded lists. The last few join the list before, so none stands alone."""
+    """Consecutive pages in bounded lists. The last few join the list before them."""
     full, filling, size = [], [], 0
     for page in pages:
         filling.append(page)
@@ -172,16 +174,15 @@ def extract_main_text(
     page has an empty text. Pages without a host share a nameless one, and a host's only page is
     judged by its markup. Repeated rows each get their result; other columns are ignored.
     """
-    host = F.lower(F.regexp_extract(text_of(url_col), _HOST, 1)).alias("host")
-    rows = pages.select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("url"), host, text_of(html_col).alias("html")
-    )
+    host = F.lower(F.regexp_extract(text_of(url_col), _HOST, 1))
+    rows = pages.select(id_col, url_col, host, text_of(html_col)).toDF("id", "url", "host", "html")
     lane_pages = max(cohort_pages, rows.count() // MAX_LARGE_HOSTS + 1)
     widths = rows.groupBy("host").agg(parts_for(F.count("*"), lane_pages).alias("lanes"))
     rows = rows.join(F.broadcast(widths.where("lanes > 1")), "host", "left")
-    lane = F.struct("host", one_part(F.coalesce("lanes", F.lit(1)), "id", "url", "html").alias("part"))
-    rows = rows.select(lane.alias("lane"), "id", "url", "html")
-    trees = map_slices(rows, "html", _parse_pages, schema_with(rows, ["lane", "id", "url"], "tree binary"))
+    part = one_part(F.coalesce("lanes", F.lit(1)), "id", "url", "html").alias("part")
+    rows = rows.select(F.struct("host", part).alias("lane"), "id", "url", "html")
+    tree_schema = schema_with(rows, ["lane", "id", "url"], "tree binary")
+    trees = map_slices(rows, "html", _parse_pages, tree_schema)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, lane in groupby(tuples(batches, "lane", "id", "url", "tree"), itemgetter(0)):

@@ -4,8 +4,11 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from footfall.sources.inputs import input_path
+
 SYLLABLES = "ka lo mi nu ré st th ing ö the an ber".split()
 # Names that the operators use for working or result columns.
 CLASHING = (
@@ -50,6 +53,12 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+def sample_rows(data_dir: str, name: str) -> list[tuple]:
+    """The id and the content, which are the first two columns, of each row of a sample table."""
+    table = pq.read_table(input_path(data_dir, name))
+    return list(zip(table[0].to_pylist(), table[1].to_pylist()))
+
+
 def with_clashes(rows):
     return rows.withColumns({name: F.lit("spare") for name in CLASHING if name not in rows.columns})
 

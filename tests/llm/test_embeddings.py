@@ -7,14 +7,18 @@ import pytest
 from footfall.llm import queries
 from footfall.llm.embedding_dedup import embedding_groups
 from footfall.llm.neighbours import CodeIndex, Quantizer
-from tests.llm.corpora import bag, smallest_reachable, with_clashes
+from tests.llm.corpora import bag, sample_rows, smallest_reachable, with_clashes
 
 RESULT = ("vec_id", "n_links", "component_id", "kept")
 
 
 def table(spark, rows):
-    plain = [(i, vector.tolist() if isinstance(vector, np.ndarray) else vector) for i, vector in rows]
-    return with_clashes(spark.createDataFrame(plain, "vec_id long, embedding array<double>").coalesce(3))
+    plain = [
+        (i, vector.tolist() if isinstance(vector, np.ndarray) else vector) for i, vector in rows
+    ]
+    return with_clashes(
+        spark.createDataFrame(plain, "vec_id long, embedding array<double>").coalesce(3)
+    )
 
 
 def unusable_rows(dimension):
@@ -51,7 +55,11 @@ def test_links_are_counted_once_across_cells_and_tiles(spark):
 
 
 def test_the_threshold_is_inclusive_at_any_magnitude(spark):
-    rows = [(1, [2.0**600, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [9.0, -3.0, -3.0, -1.0001])]
+    rows = [
+        (1, [2.0**600, 0.0, 0.0, 0.0]),
+        (2, [9.0, 3.0, 3.0, 1.0]),
+        (3, [9.0, -3.0, -3.0, -1.0001]),
+    ]
     found = bag(embedding_groups(table(spark, rows)), *RESULT)
     assert set(found) == {(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)}
 
@@ -72,7 +80,7 @@ def test_tables_without_usable_vectors(spark, rows):
 
 
 def test_the_duplicates_query_equals_brute_force(spark, small_dir):
-    rows = queries.read_table(spark, small_dir, "embeddings").select("vec_id", "embedding").collect()
+    rows = sample_rows(small_dir, "embeddings")
     assert bag(queries.embedding_duplicates(spark, small_dir), "*") == linked_by_brute_force(rows)
 
 
@@ -89,7 +97,8 @@ def test_search_breaks_ties_by_id_and_skips_unusable_rows(spark):
     vectors = np.random.default_rng(3).normal(size=(300, 16))
     rows = list(enumerate([*vectors, *[vectors[0]] * 100]))
     everything = table(spark, [*rows, rows[20], (None, vectors[40]), *unusable_rows(16)])
-    found = CodeIndex.build(everything).search(everything.where("vec_id % 20 = 0"), 5, 5.0, tile_rows=15)
+    asked = everything.where("vec_id % 20 = 0")
+    found = CodeIndex.build(everything).search(asked, 5, confidence=5.0, tile_rows=15)
     expected = list(nearest_by_brute_force(rows, range(0, 400, 20), 5))
     np.testing.assert_allclose(sorted(map(tuple, found.collect())), expected, rtol=1e-12)
 
@@ -101,8 +110,8 @@ def test_fewer_candidates_than_asked_for(spark):
 
 
 def test_the_search_query_has_high_recall(spark, large_dir):
-    rows = queries.read_table(spark, large_dir, "embeddings").select("vec_id", "embedding").collect()
-    asked = [row.vec_id for row in rows if row.vec_id % 50 == 0]
+    rows = sample_rows(large_dir, "embeddings")
+    asked = [vec_id for vec_id, _ in rows if vec_id % 50 == 0]
     expected = {(query, i) for query, _, i, _ in nearest_by_brute_force(rows, asked, 5)}
     found = bag(queries.nearest_neighbours(spark, large_dir), "query_id", "vec_id")
     assert found.total() == len(expected) and len(expected & set(found)) >= 0.99 * len(expected)

@@ -12,7 +12,15 @@ from footfall.llm.jaccard import jaccard_groups, keep_one_per_group
 from footfall.llm.shingles import overlap_counts
 from footfall.operators.skew import MIN_HOT_ROWS_SETTING
 from footfall.session import default_settings
-from tests.llm.corpora import bag, documents, edited, odd_rows, prose, smallest_reachable
+from tests.llm.corpora import (
+    bag,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    sample_rows,
+    smallest_reachable,
+)
 
 RESULT = ("doc_id", "n_shingles", "component_id")
 
@@ -69,10 +77,12 @@ def test_borderline_and_odd_rows(spark):
     ] + odd_rows()
     found = bag(jaccard_groups(documents(spark, rows)), *RESULT)
     assert found == brute_force(rows)
-    assert {(2, 80, 1), (4, 79, 4), (6, 1, 5), (9, 1, 9), (902, 0, 902), (49, 100, 20)} <= set(found)
+    assert {(2, 80, 1), (4, 79, 4), (6, 1, 5), (9, 1, 9), (10, 0, 10), (49, 100, 20)} <= set(found)
 
 
-@pytest.mark.parametrize("width, percent, changes", [(5, 80, (1, 2, 2, 3)), (1, 55, (10, 14, 15, 16))])
+@pytest.mark.parametrize(
+    "width, percent, changes", [(5, 80, (1, 2, 2, 3)), (1, 55, (10, 14, 15, 16))]
+)
 def test_loose_groups_larger_than_a_tile_lose_no_link(spark, width, percent, changes):
     rows = [(i, edited(prose(100, i % 2), changes[i // 2 % 4], i)) for i in range(240)]
     rows += [(1000 + i, prose(100, 7)) for i in range(150)]
@@ -83,7 +93,14 @@ def test_loose_groups_larger_than_a_tile_lose_no_link(spark, width, percent, cha
 
 def test_one_row_of_each_group_is_kept(spark):
     text = prose(200, 1)
-    rows = [(3, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (None, text), (4, ""), (5, None)]
+    rows = [
+        (3, text),
+        (2, edited(text, 1, 1)),
+        (2, edited(text, 1, 1)),
+        (None, text),
+        (4, ""),
+        (5, None),
+    ]
     docs = documents(spark, rows)
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
@@ -95,5 +112,5 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_equals_brute_force(spark, small_dir):
-    rows = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    rows = sample_rows(small_dir, "documents")
     assert bag(queries.near_duplicate_groups(spark, small_dir), "*") == brute_force(rows)

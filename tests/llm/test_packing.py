@@ -11,7 +11,7 @@ from footfall.llm import queries
 from footfall.llm.packing import ID_TYPE, cut_pieces, pack, plan_patterns, sequences
 from footfall.llm.queries import END_ID, WORD_TOKENIZER
 from footfall.llm.vocabulary import read_tokenizer
-from tests.llm.corpora import documents, odd_rows, with_clashes
+from tests.llm.corpora import documents, odd_rows, sample_rows, with_clashes
 
 
 def expected_pieces(rows, capacity):
@@ -71,7 +71,9 @@ def test_only_powers_of_two_go_unpadded(spark):
     rows = [(size, 0, size, np.ones(size, ID_TYPE).tobytes()) for size in (3, 4)]
     packed = spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary")
     found = sequences(packed, pad_id=7, capacity=6).orderBy("sequence_id").collect()
-    assert [np.frombuffer(row.ids, ID_TYPE).tolist() for row in found] == [[1, 1, 1, 7, 7, 7], [1] * 4]
+    assert [
+        np.frombuffer(row.ids, ID_TYPE).tolist() for row in found
+    ] == [[1, 1, 1, 7, 7, 7], [1] * 4]
 
 
 def test_ties_repeated_rows_and_null_ids_each_get_a_place(spark):
@@ -85,7 +87,7 @@ def test_overlong_pieces_are_refused(spark):
 
 
 def test_the_query_wastes_little(spark, small_dir):
-    docs = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    docs = sample_rows(small_dir, "documents")
     pieces = queries.packed_pieces(spark, small_dir).collect()
     assert np.mean(sequence_lengths(pieces, 4096)) > 0.99 * 4096
     assert Counter((x.doc_id, x.start, x.ids_crc32, x.doc_tokens) for x in pieces) == Counter(

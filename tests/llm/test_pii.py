@@ -14,7 +14,7 @@ from footfall.llm.boosting import BoostedTrees
 from footfall.llm.pii import PiiModel, fit_on_planted
 from footfall.llm.pii_candidates import RULES, find
 from footfall.llm.pii_examples import planted_examples
-from tests.llm.corpora import bag, documents, odd_rows, prose
+from tests.llm.corpora import bag, documents, odd_rows, prose, sample_rows
 
 
 def plain_spans(text):
@@ -24,7 +24,9 @@ def plain_spans(text):
         return [int(sign) for sign in reversed(value) if sign.isdigit()]
 
     def is_card(value):
-        total = sum(sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(digits(value)))
+        total = sum(
+            sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(digits(value))
+        )
         return 16 <= len(digits(value)) <= 19 and total % 10 == 0
 
     rules = {
@@ -117,7 +119,7 @@ def test_clean_rows_pass_unchanged(spark, rows):
 
 
 def test_the_query_keeps_every_span_found_by_rule(spark, small_dir):
-    texts = dict(queries.read_table(spark, small_dir, "documents")["doc_id", "text"].collect())
+    texts = dict(sample_rows(small_dir, "documents"))
     for row in queries.personal_data(spark, small_dir).collect():
         text = texts.pop(row.doc_id)
         spans = plain_spans(text)
@@ -125,5 +127,7 @@ def test_the_query_keeps_every_span_found_by_rule(spark, small_dir):
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert row[1:5] == tuple(sum(span[0] == rule.kind for span in spans) for rule in RULES)
         assert set(listed) <= set(row.spans.split(","))
-        assert bool(row.spans) == bool(spans or re.search(r"AKIA[A-Z0-9]{16}|password=|token = ", text))
+        assert bool(row.spans) == bool(
+            spans or re.search(r"AKIA[A-Z0-9]{16}|password=|token = ", text)
+        )
     assert not texts

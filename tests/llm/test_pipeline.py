@@ -10,7 +10,9 @@ from tests.llm.corpora import edited, with_clashes
 def fresh_prose(spark, small_dir):
     """Good texts read backwards, word by word: of the corpus's kind, but not in it."""
     docs, labels = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
-    plain = docs.join(labels, "doc_id").where("quality = 1 AND lang = 'en' AND NOT text RLIKE '[0-9]'")
+    plain = docs.join(labels, "doc_id").where(
+        "quality = 1 AND lang = 'en' AND NOT text RLIKE '[0-9]'"
+    )
     texts = [row.text for row in plain.orderBy("doc_id").collect()]
     lines = dict.fromkeys(line for text in texts for line in text.split("\n"))
     words = " ".join(lines).split()[::-1]

@@ -19,12 +19,14 @@ def labelled(spark, rows):
 def test_calibration_recovers_a_logistic_curve():
     rng = np.random.default_rng(0)
     margins = rng.normal(size=20_000)
-    assert calibrate(margins, rng.random(20_000) < sigmoid(2 * margins - 1)) == pytest.approx((2, -1), abs=0.1)
+    labels = rng.random(20_000) < sigmoid(2 * margins - 1)
+    assert calibrate(margins, labels) == pytest.approx((2, -1), abs=0.1)
 
 
 def test_held_out_documents_are_classified_well(spark, large_dir):
     labels = queries.read_table(spark, large_dir, "labels")
-    scored = queries.quality_scores(spark, large_dir).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = queries.quality_scores(spark, large_dir).where("held_out")
+    scored = held_out.join(labels, "doc_id").toPandas()
     assert len(scored) > 500
     assert (scored.predicted == scored.quality).groupby(scored.quality).mean().min() > 0.93
     assert ((scored.score - scored.quality) ** 2).mean() < 0.01
@@ -32,16 +34,27 @@ def test_held_out_documents_are_classified_well(spark, large_dir):
 
 def test_held_out_labels_have_no_effect(spark, small_dir, tmp_path):
     scores = queries.quality_scores(spark, small_dir)
-    labels = queries.read_table(spark, small_dir, "labels").join(scores["doc_id", "held_out"], "doc_id")
+    labels = queries.read_table(spark, small_dir, "labels").join(
+        scores["doc_id", "held_out"], "doc_id"
+    )
     flipped = labels.withColumn("quality", F.expr("IF(held_out, 1 - quality, quality)"))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    queries.read_table(spark, small_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
+    queries.read_table(spark, small_dir, "documents").write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
     assert bag(queries.quality_scores(spark, str(tmp_path)), "*") == bag(scores, "*")
 
 
 def test_odd_rows_are_scored_on_their_whole_text(spark):
     training = [(i, prose(150, i) if i % 2 else junk(i)) for i in range(120)]
-    labels = [(i, i % 2) for i in range(120)] + [(0, 0), (1, 0), (2, None), (None, 1), (901, 1), (5000, 0)]
+    labels = [(i, i % 2) for i in range(120)] + [
+        (0, 0),
+        (1, 0),
+        (2, None),
+        (None, 1),
+        (901, 1),
+        (5000, 0),
+    ]
     rows = [*training, *odd_rows(), (999, prose(400, 1) + junk(2) * 100)]
     docs = documents(spark, rows)
     scored = fit_quality(docs, labelled(spark, labels)).score(docs).collect()

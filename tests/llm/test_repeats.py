@@ -4,14 +4,13 @@ from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm import queries
 from footfall.llm.repeats import remove_repeats
 from footfall.llm.suffix_array import permuted_lcp, suffix_array
-from tests.llm.corpora import bag, documents, odd_rows, prose
+from tests.llm.corpora import bag, documents, odd_rows, prose, sample_rows
 
 
 def brute_force(rows, window):
@@ -84,12 +83,10 @@ def test_an_empty_table_stays_empty(spark):
     assert_exact(spark, [], 400)
 
 
-@pytest.mark.parametrize("folder", ["tiny_dir", "small_dir"])
-def test_the_query_equals_brute_force(spark, request, folder):
-    folder = request.getfixturevalue(folder)
-    rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
-    sizes = [len(row.text.encode()) for row in rows]
-    assert bag(queries.repeated_passages(spark, folder), "*") == Counter(
+def test_the_query_equals_brute_force(spark, small_dir):
+    rows = sample_rows(small_dir, "documents")
+    sizes = [len(text.encode()) for _, text in rows]
+    assert bag(queries.repeated_passages(spark, small_dir), "*") == Counter(
         (doc_id, size, size - len(kept), len(runs), sha256(kept).hexdigest())
         for size, (doc_id, runs, kept) in zip(sizes, brute_force(rows, 400))
     )

@@ -34,7 +34,9 @@ def test_the_scan_runs_a_machine_that_never_forgets():
 
 
 def test_merges_apply_by_rank_even_after_the_transitions_are_forgotten():
-    merger = Merger(MergeRules([(b"b", b"c"), (b"a", b"b"), (b"c", b"d"), (b"a", b"a")]), max_arcs=1)
+    merger = Merger(
+        MergeRules([(b"b", b"c"), (b"a", b"b"), (b"c", b"d"), (b"a", b"a")]), max_arcs=1
+    )
     for word, tokens in {b"abcd": 3, b"abd": 2, b"aaaaa": 3, b"aab": 2}.items():
         assert merger.emitted(word, np.arange(len(word)) == len(word) - 1).sum() == tokens
 
@@ -44,20 +46,29 @@ def test_counts_equal_the_librarys(counter, library_count):
     points = [*range(0xD800), *range(0xE000, 0x32400)]
     texts = [tricky_text(seed % 50, seed) for seed in range(2000)]
     texts += ["".join(map(chr, rng.choices(points, k=60))) for _ in range(200)]
-    texts += ["x" + "a" * 99_999, "1" + "abc" * 9000, " " * 3001 + "x", prose(5000, 1).replace(" ", "")]
-    assert counter.count([text.encode() for text in texts]).tolist() == list(map(library_count, texts))
+    texts += [
+        "x" + "a" * 99_999,
+        "1" + "abc" * 9000,
+        " " * 3001 + "x",
+        prose(5000, 1).replace(" ", ""),
+    ]
+    counts = counter.count([text.encode() for text in texts])
+    assert counts.tolist() == list(map(library_count, texts))
 
 
 def test_a_text_is_counted_alike_in_parts(counter, library_count, monkeypatch):
     monkeypatch.setattr(token_counts, "SLICE_SIZE", 100)
     texts = [tricky_text(2000, 1), "", prose(300, 2)]
-    assert counter.count([text.encode() for text in texts]).tolist() == list(map(library_count, texts))
+    counts = counter.count([text.encode() for text in texts])
+    assert counts.tolist() == list(map(library_count, texts))
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_every_row_gets_its_counts(spark, library_count, rows):
     counted = count_tokens(documents(spark, rows), BYTE_TOKENIZER)
-    expected = Counter((i, len((text or "").encode()), library_count(text), "spare") for i, text in rows)
+    expected = Counter(
+        (i, len((text or "").encode()), library_count(text), "spare") for i, text in rows
+    )
     assert bag(counted, "doc_id", "n_bytes", "n_tokens", "row") == expected
 
 
