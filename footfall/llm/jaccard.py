@@ -137,13 +137,14 @@ class _Join:
     def _inner_tiles(members: DataFrame) -> DataFrame:
         """Each part of a block against itself.
 
-        A block of several parts is dealt twice, in unrelated ways. The two deals interlock, so a
-        large group of near copies is tied together with linear work.
+        A block of several parts is dealt twice, in unrelated ways, and its leader joins every part.
+        The parts interlock, so a large group of near copies is tied together with linear work.
         """
+        own_part = F.array(one_part("parts", "node", "deal"))
+        parts = F.when(F.expr("node = block"), F.expr("sequence(0, parts - 1)")).otherwise(own_part)
         dealt = members.withColumn("deal", every_part(F.least("parts", F.lit(2))))
-        tile = F.struct("block", "deal", one_part("parts", "node", "deal").alias("part"))
-        return dealt.select(
-            tile.alias("tile"),
+        return dealt.withColumn("part", F.explode(parts)).select(
+            F.struct("block", "deal", "part").alias("tile"),
             "node",
             F.col("node").alias("root"),
             F.lit(True).alias("is_left"),
