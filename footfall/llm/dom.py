@@ -42,6 +42,8 @@ _FURNITURE_WORDS = set(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
     "sidebar social sponsor sponsored subscribe".split()
 )
+# Class names such as "has-sidebar" or "tag-social" describe an element and do not name it.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUT_OFF_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 _DIGITS = re.compile(r"\d+")
@@ -67,7 +69,7 @@ class Node(NamedTuple):
 
 def _role(tag: str, attributes: dict[str, str]) -> str | None:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in _WORD.findall(names)}
+    words = {word.lower() for word in _WORD.findall(_MODIFIER.sub("", names))}
     if tag == "main" or attributes.get("role") == "main":
         return MAIN
     if tag in _FURNITURE or words & _FURNITURE_WORDS:

@@ -85,7 +85,7 @@ class Wrapper:
         runs = list(self._runs(tree, shape, pivot, 0, frozenset(), None))
         if any(FURNITURE not in run.roles for run in runs) or len(runs) < 2:
             return runs
-        # Some sites put the whole page in a form, or in a box with a name like "has-sidebar".
+        # Some sites put the whole page in a form, or in a box with a name like "sidebar-left".
         frame = max((node for node in tree.walk() if node.role == FURNITURE), key=_text_size)
         is_frame = len(frame.children) > 1 and frame.label.startswith(("form", "div", "article"))
         return list(self._runs(tree, shape, pivot, 0, frozenset(), frame)) if is_frame else runs

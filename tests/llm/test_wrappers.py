@@ -57,9 +57,10 @@ def test_tree_matching_skips_an_inserted_sibling():
         ("<article><p>same<p>same<table><tr><td>1<td>2</table></article>", "same\nsame\n1\n2"),
         ("<nav>a</nav><div class=ad>b</div><article></article><footer>f</footer>", ""),
         ("</div><![bad]]>a <p hidden>h</p> < b <p", "a\n< b"),
+        ("<p>hi</p><div class='wide has-sidebar'><article class=tag-ads>story</article>", "story"),
         ("<div>deep" * 3000, "\n".join(["deep"] * 3000)),
     ],
-    ids=range(12),
+    ids=range(13),
 )
 def test_a_lone_page_is_judged_by_its_markup(page, expected):
     assert texts(page) == [expected]
