@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ from footfall.sources.warehouse import Warehouse
 
 SHOWN_ROWS = 50
 
+Job = Callable[..., DataFrame]
+
 
 def convert_catalog(
     spark: SparkSession, files: str, output_dir: str, run_at: datetime | None = None
@@ -56,31 +58,34 @@ def _parser_for(annotation: object) -> Callable[[str], object]:
     return str
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Offer each parameter of the job, after the session, as an option."""
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=_parser_for(parameter.annotation),
-            required=parameter.default is parameter.empty,
-            # A scheduled run reports as of today.
+            # A scheduled run never falls back on a fixed date: it reports as of today, and it has
+            # to name a model's cut-off.
+            required=parameter.default is parameter.empty or parameter.annotation is date,
             default=None if parameter.name == "as_of" else argparse.SUPPRESS,
         )
     command.add_argument("--save-to", help="write the result to this new folder as Parquet")
     command.set_defaults(job=job)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="footfall", description="Web shop analytics on Spark.")
+def build_parser(jobs: Iterable[Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="footfall", description="Analytics jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in (*named_queries().values(), convert_catalog, sql, export_views, compact):
+    for job in jobs:
         summary = inspect.getdoc(job)
         _add_options(commands.add_parser(job.__name__, help=summary, description=summary), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Iterable[Job] | None = None) -> None:
+    """Run the job that the arguments name, by default one of the warehouse's."""
+    jobs = jobs or (*named_queries().values(), convert_catalog, sql, export_views, compact)
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)

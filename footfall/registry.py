@@ -1,7 +1,7 @@
 """All named queries, found in the ``queries`` module of each package."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 PACKAGES = ("catalog", "star", "plans", "reports", "analytics", "streaming", "models")
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(packages: Iterable[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Each query by name. All take a session and a data folder, and some take options."""
-    modules = [import_module(f"footfall.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"footfall.{package}.queries") for package in packages]
     return {
         name: member
         for module in modules

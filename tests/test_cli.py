@@ -20,6 +20,12 @@ def test_a_missing_folder_option_is_refused(capsys):
     assert "--data-dir" in capsys.readouterr().err
 
 
+def test_a_model_needs_its_cut_off(capsys):
+    with pytest.raises(SystemExit):
+        main(["churn_prediction", "--data-dir", "anywhere"])
+    assert "required: --month" in capsys.readouterr().err
+
+
 def test_a_query_reports_as_of_today_unless_given_a_date(spark, tiny_dir, tmp_path):
     def rows(name, *options):
         main(["top_products", "--data-dir", tiny_dir, "--save-to", str(tmp_path / name), *options])
