@@ -1,11 +1,13 @@
 """Exact ranks, tiles and medians without sorting a whole population in one task."""
 
+import sys
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
 
 from footfall.functions.exact import or_zero
 from footfall.operators.sequences import walk
@@ -58,26 +60,44 @@ def rows_at_ranks(rows: DataFrame, choose_ranks: RankChoice) -> list[Row]:
         return [found[place] for place in wanted]
 
 
+def _coarse(rows: DataFrame, name: str) -> Column:
+    """A block number that never falls as a column's values rise, nulls first."""
+    kind, block = rows.schema[name].dataType, F.lit(0)
+    if isinstance(kind, DateType):
+        block = F.unix_date(name)
+    elif isinstance(kind, NumericType):
+        block = F.when(F.isnan(name), sys.maxsize).otherwise(_magnitude_block(name))
+    return F.when(F.col(name).isNull(), -sys.maxsize - 1).otherwise(block)
+
+
 def _cut_points(
     rows: DataFrame, measures: Sequence[str], tie_break: str, choose_ranks: RankChoice
 ) -> dict[str, list[Column]]:
     """For each measure, its value and the tie-break at the chosen ranks, as literal structs.
 
-    The rankings are laid end to end, so one sort serves all of them.
+    The rankings are laid end to end. A coarse histogram, which the range of the numbers bounds,
+    finds the blocks that hold the ranks, and one sort of just those blocks serves all measures.
     """
+    blocks = F.array(*(_coarse(rows, name) for name in measures))
+    placed = rows.select("*", F.posexplode(blocks).alias("_measure", "_block"))
+    histogram = sorted(placed.groupBy("_measure", "_block").count().collect())
+    rows_before = [0, *accumulate(size for *_, size in histogram)]
+    count = rows_before[-1] // len(measures)
+    types, points = dict(rows.dtypes), {name: [] for name in measures}
+    if not count:
+        return points
+
+    ranks = [turn * count + rank for turn in range(len(measures)) for rank in choose_ranks(count)]
+    homes = [bisect_left(rows_before, rank) - 1 for rank in ranks]
+    skipped = list(accumulate(0 if at in homes else row[2] for at, row in enumerate(histogram)))
+    tests = ("_measure = {} AND _block = {}".format(*histogram[home]) for home in homes)
     turn = F.col("_measure")
-    stacked = rows.withColumn("_measure", F.explode(F.lit(list(range(len(measures)))))).select(
+    stacked = placed.where(" OR ".join(tests)).select(
         turn,
         *(F.when(turn == number, F.col(name)).alias(name) for number, name in enumerate(measures)),
         tie_break,
     )
-
-    def in_every_ranking(total: int) -> list[int]:
-        count = total // len(measures)
-        return [start + rank for start in range(0, total, count) for rank in choose_ranks(count)]
-
-    types, points = dict(rows.dtypes), {name: [] for name in measures}
-    for row in rows_at_ranks(stacked, in_every_ranking):
+    for row in rows_at_ranks(stacked, lambda _: [r - skipped[h] for r, h in zip(ranks, homes)]):
         measure = measures[row["_measure"]]
         fields = (F.lit(row[name]).cast(types[name]).alias(name) for name in (measure, tie_break))
         points[measure].append(F.struct(*fields))
@@ -93,7 +113,7 @@ def with_ntiles(
 ) -> DataFrame:
     """Add ``NTILE(tiles) OVER (ORDER BY measure NULLS FIRST, tie_break)`` for each named measure.
 
-    Only the last key of each tile is looked up, which reads ``rows`` once now. They are labelled by
+    Only the last key of each tile is looked up, which reads ``rows`` now. They are labelled by
     comparing with those keys, so the result needs no shuffle and no join.
     """
 

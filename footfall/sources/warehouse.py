@@ -121,6 +121,10 @@ class Warehouse:
         """Whether the table's last write carried ``token``."""
         return token is not None and self.exists(name) and self._manifest(name).token == token
 
+    def days(self, name: str) -> set[date]:
+        """The dates on which a dated table has rows. No job is run to find out."""
+        return set(map(_period_of, self._manifest(name).folders))
+
     def mark(self, name: str, label: str) -> int:
         """A number noted with the table since it was last replaced, or else 0."""
         return self._manifest(name).marks.get(label, 0)

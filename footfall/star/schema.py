@@ -6,6 +6,7 @@ from datetime import date
 from functools import cache, partial
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,8 +106,16 @@ def store_star(
         rows = source.read(name, facts_since if name in FACTS else None)
         return partial(warehouse.replace, name, rows, TABLES[name].dated_by, token, shuffle)
 
+    # Session facts that are stored whole have a folder for each date, which saves a scan.
+    dates_from_facts = {"dim_date", "fact_sessions"} <= set(names) and not facts_since
+    if dates_from_facts:
+        names.remove("dim_date")
     # The facts take longest, so they start first.
     concurrently(warehouse.spark, *map(write, sorted(names, key=DIMENSIONS.__contains__)))
+    if dates_from_facts:
+        days = pa.table({"date_id": pa.array(warehouse.days("fact_sessions"), pa.date32())})
+        calendar = dimensions.dim_date(warehouse.spark.createDataFrame(days).coalesce(1))
+        warehouse.replace("dim_date", calendar, token=token)
     return warehouse
 
 
