@@ -9,8 +9,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from footfall.crosscheck import statement
-from footfall.sources.inputs import input_path
-from footfall.sources.schemas import INPUT_SCHEMAS
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -26,11 +24,9 @@ SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input that the folder holds."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        path = Path(input_path(data_dir, name))
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

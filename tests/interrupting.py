@@ -1,11 +1,16 @@
-"""Stopping a job at every point where it has published some of its writes but not all."""
+"""Stopping a job between its writes, and taking its shuffle output away while it runs."""
 
 from collections.abc import Callable
+from concurrent.futures import Future, wait
 from threading import Semaphore
 
+from pyspark.sql import SparkSession
+
 from footfall.sources.warehouse import Warehouse
 
 _STOP = "stopped on purpose"
+LOSSES = 40
+SECONDS_BETWEEN_LOSSES = 0.5
 
 
 class _StoppingWarehouse(Warehouse):
@@ -38,3 +43,12 @@ def restart_after_each_write(warehouse: Warehouse, job: Callable[[Warehouse], ob
         if not stop_after(1, warehouse, job):
             return
     raise AssertionError("the job makes no progress between restarts")
+
+
+def lose_executors_during(spark: SparkSession, runs: list[Future]) -> None:
+    """Drop all shuffle output again and again, as happens when the executors holding it go."""
+    context = spark._jsc.sc()
+    host = context.env().blockManager().blockManagerId().host()
+    for _ in range(LOSSES):
+        wait(runs, timeout=SECONDS_BETWEEN_LOSSES)
+        context.dagScheduler().workerRemoved("worker", host, "lost for the test")

@@ -1,9 +1,8 @@
 """Jobs give the same result when shuffle output keeps vanishing, as it does with its executor."""
 
-from concurrent.futures import wait
-
 from footfall.registry import named_queries
 from tests.comparing import assert_matches_sql
+from tests.interrupting import lose_executors_during
 from tests.samples import AS_ON_A_CLUSTER, session_with
 
 # Those that number partitions, iterate, or write tables in several steps.
@@ -15,8 +14,6 @@ QUERIES = [
     "monthly_traffic_refresh",
     "stream_visitor_activity",
 ]
-LOSSES = 40
-SECONDS_BETWEEN_LOSSES = 0.5
 
 
 def test_results_survive_the_loss_of_all_shuffle_output(spark, pool, odd_dir):
@@ -24,11 +21,7 @@ def test_results_survive_the_loss_of_all_shuffle_output(spark, pool, odd_dir):
         result = named_queries()[name](session_with(spark, AS_ON_A_CLUSTER), odd_dir)
         assert_matches_sql(result, name, odd_dir)
 
-    context = spark._jsc.sc()
-    host = context.env().blockManager().blockManagerId().host()
     checks = [pool.submit(check, name) for name in QUERIES]
-    for _ in range(LOSSES):
-        wait(checks, timeout=SECONDS_BETWEEN_LOSSES)
-        context.dagScheduler().workerRemoved("worker", host, "lost for the test")
+    lose_executors_during(spark, checks)
     for outcome in checks:
         outcome.result()
