@@ -4,26 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import bpe, packing
+from footfall.llm.corpus import (
+    BYTE_TOKENIZER,
+    END_ID,
+    MIN_QUALITY,
+    WORD_TOKENIZER,
+    is_held_out,
+    quality_model,
+    read_table,
+)
 from footfall.llm.embedding_dedup import embedding_groups
 from footfall.llm.jaccard import jaccard_groups
 from footfall.llm.neighbours import CodeIndex
 from footfall.llm.pii import fit_on_planted
 from footfall.llm.pii_candidates import RULES
-from footfall.llm.quality import QualityModel, fit_quality
 from footfall.llm.repeats import remove_repeats
 from footfall.llm.token_counts import count_tokens
 from footfall.llm.wrappers import extract_main_text
-from footfall.sources.inputs import input_path
 
-WORD_TOKENIZER = "word_bpe_49k.json"
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-END_ID = 2
 TOKEN_LIMIT = 512
-MIN_QUALITY = 0.7
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(input_path(data_dir, name))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,22 +69,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_groups(docs).drop("text")
 
 
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-
-
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """The classifier learnt from three quarters of the labels; the rest is held out to judge it."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
-    return fit_quality(docs, labels.where(~_is_held_out()))
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, and the verdict at 0.7."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = quality_model(docs, data_dir).score(docs)
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

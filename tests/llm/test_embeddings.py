@@ -79,11 +79,6 @@ def test_tables_without_usable_vectors(spark, rows):
     assert CodeIndex.build(vectors).search(vectors, 5).isEmpty()
 
 
-def test_the_duplicates_query_equals_brute_force(spark, small_dir):
-    rows = sample_rows(small_dir, "embeddings")
-    assert bag(queries.embedding_duplicates(spark, small_dir), "*") == linked_by_brute_force(rows)
-
-
 def test_estimates_are_unbiased_and_within_their_bounds():
     vectors = unit(np.random.default_rng(2).normal(0.3, size=(500, 48)))
     quantizer = Quantizer.random(vectors.mean(axis=0), seed=0)

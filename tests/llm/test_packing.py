@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from footfall.llm import queries
+from footfall.llm.corpus import END_ID, WORD_TOKENIZER
 from footfall.llm.packing import ID_TYPE, cut_pieces, pack, plan_patterns, sequences
-from footfall.llm.queries import END_ID, WORD_TOKENIZER
 from footfall.llm.vocabulary import read_tokenizer
 from tests.llm.corpora import documents, odd_rows, sample_rows, with_clashes
 

@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from footfall.llm.queries import read_table
+from footfall.llm.corpus import read_table
 from footfall.llm.tables import stored
 from tests.llm.corpora import edited, with_clashes
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import queries
 from footfall.llm.calibration import calibrate, sigmoid
+from footfall.llm.corpus import read_table
 from footfall.llm.quality import fit_quality
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashes
 
@@ -24,7 +25,7 @@ def test_calibration_recovers_a_logistic_curve():
 
 
 def test_held_out_documents_are_classified_well(spark, large_dir):
-    labels = queries.read_table(spark, large_dir, "labels")
+    labels = read_table(spark, large_dir, "labels")
     held_out = queries.quality_scores(spark, large_dir).where("held_out")
     scored = held_out.join(labels, "doc_id").toPandas()
     assert len(scored) > 500
@@ -34,12 +35,12 @@ def test_held_out_documents_are_classified_well(spark, large_dir):
 
 def test_held_out_labels_have_no_effect(spark, small_dir, tmp_path):
     scores = queries.quality_scores(spark, small_dir)
-    labels = queries.read_table(spark, small_dir, "labels").join(
+    labels = read_table(spark, small_dir, "labels").join(
         scores["doc_id", "held_out"], "doc_id"
     )
     flipped = labels.withColumn("quality", F.expr("IF(held_out, 1 - quality, quality)"))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    queries.read_table(spark, small_dir, "documents").write.parquet(
+    read_table(spark, small_dir, "documents").write.parquet(
         str(tmp_path / "documents.parquet")
     )
     assert bag(queries.quality_scores(spark, str(tmp_path)), "*") == bag(scores, "*")

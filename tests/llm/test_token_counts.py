@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from footfall.llm import queries, token_counts
-from footfall.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from footfall.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, read_table
 from footfall.llm.token_counts import TokenCounter, count_tokens
 from footfall.llm.transducers import Merger, MergeRules, transduce
 from footfall.llm.vocabulary import read_tokenizer
@@ -78,7 +78,7 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
 
 
 def test_the_query_marks_texts_over_the_limit(spark, tiny_dir, library_count):
-    docs = queries.read_table(spark, tiny_dir, "documents").collect()
+    docs = read_table(spark, tiny_dir, "documents").collect()
     counts = [(row.doc_id, library_count(row.text)) for row in docs]
     found = bag(queries.token_counts(spark, tiny_dir), "doc_id", "n_tokens", "over_limit")
     assert found == Counter((doc_id, count, count > 512) for doc_id, count in counts)

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from footfall.llm import queries
+from footfall.llm.corpus import read_table
 from footfall.llm.dom import Shapes, parse
 from footfall.llm.wrappers import Wrapper, extract_main_text
 from tests.llm.corpora import bag, prose, with_clashes
@@ -107,7 +108,7 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_returns_each_pages_article(spark, large_dir):
     expected = Counter()
-    for page in queries.read_table(spark, large_dir, "pages").collect():
+    for page in read_table(spark, large_dir, "pages").collect():
         parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
         text = "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
         expected[page.page_id, page.url, text, len(text)] += 1
