@@ -7,10 +7,11 @@ that they were given, with ``n_chars`` brought up to date where they change a te
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.cli import main
 from footfall.llm import packing
+from footfall.llm.corpus import END_ID, MIN_QUALITY, WORD_TOKENIZER, quality_model, read_table
 from footfall.llm.jaccard import keep_one_per_group
 from footfall.llm.pii import fit_on_planted
-from footfall.llm.queries import END_ID, MIN_QUALITY, WORD_TOKENIZER, quality_model, read_table
 from footfall.llm.repeats import remove_repeats
 from footfall.llm.tables import stored
 
@@ -68,3 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs=[run])
