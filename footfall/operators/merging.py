@@ -48,8 +48,10 @@ def swap_rows(
     """In one step, remove the stored rows that match ``keys`` and add ``rows``.
 
     ``keys`` must hold no nulls, include the table's date column and cover the dates of ``rows``.
-    Only the partitions of those dates are read and written again.
+    Only the partitions of those dates are read and written again. Their rows already lie by date,
+    so only the new ones are gathered by it.
     """
     days = distinct_days(keys, dated_by)
     kept = warehouse.read_days(name, days).join(keys, keys.columns, "left_anti")
-    warehouse.replace_days(name, days, kept.unionByName(rows), token)
+    added = rows.select(*kept.columns).hint("rebalance", dated_by)
+    warehouse.replace_days(name, days, kept.union(added), token, shuffle=False)

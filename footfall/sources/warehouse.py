@@ -196,7 +196,12 @@ class Warehouse:
         self._publish(name, replace(manifest, marks=manifest.marks | marks), folders, token)
 
     def replace_days(
-        self, name: str, days: Collection[date], rows: DataFrame, token: str | None = None
+        self,
+        name: str,
+        days: Collection[date],
+        rows: DataFrame,
+        token: str | None = None,
+        shuffle: bool = True,
     ) -> None:
         """Make the table hold ``rows`` on the given dates, which may leave some of them empty.
 
@@ -207,7 +212,7 @@ class Warehouse:
         manifest = self._manifest(name)
         touched, rows = set(manifest.folders_of(days)), rows.where(on_days(manifest.dated_by, days))
         kept = [folder for folder in manifest.folders if folder not in touched]
-        self._publish(name, manifest, kept + self._write(name, manifest, rows), token)
+        self._publish(name, manifest, kept + self._write(name, manifest, rows, shuffle), token)
 
     def compact(self, name: str) -> None:
         """Write again, as one, the partitions that many appends have left in several pieces."""
