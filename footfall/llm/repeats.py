@@ -45,6 +45,14 @@ def _merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[opens], ends[np.roll(opens, -1)]
 
 
+def _requested_segments(batch: pa.RecordBatch) -> Columns:
+    texts, counts = batch["data"].to_pylist(), batch["requests"].value_lengths()
+    anchors, keys, copies, starts, sizes = batch["requests"].flatten().flatten()
+    places = zip(np.repeat(np.arange(len(texts)), counts), starts.to_pylist(), sizes.to_pylist())
+    data = [texts[row][start : start + size] for row, start, size in places]
+    return {"anchor": anchors, "key": keys, "data": data, "copies": copies}
+
+
 @dataclass(frozen=True)
 class _Search:
     """The search for repeated windows in a table of ``key``, ``data`` and ``copies``."""
@@ -79,9 +87,8 @@ class _Search:
         )
         request = F.struct("anchor", "segment", "copies", "first.start", "size")
         wanted = counted.groupBy("first.key").agg(F.collect_list(request).alias("requests"))
-        fetched = texts.join(wanted, "key").select("data", F.inline("requests"))
-        data = F.expr("substring(data, start + 1, size)").alias("data")
-        return fetched.select("anchor", F.col("segment").alias("key"), data, "copies").distinct()
+        schema = "anchor long, key binary, data binary, copies long"
+        return map_slices(texts.join(wanted, "key"), "data", _requested_segments, schema).distinct()
 
     def _segment_spans(self, segments: DataFrame, work: Workspace) -> DataFrame:
         """Sort the shards. Anchors too crowded for one are first split up by longer anchors.
