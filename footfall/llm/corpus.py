@@ -21,7 +21,7 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """The classifier learnt from those of the folder's labels that are not held out."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier learnt from the folder's labelled documents that are not held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return fit_quality(docs, labels.where(~is_held_out()))

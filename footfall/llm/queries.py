@@ -70,9 +70,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, and the verdict at 0.7."""
+    """Each document's probability of being good, and whether that reaches 0.7."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = quality_model(docs, data_dir).score(docs)
+    scored = quality_model(spark, data_dir).score(docs)
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
