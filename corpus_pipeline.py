@@ -27,8 +27,8 @@ def _rewritten(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the compression classifier accepts; null and empty texts go."""
-    scored = quality_model(docs, sf_dir).score(docs.select(*COLUMNS))
+    """Keep what a classifier learnt from the folder's labels accepts; null and empty texts go."""
+    scored = quality_model(spark, sf_dir).score(docs.select(*COLUMNS))
     return scored.where(F.col("score") >= MIN_QUALITY).select(*COLUMNS)
 
 
