@@ -3,6 +3,9 @@
 Equal vectors are folded into one node first. Each node joins several cells, so that two near a
 border still meet, and a pair is judged only in the first cell it shares. A cell of any size is cut
 into tiles, which report counts and a spanning forest but never pairs.
+
+Nodes within half the threshold's angle of one centroid are sure to link with each other. Such a
+clique is counted and not multiplied, so even a huge group of near copies takes linear work.
 """
 
 import math
@@ -28,8 +31,8 @@ from footfall.llm.tables import (
 from footfall.llm.vectors import (
     BLOCK_NUMBERS,
     as_matrix,
+    cosine_blocks,
     is_usable,
-    nearest_cells,
     norms,
     spherical_kmeans,
     unit_rows,
@@ -42,29 +45,55 @@ MIN_CELLS = 16
 # The centroids go to every task, so together they never hold more numbers than this.
 MAX_CENTROID_NUMBERS = 2**23
 SAMPLE_ROWS_PER_CELL = 64
+NO_CLIQUE = -1
 
 
-def _with_cells(nodes: DataFrame, cells: int, probes: int, work: Workspace) -> DataFrame:
-    """Fit the centroids to a bounded sample, and give every node its nearest ``cells``."""
+def _centroids(nodes: DataFrame, cells: int, work: Workspace) -> np.ndarray:
     every = max(nodes.count() // (cells * SAMPLE_ROWS_PER_CELL), 1)
-    centroids = spherical_kmeans(work.keep(nodes.where(one_part(F.lit(every), "node") == 0)), cells)
-    count = min(probes, len(centroids))
+    return spherical_kmeans(work.keep(nodes.where(one_part(F.lit(every), "node") == 0)), cells)
+
 
-    def assign(vectors: pa.Array) -> Columns:
-        nearest = nearest_cells(unit_rows(vectors), centroids, count)
-        return {"cells": list_array(nearest.ravel(), np.full(len(vectors), count))}
+def _assign(centroids: np.ndarray, probes: int, threshold: float, vectors: pa.Array) -> Columns:
+    """Each vector's nearest ``cells``, and as ``clique`` the first centroid very close to it."""
+    probes, very_close = min(probes, len(centroids)), math.sqrt((1 + threshold) / 2) + 1e-9
+    cells, cliques = [], []
+    for block in cosine_blocks(unit_rows(vectors), centroids):
+        cells.append(np.argpartition(block, -probes)[:, -probes:].flatten())
+        inside = block >= very_close
+        cliques.append(np.where(inside.any(axis=1), inside.argmax(axis=1), NO_CLIQUE))
+    nearest = list_array(np.concatenate(cells), np.full(len(vectors), probes))
+    return {"cells": nearest, "clique": np.concatenate(cliques)}
 
-    return with_computed(nodes, F.col("vector"), assign, "cells array<int>")
+
+def _clique_links(assigned: DataFrame) -> DataFrame:
+    members = assigned.where(F.col("clique") != NO_CLIQUE)
+    totals = F.min("node").alias("other"), F.sum("copies").alias("total")
+    joined = members.join(F.broadcast(members.groupBy("clique").agg(*totals)), "clique")
+    return joined.selectExpr("node", "other", "total - copies AS links")
 
 
 def _tiles(assigned: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut each cell into parts, and send a node to every pair of parts that includes its own."""
+    """Cut each cell into parts, and send a node to every pair of parts that includes its own.
+
+    The cell's largest clique gets parts of its own, which are not paired with each other.
+    """
     members = assigned.withColumn("cell", F.explode("cells"))
-    widths = members.groupBy("cell").agg(parts_for(F.count("*"), tile_rows).alias("parts"))
-    dealt = members.join(F.broadcast(widths), "cell").withColumn("part", one_part("parts", "node"))
-    paired = dealt.withColumn("partner", every_part(F.col("parts")))
+    sizes = members.groupBy("cell", "clique").count()
+    largest = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
+    in_core = F.coalesce(largest["count"], F.lit(0))
+    layouts = sizes.groupBy("cell").agg(
+        largest["clique"].alias("core"),
+        F.ceil(in_core / tile_rows).cast("int").alias("core_parts"),
+        parts_for(F.sum("count") - in_core, tile_rows).alias("loose_parts"),
+    )
+    is_core, loose, core = F.expr("clique = core"), F.col("loose_parts"), F.col("core_parts")
+    part = F.when(is_core, loose + one_part(core, "node")).otherwise(one_part(loose, "node"))
+    partner = every_part(F.when(is_core, loose).otherwise(loose + core))
+    paired = members.join(F.broadcast(layouts), "cell").select(
+        *members.columns, part.alias("part"), partner.alias("partner")
+    )
     sides = {"down": F.least("part", "partner"), "across": F.greatest("part", "partner")}
-    return paired.withColumns(sides).drop("parts", "partner")
+    return paired.withColumns(sides).drop("partner")
 
 
 def _met_before(left: pa.Table, right: pa.Table, cell: int) -> np.ndarray:
@@ -93,7 +122,8 @@ def _compare(threshold: float, tile: pa.Table) -> Columns:
     if down == across:
         np.fill_diagonal(linked, False)
     if linked.any():
-        linked &= ~_met_before(left, right, cell)
+        ours, theirs = left["clique"].to_numpy()[:, None], right["clique"].to_numpy()
+        linked &= ((ours != theirs) | (ours == NO_CLIQUE)) & ~_met_before(left, right, cell)
 
     members, links = left, np.einsum("ij,j->i", linked, right["copies"].to_numpy())
     if down == across:
@@ -140,9 +170,12 @@ def embedding_groups(
         nodes = work.keep(usable.groupBy("node", "vector").agg(*totals))
         found = nodes.select("node", F.col("node").alias("other"), F.col("copies").alias("links"))
         if count:
-            assigned = work.keep(_with_cells(nodes.drop("first_id"), cells, probes, work))
+            assign = partial(_assign, _centroids(nodes, cells, work), probes, threshold)
+            added = "cells array<int>, clique int"
+            assigned = work.keep(with_computed(nodes.drop("first_id"), nodes.vector, assign, added))
             tiles, compare = _tiles(assigned, tile_rows), partial(_compare, threshold)
-            found = work.keep(map_groups(tiles, ["cell", "down", "across"], compare, found.schema))
+            compared = map_groups(tiles, ["cell", "down", "across"], compare, found.schema)
+            found = work.keep(compared.union(_clique_links(assigned)))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         counted = nodes.drop("vector").join(links, "node", "left")
         groups = stored(with_component_ids(counted, component_roots(found), work))

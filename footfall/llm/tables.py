@@ -51,6 +51,12 @@ def every_part(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, chosen by hash and thinned out before they are ranked."""
+    draw, thinning = F.xxhash64(*rows.columns), max(rows.count() // (2 * size), 1)
+    return rows.where(F.pmod(draw, thinning) == 0).distinct().orderBy(draw).limit(size)
+
+
 def column_names(rows: DataFrame) -> list[str]:
     """The names of all columns, quoted so that a dot in one is not taken for a field."""
     return ["`" + name.replace("`", "``") + "`" for name in rows.columns]

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import Columns, map_partitions
+from footfall.llm.tables import bounded_sample
 
 LLOYD_STEPS = 4
 # Products of vectors are computed in blocks of about this many numbers.
@@ -45,11 +46,10 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / norms(matrix)[:, None]
 
 
-def nearest_cells(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` centroids with the largest cosine to each row, in no particular order."""
+def cosine_blocks(units: np.ndarray, centroids: np.ndarray) -> Iterator[np.ndarray]:
+    """The cosines of the rows with all centroids, some rows at a time."""
     step = max(BLOCK_NUMBERS // len(centroids), 1)
-    blocks = (units[start : start + step] @ centroids.T for start in range(0, len(units), step))
-    return np.vstack([np.argpartition(block, -count)[:, -count:].copy() for block in blocks])
+    return (units[start : start + step] @ centroids.T for start in range(0, len(units), step))
 
 
 def cell_sums(rows: DataFrame, centroids: np.ndarray) -> np.ndarray:
@@ -59,7 +59,8 @@ def cell_sums(rows: DataFrame, centroids: np.ndarray) -> np.ndarray:
         sums = np.zeros(centroids.shape)
         for batch in batches:
             units = unit_rows(batch["vector"])
-            np.add.at(sums, nearest_cells(units, centroids, 1)[:, 0], units)
+            nearest = [block.argmax(axis=1) for block in cosine_blocks(units, centroids)]
+            np.add.at(sums, np.concatenate(nearest), units)
         places = np.flatnonzero(sums)
         yield {"place": places, "total": sums.flat[places]}
 
@@ -72,7 +73,7 @@ def cell_sums(rows: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
 def spherical_kmeans(rows: DataFrame, cells: int) -> np.ndarray:
     """Unit centroids for a stored table of distinct usable vectors, by Lloyd's steps on Spark."""
-    seeds = rows.select("vector").orderBy(F.xxhash64("vector")).limit(cells).toArrow()
+    seeds = bounded_sample(rows.select("vector"), cells).toArrow()
     centroids = unit_rows(seeds["vector"])
     for _ in range(LLOYD_STEPS):
         sums = cell_sums(rows, centroids)

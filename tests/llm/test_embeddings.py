@@ -54,6 +54,14 @@ def test_links_are_counted_once_across_cells_and_tiles(spark):
     assert bag(groups, *RESULT) == linked_by_brute_force(rows) + alone
 
 
+def test_a_tight_crowd_and_its_fringe_are_counted_exactly(spark):
+    rng = np.random.default_rng(4)
+    centre, spreads = unit(rng.normal(size=8)), np.repeat([0.01, 0.08, 0.2, 9], [300, 60, 60, 200])
+    rows = list(enumerate(centre + spreads[:, None] * rng.normal(size=(len(spreads), 8))))
+    groups = embedding_groups(table(spark, rows + rows[:5]), probes=30, tile_rows=250)
+    assert bag(groups, *RESULT) == linked_by_brute_force(rows + rows[:5])
+
+
 def test_the_threshold_is_inclusive_at_any_magnitude(spark):
     rows = [
         (1, [2.0**600, 0.0, 0.0, 0.0]),
