@@ -13,18 +13,12 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from footfall.llm.batches import SLICE_SIZE, Columns, text_of, with_computed
 from footfall.llm.transducers import END_MARK, SPECIAL_MARK, Merger, MergeRules, Splitter
-from footfall.llm.vocabulary import read_tokenizer
+from footfall.llm.vocabulary import byte_spellings, merge_pairs, read_tokenizer
 
 # White space after a visible ASCII character starts a word whatever came before it.
 _FRESH_START = re.compile(rb"(?<=[!-~])[ \n]")
 
 
-def _byte_alphabet() -> dict[int, int]:
-    """Byte-level vocabularies write visible bytes as themselves and the rest from U+0100 on."""
-    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-    return dict(enumerate(hidden, start=0x100))
-
-
 def _require_byte_level(config: dict) -> None:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -43,9 +37,10 @@ class TokenCounter:
     """The compiled form of a byte-level BPE tokenizer file."""
 
     def __init__(self, definition: str):
-        config, alphabet = json.loads(definition), _byte_alphabet()
-        pairs = (pair.split() if isinstance(pair, str) else pair for pair in config["model"]["merges"])
-        merges = [tuple(part.translate(alphabet).encode("latin-1") for part in pair) for pair in pairs]
+        config = json.loads(definition)
+        byte_of = {sign: byte for byte, sign in enumerate(byte_spellings())}.get
+        pairs = merge_pairs(config["model"])
+        merges = [(bytes(map(byte_of, left)), bytes(map(byte_of, right))) for left, right in pairs]
         self._merger = Merger(MergeRules(merges))
         words = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._splitter = Splitter(lambda text: len(words(text)) == 1)

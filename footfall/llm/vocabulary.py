@@ -2,23 +2,36 @@
 
 import json
 import os
+import re
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from footfall.llm.batches import list_array
 
-# A worker remembers the ids of recent words in this much memory.
-WORD_MEMORY_BYTES = 32 * 2**20
 TEXTS_PER_CALL = 4096
 
-# The split pattern of word-level vocabularies, which keeps no white space.
+# The settings of a word-level vocabulary: lower case, no white space, and marked word ends.
+WORD_END = "</w>"
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Short runs of visible Latin-1 read alike in all versions of Unicode. Special strings hold a "<".
+_PLAIN = r"^[!-;=-~¡-ÿ]{0,48}$"
 
 
 def read_tokenizer(path: str) -> str:
@@ -29,77 +42,141 @@ def read_tokenizer(path: str) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
 
 
+def byte_spellings() -> list[str]:
+    """Vocabulary files write visible bytes as themselves, and the others from U+0100 on."""
+    spare = map(chr, range(0x100, 0x200))
+    return [x if x.isprintable() and x != " " else next(spare) for x in map(chr, range(256))]
+
+
+def merge_pairs(model: dict) -> list[list[str]]:
+    """The merges of a tokenizer file's model, by rank."""
+    return [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+
+
+class WordMerger:
+    """BPE on many short words in lockstep: every word applies its best merge in every pass."""
+
+    def __init__(self, model: dict):
+        ids, pairs = model["vocab"], merge_pairs(model)
+        self._inner = np.array([ids[sign] for sign in byte_spellings()])
+        self._final = np.array([ids[sign + WORD_END] for sign in byte_spellings()])
+        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in pairs])
+        self._merged = np.array([ids[left + right] for left, right in pairs])
+
+    @staticmethod
+    def suits(config: dict) -> bool:
+        model = config["model"]
+        return (
+            (config["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+            and (config["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
+            and model.get("end_of_word_suffix") == WORD_END
+            and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+            and all(re.fullmatch(r"<\S*", token["content"]) for token in config["added_tokens"])
+        )
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        sizes = pc.binary_length(words).to_numpy()
+        joined = pc.binary_join(list_array(words, [len(words)]), "")[0]
+        owners, sizes = np.flatnonzero(sizes), sizes[sizes > 0]
+        data, lasts = np.frombuffer(joined.as_buffer(), np.uint8), np.cumsum(sizes) - 1
+        tokens = self._inner[data]
+        tokens[lasts] = self._final[data[lasts]]
+        ranks = self._ranks(tokens, np.arange(len(tokens)))
+
+        finished = [(tokens[:0], owners[:0])]
+        while len(tokens):
+            keyed = ranks << 32 | np.arange(len(ranks))
+            best, places = np.divmod(np.minimum.reduceat(keyed, np.cumsum(sizes) - sizes), 2**32)
+            merging = best < len(self._merged)
+            stays = np.repeat(merging, sizes)
+            finished.append((tokens[~stays], np.repeat(owners[~merging], sizes[~merging])))
+            places, owners, sizes = places[merging], owners[merging], sizes[merging] - 1
+            tokens[places], stays[places + 1] = self._merged[best[merging]], False
+            ranks[places] = ranks[places - 1] = -1
+            tokens, ranks = tokens[stays], ranks[stays]
+            stale = np.flatnonzero(ranks < 0)
+            ranks[stale] = self._ranks(tokens, stale)
+        tokens, owners = map(np.concatenate, zip(*finished))
+        in_order = tokens[np.argsort(owners, kind="stable")].astype(np.int32)
+        return list_array(in_order, np.bincount(owners, minlength=len(words)))
+
+    def _ranks(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The rank of merging with the next token; beyond all ranks if there is no merge."""
+        pairs = tokens[places] << 32 | tokens.take(places + 1, mode="clip")
+        return self._pairs.get_indexer(pairs) % (len(self._merged) + 1)
+
+
+def _by_distinct_piece(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Cut texts at white space, encode each different piece once, and string the ids together."""
+    pieces = pc.ascii_split_whitespace(texts)
+    coded = pieces.flatten().dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
+
+
 class Vocabulary:
-    """A BPE vocabulary that adds no special tokens and neither truncates nor pads."""
+    """A BPE vocabulary that adds no special tokens and neither truncates nor pads.
+
+    Plain words of a word-level vocabulary are merged here, several times faster than by the
+    ``tokenizers`` library. All else goes to the library, whose Unicode tables define the result.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        splitter = json.loads(definition)["pre_tokenizer"] or {}
-        self._drops_white_space = any(
-            step.get("pattern") == {"Regex": WORD_PATTERN} and step["behavior"] == "Removed"
-            for step in splitter.get("pretokenizers", [splitter])
-        )
-        self._forget_words()
+        self._definition, config = definition, json.loads(definition)
+        self._merger = WordMerger(config["model"]) if WordMerger.suits(config) else None
+        self._has_decoder = config["decoder"] is not None
+        tokens = {number: token for token, number in config["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"] for token in config["added_tokens"]}
+        self._tokens = pa.array(map(tokens.get, range(len(tokens))), pa.string())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. If no token spans white space, each word is merged only once."""
-        if not self._drops_white_space:
-            return self._merge(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids = self._word_ids(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        """The ids of each text."""
+        if self._merger is None:
+            return self._by_library(texts)
+        return _by_distinct_piece(texts, self._encode_pieces)
+
+    def encode_one(self, text: str) -> np.ndarray:
+        """The ids of one short text."""
+        return np.array(self._library.encode(text, add_special_tokens=False).ids, np.int32)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of ids, special tokens included; null and unknown ids are skipped."""
+        """The text of each list of ids, special tokens included, null and unknown ids skipped."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         known = (flat >= 0) & (flat < len(self._tokens))
         ends = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy()))
         lengths = np.diff(ends - np.searchsorted(np.flatnonzero(~known), ends))
-        if self._tokenizer.decoder is None:
+        if not self._has_decoder:
             return pc.binary_join(list_array(self._tokens.take(flat[known]), lengths), " ")
         lists = list_array(flat[known], lengths).to_pylist()
-        return pa.array(self._tokenizer.decode_batch(lists, skip_special_tokens=False), pa.string())
+        return pa.array(self._library.decode_batch(lists, skip_special_tokens=False), pa.string())
 
     @cached_property
-    def _tokens(self) -> pa.Array:
-        return pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())))
-
-    def _merge(self, texts: list[str]) -> pa.ListArray:
+    def _library(self) -> Tokenizer:
+        # Spark already runs one task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        library = Tokenizer.from_str(self._definition)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
+    def _by_library(self, texts: pa.Array) -> pa.ListArray:
         ids = []
         for start in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[start : start + TEXTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
+            some = texts[start : start + TEXTS_PER_CALL].to_pylist()
+            ids += [x.ids for x in self._library.encode_batch_fast(some, add_special_tokens=False)]
         return list_array(np.fromiter(chain.from_iterable(ids), np.int32), list(map(len, ids)))
 
-    def _word_ids(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > WORD_MEMORY_BYTES:
-            self._forget_words()
-        # Looking the many remembered words up among the few asked for needs the smaller hash table.
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unseen = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
-        if len(unseen):
-            self._ids = pa.concat_arrays([self._ids, self._merge(unseen.to_pylist())])
-            self._words = pa.concat_arrays([self._words, unseen])
-        return self._ids.take(places)
-
-    def _forget_words(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def encode_one(self, text: str) -> np.ndarray:
-        """The ids of one short text."""
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(pieces, _PLAIN).to_numpy(zero_copy_only=False)
+        lowered = pc.utf8_lower(pieces.filter(is_plain))
+        words = pc.replace_substring_regex(lowered, WORD_PATTERN, r" \0")
+        plain = _by_distinct_piece(words, self._merger.encode)
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, self._by_library(pieces.filter(~is_plain))]).take(places)
 
 
 @lru_cache(maxsize=2)
 def load_vocabulary(definition: str) -> Vocabulary:
     """The vocabulary of a tokenizer file's content, built once in each worker."""
-    # Spark already runs one task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Vocabulary(definition)

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from hashlib import sha256
 
@@ -5,10 +6,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from footfall.llm import bpe, queries, vocabulary
-from footfall.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from footfall.llm import bpe, queries
+from footfall.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER
 from footfall.llm.vocabulary import load_vocabulary, read_tokenizer
-from tests.llm.corpora import documents, odd_rows, prose, tricky_text
+from tests.llm.corpora import documents, odd_rows, prose, sample_rows, tricky_text
 
 both_vocabularies = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 
@@ -29,13 +30,14 @@ def test_joined_leaves_equal_the_whole_text(name, leaf_chars):
         assert bpe.concatenate(leaves, encode_one).ids.tolist() == encode_one(text).tolist()
 
 
-def test_forgetting_words_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(vocabulary, "WORD_MEMORY_BYTES", 9000)
-    words = vocabulary.Vocabulary(read_tokenizer(WORD_TOKENIZER))
-    for seed in range(6):
-        texts = ["skipped", prose(200, seed), tricky_text(50, seed)]
-        expected = [words.encode_one(text).tolist() for text in texts[1:]]
-        assert words.encode(pa.array(texts)[1:]).to_pylist() == expected
+def test_lockstep_merges_equal_the_librarys():
+    rng, words = random.Random(0), load_vocabulary(read_tokenizer(WORD_TOKENIZER))
+    latin = ["".join(map(chr, rng.choices(range(256), k=4))) for _ in range(5000)]
+    mixed = [tricky_text(50, seed) for seed in range(300)]
+    runs = [sign * size for sign in "a!=é" for size in range(60)]
+    for texts in (latin, mixed, runs, [prose(3000, 1)], [""], ["中"]):
+        expected = [words.encode_one(text).tolist() for text in texts]
+        assert words.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == expected
 
 
 @both_vocabularies
@@ -61,7 +63,7 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_digests_what_the_library_gives(spark, small_dir):
     library = Tokenizer.from_str(read_tokenizer(WORD_TOKENIZER))
-    texts = dict(queries.read_table(spark, small_dir, "documents")["doc_id", "text"].collect())
+    texts = dict(sample_rows(small_dir, "documents"))
     for doc_id, *found in queries.bpe_round_trip(spark, small_dir).collect():
         ids = library.encode(texts.pop(doc_id), add_special_tokens=False).ids
         written = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
