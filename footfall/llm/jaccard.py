@@ -22,9 +22,11 @@ from footfall.llm.tables import (
     column_names,
     every_part,
     fingerprint,
+    growing,
     one_part,
     other_columns,
     parts_for,
+    sift,
     spread_join,
     stored,
 )
@@ -38,6 +40,13 @@ MIN_TILE_ROWS, MAX_TILE_ROWS = 16, 512
 SCREEN_MARGIN_PERCENT = 12
 
 
+def _first_rows(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows that stand for the nodes. Joining on the id too leaves copies spread out."""
+    wanted = growing(nodes.select(F.col("node").alias("wanted"), "first_id"))
+    likely, _ = sift(rows, nodes, "node")
+    return likely.join(wanted, F.expr("node = wanted AND id <=> first_id"), "left_semi")
+
+
 @dataclass(frozen=True)
 class _Join:
     width: int
@@ -49,9 +58,7 @@ class _Join:
         screened = work.keep(self._sets(texts, 100 - self.percent + SCREEN_MARGIN_PERCENT))
         nodes = work.keep(screened.groupBy("node", "size").agg(F.min("id").alias("first_id")))
         hopeful = work.keep(self._hopeful(nodes, screened))
-        # Joining on the id as well leaves the copies of one text spread over all tasks.
-        same_row = (texts["node"] == hopeful["node"]) & texts["id"].eqNullSafe(hopeful["first_id"])
-        sets = self._sets(texts.join(hopeful, same_row, "left_semi").drop("id"), 100)
+        sets = self._sets(_first_rows(texts, hopeful).drop("id"), 100)
         rows = work.keep(self._shared_columns(work.keep(sets.dropDuplicates(["node"])), work))
         members = work.keep(self._block_members(rows, work))
 
@@ -178,7 +185,7 @@ class _Join:
         return left.union(side(rows, every_part(stray_parts), one_part(parts, "node"), False))
 
     def _links(self, tiles: DataFrame, rows: DataFrame) -> DataFrame:
-        filled = tiles.join(rows, "node").drop("node")
+        filled = tiles.join(growing(rows), "node").drop("node")
         return map_groups(filled, ["tile"], self._multiply, "node binary, other binary")
 
     def _multiply(self, tile: pa.Table) -> Columns:
@@ -215,7 +222,7 @@ def jaccard_groups(
         groups = stored(groups)
     row = other_columns(docs, ["n_shingles", "component_id"]).alias("row")
     rows = docs.select(node, doc_id, row)
-    return salted_join(rows, groups, ["node"], "id", much_copied).selectExpr(
+    return salted_join(rows, growing(groups), ["node"], "id", much_copied).selectExpr(
         "row.*", "size AS n_shingles", "IF(size > 0, component_id, id) AS component_id"
     )
 
