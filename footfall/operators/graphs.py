@@ -122,27 +122,24 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forward, backward)))
 
 
-def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return with_group_total(edges, "node", "smallest", F.min("other"))
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each node's ``smallest`` neighbour. It is ``tangled`` if it has a smaller one and another."""
+    smallest = F.min("other")
+    tangled = ((smallest < F.col("node")) & (F.count("*") > 1)).alias("tangled")
+    return _both_ways(edges).groupBy("node").agg(smallest.alias("smallest"), tangled)
 
 
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    points_down = F.bool_or(F.col("other") < F.col("node"))
-    tangled = (points_down & (F.count("*") > 1)).alias("tangled")
-    return _both_ways(edges).groupBy("node").agg(tangled).where("tangled").isEmpty()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node of its neighbourhood."""
-    upward = _with_smallest_neighbour(_both_ways(edges)).where(F.col("other") > F.col("node"))
-    return upward.select(F.col("other").alias("node"), F.least("node", "smallest").alias("other"))
+    upward = edges.selectExpr("other AS node", "node AS other")
+    tied = salted_join(upward, neighbourhoods, ["node"], "other", hot_keys(upward, "node"))
+    return tied.select(F.col("other").alias("node"), F.least("node", "smallest").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    tied = _with_smallest_neighbour(edges)
+    tied = with_group_total(edges, "node", "smallest", F.min("other"))
     return tied.select(moved.alias("node"), F.col("smallest").alias("other")).distinct()
 
 
@@ -156,6 +153,6 @@ def component_roots(edges: DataFrame) -> DataFrame:
     downward = [F.greatest(node, other).alias("node"), F.least(node, other).alias("other")]
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(edges.where(node != other).select(*downward).distinct())
-        while not _is_stars(edges):
-            edges = scratch.keep(_small_star(scratch.keep(_large_star(edges))))
+        while not (around := scratch.keep(_neighbourhoods(edges))).where("tangled").isEmpty():
+            edges = scratch.keep(_small_star(scratch.keep(_large_star(edges, around))))
         return materialize(edges.withColumnRenamed("other", "root"))
