@@ -111,7 +111,8 @@ def test_stored_facts_are_pruned_by_date_and_action(cluster, odd_dir, plan_of):
     source = DerivedStar.of_folder(cluster, odd_dir)
     star = store_star(source, Warehouse(cluster), ["fact_transactions"])
     recent = purchases(star, ["quantity"], date(2025, 5, 1))
-    assert {path.split("/")[-2] for path in recent.inputFiles()} == {"period=2025-05-01"}
+    in_may = {f"period={day}" for day in star.days("fact_transactions") if day >= date(2025, 5, 1)}
+    assert in_may and {path.split("/")[-2] for path in recent.inputFiles()} == in_may
     assert "EqualTo(action_type,6)" in plan_of(recent)
 
 
