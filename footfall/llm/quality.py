@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import Columns, text_of, with_computed
 from footfall.llm.calibration import Calibration, calibrate
-from footfall.llm.tables import Workspace
+from footfall.llm.tables import Workspace, bounded_sample
 
 DICTIONARY_BYTES = 2**16
 LEVEL = 3
@@ -96,8 +96,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Da
         .where("lowest = highest")
         .select("id", (F.col("lowest") == 1).alias("is_good"))
     )
-    present = agreed.join(docs.select("id").distinct(), "id")
-    chosen = present.orderBy(F.xxhash64("id")).limit(sample_rows)
+    chosen = bounded_sample(agreed.join(docs.select("id").distinct(), "id"), sample_rows)
     sample = docs.join(F.broadcast(chosen), "id").where("text != ''").drop("id").distinct()
     return sample.withColumn("draw", F.xxhash64("text"))
 
