@@ -28,7 +28,15 @@ from footfall.llm.batches import (
     tuples,
 )
 from footfall.llm.suffix_array import permuted_lcp, suffix_array
-from footfall.llm.tables import Workspace, fingerprint, other_columns, spread_join, stored
+from footfall.llm.tables import (
+    Workspace,
+    fingerprint,
+    growing,
+    other_columns,
+    sift,
+    spread_join,
+    stored,
+)
 from footfall.operators.skew import hot_keys, salted_join
 
 SPANS = "spans array<struct<start: long, end: long>>"
@@ -65,7 +73,7 @@ class _Search:
         """For each ``key`` with repeats, ``spans`` that cover them; these may overlap."""
         texts = texts.where(F.length("data") >= self.window)
         places = work.keep(self._shared_segments(texts, work))
-        segments = work.keep(self._distinct_segments(places, texts))
+        segments = work.keep(self._distinct_segments(places, texts, work))
         found = self._segment_spans(segments, work)
         placed = spread_join(places, work.keep(found.toDF("segment", "spans")), "segment", "key")
         shifted = "transform(spans, s -> struct(start + s.start AS start, start + s.end AS end))"
@@ -80,15 +88,17 @@ class _Search:
         return spread_join(segments.drop("sightings"), shared, "anchor", "key")
 
     @staticmethod
-    def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
+    def _distinct_segments(places: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
         """Fetch the bytes of each different segment once, and count its copies."""
         counted = places.groupBy("anchor", "segment", "size").agg(
             F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("first")
         )
         request = F.struct("anchor", "segment", "copies", "first.start", "size")
-        wanted = counted.groupBy("first.key").agg(F.collect_list(request).alias("requests"))
+        requests = F.collect_list(request).alias("requests")
+        wanted = work.keep(counted.groupBy("first.key").agg(requests))
+        asked = sift(texts, wanted, "key")[0].join(growing(wanted), "key")
         schema = "anchor long, key binary, data binary, copies long"
-        return map_slices(texts.join(wanted, "key"), "data", _requested_segments, schema).distinct()
+        return map_slices(asked, "data", _requested_segments, schema).distinct()
 
     def _segment_spans(self, segments: DataFrame, work: Workspace) -> DataFrame:
         """Sort the shards. Anchors too crowded for one are first split up by longer anchors.
@@ -226,8 +236,9 @@ def remove_repeats(
         texts = docs.select(key, _bytes_of(F.col(text_col)), F.lit(1).cast("long").alias("copies"))
         spans = stored(search.spans(texts, work))
     rows = docs.select(key, other_columns(docs, ["spans", "kept"]).alias("row"))
-    data = _bytes_of(rows["row"][text_col])
-    marked = rows.join(spans, "key", "left").select("row", "spans", data)
+    likely, clean = sift(rows, spans, "key")
+    marked = likely.join(growing(spans), "key", "left").unionByName(clean, allowMissingColumns=True)
+    marked = marked.select("row", "spans", _bytes_of(F.col("row")[text_col]))
     schema = schema_with(rows, ["row"], f"{SPANS}, kept {'string' if as_text else 'binary'}")
     cut = map_slices(marked, "data", partial(_cut_out, as_text), schema)
     return cut.select("row.*", "spans", "kept")
