@@ -18,6 +18,7 @@ from footfall.llm.boosting import BoostedTrees
 from footfall.llm.calibration import Calibration, calibrate
 from footfall.llm.pii_candidates import GENERATORS, KINDS, RULES, Span, features, find
 from footfall.llm.pii_examples import Example, planted_examples
+from footfall.llm.tables import bounded_sample
 
 TREES, DEPTH = 60, 5
 CANDIDATES_PER_CALL = 20_000
@@ -125,7 +126,7 @@ def fit_on_planted(
     """
     text = text_of(text_col)
     middle = F.substr(text, (F.length(text) / 2).cast("int"), F.lit(CONTEXT_SAMPLE_CHARS))
-    sample = docs.select(middle.alias("text")).orderBy(F.xxhash64("text")).limit(sample_rows)
+    sample = bounded_sample(docs.select(middle.alias("text")), sample_rows)
     cleaned = sample.select(F.regexp_replace("text", r"\S*[0-9@]\S*", ""))
     contexts = [row[0] for row in cleaned.collect()]
     return PiiModel.fit(list(planted_examples(contexts, examples)))
