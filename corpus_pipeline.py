@@ -12,10 +12,12 @@ from footfall.llm import packing
 from footfall.llm.corpus import END_ID, MIN_QUALITY, WORD_TOKENIZER, quality_model, read_table
 from footfall.llm.jaccard import keep_one_per_group
 from footfall.llm.pii import fit_on_planted
-from footfall.llm.repeats import remove_repeats
+from footfall.llm.repeats import is_long_passage, remove_repeats
 from footfall.llm.tables import stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Fifty-one words fill this many bytes even if they average only three letters.
+MIN_REPEAT_BYTES = 200
 
 
 def _rewritten(docs: DataFrame, text: Column) -> DataFrame:
@@ -38,8 +40,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that still occur twice. A document goes only if nothing of it is left."""
-    cut = remove_repeats(docs.select(*COLUMNS), as_text=True)
+    """Cut out repeated stretches of over 50 words or of 400 bytes; shorter stock phrases stay.
+
+    A document goes only if it is cut and nothing of it is left.
+    """
+    docs = docs.select(*COLUMNS)
+    cut = remove_repeats(docs, MIN_REPEAT_BYTES, as_text=True, should_cut=is_long_passage)
     return _rewritten(cut.where("size(spans) = 0 OR length(kept) > 0"), F.col("kept"))
 
 

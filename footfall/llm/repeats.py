@@ -7,10 +7,10 @@ shard, and the shards' suffix arrays never have to be merged. An anchor seen onl
 segment free of repeats, so most of a corpus is never sorted.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -199,14 +199,20 @@ def _bytes_of(text: Column) -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b"")).alias("data")
 
 
-def _cut_out(as_text: bool, batch: pa.RecordBatch) -> Columns:
+def is_long_passage(run: bytes, min_words: int = 51, min_bytes: int = 400) -> bool:
+    """Whether a run is long in words or else in bytes, as not every script has spaces."""
+    return len(run) >= min_bytes or len(run.split()) >= min_words
+
+
+def _cut_out(as_text: bool, should_cut: Callable[[bytes], bool], batch: pa.RecordBatch) -> Columns:
     all_runs, all_kept = [], []
     for data, spans in zip(batch["data"].to_pylist(), batch["spans"]):
-        runs, parts = [], [data]
+        runs = []
         if spans.is_valid:
             starts, ends = _merge_spans(*(side.to_numpy() for side in spans.values.flatten()))
-            runs = list(zip(starts, ends))
-            parts = [data[start:end] for start, end in zip([0, *ends], [*starts, None])]
+            runs = [(start, end) for start, end in zip(starts, ends) if should_cut(data[start:end])]
+        edges = [0, *chain.from_iterable(runs), len(data)]
+        parts = [data[start:end] for start, end in zip(edges[::2], edges[1::2])]
         all_runs.append(runs)
         if as_text:
             all_kept.append("".join(part.decode(errors="ignore") for part in parts))
@@ -221,12 +227,15 @@ def remove_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     as_text: bool = False,
+    should_cut: Callable[[bytes], bool] = bool,
     shard_bytes: int = 2**19,
 ) -> DataFrame:
     """Cut out every byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     Adds ``spans``, the maximal removed runs as UTF-8 offsets with the end excluded, and ``kept``,
     the remaining bytes. With ``as_text`` that is a string, less any character a span cuts into.
+    ``should_cut`` gets the bytes of each maximal run and may spare it; by default none is spared.
+
     All occurrences go, within one text too, and no match crosses texts. A null or empty text keeps
     nothing. Every row is a text of its own whatever its id, so repeated rows repeat each other.
     """
@@ -240,5 +249,5 @@ def remove_repeats(
     marked = likely.join(growing(spans), "key", "left").unionByName(clean, allowMissingColumns=True)
     marked = marked.select("row", "spans", _bytes_of(F.col("row")[text_col]))
     schema = schema_with(rows, ["row"], f"{SPANS}, kept {'string' if as_text else 'binary'}")
-    cut = map_slices(marked, "data", partial(_cut_out, as_text), schema)
+    cut = map_slices(marked, "data", partial(_cut_out, as_text, should_cut), schema)
     return cut.select("row.*", "spans", "kept")

@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from footfall.llm.corpus import read_table
 from footfall.llm.tables import stored
-from tests.llm.corpora import edited, with_clashes
+from tests.llm.corpora import bag, edited, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,15 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, small_dir, fresh_pros
     assert pieces.where("start = 0").count() == docs.count()
 
 
+def test_passages_go_from_51_words_though_they_are_under_400_bytes(spark, small_dir):
+    long, short = (" ".join(f"{x}{i:02d}" for i in range(n)) for x, n in (("a", 51), ("b", 50)))
+    texts = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", long]
+    rows = [(i, text, None, None, len(text)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, read_table(spark, small_dir, "documents").schema)
+    kept = corpus_pipeline.cut_repeated_passages(spark, docs, small_dir)
+    assert bag(kept, "doc_id", "text") == dict.fromkeys(enumerate(["<>", "[]", *texts[2:4]]), 1)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, small_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm import queries
-from footfall.llm.repeats import remove_repeats
+from footfall.llm.repeats import is_long_passage, remove_repeats
 from footfall.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm.corpora import bag, documents, odd_rows, prose, sample_rows
 
@@ -79,6 +79,14 @@ def test_text_output_drops_characters_that_a_span_cuts_into(spark):
     assert found == {("x!", "spare"): 1, ("y?", "spare"): 1, ("", "spare"): 1}
 
 
+def test_short_runs_can_be_spared(spark):
+    wordy, solid, brief = " ".join(map(str, range(51))), prose(90, 1).replace(" ", ""), prose(9, 2)
+    docs = documents(spark, [(1, f"{wordy}<{brief}>{solid}"), (2, f"{solid}[{brief}]{wordy}")])
+    found = remove_repeats(docs, 30, as_text=True, should_cut=is_long_passage)
+    counted = found.selectExpr("kept", "size(spans)")
+    assert bag(counted, "*") == {(f"<{brief}>", 2): 1, (f"[{brief}]", 2): 1}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_exact(spark, [], 400)
 
