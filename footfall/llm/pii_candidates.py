@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "birth_date", "secret")
+KINDS = tuple("email ip card phone national_id iban birth_date secret name address".split())
 CONTEXT_CHARS = 32
 
 
@@ -71,6 +71,12 @@ _DOT = r"(?: ?[\[({<] ?dot ?[\])}>] ?| dot )"
 _LABEL = r"[\w-]{1,63}+"
 _DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|(?:[0-9]{1,2}[./-]){2}[0-9]{4})"
 _OPENS, _CLOSES = r"(?<![\w+.-])", r"(?![\w]|[.-][0-9])"
+# Titles and other words that stand before a person's name and are no part of it.
+_NAME_CUES = "mr mrs ms mx dr dear name signed patient herr frau mme nom sr sra nombre".split()
+_UPPER, _LOWER = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
+_PROPER = rf"{_UPPER}{_LOWER}{{1,30}}+(?:-?{_UPPER}{_LOWER}{{1,30}}+)?+"
+_HOUSE_NUMBER = r"[0-9]{1,5}+[a-z]?+"
+_PARTICLE = r"(?: de la| de[ls]?| du)?"
 
 # Loose formats, which propose far more than is personal and may overlap.
 GENERATORS = (
@@ -107,6 +113,23 @@ GENERATORS = (
         r"(?i)(?:password|passwd|pwd|secret|token|key)[\"']? ?[=:]",
         r"(?i)(?:password|passwd|pwd|secret|token|key)[\"']? ?[=:] ?[\"']?\K[^\s\"',;]{6,200}+",
     ),
+    Finder(
+        "name",
+        f"{_LOWER} {_UPPER}{_LOWER}",
+        rf"(?<![\w-])(?!(?i:{'|'.join(_NAME_CUES)}) ){_PROPER}(?: {_PROPER}){{1,2}}\b",
+    ),
+    Finder(
+        "address",
+        f"[0-9][a-z]?,? (?:{_UPPER}|rue|avenue|boulevard)",
+        rf"{_OPENS}{_HOUSE_NUMBER},?(?: (?:rue|avenue|boulevard){_PARTICLE})?"
+        rf"(?: {_PROPER}){{1,4}}\b",
+    ),
+    Finder(
+        "address",
+        f"{_LOWER}[.,]? [0-9]",
+        rf"{_OPENS}(?:(?:Calle|Avenida|Plaza){_PARTICLE} (?:{_PROPER} )?)?{_PROPER}[.,]? "
+        rf"{_HOUSE_NUMBER}{_CLOSES}",
+    ),
 )
 
 # Words that announce each kind, in English, German, French and Spanish.
@@ -119,6 +142,8 @@ CUES = {
     "iban": "iban account bank konto compte cuenta".split(),
     "birth_date": "born birth birthday dob geboren naissance nacimiento".split(),
     "secret": "password passwd pwd secret token key bearer passwort contraseña".split(),
+    "name": _NAME_CUES,
+    "address": "address lives deliver ship adresse wohnt habite dirección vive".split(),
 }
 # Words that announce numbers and codes that belong to nobody.
 HARMLESS_CUES = (
@@ -130,6 +155,11 @@ _KEY_PREFIX = regex.compile(r"AKIA|gh[pos]_|sk[-_]|xox[bp]-|AIza")
 _PHONE_SHAPE = regex.compile(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d.*")
 _DATE_SHAPE = regex.compile(_DATE)
 _BRACKETED = regex.compile(r"(?i)[\[({<] ?(?:at|dot) ?[\])}>]")
+# Words and endings for kinds of streets, in the same four languages.
+_STREET = regex.compile(
+    r"(?i)\b(?:street|road|rd|avenue|ave|lane|drive|boulevard|blvd|rue|calle|avenida|plaza)\b"
+    r"| st$|\B(?:straße|strasse|str\.|weg|platz|allee) "
+)
 _COMMON_DOMAIN = regex.compile(r"(?i)\b(?:com|org|net|edu|gov|io|de|fr|es|uk)$")
 
 
@@ -174,6 +204,7 @@ def features(text: str, span: Span) -> list[float]:
         bool(_DATE_SHAPE.match(value)),
         bool(_BRACKETED.search(value)),
         bool(_COMMON_DOMAIN.search(value)),
+        bool(_STREET.search(value)),
         _nearness(words_before, CUES[span.kind]),
         _nearness(words_after, CUES[span.kind]),
         _nearness(words_before, HARMLESS_CUES),

@@ -52,6 +52,15 @@ _TELLING = {
         "FR" + "#" * 25,
     ),
     "secret": ("AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32),
+    "address": (
+        "### ^~~~~ Street",
+        "#### ^~~~ ^~~~~~ Ave",
+        "#~ ^~~~~~~ Road",
+        "^~~~~~straße ##",
+        "^~~~weg #~",
+        "##, rue de la ^~~~~",
+        "Calle ^~~~~~, ##",
+    ),
 }
 # Formats that are personal data only after a word that says so.
 _AMBIGUOUS = {
@@ -75,6 +84,7 @@ _AMBIGUOUS = {
         "~~~~~~#",
         "*" * 11 + "#",
     ),
+    "name": ("^~~ ^~~~", "^~~~~ ^~~~~~~", "^~~~ ^~~~~ ^~~~~~~~", "^~~~~~ ^~~~-^~~~~"),
 }
 # Formats that only look like personal data.
 _HARMLESS = (
@@ -97,6 +107,10 @@ _HARMLESS = (
     "~~~~ at ~~~ dot ~~~~~",
     "key: ~~~~~~~~",
     "secret: ^~~~~~~.",
+    "^~~~~~~ ##",
+    "^~~~~~~~~~, 20##",
+    "## ^~~~~ ^~~",
+    "20## ^~~~~ ^~~~ ^~~~~~~",
 )
 _ANNOUNCEMENTS = ("{} ", "{}: ", "{}=", '{} = "', "{} is ", "{} number ", "{} on ")
 

@@ -76,6 +76,11 @@ def test_the_rules_equal_their_plain_patterns():
         ("Seen at 2001:db8:85a3::7334 once.", "Seen at [IP] once."),
         ("Kim was born on 14.03.1982.", "Kim was born on [BIRTH_DATE]."),
         ("Set password=0a1b2c3d4e5f6a7b8c first.", "Set password=[SECRET] first."),
+        ("Dear Kim Example, thank you.", "Dear [NAME], thank you."),
+        ("Ask Dr. Renée Muster-Probe first.", "Ask Dr. [NAME] first."),
+        ("It went to 221 Sample Street today.", "It went to [ADDRESS] today."),
+        ("Kim wohnt in der Musterstraße 12a.", "Kim wohnt in der [ADDRESS]."),
+        ("Livré au 8, rue du Modèle hier.", "Livré au [ADDRESS] hier."),
         ("😀 kim@10.0.0.1 and +1 (212) 555-0142", "😀 [EMAIL] and [PHONE]"),
     ],
 )
@@ -92,6 +97,8 @@ def test_personal_data_is_redacted(model, text, expected):
         "ISBN 978-3-161-48410-0, the war of 1914-1918, pi is 3.1415926.",
         "Have a look at example.com for more.",
         "Licensed under CC BY-NC 4.0.",
+        "See Chapter 12 on the 2018 World Cup and on New York.",
+        "Copyright 2024 Sample Press, under the Apache License, Version 2.",
     ],
 )
 def test_lookalikes_are_left_alone(model, text):
@@ -106,7 +113,7 @@ def test_unseen_examples_are_judged_well(model):
     assert len(found & true) > 0.95 * max(len(found), len(true))
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "a.", "+1", "0:", "a at "])
+@pytest.mark.parametrize("unit", ["a", "1", "1 ", "a.", "+1", "0:", "a at ", "Ab", "Ab-"])
 def test_long_runs_take_linear_time(model, unit):
     assert redacted(model, unit * 300_000 + "; dot 1.2.3.4; x@y.z").endswith("[IP]; [EMAIL]")
 
