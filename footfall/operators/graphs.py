@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.functions.exact import or_zero
-from footfall.operators.skew import hot_keys, salted_join, with_group_total
+from footfall.operators.skew import hot_keys, hot_keys_of, salted_join, with_group_total
 from footfall.sources.scratch import Scratch, materialize
 
 STEPS_PER_PASS = 8
@@ -89,7 +89,7 @@ def hops_from(nodes: DataFrame, links: DataFrame, origin: str) -> DataFrame:
     Links into settled nodes are dropped after each pass. The first passes are short, because they
     settle most of a site, and the long thin tail then runs on almost no links.
     """
-    hubs = hot_keys(links, "source")
+    hubs, much_linked = hot_keys_of(links, "source", "target")
     frontier = nodes.where(F.col("node") == origin).select(
         "node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via")
     )
@@ -113,7 +113,9 @@ def hops_from(nodes: DataFrame, links: DataFrame, origin: str) -> DataFrame:
             if frontier.isEmpty():
                 return materialize(reduce(DataFrame.unionByName, settled))
             closed = reached.select(F.col("node").alias("target"))
-            open_links = scratch.keep(open_links.join(closed, "target", "left_anti"))
+            open_links = scratch.keep(
+                salted_join(open_links, closed, ["target"], "source", much_linked, how="left_anti")
+            )
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def salted_join(
     salts: Column | int | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """Inner or left join that cuts the hot keys of ``skewed`` up and repeats ``lookup`` for them.
+    """Inner, left or anti join that cuts up hot keys of ``skewed``, repeating ``lookup`` for them.
 
     The condition ``hot`` and the number of pieces ``salts`` may depend on nothing but the keys.
     """

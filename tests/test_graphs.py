@@ -69,6 +69,17 @@ def test_hops_have_no_upper_limit_and_go_via_the_smallest_node(spark):
     assert_same_rows(hops.collect(), expected)
 
 
+def test_hops_settle_a_hub_that_every_page_links_back_to(spark):
+    leaves, tail = [f"leaf {number}" for number in range(150)], ["leaf 0", "x", "y", "z"]
+    links = [("/", "hub"), *(("hub", leaf) for leaf in leaves), *pairwise(tail)]
+    links += [(page, "hub") for page in leaves + tail]
+    nodes = ["/", "hub", *leaves, *tail[1:]]
+    session = session_with(spark, AS_ON_A_CLUSTER)
+    hops = hops_from(*graph(session, nodes, dict.fromkeys(links, 1)), "/")
+    expected = [("/", 0, None), ("hub", 1, "/"), *((leaf, 2, "hub") for leaf in leaves)]
+    assert_same_rows(hops.collect(), [*expected, ("x", 3, "leaf 0"), ("y", 4, "x"), ("z", 5, "y")])
+
+
 def test_components_follow_long_shuffled_chains(spark):
     nodes = Random(4).sample(range(300), 300)
     chain, ring, wheel = nodes[:200], nodes[200:240], nodes[240:]
