@@ -5,6 +5,7 @@ different tasks. Neighbours are then joined up the same tree. Tokens near a cut
 window around each join is encoded afresh, and doubled until it agrees with both sides.
 """
 
+import json
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -25,7 +26,7 @@ from footfall.llm.batches import (
     with_computed,
 )
 from footfall.llm.tables import fingerprint
-from footfall.llm.vocabulary import load_vocabulary, read_tokenizer
+from footfall.llm.vocabulary import load_vocabulary, read_tokenizer, tokens_by_id
 
 FIRST_WINDOW_CHARS = 64
 # One shared token already fixes the merges on both sides of it. The others cover the few characters
@@ -151,9 +152,16 @@ def encode(
 def decode(rows: DataFrame, tokenizer: str, ids_col: str = "ids") -> DataFrame:
     """Add ``decoded``, the text of each row's ids with special tokens kept.
 
-    Null and unknown ids are skipped, and a null list gives an empty text.
+    Null and unknown ids are skipped, and a null list gives an empty text. If the file names no
+    decoder, tokens are just joined by spaces, which needs no Python worker.
     """
     definition = read_tokenizer(tokenizer)
+    config = json.loads(definition)
+    if config["decoder"] is None:
+        # One JSON literal reaches the JVM in one call, and is folded into an array when planning.
+        tokens = F.from_json(F.lit(json.dumps(tokens_by_id(config))), "array<string>")
+        spelled = F.array_join(F.transform(ids_col, lambda number: F.get(tokens, number)), " ")
+        return rows.withColumn("decoded", F.coalesce(spelled, F.lit("")))
 
     def compute(ids: pa.Array) -> Columns:
         return {"decoded": load_vocabulary(definition).decode(ids)}

@@ -53,6 +53,13 @@ def merge_pairs(model: dict) -> list[list[str]]:
     return [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
 
 
+def tokens_by_id(config: dict) -> list[str | None]:
+    """A tokenizer file's tokens, special ones included, with None for an unused id."""
+    tokens = {number: token for token, number in config["model"]["vocab"].items()}
+    tokens |= {token["id"]: token["content"] for token in config["added_tokens"]}
+    return [tokens.get(number) for number in range(max(tokens) + 1)]
+
+
 class WordMerger:
     """BPE on many short words in lockstep: every word applies its best merge in every pass."""
 
@@ -125,10 +132,6 @@ class Vocabulary:
     def __init__(self, definition: str):
         self._definition, config = definition, json.loads(definition)
         self._merger = WordMerger(config["model"]) if WordMerger.suits(config) else None
-        self._has_decoder = config["decoder"] is not None
-        tokens = {number: token for token, number in config["model"]["vocab"].items()}
-        tokens |= {token["id"]: token["content"] for token in config["added_tokens"]}
-        self._tokens = pa.array(map(tokens.get, range(len(tokens))), pa.string())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -142,13 +145,7 @@ class Vocabulary:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included, null and unknown ids skipped."""
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        known = (flat >= 0) & (flat < len(self._tokens))
-        ends = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy()))
-        lengths = np.diff(ends - np.searchsorted(np.flatnonzero(~known), ends))
-        if not self._has_decoder:
-            return pc.binary_join(list_array(self._tokens.take(flat[known]), lengths), " ")
-        lists = list_array(flat[known], lengths).to_pylist()
+        lists = [[x for x in row or [] if x is not None and x >= 0] for row in ids.to_pylist()]
         return pa.array(self._library.decode_batch(lists, skip_special_tokens=False), pa.string())
 
     @cached_property

@@ -51,10 +51,11 @@ def test_odd_rows_encode_and_decode_as_the_library_does(spark, name):
     assert Counter((row.doc_id, tuple(row.ids), row.decoded) for row in found) == expected
 
 
-def test_null_and_unknown_ids_are_skipped(spark):
+@pytest.mark.parametrize("name, first", [(WORD_TOKENIZER, '! "'), (BYTE_TOKENIZER, '!"')])
+def test_null_and_unknown_ids_are_skipped(spark, name, first):
     rows = [([0, None, 10**6, -1, 1], "old"), (None, "old"), ([2], "old")]
     table = spark.createDataFrame(rows, "ids array<int>, decoded string").coalesce(1)
-    assert [row.decoded for row in bpe.decode(table, WORD_TOKENIZER).collect()] == ['! "', "", "#"]
+    assert [row.decoded for row in bpe.decode(table, name).collect()] == [first, "", "#"]
 
 
 def test_an_empty_table_stays_empty(spark):
