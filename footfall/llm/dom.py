@@ -49,7 +49,7 @@ _CUT_OFF_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 _DIGITS = re.compile(r"\d+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-ARTICLE, MAIN, HEADER, FURNITURE = "article", "main", "header", "furniture"
+ARTICLE, MAIN, HEADLINE, HEADER, FURNITURE = "article", "main", "headline", "header", "furniture"
 
 
 class Node(NamedTuple):
@@ -78,6 +78,8 @@ def _role(tag: str, attributes: dict[str, str]) -> str | None:
         return FURNITURE
     if tag == "article":
         return ARTICLE
+    if tag == "h1":
+        return HEADLINE
     return HEADER if tag == "header" or words in ({"header"}, {"site", "header"}) else None
 
 

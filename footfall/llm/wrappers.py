@@ -2,12 +2,14 @@
 
 The pages of a host are brought together and their trees are aligned, which numbers the places, or
 slots, that they have in common. A slot whose text stays the same is template; one whose text varies
-is content. Adverts and reader comments vary too, so markup then narrows the content down.
+is content. Adverts and reader comments vary too, so the content is narrowed down: by markup, or
+where that names no article, to the slot that holds the host's headlines and most of its text.
 """
 
 import pickle
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import Columns, map_partitions, map_slices, schema_with, text_of, tuples
-from footfall.llm.dom import ARTICLE, FURNITURE, HEADER, MAIN, Node, Shapes, parse
+from footfall.llm.dom import ARTICLE, FURNITURE, HEADER, HEADLINE, MAIN, Node, Shapes, parse
 from footfall.llm.tables import one_part, parts_for
 
 # Hosts are cut into lanes if they hold over one in this many pages, which bounds their list.
@@ -29,7 +31,10 @@ COHORT_BYTES = 2**22
 RECURRING_SHARE = 0.7
 # A single block of a content slot is template if it is on this share of at least so many pages.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.9, 5
+# A slot with the headlines is the host's story if it holds over this share of the other content.
+STORY_SHARE = 0.6
 MENU_LINK_SHARE = 0.7
+WHOLE_PAGE = 0
 _HOST = r"^\s*(?:[^:/?#]*:)?(?://)?(?:[^/?#@]*@)?([^:/?#]*)"
 
 
@@ -69,6 +74,9 @@ class Wrapper:
         shapes = list(map(self._shapes.number, trees))
         pivot = Counter(shapes).most_common(1)[0][0]
         self._pages = [self._aligned(tree, shape, pivot) for tree, shape in zip(trees, shapes)]
+        self._enclosing = {WHOLE_PAGE: (WHOLE_PAGE,)}
+        for (parent, _), slot in self._slots.items():
+            self._enclosing[slot] = (*self._enclosing[parent], slot)
         self._sightings: dict[int, Counter[str]] = defaultdict(Counter)
         self._witnesses = 0
         for runs in self._pages:
@@ -77,18 +85,37 @@ class Wrapper:
 
     def texts(self) -> Iterator[str]:
         """The content of each page, in the order in which the pages were given."""
-        for runs in self._pages:
-            varying = [run._replace(blocks=self._varying(run)) for run in runs]
-            yield "\n".join(block for run in _narrowed(varying) for block in run.blocks)
+        contents = list(map(self._content, self._pages))
+        story = self._story_slot(run for runs in contents for run in runs)
+        for runs in contents:
+            inside = [x for x in runs if ARTICLE in x.roles or story in self._enclosing[x.slot]]
+            # A page without its headline there has another layout, and keeps all of its content.
+            kept = inside if any(HEADLINE in run.roles for run in inside) else runs
+            yield "\n".join(block for run in kept for block in run.blocks)
+
+    def _content(self, runs: list[Run]) -> list[Run]:
+        varying = [run._replace(blocks=self._varying(run)) for run in runs]
+        return [run for run in _narrowed(varying) if run.blocks]
+
+    def _story_slot(self, content: Iterable[Run]) -> int:
+        """The innermost, and so last numbered, slot around most headlines and most other text."""
+        headlines, bodies = Counter(), Counter()
+        for run in content:
+            sizes = headlines if HEADLINE in run.roles else bodies
+            sizes.update(dict.fromkeys(self._enclosing[run.slot], _chars(run.blocks)))
+        headed = (slot for slot, size in headlines.items() if 2 * size > headlines[WHOLE_PAGE])
+        enough = STORY_SHARE * bodies[WHOLE_PAGE]
+        return max((slot for slot in headed if bodies[slot] > enough), default=WHOLE_PAGE)
 
     def _aligned(self, tree: Node, shape: int, pivot: int) -> list[Run]:
-        runs = list(self._runs(tree, shape, pivot, 0, frozenset(), None))
+        walk = partial(self._runs, tree, shape, pivot, WHOLE_PAGE, frozenset())
+        runs = list(walk(frame=None))
         if any(FURNITURE not in run.roles for run in runs) or len(runs) < 2:
             return runs
         # Some sites put the whole page in a form, or in a box with a name like "sidebar-left".
         frame = max((node for node in tree.walk() if node.role == FURNITURE), key=_text_size)
         is_frame = len(frame.children) > 1 and frame.label.startswith(("form", "div", "article"))
-        return list(self._runs(tree, shape, pivot, 0, frozenset(), frame)) if is_frame else runs
+        return list(walk(frame)) if is_frame else runs
 
     def _runs(
         self,
@@ -105,7 +132,7 @@ class Wrapper:
             roles |= {node.role}
         if node.blocks:
             is_menu = node.linked_chars > MENU_LINK_SHARE * _chars(node.blocks)
-            yield Run(slot, node.blocks, roles, is_menu)
+            yield Run(slot, node.blocks, roles, is_menu and HEADLINE not in roles)
         pairs = {} if pivot is None else self._shapes.match(shape, pivot)[1]
         unmatched: Counter[str] = Counter()
         for place, child in enumerate(node.children):

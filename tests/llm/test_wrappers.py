@@ -72,6 +72,25 @@ def test_the_template_is_learnt_where_markup_says_nothing():
     assert texts(*map(unmarked_page, range(1, 9))) == ["\n".join(story(i)) for i in range(1, 9)]
 
 
+def test_unmarked_adverts_and_remarks_go_though_they_vary():
+    pages = [
+        f"<div><p>{prose(6, 500 + i)}</div>{unmarked_page(i)}<div><p>{prose(20, 600 + i)}</div>"
+        for i in range(11, 19)
+    ]
+    assert texts(*pages) == ["\n".join(story(i)) for i in range(11, 19)]
+
+
+def test_a_page_of_another_layout_keeps_its_text():
+    other = "<table><tr><td><h1><a>Title</a></h1><td>first<td>second</table>"
+    assert texts(*map(unmarked_page, range(1, 9)), other)[-1] == "Title\nfirst\nsecond"
+
+
+def test_a_story_in_two_boxes_stays_whole():
+    stories = [[prose(4, i), prose(40, 20 + i), prose(40, 40 + i)] for i in range(8)]
+    layout = "<div><h1>{}</h1><p>{}</div><div><p>{}</div>"
+    assert texts(*(layout.format(*blocks) for blocks in stories)) == list(map("\n".join, stories))
+
+
 def test_constant_lines_leave_an_article_but_frequent_ones_stay():
     stories = [story(seed) + ["A popular saying."] * (seed % 2) for seed in range(1, 11)]
     pages = [f"<article><p>{'<p>'.join(blocks)}<p>Tell a friend!</article>" for blocks in stories]
