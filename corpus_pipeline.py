@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
-Every stage takes the documents that the one before it kept. All but the last return the columns
-that they were given, with ``n_chars`` brought up to date where they change a text.
+Every stage takes the documents that the one before it kept, and reads each text whole, however
+long. All but the last return ``COLUMNS``, with ``n_chars`` brought up to date where they change a
+text. Further columns are dropped whatever their names, nulls outside the text pass through, and an
+empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,20 +31,27 @@ def _rewritten(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a classifier learnt from the folder's labels accepts; null and empty texts go."""
+    """Keep what a classifier learnt from the folder's labels accepts.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
     scored = quality_model(spark, sf_dir).score(docs.select(*COLUMNS))
     return scored.where(F.col("score") >= MIN_QUALITY).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies; texts without words are no copies and stay."""
+    """Keep the smallest id of each group of copies, once even if its row is repeated.
+
+    Null, empty and blank texts are no copies of each other and stay.
+    """
     return keep_one_per_group(docs.select(*COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated stretches of over 50 words or of 400 bytes; shorter stock phrases stay.
 
-    A document goes only if it is cut and nothing of it is left.
+    A document goes only if it is cut and nothing of it is left, so null and empty texts stay.
+    Repeated rows repeat each other.
     """
     docs = docs.select(*COLUMNS)
     cut = remove_repeats(docs, MIN_REPEAT_BYTES, as_text=True, should_cut=is_long_passage)
@@ -50,12 +59,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags; every document stays."""
+    """Replace personal data by tags. Every row stays, and so do null and empty texts."""
     return _rewritten(fit_on_planted(docs).redact(docs.select(*COLUMNS)), F.col("redacted"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and return each piece with its ids and its place in a sequence of 4,096."""
+    """Tokenize, and return each piece with its ids and its place in a sequence of 4,096.
+
+    A null or empty text is the end id alone. Repeated rows each get a place of their own.
+    """
     pieces = packing.cut_pieces(docs, WORD_TOKENIZER, END_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
