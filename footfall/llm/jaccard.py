@@ -26,12 +26,12 @@ from footfall.llm.tables import (
     one_part,
     other_columns,
     parts_for,
-    sift,
     spread_join,
     stored,
 )
 from footfall.operators.graphs import component_roots
 from footfall.operators.ranking import top_per_group
+from footfall.operators.sifting import sift
 from footfall.operators.skew import hot_keys, salted_join
 
 # A side of a tile has between these numbers of rows, depending on how long they are.

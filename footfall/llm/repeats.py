@@ -33,10 +33,10 @@ from footfall.llm.tables import (
     fingerprint,
     growing,
     other_columns,
-    sift,
     spread_join,
     stored,
 )
+from footfall.operators.sifting import sift
 from footfall.operators.skew import hot_keys, salted_join
 
 SPANS = "spans array<struct<start: long, end: long>>"

@@ -11,6 +11,7 @@ from footfall.functions.exact import as_doubles
 from footfall.operators.flatten import VERSION_ORDER, session_rows
 from footfall.operators.merging import insert_missing, matching, swap_rows
 from footfall.operators.ranking import latest_per_key
+from footfall.operators.sifting import sift
 from footfall.reports.traffic import monthly_traffic
 from footfall.session import concurrently
 from footfall.sources.scratch import Scratch, materialize
@@ -56,9 +57,14 @@ def merge_facts(warehouse: Warehouse, updates: DataFrame, names: Iterable[str] =
 
 
 def current_sessions(exported: DataFrame, updates: DataFrame) -> DataFrame:
-    """The raw export with every re-exported row replaced by its latest version."""
+    """The raw export with every re-exported row replaced by its latest version.
+
+    Only rows that may have an update are shuffled, and only once, however often the result is read.
+    """
     latest = materialize(latest_per_key(updates, EXPORT_KEY, VERSION_ORDER).drop(*VERSION_ORDER))
-    return exported.join(latest, EXPORT_KEY, "left_anti").unionByName(latest)
+    likely, untouched = sift(exported, latest, *EXPORT_KEY)
+    spared = materialize(likely.join(latest, EXPORT_KEY, "left_anti"))
+    return spared.unionByName(untouched).unionByName(latest)
 
 
 def extend_dimensions(warehouse: Warehouse, updates: DataFrame) -> None:

@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 
+from footfall.plans.incremental import current_sessions
 from footfall.registry import named_queries
 from footfall.sources.inputs import input_path, read_input
 from footfall.sources.warehouse import Warehouse
 from footfall.star.schema import DIMENSIONS, FACTS, DerivedStar, purchases, store_star
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.samples import AS_ON_A_CLUSTER, session_with
 
 
@@ -116,6 +117,19 @@ def test_stored_facts_are_pruned_by_date_and_action(cluster, odd_dir, plan_of):
     assert "EqualTo(action_type,6)" in plan_of(recent)
 
 
+def test_corrected_sessions_are_read_without_shuffling_the_export(cluster, odd_dir, plan_of):
+    inputs = (read_input(cluster, odd_dir, name) for name in ("web_sessions", "session_updates"))
+    assert "hashpartitioning(fullVisitorId" not in plan_of(current_sessions(*inputs))
+
+
+@pytest.mark.parametrize("name", FACTS)
+def test_facts_are_gathered_by_date_before_their_ids_are_derived(cluster, odd_dir, plan_of, name):
+    star = DerivedStar.of_folder(cluster, odd_dir)
+    _, shuffled = plan_of(star.read_by_date(name)).split("Exchange hashpartitioning(date_id")
+    assert not re.search("md5|session_id", shuffled)
+    assert_same_rows(star.read_by_date(name).collect(), star.read(name).collect())
+
+
 def test_users_are_labelled_without_a_shuffle(cluster, odd_dir, plan_of):
     assert shuffles(plan_of(named_queries()["user_segments"](cluster, odd_dir))) == 0
 

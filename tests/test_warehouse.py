@@ -125,6 +125,18 @@ def test_rows_are_clustered_if_enough_tasks_each_get_few_dates(spark):
     assert not clustered("id div 100", 1)
 
 
+def test_tasks_with_overlapping_dates_are_not_clustered(spark):
+    rows = spark.range(0, 5000, 1, max(spark.sparkContext.defaultParallelism, 10))
+    overlapping = rows.selectExpr("date_from_unix_date(int(id div 100 + id % 5)) AS day")
+    assert not is_clustered(overlapping, "day")
+
+
+def test_digests_are_stored_in_less_space_than_their_text(spark, warehouse):
+    warehouse.replace("t", spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS digest"))
+    stored = spark.read.format("binaryFile").load(warehouse.read("t").inputFiles())
+    assert stored.selectExpr("sum(length)").first()[0] < 20_000 * 20
+
+
 def test_an_unknown_table_is_an_error(warehouse):
     with pytest.raises(LookupError):
         warehouse.read("missing")
