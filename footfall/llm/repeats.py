@@ -4,9 +4,11 @@ A window is a string of the minimum length. Its anchor is the smallest hash amon
 strings inside it, so equal windows have equal anchors. A segment is a run of consecutive windows
 with one anchor. Dealing segments into shards by anchor brings all occurrences of a window into one
 shard, and the shards' suffix arrays never have to be merged. An anchor seen only once proves its
-segment free of repeats, so most of a corpus is never sorted.
+segment free of repeats, so most of a corpus is never sorted. A segment that recurs within a text
+is listed once, with the runs that it covers there.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -39,7 +41,8 @@ from footfall.llm.tables import (
 from footfall.operators.sifting import sift
 from footfall.operators.skew import hot_keys, salted_join
 
-SPANS = "spans array<struct<start: long, end: long>>"
+_RUNS = "array<struct<start: long, end: long>>"
+SPANS = f"spans {_RUNS}"
 # Texts are hashed in strides of this many windows, which also bounds the size of a segment.
 STRIDE_WINDOWS = 8192
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -53,6 +56,18 @@ def _merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[opens], ends[np.roll(opens, -1)]
 
 
+def _fold_segments(
+    digests: list[bytes], starts: np.ndarray, ends: np.ndarray
+) -> tuple[list[int], list[int], list[list | None]]:
+    """Each different segment's first place, its count, and the runs that it covers if it recurs."""
+    places = defaultdict(list)
+    for place, digest in enumerate(digests):
+        places[digest].append(place)
+    groups = places.values()
+    runs = [list(zip(*_merge_spans(starts[x], ends[x]))) if len(x) > 1 else None for x in groups]
+    return [group[0] for group in groups], list(map(len, groups)), runs
+
+
 def _requested_segments(batch: pa.RecordBatch) -> Columns:
     texts, counts = batch["data"].to_pylist(), batch["requests"].value_lengths()
     anchors, keys, copies, starts, sizes = batch["requests"].flatten().flatten()
@@ -77,11 +92,12 @@ class _Search:
         found = self._segment_spans(segments, work)
         placed = spread_join(places, work.keep(found.toDF("segment", "spans")), "segment", "key")
         shifted = "transform(spans, s -> struct(start + s.start AS start, start + s.end AS end))"
-        return placed.groupBy("key").agg(F.flatten(F.collect_set(F.expr(shifted))).alias("spans"))
+        covered = F.coalesce("recurrences", F.expr(shifted))
+        return placed.groupBy("key").agg(F.flatten(F.collect_set(covered)).alias("spans"))
 
     def _shared_segments(self, texts: DataFrame, work: Workspace) -> DataFrame:
         added = "anchor long, segment binary, start int, size int, sightings int"
-        schema = schema_with(texts, ["key", "copies"], added)
+        schema = schema_with(texts, ["key", "copies"], f"{added}, recurrences {_RUNS}")
         segments = work.keep(map_slices(texts, "data", self._cut, schema))
         seen = segments.groupBy("anchor").agg(F.sum(F.expr("sightings * copies")).alias("seen"))
         shared = work.keep(seen.where("seen > 1").select("anchor"))
@@ -141,21 +157,25 @@ class _Search:
         return firsts, anchors, low.searchsorted(anchors, "right") - low.searchsorted(anchors)
 
     def _cut(self, batch: pa.RecordBatch) -> Columns:
-        fields, digests = [], []
+        fields, segments, recurrences = [], [], []
         for row, data in enumerate(batch["data"].to_pylist()):
             for base in range(0, len(data) - self.window + 1, STRIDE_WINDOWS):
                 part = data[base : base + STRIDE_WINDOWS + self.window - 1]
                 starts, anchors, sightings = self._anchored_runs(np.frombuffer(part, np.uint8))
                 ends = np.append(starts[1:] + self.window - 1, len(part))
                 bounds = zip(starts.tolist(), ends.tolist())
-                digests += [xxh3_128_digest(part[start:end]) for start, end in bounds]
-                rows, sizes = np.full(len(starts), row), ends - starts
-                fields.append((rows, anchors.view(np.int64), base + starts, sizes, sightings))
-        rows, *values = map(np.concatenate, zip(*fields))
+                digests = [xxh3_128_digest(part[start:end]) for start, end in bounds]
+                firsts, counts, runs = _fold_segments(digests, base + starts, base + ends)
+                segments += [digests[first] for first in firsts]
+                recurrences += runs
+                values = np.array([anchors.view(np.int64), base + starts, ends - starts, sightings])
+                fields.append((np.full(len(firsts), row), counts, *values[:, firsts]))
+        rows, counts, *values = map(np.concatenate, zip(*fields))
         return {
             "key": batch["key"].take(rows),
-            "copies": batch["copies"].take(rows),
-            "segment": digests,
+            "copies": batch["copies"].to_numpy()[rows] * counts,
+            "segment": segments,
+            "recurrences": recurrences,
             **dict(zip(("anchor", "start", "size", "sightings"), values)),
         }
 

@@ -4,11 +4,12 @@ from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm import queries
-from footfall.llm.repeats import is_long_passage, remove_repeats
+from footfall.llm.repeats import _Search, is_long_passage, remove_repeats
 from footfall.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm.corpora import bag, documents, odd_rows, prose, sample_rows
 
@@ -73,6 +74,22 @@ def test_a_passage_too_common_for_one_shard(spark):
     assert_exact(spark, rows, 48, shard_bytes=600)
 
 
+def test_a_longer_refrain_makes_no_more_rows_to_join():
+    def rows_for(times):
+        # A looping text, made up for the test.
+        batch = pa.record_batch({"key": [b"k"], "data": [b"On and on. " * times], "copies": [1]})
+        return len(_Search(200, 2, 2**19)._cut(batch)["segment"])
+
+    assert rows_for(700) == rows_for(70) < 15
+
+
+def test_a_refrain_too_common_for_one_shard(spark):
+    # Looping texts, made up for the test.
+    rows = [(i, prose(5, i) + "On and on. " * (3 + i) + prose(5, 100 + i)) for i in range(30)]
+    rows.append((30, prose(5, 30) + "On and on. " * 900 + prose(20, 31) + "On and on. " * 9))
+    assert_exact(spark, rows, 48, shard_bytes=600)
+
+
 def test_text_output_drops_characters_that_a_span_cuts_into(spark):
     docs = documents(spark, [(1, "x shared é!"), (2, "y shared è?"), (3, None)])
     found = bag(remove_repeats(docs, 6, as_text=True), "kept", "key")
