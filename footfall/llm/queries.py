@@ -18,7 +18,7 @@ from footfall.llm.jaccard import jaccard_groups
 from footfall.llm.neighbours import CodeIndex
 from footfall.llm.pii import fit_on_planted
 from footfall.llm.pii_candidates import RULES
-from footfall.llm.repeats import remove_repeats
+from footfall.llm.repeats import PASSAGE_WORDS, remove_repeats
 from footfall.llm.token_counts import count_tokens
 from footfall.llm.wrappers import extract_main_text
 
@@ -51,15 +51,21 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document goes with the passages of 400 bytes that occur twice."""
+    """How much of each document goes with the passages of 400 bytes that occur twice.
+
+    A passage of over 50 words can be shorter than that and stay. ``n_repeated_words`` counts the
+    words in all repeated passages of over 50 words, removed or not.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return remove_repeats(docs).select(
+    words = F.expr("aggregate(word_spans, 0L, (total, run) -> total + run.end - run.start)")
+    return remove_repeats(docs, mark_words=PASSAGE_WORDS).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        words.alias("n_repeated_words"),
     )
 
 

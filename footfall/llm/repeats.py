@@ -6,20 +6,22 @@ with one anchor. Dealing segments into shards by anchor brings all occurrences o
 shard, and the shards' suffix arrays never have to be merged. An anchor seen only once proves its
 segment free of repeats, so most of a corpus is never sorted. A segment that recurs within a text
 is listed once, with the runs that it covers there.
+
+Windows of whole words are dealt into shards in the same way, with each word's hash as one symbol.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from footfall.llm.batches import (
     Columns,
@@ -39,10 +41,10 @@ from footfall.llm.tables import (
     stored,
 )
 from footfall.operators.sifting import sift
-from footfall.operators.skew import hot_keys, salted_join
 
 _RUNS = "array<struct<start: long, end: long>>"
 SPANS = f"spans {_RUNS}"
+PASSAGE_WORDS = 51
 # Texts are hashed in strides of this many windows, which also bounds the size of a segment.
 STRIDE_WINDOWS = 8192
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -68,14 +70,6 @@ def _fold_segments(
     return [group[0] for group in groups], list(map(len, groups)), runs
 
 
-def _requested_segments(batch: pa.RecordBatch) -> Columns:
-    texts, counts = batch["data"].to_pylist(), batch["requests"].value_lengths()
-    anchors, keys, copies, starts, sizes = batch["requests"].flatten().flatten()
-    places = zip(np.repeat(np.arange(len(texts)), counts), starts.to_pylist(), sizes.to_pylist())
-    data = [texts[row][start : start + size] for row, start, size in places]
-    return {"anchor": anchors, "key": keys, "data": data, "copies": copies}
-
-
 @dataclass(frozen=True)
 class _Search:
     """The search for repeated windows in a table of ``key``, ``data`` and ``copies``."""
@@ -88,8 +82,10 @@ class _Search:
         """For each ``key`` with repeats, ``spans`` that cover them; these may overlap."""
         texts = texts.where(F.length("data") >= self.window)
         places = work.keep(self._shared_segments(texts, work))
-        segments = work.keep(self._distinct_segments(places, texts, work))
-        found = self._segment_spans(segments, work)
+        counted = places.groupBy("anchor", "segment", "size").agg(
+            F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("first")
+        )
+        found = self._segment_spans(work.keep(counted), texts, work)
         placed = spread_join(places, work.keep(found.toDF("segment", "spans")), "segment", "key")
         shifted = "transform(spans, s -> struct(start + s.start AS start, start + s.end AS end))"
         covered = F.coalesce("recurrences", F.expr(shifted))
@@ -103,33 +99,41 @@ class _Search:
         shared = work.keep(seen.where("seen > 1").select("anchor"))
         return spread_join(segments.drop("sightings"), shared, "anchor", "key")
 
-    @staticmethod
-    def _distinct_segments(places: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-        """Fetch the bytes of each different segment once, and count its copies."""
-        counted = places.groupBy("anchor", "segment", "size").agg(
-            F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("first")
-        )
-        request = F.struct("anchor", "segment", "copies", "first.start", "size")
+    def _fetched_segments(self, counted: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+        """Fetch the bytes of each different segment once, from its first place."""
+        request = F.struct("anchor", "segment", "copies", "load", "first.start", "size")
         requests = F.collect_list(request).alias("requests")
         wanted = work.keep(counted.groupBy("first.key").agg(requests))
         asked = sift(texts, wanted, "key")[0].join(growing(wanted), "key")
-        schema = "anchor long, key binary, data binary, copies long"
-        return map_slices(asked, "data", _requested_segments, schema).distinct()
-
-    def _segment_spans(self, segments: DataFrame, work: Workspace) -> DataFrame:
+        schema = "anchor long, key binary, data binary, copies long, load long"
+        return map_slices(asked, "data", self._requested_segments, schema).distinct()
+
+    def _requested_segments(self, batch: pa.RecordBatch) -> Columns:
+        texts, counts = batch["data"].to_pylist(), batch["requests"].value_lengths().to_pylist()
+        anchors, keys, copies, loads, starts, sizes = batch["requests"].flatten().flatten()
+        places, data = zip(starts.to_pylist(), sizes.to_pylist()), []
+        for text, count in zip(texts, counts):
+            data += self._excerpts(text, islice(places, count))
+        return {"anchor": anchors, "key": keys, "data": data, "copies": copies, "load": loads}
+
+    def _segment_spans(self, counted: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
         """Sort the shards. Anchors too crowded for one are first split up by longer anchors.
 
         At worst the anchor grows to the whole window, and its segments then are all the same.
+        If all segments of an anchor have copies, they are repeated whole and load no shard.
         """
-        loads = segments.groupBy("anchor").agg(F.sum(F.length("data")).alias("load"))
-        crowded = work.keep(loads.where(F.col("load") > self.shard_bytes))
-        if self.anchor_places == 1 or crowded.isEmpty():
-            return self._sorted_spans(segments)
-        hot = hot_keys(segments, "anchor")
-        marked = work.keep(salted_join(segments, crowded, ["anchor"], "key", hot, how="left"))
+        load = F.when(F.min("copies") > 1, 0).otherwise(F.sum("size"))
+        loads = work.keep(counted.groupBy("anchor").agg(load.alias("load")))
+        marked = spread_join(counted, loads, "anchor", "segment")
+        whole = "array(struct(0L AS start, bigint(size) AS end)) AS spans"
+        copied = marked.where("load = 0").selectExpr("segment AS key", whole)
+        segments = work.keep(self._fetched_segments(marked.where("load > 0"), texts, work))
+        crowded = F.col("load") > self.shard_bytes
+        if self.anchor_places == 1 or loads.where(crowded).isEmpty():
+            return copied.union(self._sorted_spans(segments))
         finer = replace(self, anchor_places=max(self.anchor_places // 8, 1))
-        overflow = marked.where("load IS NOT NULL").select("key", "data", "copies")
-        return self._sorted_spans(marked.where("load IS NULL")).union(finer.spans(overflow, work))
+        overflow = finer.spans(segments.where(crowded).select("key", "data", "copies"), work)
+        return copied.union(self._sorted_spans(segments.where(~crowded))).union(overflow)
 
     def _sorted_spans(self, segments: DataFrame) -> DataFrame:
         dealt = segments.repartition("anchor").sortWithinPartitions("anchor")
@@ -157,11 +161,11 @@ class _Search:
         return firsts, anchors, low.searchsorted(anchors, "right") - low.searchsorted(anchors)
 
     def _cut(self, batch: pa.RecordBatch) -> Columns:
-        fields, segments, recurrences = [], [], []
-        for row, data in enumerate(batch["data"].to_pylist()):
-            for base in range(0, len(data) - self.window + 1, STRIDE_WINDOWS):
-                part = data[base : base + STRIDE_WINDOWS + self.window - 1]
-                starts, anchors, sightings = self._anchored_runs(np.frombuffer(part, np.uint8))
+        fields, segments, recurrences = [np.zeros((6, 0), np.int64)], [], []
+        for row, symbols in enumerate(map(self._symbols, batch["data"].to_pylist())):
+            for base in range(0, len(symbols) - self.window + 1, STRIDE_WINDOWS):
+                part = symbols[base : base + STRIDE_WINDOWS + self.window - 1]
+                starts, anchors, sightings = self._anchored_runs(part)
                 ends = np.append(starts[1:] + self.window - 1, len(part))
                 bounds = zip(starts.tolist(), ends.tolist())
                 digests = [xxh3_128_digest(part[start:end]) for start, end in bounds]
@@ -183,8 +187,9 @@ class _Search:
         shard, size = [], 0
         for _, group in groupby(tuples(batches, "anchor", "key", "data", "copies"), itemgetter(0)):
             for _, key, data, copies in group:
-                shard.append((key, data, copies))
-                size += len(data)
+                symbols = self._symbols(data)
+                shard.append((key, symbols, copies))
+                size += len(symbols)
             if size >= self.shard_bytes:
                 yield self._search_shard(*zip(*shard))
                 shard, size = [], 0
@@ -192,19 +197,17 @@ class _Search:
             yield self._search_shard(*zip(*shard))
 
     def _search_shard(self, keys: tuple, segments: tuple, copies: tuple) -> Columns:
-        """Suffixes that share a window are neighbours in the array; add up their copies."""
-        data, sizes = b"".join(segments), np.fromiter(map(len, segments), np.int64)
+        """Add up the copies of equal windows."""
+        symbols, sizes = np.concatenate(segments), np.fromiter(map(len, segments), np.int64)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         ends = np.cumsum(sizes)
         # A window that runs on into the next segment is in no text, so it counts for nothing.
-        weight = np.repeat(copies, sizes) * (np.arange(len(data)) + self.window <= ends[owner])
+        weight = np.repeat(copies, sizes) * (np.arange(len(symbols)) + self.window <= ends[owner])
 
-        order = suffix_array(data)
-        group = np.empty(len(data), np.int64)
-        group[order] = np.cumsum((permuted_lcp(data, order) < self.window)[order])
+        group = self._window_groups(symbols)
         repeated = np.flatnonzero((weight > 0) & (np.bincount(group, weight) > 1)[group])
 
-        # One byte between the segments keeps the spans of neighbours from touching.
+        # One place between the segments keeps the spans of neighbours from touching.
         origins = ends - sizes + np.arange(len(sizes))
         spaced = repeated + owner[repeated]
         starts, stops = _merge_spans(spaced, spaced + self.window)
@@ -214,23 +217,64 @@ class _Search:
         spans = list_array(pa.StructArray.from_arrays(bounds, ["start", "end"]), counts)
         return {"key": pa.array(keys).take(holders), "spans": spans}
 
+    @staticmethod
+    def _symbols(data: bytes) -> np.ndarray:
+        return np.frombuffer(data, np.uint8)
+
+    @staticmethod
+    def _excerpts(data: bytes, places: Iterable[tuple[int, int]]) -> list[bytes]:
+        return [data[start : start + size] for start, size in places]
+
+    def _window_groups(self, symbols: np.ndarray) -> np.ndarray:
+        """Number equal windows alike. Suffixes that share one are neighbours in the array."""
+        data = symbols.tobytes()
+        order = suffix_array(data)
+        group = np.empty(len(data), np.int64)
+        group[order] = np.cumsum((permuted_lcp(data, order) < self.window)[order])
+        return group
+
+
+class _WordSearch(_Search):
+    """The same search with windows, segments, shards and spans measured in words."""
+
+    @staticmethod
+    def _symbols(data: bytes) -> np.ndarray:
+        return np.fromiter(map(xxh3_64_intdigest, data.split()), np.uint64)
+
+    @staticmethod
+    def _excerpts(data: bytes, places: Iterable[tuple[int, int]]) -> list[bytes]:
+        words = data.split()
+        return [b" ".join(words[start : start + size]) for start, size in places]
+
+    def _window_groups(self, symbols: np.ndarray) -> np.ndarray:
+        hashes = np.convolve(symbols, self._powers[0][: self.window])[self.window - 1 :]
+        return np.unique(hashes, return_inverse=True)[1]
+
+
+def _find_spans(texts: DataFrame, kind: type[_Search], window: int, shard_bytes: int) -> DataFrame:
+    with Workspace(texts.sparkSession) as work:
+        return stored(kind(window, max(window * 3 // 4, 1), shard_bytes).spans(texts, work))
+
 
 def _bytes_of(text: Column) -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b"")).alias("data")
 
 
-def is_long_passage(run: bytes, min_words: int = 51, min_bytes: int = 400) -> bool:
+def is_long_passage(run: bytes, min_words: int = PASSAGE_WORDS, min_bytes: int = 400) -> bool:
     """Whether a run is long in words or else in bytes, as not every script has spaces."""
     return len(run) >= min_bytes or len(run.split()) >= min_words
 
 
+def _maximal_runs(spans: pa.ListScalar) -> list[tuple[int, int]]:
+    if not spans.is_valid:
+        return []
+    return list(zip(*_merge_spans(*(side.to_numpy() for side in spans.values.flatten()))))
+
+
 def _cut_out(as_text: bool, should_cut: Callable[[bytes], bool], batch: pa.RecordBatch) -> Columns:
     all_runs, all_kept = [], []
     for data, spans in zip(batch["data"].to_pylist(), batch["spans"]):
-        runs = []
-        if spans.is_valid:
-            starts, ends = _merge_spans(*(side.to_numpy() for side in spans.values.flatten()))
-            runs = [(start, end) for start, end in zip(starts, ends) if should_cut(data[start:end])]
+        runs = [(start, end) for start, end in _maximal_runs(spans) if should_cut(data[start:end])]
         edges = [0, *chain.from_iterable(runs), len(data)]
         parts = [data[start:end] for start, end in zip(edges[::2], edges[1::2])]
         all_runs.append(runs)
@@ -238,7 +282,10 @@ def _cut_out(as_text: bool, should_cut: Callable[[bytes], bool], batch: pa.Recor
             all_kept.append("".join(part.decode(errors="ignore") for part in parts))
         else:
             all_kept.append(b"".join(parts))
-    return {"row": batch["row"], "spans": all_runs, "kept": all_kept}
+    columns = {"row": batch["row"], "spans": all_runs, "kept": all_kept}
+    if "word_spans" in batch.schema.names:
+        columns["word_spans"] = list(map(_maximal_runs, batch["word_spans"]))
+    return columns
 
 
 def remove_repeats(
@@ -249,6 +296,7 @@ def remove_repeats(
     as_text: bool = False,
     should_cut: Callable[[bytes], bool] = bool,
     shard_bytes: int = 2**19,
+    mark_words: int | None = None,
 ) -> DataFrame:
     """Cut out every byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
@@ -256,18 +304,25 @@ def remove_repeats(
     the remaining bytes. With ``as_text`` that is a string, less any character a span cuts into.
     ``should_cut`` gets the bytes of each maximal run and may spare it; by default none is spared.
 
+    ``mark_words`` also adds ``word_spans``: the maximal runs covered by that many consecutive words
+    that also start anywhere else, however few bytes they fill. These are offsets in words, which
+    lie between ASCII white space of any kind and length. Marking removes nothing.
+
     All occurrences go, within one text too, and no match crosses texts. A null or empty text keeps
     nothing. Every row is a text of its own whatever its id, so repeated rows repeat each other.
     """
     key = fingerprint(id_col, text_col).alias("key")
-    search = _Search(min_bytes, max(min_bytes * 3 // 4, 1), shard_bytes)
-    with Workspace(docs.sparkSession) as work:
-        texts = docs.select(key, _bytes_of(F.col(text_col)), F.lit(1).cast("long").alias("copies"))
-        spans = stored(search.spans(texts, work))
-    rows = docs.select(key, other_columns(docs, ["spans", "kept"]).alias("row"))
+    texts = docs.select(key, _bytes_of(F.col(text_col)), F.lit(1).cast("long").alias("copies"))
+    spans = _find_spans(texts, _Search, min_bytes, shard_bytes)
+    added, marks = f"{SPANS}, kept {'string' if as_text else 'binary'}", []
+    if mark_words:
+        added, marks = f"{added}, word_spans {_RUNS}", ["word_spans"]
+        words = _find_spans(texts, _WordSearch, mark_words, shard_bytes).toDF("key", *marks)
+        spans = stored(spans.join(growing(words), "key", "full"))
+    rows = docs.select(key, other_columns(docs, ["spans", "kept", *marks]).alias("row"))
     likely, clean = sift(rows, spans, "key")
     marked = likely.join(growing(spans), "key", "left").unionByName(clean, allowMissingColumns=True)
-    marked = marked.select("row", "spans", _bytes_of(F.col("row")[text_col]))
-    schema = schema_with(rows, ["row"], f"{SPANS}, kept {'string' if as_text else 'binary'}")
+    marked = marked.select("row", "spans", *marks, _bytes_of(F.col("row")[text_col]))
+    schema = schema_with(rows, ["row"], added)
     cut = map_slices(marked, "data", partial(_cut_out, as_text, should_cut), schema)
-    return cut.select("row.*", "spans", "kept")
+    return cut.select("row.*", "spans", "kept", *marks)

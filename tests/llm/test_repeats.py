@@ -27,6 +27,28 @@ def brute_force(rows, window):
         yield doc_id, tuple(map(tuple, edges)), np.frombuffer(text, np.uint8)[~covered].tobytes()
 
 
+def brute_force_words(rows, window):
+    """Each row's runs of repeated words, from a count of all windows."""
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    windows = [[x[i : i + window] for i in range(len(x) - window + 1)] for x in texts]
+    seen = Counter(value for values in windows for value in values)
+    for words, values in zip(texts, windows):
+        covered = np.zeros(len(words), bool)
+        for start in (start for start, value in enumerate(values) if seen[value] > 1):
+            covered[start : start + window] = True
+        edges = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
+        yield tuple(map(tuple, edges))
+
+
+def assert_exact_words(spark, rows, window, **options):
+    found = remove_repeats(documents(spark, rows), mark_words=window, **options).collect()
+    results = Counter(
+        ((row.doc_id, tuple(map(tuple, row.spans)), row.kept), tuple(map(tuple, row.word_spans)))
+        for row in found
+    )
+    assert results == Counter(zip(brute_force(rows, 400), brute_force_words(rows, window)))
+
+
 def assert_exact(spark, rows, window, **options):
     found = remove_repeats(documents(spark, rows), window, **options).collect()
     results = Counter((row.doc_id, tuple(map(tuple, row.spans)), row.kept) for row in found)
@@ -104,14 +126,53 @@ def test_short_runs_can_be_spared(spark):
     assert bag(counted, "*") == {(f"<{brief}>", 2): 1, (f"[{brief}]", 2): 1}
 
 
+def test_marked_words_on_borderline_and_odd_rows(spark):
+    words = prose(200, 1).split()
+    rows = [
+        (1, " ".join(words[:51])),
+        (2, "\n" + " \t".join(["before", *words[:51], "after"])),
+        (3, " ".join(["x" + words[0], *words[1:51]])),
+        (4, " ".join(words[100:130])),
+        (5, " ".join(words[130:160])),
+        (6, " ".join(words[100:160])),
+        (7, "a " * 51),
+        (8, "b " * 52),
+        (9, f"{prose(60, 2)} {prose(8100, 3)} {prose(60, 2)}"),
+    ]
+    assert_exact_words(spark, rows + odd_rows(), 51)
+
+
+def test_marked_words_too_common_for_one_shard(spark):
+    rng = random.Random(0)
+    words = ["a ", "a\n", "b ", "é "]
+    rows = [(i, "".join(rng.choices(words, k=rng.randint(0, 80)))) for i in range(150)]
+    assert_exact_words(spark, rows, 11, shard_bytes=300)
+
+
+def test_texts_of_too_few_words_are_not_marked(spark):
+    assert_exact_words(spark, [(1, "ab" * 300), (2, prose(50, 1)), (3, prose(50, 1))], 51)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_exact(spark, [], 400)
 
 
+def test_the_query_reports_passages_too_short_to_remove(spark, tmp_path):
+    long, short = (" ".join(map(str, numbers)) for numbers in (range(51), range(100, 150)))
+    passages = [long, long, short, short]
+    rows = [(i, f"before{i} {passage} after{i}") for i, passage in enumerate(passages)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    expected = [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0)]
+    assert bag(found, "doc_id", "n_removed", "n_repeated_words") == Counter(expected)
+
+
 def test_the_query_equals_brute_force(spark, small_dir):
     rows = sample_rows(small_dir, "documents")
     sizes = [len(text.encode()) for _, text in rows]
+    counts = [sum(end - start for start, end in runs) for runs in brute_force_words(rows, 51)]
     assert bag(queries.repeated_passages(spark, small_dir), "*") == Counter(
-        (doc_id, size, size - len(kept), len(runs), sha256(kept).hexdigest())
-        for size, (doc_id, runs, kept) in zip(sizes, brute_force(rows, 400))
+        (doc_id, size, size - len(kept), len(runs), sha256(kept).hexdigest(), count)
+        for size, count, (doc_id, runs, kept) in zip(sizes, counts, brute_force(rows, 400))
     )
